@@ -1,0 +1,45 @@
+"""The producer: provider replies in, tick messages out."""
+
+import logging
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tapeline.operators.joins import join_lookup
+from tapeline.operators.quotes import ACCEPTED, judge_replies, with_tick_message
+from tapeline.operators.watchlists import watched_symbols
+from tapeline.sources.topics import Topic
+from tapeline.storage import materialize
+
+log = logging.getLogger(__name__)
+
+
+def publish_quotes(
+    replies: DataFrame, topic: Topic, watchlists: DataFrame | None = None
+) -> dict[str, int]:
+    """Publish the acceptable replies as JSON ticks, each symbol's in the order they were fetched.
+
+    With `watchlists`, replies for other symbols are dropped as `unwatched`. A bad reply never stops
+    the job: the number of replies per outcome is logged and returned.
+    """
+    judged = judge_replies(replies)
+    if watchlists is not None:
+        marked = join_lookup(judged, watched_symbols(watchlists), ["symbol"], "left", "request_id")
+        unwatched = F.when(F.col("interval_seconds").isNull(), "unwatched")
+        judged = marked.withColumn("outcome", unwatched.otherwise(F.col("outcome")))
+    order = ["fetched_at", "request_id"]
+    messages = materialize(
+        with_tick_message(judged).select(*order, "outcome", "msg_key", "msg_value", "headers")
+    )
+    topic.publish(messages.where(F.col("outcome") == ACCEPTED), order)
+
+    outcomes = dict(messages.groupBy("outcome").count().collect())
+    dropped = {outcome: count for outcome, count in outcomes.items() if outcome != ACCEPTED}
+    log.log(
+        logging.WARNING if dropped else logging.INFO,
+        "published %d replies and dropped %d: %s",
+        outcomes.get(ACCEPTED, 0),
+        sum(dropped.values()),
+        dropped,
+    )
+    return outcomes
