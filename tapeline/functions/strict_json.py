@@ -3,11 +3,13 @@
 A text is readable if it is exactly one JSON object in UTF-8. Where a key repeats, its last value
 counts. A value of the wrong type spoils only its own field.
 
-Spark stops reading after the first JSON value and ignores what follows. So each text is parsed as
-the first item of a two-item list whose second item is a seal: if anything is missing from the
-text or trails it, the seal is not found in its place.
+Spark stops reading after the first JSON value and ignores what follows. So a doubtful text is
+parsed as the first item of a two-item list whose second item is a seal: if anything is missing from
+the text or trails it, the seal is not found in its place.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -20,6 +22,15 @@ _STRICT = {
     "columnNameOfCorruptRecord": _ERROR,
 }
 
+# How Spark's names for the types of a variant begin; all other types are numbers.
+_JSON_TYPES = {
+    "STRING": "string",
+    "BOOLEAN": "boolean",
+    "VOID": "null",
+    "ARRAY": "array",
+    "OBJECT": "object",
+}
+
 
 def with_object(rows: DataFrame, name: str, text: Column, schema: T.StructType) -> DataFrame:
     """Add the struct `name` parsed from `text`; it is null exactly if the text is unreadable.
@@ -28,26 +39,24 @@ def with_object(rows: DataFrame, name: str, text: Column, schema: T.StructType)
     other value. A variant field holds any value, and tells an absent key from a null one.
     """
     _let_last_key_win(rows)
-    numbers = [field.name for field in schema if field.dataType == T.DoubleType()]
-    parsed = rows.withColumn("_typed", _parse_sealed(text, schema))
-    value = _unseal(F.col("_typed"))
-    if numbers:
-        # Parsing straight to doubles is much faster, so only its failures are read as variants.
-        lenient = T.StructType(
-            [T.StructField(f.name, T.VariantType()) if f.name in numbers else f for f in schema]
-        )
-        parsed = parsed.withColumn("_retry", F.when(value.isNull(), _parse_sealed(text, lenient)))
-        retry = _unseal(F.col("_retry"))
-        fields = [(as_number(retry[n]) if n in numbers else retry[n]).alias(n) for n in schema.names]
-        value = F.coalesce(value, F.when(retry.isNotNull(), F.struct(*fields)))
+    text = text.cast("string")
+    quick = F.from_json(F.when(F.col("_plain"), text), _with_error_field(schema), _STRICT)
+
+    def checked(parsed: Column) -> Column:
+        flawless = parsed.isNotNull() & parsed[_ERROR].isNull()
+        return F.when(flawless, parsed).otherwise(_parse_carefully(text, schema))
+
     # Filters cannot be pushed through a generator, so none of them gets its own copy of the parse.
-    return parsed.select(*rows.columns, F.explode(F.array(value)).alias(name))
+    value = F.explode(F.transform(F.array(quick), checked))
+    parsed = rows.withColumn("_plain", _is_plain(text)).select(*rows.columns, value.alias(name))
+    return parsed.withColumn(name, F.col(name).dropFields(_ERROR))
 
 
 def object_members(rows: DataFrame, text: Column) -> DataFrame:
     """One row for each top-level `key` and variant `value` of every readable text."""
     _let_last_key_win(rows)
-    items = F.try_parse_json(_sealed_list(text)).try_cast("array<map<string,variant>>")
+    listed = F.try_parse_json(_sealed_list(text.cast("string")))
+    items = listed.try_cast("array<map<string,variant>>")
     sealed = (F.size("_items") == 2) & F.map_contains_key(F.get("_items", 1), _SEAL)
     members = F.explode(F.when(sealed, F.get("_items", 0)))
     return rows.withColumn("_items", items).select(*rows.columns, members)
@@ -55,10 +64,8 @@ def object_members(rows: DataFrame, text: Column) -> DataFrame:
 
 def json_type(value: Column) -> Column:
     """The JSON type of a variant: string, number, boolean, null, array or object."""
-    first = F.substring(F.to_json(value), 1, 1)
-    kinds = {'"': "string", "t": "boolean", "f": "boolean", "n": "null", "[": "array", "{": "object"}
-    by_first = F.create_map(*(F.lit(item) for pair in kinds.items() for item in pair))
-    return F.when(value.isNotNull(), F.coalesce(by_first[first], F.lit("number")))
+    types = F.create_map(*(F.lit(word) for pair in _JSON_TYPES.items() for word in pair))
+    return F.coalesce(types[F.substring_index(F.schema_of_variant(value), "<", 1)], F.lit("number"))
 
 
 def as_number(value: Column) -> Column:
@@ -71,19 +78,36 @@ def _let_last_key_win(rows: DataFrame) -> None:
     rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
+def _is_plain(text: Column) -> Column:
+    """Whether a text is UTF-8 and ends on its only closing brace, so nothing can trail an object."""
+    all_but_last = F.substring(text.cast("binary"), 1, F.octet_length(text) - 1).cast("string")
+    return text.endswith("}") & ~all_but_last.contains("}") & F.is_valid_utf8(text)
+
+
+def _parse_carefully(text: Column, schema: T.StructType) -> Column:
+    """The slower way for the few texts that are nested, broken or have a value of the wrong type."""
+    numbers = {field.name for field in schema if field.dataType == T.DoubleType()}
+    lenient = [T.StructField(f.name, T.VariantType()) if f.name in numbers else f for f in schema]
+    wrapper = T.StructType().add("items", T.ArrayType(T.StructType(lenient).add(_SEAL, "string")))
+    wrapped = F.concat(F.lit('{"items":'), _sealed_list(text), F.lit("}"))
+
+    def unsealed(parsed: Column) -> Column:
+        body, seal = F.get(parsed["items"], 0), F.get(parsed["items"], 1)[_SEAL]
+        intact = parsed[_ERROR].isNull() & (F.size(parsed["items"]) == 2) & seal.isNotNull()
+        fields = [(as_number(body[n]) if n in numbers else body[n]).alias(n) for n in schema.names]
+        return F.when(intact & body.isNotNull(), F.struct(*fields, parsed[_ERROR].alias(_ERROR)))
+
+    return _once(F.from_json(wrapped, _with_error_field(wrapper), _STRICT), unsealed)
+
+
 def _sealed_list(text: Column) -> Column:
-    text = text.cast("string")
     return F.when(F.is_valid_utf8(text), F.concat(F.lit("["), text, F.lit(f',{{"{_SEAL}":"."}}]')))
 
 
-def _parse_sealed(text: Column, schema: T.StructType) -> Column:
-    item = T.StructType([*schema.fields, T.StructField(_SEAL, T.StringType())])
-    wrapper = T.StructType().add("items", T.ArrayType(item)).add(_ERROR, T.StringType())
-    wrapped = F.concat(F.lit('{"items":'), _sealed_list(text), F.lit("}"))
-    return F.from_json(wrapped, wrapper, _STRICT)
+def _with_error_field(schema: T.StructType) -> T.StructType:
+    return T.StructType(list(schema)).add(_ERROR, "string")
 
 
-def _unseal(parsed: Column) -> Column:
-    items = parsed["items"]
-    sealed = parsed[_ERROR].isNull() & (F.size(items) == 2) & F.get(items, 1)[_SEAL].isNotNull()
-    return F.when(sealed, F.get(items, 0).dropFields(_SEAL))
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(value)`, with the value computed once however often it is used."""
+    return F.transform(F.array(value), use)[0]

@@ -14,6 +14,7 @@ had, which is what makes per-symbol windows over bars safe.
 """
 
 from collections.abc import Sequence
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -75,8 +76,11 @@ def windowed_bars(
 ) -> DataFrame:
     """Bars in a single aggregation, as a stream needs. They keep Spark's `window` column."""
     window = F.window("event_time", f"{seconds} seconds", f"{slide} seconds")
-    position = F.when(F.col("price").isNotNull(), F.struct("event_time", *tie_break))
-    bars = ticks.groupBy("symbol", window).agg(*_tick_totals(ticks, position), *extra_totals)
+    bars = (
+        ticks.withColumn("position", F.when(F.col("price").isNotNull(), _position(tie_break)))
+        .groupBy("symbol", window)
+        .agg(*_tick_totals(ticks, F.col("position")), *extra_totals)
+    )
     return _with_statistics(bars.withColumn("bar_start", F.col("window.start")))
 
 
@@ -115,6 +119,14 @@ def merge_bars(parts: DataFrame, *extra_totals: Column) -> DataFrame:
     return _with_statistics(merged)
 
 
+def _position(tie_break: Sequence[str]) -> Column:
+    """A value that ascends in tick order: a number if it fits, as a struct makes Spark sort."""
+    if len(tie_break) == 1:
+        time = F.unix_micros("event_time").cast("decimal(19,0)")
+        return time * F.lit(Decimal(2**64)) + F.col(tie_break[0])
+    return F.struct("event_time", *tie_break) if tie_break else F.col("event_time")
+
+
 def _tumbling_bars(ticks: DataFrame, seconds: int, tick_id: str) -> DataFrame:
     """Tumbling bars of a table, without sorting its ticks.
 

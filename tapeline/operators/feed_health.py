@@ -54,7 +54,7 @@ def feed_gaps(ticks: DataFrame, watchlists: DataFrame, missed_polls: int = 2) ->
     key = ["symbol", "trade_date", "interval_seconds"]
     instants = join_lookup(priced_ticks(timed), watched, ["symbol"], "inner", "at").select(*key, "at")
     too_long = F.col("interval_seconds").cast("long") * missed_polls * MICROS_PER_SECOND
-    pauses = _steps(instants.distinct(), key, Slices.measure(timed, "at"), too_long)
+    pauses = _steps(instants.distinct(), key, Slices.measure(timed, "at", key="symbol"), too_long)
 
     calendar = [day for (day,) in timed.select(F.unix_date("trade_date")).distinct().collect()]
     expected = watched.withColumn("day", F.explode(F.lit(calendar).cast("array<int>")))

@@ -8,6 +8,7 @@ from tapeline.functions.prices import pct_change
 from tapeline.operators.runs import equal_runs
 from tapeline.operators.slices import Running, Slices, Span, with_running
 from tapeline.operators.ticks import each_tick_once, positive_ticks, priced_ticks
+from tapeline.storage import materialize
 
 # Feeds give their own figures to two decimals.
 _HALF_A_CENT = 0.005
@@ -47,7 +48,7 @@ def stale_runs(ticks: DataFrame, min_ticks: int = 3, min_seconds: int = 5 * MINU
     long_enough = (F.col("run_length") >= min_ticks) & (
         micros_between("run_start", "run_end") >= min_seconds * MICROS_PER_SECOND
     )
-    slices = Slices.measure(ticks, "event_time", "tick_id")
+    slices = Slices.measure(ticks, "event_time", "tick_id", key="symbol")
     return equal_runs(dated, ["symbol", "date"], ["price"], slices, keep=long_enough).select(
         F.col("first_tie").alias("first_tick_id"),
         "symbol",
@@ -66,7 +67,7 @@ def bad_prints(
     Most ticks find all their neighbours in their own slice. The few near a slice's ends are looked
     at again, together with the ends of the symbol's other slices.
     """
-    slices = Slices.measure(ticks, "event_time", "tick_id")
+    slices = Slices.measure(ticks, "event_time", "tick_id", key="symbol")
     unique = each_tick_once(priced_ticks(ticks))
     inside = slices.within("symbol")
 
@@ -101,23 +102,24 @@ def quote_divergence(quotes: DataFrame, ticks: DataFrame, max_age_seconds: int =
 
     Quotes and ticks are put on one timeline, so no quote is compared with more than one tick.
     """
+    asked = materialize(quotes.withColumnsRenamed({"request_id": "id", "fetched_at": "at"}))
+    first, last = asked.agg(F.min(F.unix_micros("at")), F.max(F.unix_micros("at"))).first()
+    max_age = max_age_seconds * MICROS_PER_SECOND
+    in_reach = ticks.where(F.unix_micros("event_time").between((first or 0) - max_age, last))
     last_at_instant = (
-        positive_ticks(ticks)
+        positive_ticks(in_reach)
         .groupBy("symbol", F.col("event_time").alias("at"))
         .agg(F.max("tick_id").alias("id"), F.max_by("price", "tick_id").alias("price"))
     )
-    asked = quotes.withColumnsRenamed({"request_id": "id", "fetched_at": "at"})
     timeline = asked.unionByName(last_at_instant, allowMissingColumns=True)
-    positions = asked.select("at", "id").union(ticks.select("event_time", "tick_id"))
+    positions = asked.select("symbol", "at", "id").union(
+        in_reach.select("symbol", "event_time", "tick_id")
+    )
+    slices = Slices.measure(positions, "at", "id", key="symbol")
     tick = F.when(F.col("price").isNotNull(), F.struct("at", "id", "price"))
-    recent = micros_between("latest.at", "at") <= max_age_seconds * MICROS_PER_SECOND
+    recent = micros_between("latest.at", "at") <= max_age
     return (
-        with_running(
-            timeline,
-            ["symbol"],
-            Slices.measure(positions, "at", "id"),
-            latest=Running(F.max, tick, Span.UP_TO),
-        )
+        with_running(timeline, ["symbol"], slices, latest=Running(F.max, tick, Span.UP_TO))
         .where(F.col("quote_price").isNotNull())
         .withColumn("match", F.when(recent, F.col("latest")))
         .select(

@@ -22,7 +22,8 @@ def profile_versions(profiles: DataFrame, fields: Sequence[str] = VERSIONED_FIEL
         .agg(_newest(fields))
         .select("symbol", "fetched_at", "profile.*")
     )
-    return equal_runs(fetches, ["symbol"], fields, Slices.measure(profiles, "fetched_at")).select(
+    slices = Slices.measure(profiles, "fetched_at", key="symbol")
+    return equal_runs(fetches, ["symbol"], fields, slices).select(
         "symbol",
         F.col("run_start").alias("valid_from"),
         F.col("next_start").alias("valid_to"),

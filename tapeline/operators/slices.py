@@ -21,6 +21,8 @@ SLICE_COUNT_SETTING = "spark.tapeline.slices"
 # The two columns that `Slices.assign` adds. They ascend with the order of the rows.
 SLICE = ("slice", "share")
 
+_WHOLE = -1
+_MAX_SLICES = 50_000
 _DRAWS_PER_SLICE = 30
 _EXACT_IN_A_DOUBLE = 2**53
 
@@ -31,6 +33,9 @@ class Slices:
 
     A value of the axis that alone would overfill a slice is `crowded`. It gets a slice to itself,
     which is divided further at `tie_cuts` into shares numbered from 1. Elsewhere the share is 0.
+
+    With a `key` column, only keys whose hash is among the `busy` ones are cut. Any other key is
+    small enough to stay whole, in slice -1.
     """
 
     axis: str
@@ -38,9 +43,13 @@ class Slices:
     cuts: Sequence[float] = ()
     crowded: Sequence[float] = ()
     tie_cuts: Sequence[float] = ()
+    key: str | None = None
+    busy: Sequence[int] = ()
 
     @classmethod
-    def measure(cls, rows: DataFrame, axis: str, tie: str | None = None) -> "Slices":
+    def measure(
+        cls, rows: DataFrame, axis: str, tie: str | None = None, key: str | None = None
+    ) -> "Slices":
         """Place the cuts at estimated quantiles, as Spark does for a range partitioning.
 
         The number of slices grows with the square root of the rows, which keeps both a slice and
@@ -48,18 +57,23 @@ class Slices:
         """
         total = rows.count()
         wanted = rows.sparkSession.conf.get(SLICE_COUNT_SETTING, None)
-        count = int(wanted) if wanted else math.ceil(math.sqrt(total) / 50)
+        count = int(wanted) if wanted else min(math.ceil(math.sqrt(total) / 50), _MAX_SLICES)
         if count < 2 or total == 0:
             return cls(axis, tie)
-        points = rows.select(_as_double(rows, axis), _as_double(rows, tie or axis))
+        points = rows.select(
+            _as_double(rows, axis), _as_double(rows, tie or axis), F.xxhash64(key or axis)
+        )
         fraction = min(1.0, _DRAWS_PER_SLICE * count / total)
         drawn = sorted(points.sample(fraction, seed=1).collect())
-        marks = [drawn[len(drawn) * step // count] for step in range(1, count)] if drawn else []
-        repeats = Counter(value for value, _ in marks)
+        marks = [drawn[len(drawn) * step // count] for step in range(1, count)]
+
+        repeats = Counter(value for value, _, _ in marks)
         crowded = {v for v, n in repeats.items() if tie and n > 1 and abs(v) < _EXACT_IN_A_DOUBLE}
         cuts = {*repeats, *(math.nextafter(value, math.inf) for value in crowded)}
-        tie_cuts = {tie_value for value, tie_value in marks if value in crowded}
-        return cls(axis, tie, sorted(cuts), sorted(crowded), sorted(tie_cuts))
+        tie_cuts = {tie_value for value, tie_value, _ in marks if value in crowded}
+        key_draws = Counter(key_hash for _, _, key_hash in drawn)
+        busy = [key_hash for key_hash, n in key_draws.items() if n >= len(drawn) / count / 2]
+        return cls(axis, tie, sorted(cuts), sorted(crowded), sorted(tie_cuts), key, busy)
 
     @property
     def order(self) -> list[str]:
@@ -67,12 +81,15 @@ class Slices:
 
     def assign(self, rows: DataFrame) -> DataFrame:
         """Add the columns `slice` and `share`."""
+        is_cut = F.xxhash64(self.key).isin(*self.busy) if self.key else F.lit(True)
+        is_crowded = is_cut & _as_double(rows, self.axis).isin(*self.crowded)
         sliced = _with_bucket(rows, "slice", self.axis, self.cuts)
-        if not self.crowded:
-            return sliced.withColumn("share", F.lit(0))
-        is_crowded = _as_double(rows, self.axis).isin(*self.crowded)
-        shared = _with_bucket(sliced, "share", self.tie, self.tie_cuts)
-        return shared.withColumn("share", F.when(is_crowded, F.col("share") + 1).otherwise(0))
+        return _with_bucket(sliced, "share", self.tie, self.tie_cuts).withColumns(
+            {
+                "slice": F.when(is_cut, F.col("slice")).otherwise(_WHOLE),
+                "share": F.when(is_crowded, F.col("share") + 1).otherwise(0),
+            }
+        )
 
     def within(self, *keys: str) -> WindowSpec:
         """The ordered rows of one key in one slice."""
@@ -122,8 +139,10 @@ def with_running(
     from one extra row that carries what the other slices contribute. The axis must not be null.
     """
     valued = slices.assign(rows).withColumns({name: t.value for name, t in totals.items()})
-    summaries = valued.groupBy(*keys, *SLICE).agg(
-        *(total.combine(name).alias(name) for name, total in totals.items())
+    summaries = (
+        valued.where(F.col("slice") != _WHOLE)
+        .groupBy(*keys, *SLICE)
+        .agg(*(total.combine(name).alias(name) for name, total in totals.items()))
     )
     carried = summaries.withColumns(
         {name: _carried_into_slice(name, total, keys, slices) for name, total in totals.items()}

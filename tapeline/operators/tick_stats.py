@@ -65,7 +65,7 @@ def trailing_stats(ticks: DataFrame, minutes: int = 5) -> DataFrame:
     """
     seconds = minutes * MINUTE
     entries = _with_echoes(each_tick_once(positive_ticks(ticks)), seconds)
-    slices = Slices.measure(_with_echoes(ticks, seconds), "at", "tick_id")
+    slices = Slices.measure(_with_echoes(ticks, seconds), "at", "tick_id", key="symbol")
     totals = {}
     for part, span, counts in (("new", Span.UP_TO, ~F.col("echo")), ("old", Span.FROM, F.col("echo"))):
         price = F.when(counts, F.col("price"))
@@ -101,9 +101,10 @@ def time_weighted_prices(ticks: DataFrame, stands_seconds: int = 5 * MINUTE) ->
         .agg(F.max_by("price", "tick_id").alias("price"))
     )
     next_time = Running(F.min, F.col("event_time"), Span.AFTER)
-    spans = with_running(
-        instants, ["symbol"], Slices.measure(ticks, "event_time"), next_time=next_time
-    ).withColumn("until", F.least("next_time", shift_time("event_time", stands_seconds)))
+    slices = Slices.measure(ticks, "event_time", key="symbol")
+    spans = with_running(instants, ["symbol"], slices, next_time=next_time).withColumn(
+        "until", F.least("next_time", shift_time("event_time", stands_seconds))
+    )
     hours = F.sequence(period_number("event_time", HOUR), period_number("until", HOUR))
     stood = micros_between(
         F.greatest("event_time", "hour_start"), F.least("until", shift_time("hour_start", HOUR))

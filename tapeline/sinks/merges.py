@@ -59,7 +59,7 @@ class BarStore:
         """
         if day in self._table.versions():
             return
-        new = materialize(self._bars_of(ticks, day))
+        new = self._bars_of(ticks, day)
         merged = merge_bars(
             self._table.read_dates_of(new).unionByName(new),
             F.sum("load_count").alias("load_count"),

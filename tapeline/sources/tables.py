@@ -7,13 +7,33 @@ instants, which costs nothing and does not depend on the session's time zone.
 from pyspark.sql import DataFrame, SparkSession
 
 from tapeline.sources.schemas import TABLES
+from tapeline.storage import Folder
+
+# Parsing a row of these tables takes far longer than reading or shuffling it.
+_JSON_TABLES = ("tick_records", "quote_responses")
+
+# A table below this size may be a single Parquet row group, which Spark cannot split.
+_ROW_GROUP_BYTES = 32 << 20
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.schema(TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
+    rows = spark.read.schema(TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
+    return _spread_for_parsing(rows, data_dir, name)
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table as a stream; what it holds at the start makes up the first batch."""
     # A file stream refuses the path of a single file, but takes a pattern that matches it.
-    return spark.readStream.schema(TABLES[name]).parquet(f"{data_dir}/{{{name}.parquet}}")
+    rows = spark.readStream.schema(TABLES[name]).parquet(f"{data_dir}/{{{name}.parquet}}")
+    return _spread_for_parsing(rows, data_dir, name)
+
+
+def _spread_for_parsing(rows: DataFrame, data_dir: str, name: str) -> DataFrame:
+    """Deal a small table of JSON texts out by its id, so that one core does not parse it all."""
+    spark = rows.sparkSession
+    table = Folder(spark, f"{data_dir}/{name}.parquet")
+    if not table.exists():
+        raise FileNotFoundError(table.path)
+    if name in _JSON_TABLES and table.size() < _ROW_GROUP_BYTES:
+        return rows.repartition(spark.sparkContext.defaultParallelism, rows.columns[0])
+    return rows

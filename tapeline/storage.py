@@ -35,6 +35,10 @@ class Folder:
     def exists(self) -> bool:
         return self._files.exists(self._location)
 
+    def size(self) -> int:
+        """The bytes of all files at or below this path."""
+        return self._files.getContentSummary(self._location).getLength()
+
     def create(self) -> "Folder":
         """Make the folder and its parents if they are missing."""
         self._files.mkdirs(self._location)

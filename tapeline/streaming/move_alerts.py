@@ -38,7 +38,7 @@ def start_move_alerts(
         unseen = join_lookup(each_tick_once(batch), before, ["symbol"], "left", "tick_id").where(
             F.col("seen").isNull() | (position > F.col("seen"))
         )
-        slices = Slices.measure(batch, "event_time", "tick_id")
+        slices = Slices.measure(batch, "event_time", "tick_id", key="symbol")
         moves = materialize(anchor_moves(unseen.drop("seen"), slices, threshold_pct))
         raised = moves.where("alert_number > 0")
         change = pct_change("anchor_price", "price")
