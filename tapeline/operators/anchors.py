@@ -21,46 +21,55 @@ from tapeline.functions.prices import SPIKE_PCT
 from tapeline.operators.slices import SLICE, Slices
 from tapeline.storage import materialize
 
-_GROUP = ("symbol", *SLICE)
+_GROUP = ["symbol", *SLICE]
+_ORDER = ["micros", "tick_id"]
+_STATE = ["anchor_price", "alert_number"]
+
+# An alert this few ticks after another is found for all ticks at once; later ones by a search.
+_NEARBY = 8
 
 
 def anchor_moves(ticks: DataFrame, slices: Slices, threshold_pct: float = SPIKE_PCT) -> DataFrame:
-    """The ticks that become their symbol's anchor, with the `anchor_price` before and `alert_number`.
+    """The ticks that become an anchor, with the `anchor_price` before and their `alert_number`.
 
     `ticks` are distinct and positive, and carry their symbol's `anchor_price` and `alert_number` so
     far. Where these are null, the symbol's first tick sets the anchor and gets number 0.
     """
-    sliced = slices.assign(ticks.fillna({"anchor_price": math.nan, "alert_number": -1}))
+    filled = ticks.fillna({"anchor_price": math.nan, "alert_number": -1})
+    sliced = slices.assign(filled).select(
+        *_GROUP, F.unix_micros("event_time").alias("micros"), "tick_id", "price", *_STATE
+    )
     chain_schema = f"{sliced.schema.toDDL()}, may_be_first boolean, exit_price double, alerts long"
     candidates = materialize(
-        sliced.groupBy(*_GROUP).applyInArrow(
+        sliced.groupBy(_GROUP).applyInArrow(
             lambda rows: _follow_chains(_in_order(rows), threshold_pct), chain_schema
         )
     )
-    state = ["anchor_price", "alert_number"]
     inherited = (
         candidates.where("may_be_first")
         .repartition("symbol")
-        .sortWithinPartitions("symbol", *slices.order)
+        .sortWithinPartitions("symbol", *_ORDER)
         .mapInArrow(
             lambda chunks: _hand_on_anchors(chunks, threshold_pct),
-            candidates.select(*_GROUP, *state).schema,
+            sliced.select(*_GROUP, *_STATE).schema,
         )
     )
-    with_anchor = candidates.drop(*state).join(inherited, list(_GROUP)).select(sliced.columns)
-    moves = with_anchor.groupBy(*_GROUP).applyInArrow(
-        lambda rows: _raise_alerts(_in_order(rows), threshold_pct), with_anchor.schema
+    with_anchor = candidates.drop(*_STATE).join(inherited, _GROUP).select(sliced.columns)
+    moves = with_anchor.groupBy(_GROUP).applyInArrow(
+        lambda rows: _raise_alerts(_in_order(rows), threshold_pct), sliced.schema
+    )
+    return moves.select(
+        "tick_id", "symbol", F.timestamp_micros("micros").alias("event_time"), "price", *_STATE
     )
-    return moves.drop(*SLICE)
 
 
-def _stays(price: float | np.ndarray, anchor: float, threshold_pct: float) -> bool | np.ndarray:
+def _stays(price: float | np.ndarray, anchor: float | np.ndarray, threshold_pct: float):
     """Whether a price is within the threshold of an anchor. Nothing is near a missing one, NaN."""
     return abs((price - anchor) / anchor * 100) <= threshold_pct
 
 
 def _in_order(ticks: pa.Table) -> pa.Table:
-    return ticks.sort_by([("event_time", "ascending"), ("tick_id", "ascending")])
+    return ticks.sort_by([(name, "ascending") for name in _ORDER])
 
 
 def _follow_chains(ticks: pa.Table, threshold_pct: float) -> pa.Table:
@@ -100,6 +109,10 @@ def _possible_first_alerts(prices: np.ndarray, threshold_pct: float) -> np.ndarr
 
 def _alert_finder(prices: np.ndarray, threshold_pct: float) -> Callable[[int], int | None]:
     """A search for the alert after a given one, which skips quiet blocks by their high and low."""
+    steps_to_move = np.zeros(len(prices), int)
+    for steps in range(_NEARBY, 0, -1):
+        steps_to_move[:-steps][~_stays(prices[steps:], prices[:-steps], threshold_pct)] = steps
+
     block = max(256, math.isqrt(len(prices)))
     starts = np.arange(0, len(prices), block)
     extremes = np.stack([np.maximum.reduceat(prices, starts), np.minimum.reduceat(prices, starts)])
@@ -109,12 +122,15 @@ def _alert_finder(prices: np.ndarray, threshold_pct: float) -> Callable[[int], i
         return None if stays.all() else start + int(stays.argmin())
 
     def next_alert(at: int) -> int | None:
-        nearby = first_move(at + 1, prices[at])
-        if nearby is not None:
-            return nearby
+        if steps_to_move[at]:
+            return at + int(steps_to_move[at])
+        if soon := first_move(at + 1, prices[at]):
+            return soon
         ahead = at // block + 1
         quiet = _stays(extremes[:, ahead:], prices[at], threshold_pct).all(axis=0)
-        return None if quiet.all() else first_move((ahead + int(quiet.argmin())) * block, prices[at])
+        if quiet.all():
+            return None
+        return first_move((ahead + int(quiet.argmin())) * block, prices[at])
 
     return next_alert
 
@@ -122,31 +138,30 @@ def _alert_finder(prices: np.ndarray, threshold_pct: float) -> Callable[[int], i
 def _hand_on_anchors(
     chunks: Iterator[pa.RecordBatch], threshold_pct: float
 ) -> Iterator[pa.RecordBatch]:
-    """From possible first alerts in order, what each slice with an alert inherits from earlier ones."""
+    """From the possible first alerts in order, the state that each slice with an alert inherits."""
     symbol = settled = anchor = number = None
     for chunk in chunks:
         inherited = []
-        for first in chunk.drop_columns("event_time").to_pylist():
+        for first in chunk.to_pylist():
             if first["symbol"] != symbol:
-                symbol, anchor, number = first["symbol"], first["anchor_price"], first["alert_number"]
+                symbol, anchor, number = (first[name] for name in ("symbol", *_STATE))
             group = {name: first[name] for name in _GROUP}
             if group != settled and not _stays(first["price"], anchor, threshold_pct):
                 inherited.append({**group, "anchor_price": anchor, "alert_number": number})
                 settled, anchor, number = group, first["exit_price"], number + first["alerts"]
-        schema = chunk.select([*_GROUP, "anchor_price", "alert_number"]).schema
-        yield pa.RecordBatch.from_pylist(inherited, schema)
+        yield pa.RecordBatch.from_pylist(inherited, chunk.select(_GROUP + _STATE).schema)
 
 
 def _raise_alerts(ticks: pa.Table, threshold_pct: float) -> pa.Table:
     """Walk through a slice's candidates from the anchor that it inherits."""
     anchor, number = ticks["anchor_price"][0].as_py(), ticks["alert_number"][0].as_py()
     anchors_before = {}
-    for at, price in enumerate(ticks["price"].to_pylist()):
+    for at, price in enumerate(ticks["price"].to_numpy().tolist()):
         if not _stays(price, anchor, threshold_pct):
             anchors_before[at], anchor = anchor, price
     return (
         ticks.take(list(anchors_before))
-        .drop_columns(["anchor_price", "alert_number"])
+        .drop_columns(_STATE)
         .append_column("anchor_price", pa.array(anchors_before.values()))
         .append_column("alert_number", pa.array(number + 1 + np.arange(len(anchors_before))))
     )

@@ -1,5 +1,6 @@
 """Starting, watching and stopping the streams of one job together."""
 
+import threading
 import time
 from collections.abc import Callable, Mapping, Sequence
 from typing import Protocol
@@ -115,10 +116,10 @@ class StreamGroup:
         """Hand each batch and its number to `handle`, which must cope with getting one twice."""
         self._start(name, rows.writeStream.foreachBatch(handle), mode)
 
-    def wait(self) -> None:
-        """Block until all streams have ended. The first failure of any of them is raised at once."""
+    def wait(self, stop_requested: threading.Event | None = None) -> None:
+        """Block until all streams have ended or the event is set. Any failure is raised at once."""
         running = list(self.queries)
-        while running:
+        while running and not (stop_requested and stop_requested.is_set()):
             running = [query for query in running if not query.awaitTermination(_POLL_SECONDS)]
 
     def catch_up(self) -> None:

@@ -1,7 +1,5 @@
 """The deployed service: the live analytics wired to the broker and database of an installation."""
 
-from pyspark.sql import SparkSession
-
 from tapeline.operators.messages import decode_ticks
 from tapeline.operators.revisions import STORED_METRICS
 from tapeline.operators.windows import price_summary
@@ -12,6 +10,9 @@ from tapeline.storage import Folder
 from tapeline.streaming.group import GrowingTable, StreamGroup
 from tapeline.streaming.live import LiveOutputs, start_live_analytics
 
+BROKER_SETTING = "spark.tapeline.kafka.servers"
+DATABASE_SETTING = "spark.tapeline.jdbc.url"
+
 
 class Service:
     """The topics and the metrics table that the session's settings name.
@@ -26,21 +27,21 @@ class Service:
 
     def __init__(self, folder: Folder):
         self.folder = folder
-        self._settings = _settings_under(folder.spark, "spark.tapeline.")
+        self._settings = folder.spark.conf.getAll
 
     def tick_topic(self) -> Topic:
-        return self._topic(self._settings.get("topic.ticks", "price-ticks"))
+        return self._topic(self._settings.get("spark.tapeline.topic.ticks", "price-ticks"))
 
     def metrics_topic(self) -> Topic:
-        return self._topic(self._settings.get("topic.metrics", "price-metrics"))
+        return self._topic(self._settings.get("spark.tapeline.topic.metrics", "price-metrics"))
 
     def metrics_table(self) -> GrowingTable:
-        spark, url = self.folder.spark, self._settings.get("jdbc.url")
+        url = self._settings.get(DATABASE_SETTING)
         if not url:
             return BatchTable(self.folder / "metrics", STORED_METRICS)
-        name = self._settings.get("jdbc.table", "stock_aggregates")
-        properties = _settings_under(spark, "spark.tapeline.jdbc.option.")
-        return JdbcTable(spark, url, name, STORED_METRICS, properties)
+        name = self._settings.get("spark.tapeline.jdbc.table", "stock_aggregates")
+        properties = self._settings_under("spark.tapeline.jdbc.option.")
+        return JdbcTable(self.folder.spark, url, name, STORED_METRICS, properties)
 
     def start(
         self,
@@ -65,12 +66,15 @@ class Service:
         streams.to_console("price_summary", price_summary(ticks))
 
     def _topic(self, name: str) -> Topic:
-        spark, servers = self.folder.spark, self._settings.get("kafka.servers")
+        servers = self._settings.get(BROKER_SETTING)
         if not servers:
             return FolderTopic(self.folder / "topics" / name)
-        return KafkaTopic(spark, servers, name, _settings_under(spark, "spark.tapeline.kafka.option."))
-
+        options = self._settings_under("spark.tapeline.kafka.option.")
+        return KafkaTopic(self.folder.spark, servers, name, options)
 
-def _settings_under(spark: SparkSession, prefix: str) -> dict[str, str]:
-    settings = spark.conf.getAll.items()
-    return {key.removeprefix(prefix): value for key, value in settings if key.startswith(prefix)}
+    def _settings_under(self, prefix: str) -> dict[str, str]:
+        return {
+            key.removeprefix(prefix): value
+            for key, value in self._settings.items()
+            if key.startswith(prefix)
+        }
