@@ -5,7 +5,6 @@ import inspect
 import json
 import logging
 import signal
-import threading
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
@@ -14,7 +13,7 @@ from pyspark.sql import SparkSession
 
 from tapeline.functions.clock import with_utc_clocks
 from tapeline.operators.revisions import DASHBOARD_ROWS, current_windows, latest_rows
-from tapeline.plans import all_jobs
+from tapeline.plans import all_jobs, keeps_tables
 from tapeline.session import build_session
 from tapeline.sinks.producer import publish_quotes
 from tapeline.sources.tables import read_table
@@ -37,7 +36,7 @@ def run_job(args: argparse.Namespace) -> None:
     job = all_jobs().get(args.job)
     if job is None:
         raise SystemExit(f"there is no job {args.job!r}; `tapeline jobs` lists them")
-    if args.output and "output_dir" not in inspect.signature(job).parameters:
+    if args.output and not keeps_tables(job):
         raise SystemExit(f"{args.job} keeps no tables of its own; use --save to store its result")
     options = {"output_dir": args.output} if args.output else {}
     result = job(_session(args), args.data, **options)
@@ -59,14 +58,20 @@ def publish(args: argparse.Namespace) -> None:
 def live(args: argparse.Namespace) -> None:
     """Run moving averages, spike alerts, stored metrics and top movers on the tick topic."""
     service = _service(args)
-    with _streams_until_stopped(service, args) as streams:
-        service.start(streams, args.start, args.publish_metrics, args.console)
+    with _streams_until_stopped(service, "progress", args) as streams:
+        service.start(
+            streams,
+            args.start,
+            publish_metrics=args.publish_metrics,
+            whole_boards=args.whole_boards,
+            console=args.console,
+        )
 
 
 def summary(args: argparse.Namespace) -> None:
     """Print mean, count and range of the tick topic's prices per symbol and 30 seconds."""
     service = _service(args)
-    with _streams_until_stopped(service, args) as streams:
+    with _streams_until_stopped(service, "summary_progress", args) as streams:
         service.start_summary(streams, args.start)
 
 
@@ -131,6 +136,11 @@ def _parser() -> argparse.ArgumentParser:
     options = add("live", live, stream)
     options.add_argument("--publish-metrics", action="store_true", help="feed the metrics topic")
     options.add_argument("--console", action="store_true", help="print each batch's first rows")
+    options.add_argument(
+        "--whole-boards",
+        action="store_true",
+        help="republish all moving averages and movers after each batch; state is never dropped",
+    )
 
     add("summary", summary, stream)
 
@@ -159,18 +169,19 @@ def _service(args: argparse.Namespace) -> Service:
 
 
 @contextmanager
-def _streams_until_stopped(service: Service, args: argparse.Namespace) -> Iterator[StreamGroup]:
+def _streams_until_stopped(
+    service: Service, progress: str, args: argparse.Namespace
+) -> Iterator[StreamGroup]:
     """Let the streams started in the block run until they end, fail, or a signal asks to stop."""
-    stop_requested = threading.Event()
-    previous_handlers = {
-        number: signal.signal(number, lambda *_: stop_requested.set())
-        for number in (signal.SIGINT, signal.SIGTERM)
-    }
     trigger = UNTIL_CAUGHT_UP if args.once else every(args.interval)
-    try:
-        with StreamGroup(service.folder / "progress", trigger) as streams:
+    with StreamGroup(service.folder / progress, trigger) as streams:
+        previous_handlers = {
+            number: signal.signal(number, lambda *_: streams.request_stop())
+            for number in (signal.SIGINT, signal.SIGTERM)
+        }
+        try:
             yield streams
-            streams.wait(stop_requested)
-    finally:
-        for number, handler in previous_handlers.items():
-            signal.signal(number, handler)
+            streams.wait()
+        finally:
+            for number, handler in previous_handlers.items():
+                signal.signal(number, handler)

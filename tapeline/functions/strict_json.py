@@ -79,13 +79,13 @@ def _let_last_key_win(rows: DataFrame) -> None:
 
 
 def _is_plain(text: Column) -> Column:
-    """Whether a text is UTF-8 and ends on its only closing brace, so nothing can trail an object."""
+    """Whether a text is UTF-8 and ends on its only closing brace, so nothing trails an object."""
     all_but_last = F.substring(text.cast("binary"), 1, F.octet_length(text) - 1).cast("string")
     return text.endswith("}") & ~all_but_last.contains("}") & F.is_valid_utf8(text)
 
 
 def _parse_carefully(text: Column, schema: T.StructType) -> Column:
-    """The slower way for the few texts that are nested, broken or have a value of the wrong type."""
+    """The slower way for the few texts that are nested, broken or hold a wrongly typed value."""
     numbers = {field.name for field in schema if field.dataType == T.DoubleType()}
     lenient = [T.StructField(f.name, T.VariantType()) if f.name in numbers else f for f in schema]
     wrapper = T.StructType().add("items", T.ArrayType(T.StructType(lenient).add(_SEAL, "string")))

@@ -78,7 +78,7 @@ def _nearest(centres: np.ndarray) -> Column:
 
 
 def _refine(points: DataFrame, centres: np.ndarray) -> np.ndarray:
-    """Lloyd's steps on all symbols, until moving the centres to their means changes next to nothing."""
+    """Lloyd's steps on all symbols, until next to none of them changes its cluster."""
     means, _ = _means_by(points, _nearest(centres))
     for _ in range(_MAX_STEPS):
         rows = sorted(

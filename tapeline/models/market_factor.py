@@ -50,7 +50,9 @@ def factor_loadings(bars: DataFrame) -> DataFrame:
     return loadings.withColumn("eigenvalue", F.lit(float(image @ image / strength)))
 
 
-def _times_gram_matrix(vectors: DataFrame, periods: np.ndarray, directions: np.ndarray) -> np.ndarray:
+def _times_gram_matrix(
+    vectors: DataFrame, periods: np.ndarray, directions: np.ndarray
+) -> np.ndarray:
     """XX' times the columns of `directions`, in one pass over the symbols."""
     shared = vectors.sparkSession.sparkContext.broadcast((periods, directions))
 

@@ -40,7 +40,7 @@ class _Models(NamedTuple):
 
 
 def volatility_regimes(minutes: DataFrame) -> DataFrame:
-    """Every minute with its likely `regime`, `calm` or `turbulent`, and its symbol's two volatilities.
+    """Every minute with its likely `regime`, `calm` or `turbulent`, and both states' volatility.
 
     `change_pct` is the clipped change since the day's previous close, or since the minute's own
     open. Labels are made with hindsight: they draw on later minutes too.
@@ -98,7 +98,7 @@ def _label_parcel(minutes: pd.DataFrame) -> pd.DataFrame:
 
 
 def _smooth(squares: np.ndarray, owner: np.ndarray, models: _Models) -> tuple[np.ndarray, ...]:
-    """Forward-backward: each minute's state probabilities, and each sequence's expected transitions.
+    """Forward-backward: state probabilities per minute, and expected transitions per sequence.
 
     `squares` holds squared changes by step and sequence, and NaN after a sequence's end.
     """

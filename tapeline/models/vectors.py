@@ -31,7 +31,7 @@ def change_vectors(bars: DataFrame) -> DataFrame:
 
 
 def period_totals(vectors: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """The periods in which any vector has an entry, ascending, and the sum of each one's entries."""
+    """The periods in which any vector has an entry, ascending, and the sum of those entries."""
     entries = vectors.select(F.inline(F.arrays_zip("periods", "changes")))
     totals = entries.groupBy("periods").agg(F.sum("changes").alias("total")).toArrow()
     totals = totals.sort_by("periods")

@@ -59,7 +59,8 @@ def busiest_symbols(ticks: DataFrame, min_pct: float = 1) -> DataFrame:
 
     Counts are combined before the shuffle, which is as cheap as a sketch here, so they are exact.
     """
-    counts = named_ticks(ticks).groupBy(utc_date("event_time").alias("trade_date"), "symbol").count()
+    trade_date = utc_date("event_time").alias("trade_date")
+    counts = named_ticks(ticks).groupBy(trade_date, "symbol").count()
     totals = counts.groupBy("trade_date").agg(F.sum("count").alias("day_ticks"))
     return (
         counts.join(totals, "trade_date")

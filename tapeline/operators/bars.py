@@ -7,8 +7,8 @@ A bar has `symbol`, `bar_start` and these figures, of which Spark computes only
 - `avg_feed_change`, the mean of the feed's own `percent_change`
 - the sums and variance from which longer bars can be merged without going back to the ticks
 
-Open and close follow event time and then a tie-break, never arrival, so a bar does not depend on how
-its input was partitioned. Ticks are combined before the shuffle, so a busy symbol costs no more
+Open and close follow event time and then a tie-break, never arrival, so a bar does not depend on
+how its input was partitioned. Ticks are combined before the shuffle, so a busy symbol costs no more
 there than a quiet one. Afterwards a symbol has at most one row per period, however many ticks it
 had, which is what makes per-symbol windows over bars safe.
 """
@@ -76,8 +76,9 @@ def windowed_bars(
 ) -> DataFrame:
     """Bars in a single aggregation, as a stream needs. They keep Spark's `window` column."""
     window = F.window("event_time", f"{seconds} seconds", f"{slide} seconds")
+    position = F.when(F.col("price").isNotNull(), tick_position("event_time", tie_break))
     bars = (
-        ticks.withColumn("position", F.when(F.col("price").isNotNull(), _position(tie_break)))
+        ticks.withColumn("position", position)
         .groupBy("symbol", window)
         .agg(*_tick_totals(ticks, F.col("position")), *extra_totals)
     )
@@ -119,12 +120,12 @@ def merge_bars(parts: DataFrame, *extra_totals: Column) -> DataFrame:
     return _with_statistics(merged)
 
 
-def _position(tie_break: Sequence[str]) -> Column:
+def tick_position(time: str, tie_break: Sequence[str] = ARCHIVE_ORDER) -> Column:
     """A value that ascends in tick order: a number if it fits, as a struct makes Spark sort."""
     if len(tie_break) == 1:
-        time = F.unix_micros("event_time").cast("decimal(19,0)")
-        return time * F.lit(Decimal(2**64)) + F.col(tie_break[0])
-    return F.struct("event_time", *tie_break) if tie_break else F.col("event_time")
+        micros = F.unix_micros(time).cast("decimal(19,0)")
+        return micros * F.lit(Decimal(2**64)) + F.col(tie_break[0])
+    return F.struct(time, *tie_break) if tie_break else F.col(time)
 
 
 def _tumbling_bars(ticks: DataFrame, seconds: int, tick_id: str) -> DataFrame:

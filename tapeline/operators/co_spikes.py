@@ -51,7 +51,7 @@ def co_spike_groups(minutes: DataFrame) -> DataFrame:
 
 
 def _events_by_symbol(minutes: DataFrame) -> DataFrame:
-    """Each symbol's sorted `events` and an `id`; alike symbols get close ids, and so share words."""
+    """Each symbol's sorted `events` and an `id`; alike symbols get close ids and share words."""
     event = period_number("bar_start", MINUTE) * 2 + (F.col("change_pct") > 0).cast("int")
     return (
         spike_bars(minutes)
@@ -85,7 +85,7 @@ def _linked_words(patterns: DataFrame, symbols: DataFrame) -> DataFrame:
 
 
 def _spanning_edges(linked: DataFrame) -> DataFrame:
-    """Few edges with the components of all links: pattern to word, and each distinct word within."""
+    """Few edges with the components of all links: from pattern to word, and within each word."""
     bits, word_start = F.col("bits"), F.col("word") * _WORD_BITS
     lowest_member = (word_start + F.bit_count(bits.bitwiseXOR(bits - 1)) - 1).alias("lowest")
     within_words = (

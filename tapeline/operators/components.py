@@ -41,5 +41,7 @@ def _small_star(links: DataFrame) -> DataFrame:
 def _only_stars(links: DataFrame) -> bool:
     """Whether every node that has a root has no other link."""
     ends = links.select(F.posexplode(F.array("root", "node")).alias("has_root", "id"))
-    degrees = ends.groupBy("id").agg(F.max("has_root").alias("has_root"), F.count("*").alias("links"))
+    degrees = ends.groupBy("id").agg(
+        F.max("has_root").alias("has_root"), F.count("*").alias("links")
+    )
     return degrees.where("has_root = 1 AND links > 1").isEmpty()

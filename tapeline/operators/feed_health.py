@@ -1,25 +1,22 @@
-"""Audits of delivery: lost offsets, drifting message schemas, late ticks and silent symbols."""
+"""Audits of delivery: lost offsets, late ticks and silent symbols."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tapeline.functions.clock import HOUR, MICROS_PER_SECOND, floor_time, micros_between, utc_date
-from tapeline.functions.strict_json import json_type, object_members
 from tapeline.operators.joins import join_lookup
 from tapeline.operators.slices import SLICE, Running, Slices, Span, with_running
 from tapeline.operators.ticks import priced_ticks
 from tapeline.operators.watchlists import watched_symbols
-from tapeline.sources.schemas import TICK_MESSAGE
 
 # Lag percentiles are off by at most one in this many positions.
 _LAG_ACCURACY = 5000
 
 
 def partition_audit(records: DataFrame) -> DataFrame:
-    """Per partition of a topic: the offsets it lacks, its bytes, and the load of its busiest key."""
+    """Per partition: the offsets it lacks, its bytes, and the load of its busiest key."""
     keyed = F.col("msg_key").isNotNull()
     loads = (
         records.groupBy("partition_id", "msg_key")
@@ -50,11 +47,14 @@ def feed_gaps(ticks: DataFrame, watchlists: DataFrame, missed_polls: int = 2) ->
     A symbol that did not come on a date gets a row as well.
     """
     watched = watched_symbols(watchlists)
-    timed = ticks.withColumns({"trade_date": utc_date("event_time"), "at": F.unix_micros("event_time")})
+    timed = ticks.withColumns(
+        {"trade_date": utc_date("event_time"), "at": F.unix_micros("event_time")}
+    )
     key = ["symbol", "trade_date", "interval_seconds"]
-    instants = join_lookup(priced_ticks(timed), watched, ["symbol"], "inner", "at").select(*key, "at")
+    of_watched = join_lookup(priced_ticks(timed), watched, ["symbol"], "inner", spread_by="at")
+    instants = of_watched.select(*key, "at").distinct()
     too_long = F.col("interval_seconds").cast("long") * missed_polls * MICROS_PER_SECOND
-    pauses = _steps(instants.distinct(), key, Slices.measure(timed, "at", key="symbol"), too_long)
+    pauses = _steps(instants, key, Slices.measure(timed, "at", key="symbol"), too_long)
 
     calendar = [day for (day,) in timed.select(F.unix_date("trade_date")).distinct().collect()]
     expected = watched.withColumn("day", F.explode(F.lit(calendar).cast("array<int>")))
@@ -72,28 +72,6 @@ def feed_gaps(ticks: DataFrame, watchlists: DataFrame, missed_polls: int = 2) ->
     )
 
 
-def field_audit(records: DataFrame) -> DataFrame:
-    """Every top-level field and JSON type in readable messages, judged against the tick schema."""
-    name, kind = F.col("field_name"), F.col("json_type")
-    texts = [field.name for field in TICK_MESSAGE if field.dataType == T.StringType()]
-    expected = F.when(name.isin(texts), "string").otherwise("number")
-    verdict = (
-        F.when(~name.isin(TICK_MESSAGE.names), "unknown")
-        .when((kind == expected) | (kind == "null"), "ok")
-        .otherwise("wrong_type")
-    )
-    return (
-        object_members(records, F.col("msg_value"))
-        .groupBy(F.col("key").alias("field_name"), json_type(F.col("value")).alias("json_type"))
-        .agg(
-            F.count("*").alias("message_count"),
-            F.min("broker_time").alias("first_seen"),
-            F.max("broker_time").alias("last_seen"),
-        )
-        .withColumn("verdict", verdict)
-    )
-
-
 def lateness_report(
     ticks: DataFrame, delays_seconds: Sequence[int] = (0, 10, 60, 120, 300, 3600)
 ) -> DataFrame:
@@ -114,8 +92,11 @@ def lateness_report(
     return (
         with_running(arrivals, [], slices, newest_before=newest)
         .groupBy("feed")
-        .agg(F.sum("count").alias("tick_count"), F.array(*map(late_count, delays_seconds)).alias("by"))
-        .select("feed", "tick_count", F.inline("by"))
+        .agg(
+            F.sum("count").alias("tick_count"),
+            F.array(*map(late_count, delays_seconds)).alias("by_delay"),
+        )
+        .select("feed", "tick_count", F.inline("by_delay"))
         .select("feed", "delay_seconds", "tick_count", "late_count")
         .withColumn("late_share", F.col("late_count") / F.col("tick_count"))
     )

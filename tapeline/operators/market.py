@@ -68,7 +68,7 @@ def daily_summary(days: DataFrame) -> DataFrame:
 
 
 def market_breadth(bars: DataFrame) -> DataFrame:
-    """Per window the symbols that rose, fell and stayed, their median change and the day's balance."""
+    """Per window: how many symbols rose, fell and stayed, the median change, the day's balance."""
     changes = materialize(bars.select(F.col("bar_start").alias("window_start"), "change_pct"))
     change, equal = F.col("change_pct"), F.col("equal")
     # A change is in the middle if neither side of it holds more than half of the symbols.
@@ -103,7 +103,7 @@ def industry_moves(bars: DataFrame, bar_seconds: int, profiles: DataFrame) -> Da
 
 
 def market_betas(bars: DataFrame, min_windows: int = 10) -> DataFrame:
-    """Per symbol, the least-squares line of its clipped change on the mean of all other symbols'."""
+    """Per symbol, the least-squares line of its clipped change on the other symbols' mean."""
     own, market = F.col("own"), F.col("market")
     changes = bars.select("symbol", "bar_start", clipped(F.col("change_pct")).alias("own"))
     totals = changes.groupBy("bar_start").agg(F.sum(own).alias("total"), F.count("*").alias("n"))
@@ -125,7 +125,7 @@ def market_betas(bars: DataFrame, min_windows: int = 10) -> DataFrame:
 
 
 def _ranked_changes(changes: DataFrame, period: str) -> DataFrame:
-    """Per period and distinct `change_pct`, how many symbols have an `equal`, `less` or `greater` one."""
+    """Per period and distinct `change_pct`, the counts of `equal`, `less` and `greater` ones."""
     known = changes.where(F.col("change_pct").isNotNull())
     distinct = known.groupBy(period, "change_pct").agg(F.count("*").alias("equal"))
     return with_running(

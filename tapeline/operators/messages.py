@@ -1,4 +1,6 @@
-"""From topic messages to typed ticks, and from result rows to messages. Tables and streams alike."""
+"""From topic messages to typed ticks and from result rows to messages, for tables and streams."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,19 +15,22 @@ TOPIC_ORDER = ("partition_id", "msg_offset")
 
 VALID = "valid"
 
+_PRICE_FIELDS = ("symbol", "current_price", "price", "percent_change", "timestamp")
 _ISO_TIMES = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
 
-def decode_ticks(records: DataFrame) -> DataFrame:
+def decode_ticks(
+    records: DataFrame, keep: Sequence[str] = (), schema: T.StructType = TICK_MESSAGE
+) -> DataFrame:
     """One tick per message, whatever the message holds.
 
     `price` is `current_price`, else the message's `price`. `event_time` is its timestamp if that is
     well-formed, else the time the broker took it, which unlike the wall clock is the same in a
     replay. `outcome` is `valid`, or the first that applies of `unreadable`, `no_symbol` and
-    `no_price`. The message's position and raw `msg_value` are kept.
+    `no_price`. Of the envelope, the message's position and the columns `keep` stay.
     """
     tick = F.col("tick")
-    fields = {name: tick[name] for name in TICK_MESSAGE.names}
+    fields = {name: tick[name] for name in schema.names}
     fields["price"] = F.coalesce(tick["current_price"], tick["price"])
     fields["event_time"] = F.coalesce(parse_iso_time(tick["timestamp"]), "broker_time")
     fields["outcome"] = (
@@ -34,12 +39,17 @@ def decode_ticks(records: DataFrame) -> DataFrame:
         .when(fields["price"].isNull(), "no_price")
         .otherwise(VALID)
     )
-    parsed = with_object(records, "tick", F.col("msg_value"), TICK_MESSAGE)
-    return parsed.select(
-        *TOPIC_ORDER, *(value.alias(name) for name, value in fields.items()), "msg_value"
+    return with_object(records, "tick", F.col("msg_value"), schema).select(
+        *TOPIC_ORDER, *(value.alias(name) for name, value in fields.items()), *keep
     )
 
 
+def decode_prices(records: DataFrame) -> DataFrame:
+    """Just those columns of `decode_ticks` that the windowed views need; the rest is not parsed."""
+    ticks = decode_ticks(records, schema=T.StructType([TICK_MESSAGE[n] for n in _PRICE_FIELDS]))
+    return ticks.select(*TOPIC_ORDER, "symbol", "event_time", "price", "percent_change")
+
+
 def rejected_ticks(decoded: DataFrame) -> DataFrame:
     """The decoded ticks that are unreadable or lack a symbol or a price."""
     return decoded.where(F.col("outcome") != VALID)

@@ -87,7 +87,8 @@ def bad_prints(
     )
     on_its_own = F.when(~F.col("near_cut"), F.col("tick_id"))
     across_cuts = Window.partitionBy("symbol", on_its_own).orderBy(*slices.order)
-    around = F.when(F.col("cut_off"), _neighbour_prices(across_cuts, reach)).otherwise(F.col("around"))
+    completed = _neighbour_prices(across_cuts, reach)
+    around = F.when(F.col("cut_off"), completed).otherwise(F.col("around"))
     median = F.col("neighbour_median")
     return (
         worth_a_look.withColumn("around", F.sort_array(F.array_compact(around)))
@@ -97,7 +98,9 @@ def bad_prints(
     )
 
 
-def quote_divergence(quotes: DataFrame, ticks: DataFrame, max_age_seconds: int = MINUTE) -> DataFrame:
+def quote_divergence(
+    quotes: DataFrame, ticks: DataFrame, max_age_seconds: int = MINUTE
+) -> DataFrame:
     """Each of `quotes.quoted_prices` beside its symbol's latest positive tick, if that is recent.
 
     Quotes and ticks are put on one timeline, so no quote is compared with more than one tick.

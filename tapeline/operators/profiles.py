@@ -15,7 +15,7 @@ VERSIONED_FIELDS = ("company_name", "industry", "exchange_name")
 def profile_versions(profiles: DataFrame, fields: Sequence[str] = VERSIONED_FIELDS) -> DataFrame:
     """One row for each stretch of time in which a symbol's `fields` stayed the same.
 
-    Of fetches at the same time the greatest `fetch_id` counts. The current version has no `valid_to`.
+    Of simultaneous fetches the greatest `fetch_id` counts. The current version has no `valid_to`.
     """
     fetches = (
         profiles.groupBy("symbol", "fetched_at")

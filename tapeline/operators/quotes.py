@@ -4,11 +4,11 @@ import functools
 import operator
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tapeline.functions.clock import HOUR, floor_time, iso_text
+from tapeline.functions.clock import iso_text
 from tapeline.functions.strict_json import as_number, with_object
 from tapeline.sources.schemas import TICK_MESSAGE
 
@@ -25,8 +25,8 @@ QUOTE_FIELDS = {
 
 ACCEPTED = "ok"
 
+TOO_MANY_REQUESTS = 429
 _FIRST_ERROR_STATUS = 400
-_TOO_MANY_REQUESTS = 429
 
 
 def judge_replies(replies: DataFrame) -> DataFrame:
@@ -38,7 +38,7 @@ def judge_replies(replies: DataFrame) -> DataFrame:
     lacks_a_key = functools.reduce(operator.or_, (quote[key].isNull() for key in QUOTE_FIELDS))
     outcome = (
         F.when(status.isNull(), "no_reply")
-        .when(status == _TOO_MANY_REQUESTS, "rate_limited")
+        .when(status == TOO_MANY_REQUESTS, "rate_limited")
         .when(status >= _FIRST_ERROR_STATUS, "http_error")
         .when(quote.isNull(), "unreadable")
         .when(quote["c"].isNull() | F.is_variant_null(quote["c"]), "no_data")
@@ -73,12 +73,11 @@ def with_tick_message(judged: DataFrame) -> DataFrame:
 
 
 def published_ticks(records: DataFrame) -> DataFrame:
-    """Messages made by `with_tick_message`, as text, with their request id and the tick's fields."""
-    request_id = F.map_from_entries("headers")["request_id"].cast("string").cast("long")
+    """Messages made by `with_tick_message`, as text, with their request id and tick fields."""
     return (
         with_object(records, "tick", F.col("msg_value"), TICK_MESSAGE)
         .select(
-            request_id.alias("request_id"),
+            _request_id(),
             F.col("msg_key").cast("string"),
             F.col("msg_value").cast("string"),
             "tick.*",
@@ -87,6 +86,11 @@ def published_ticks(records: DataFrame) -> DataFrame:
     )
 
 
+def unpublished(replies: DataFrame, records: DataFrame) -> DataFrame:
+    """The replies whose message is not among `records`, the content of a topic."""
+    return replies.join(records.select(_request_id()), "request_id", "left_anti")
+
+
 def quoted_prices(replies: DataFrame) -> DataFrame:
     """`request_id`, `symbol`, `fetched_at` and `quote_price` of replies with a positive price."""
     return (
@@ -96,17 +100,6 @@ def quoted_prices(replies: DataFrame) -> DataFrame:
     )
 
 
-def poll_outcomes(replies: DataFrame) -> DataFrame:
-    """Per provider, hour and outcome: replies, distinct symbols and share of the hour's replies."""
-    counts = (
-        judge_replies(replies)
-        .groupBy("provider", floor_time("fetched_at", HOUR).alias("hour_start"), "outcome")
-        .agg(F.count("*").alias("reply_count"), F.count_distinct("symbol").alias("symbol_count"))
-    )
-    hour_total = F.sum("reply_count").over(Window.partitionBy("provider", "hour_start"))
-    return counts.withColumn("reply_share", F.col("reply_count") / hour_total)
-
-
 def _with_quote(replies: DataFrame, keys: Iterable[str], dtype: T.DataType) -> DataFrame:
     """Parse the payloads of successful calls; error pages, which can be long, are not looked at."""
     payload = F.when(F.col("http_status") < _FIRST_ERROR_STATUS, F.col("payload"))
@@ -114,6 +107,11 @@ def _with_quote(replies: DataFrame, keys: Iterable[str], dtype: T.DataType) -> D
     return with_object(replies, "quote", payload, schema)
 
 
+def _request_id() -> Column:
+    header = F.map_from_entries("headers")["request_id"]
+    return header.cast("string").cast("long").alias("request_id")
+
+
 def _tick_fields(values: list[Column]) -> list[Column]:
     return [
         F.col("symbol"),

@@ -88,6 +88,14 @@ def current_windows(stored: DataFrame, limit: int = DASHBOARD_ROWS) -> DataFrame
     )
 
 
+def newest_window_per_symbol(stored: DataFrame) -> DataFrame:
+    """Every symbol's newest window, in its newest revision."""
+    recency = F.struct("window_start", "window_end", *_revision_order(stored))
+    figures = F.struct(*(name for name in DASHBOARD_COLUMNS if name != "symbol"))
+    newest = stored.groupBy("symbol").agg(F.max_by(figures, recency).alias("newest"))
+    return newest.select("symbol", "newest.*")
+
+
 def upsert_windows(current: DataFrame, recomputed: DataFrame) -> DataFrame:
     """Merge two tables of one row per window; a recomputed row wholly replaces the current one.
 
@@ -109,9 +117,10 @@ def audit_runs(stored: DataFrame) -> DataFrame:
     `replayed_rows` repeat a window within one batch. `shrunk_windows` are current rows with fewer
     ticks than another revision had, the mark of a restart that lost its state.
     """
-    in_run = stored.groupBy(*WINDOW_KEY, "run_id", "batch_id").agg(
+    in_batch = stored.groupBy(*WINDOW_KEY, "run_id", "batch_id").agg(
         F.max("tick_count").alias("most_ticks"), F.max_by("tick_count", "row_id").alias("ticks")
-    ).groupBy(*WINDOW_KEY, "run_id").agg(
+    )
+    in_run = in_batch.groupBy(*WINDOW_KEY, "run_id").agg(
         F.count("*").alias("revisions"),
         F.max("most_ticks").alias("most_ticks"),
         F.max_by("ticks", "batch_id").alias("ticks"),

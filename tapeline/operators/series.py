@@ -85,7 +85,7 @@ def crossover_signals(minutes: DataFrame, short: int = 5, long: int = 15) -> Dat
 
 
 def macd(minutes: DataFrame, fast: int = 12, slow: int = 26, signal: int = 9) -> DataFrame:
-    """Exponential averages of minute closes over a symbol's whole history, their gap and its average.
+    """Exponential averages of minute closes over all history, their gap and its average.
 
     Each value depends on the one before, which no Spark window can express. Sorted partitions are
     streamed through pandas, so memory does not grow with a symbol's history.

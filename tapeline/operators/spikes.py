@@ -6,9 +6,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tapeline.functions.clock import MINUTE, period_number, shift_time
+from tapeline.functions.clock import MINUTE, period_number, shift_time, utc_date
 from tapeline.functions.prices import is_spike, pct_change
-from tapeline.operators.bars import multi_resolution_bars, price_bars
+from tapeline.operators.bars import multi_resolution_bars, price_bars, tick_position, windowed_bars
+from tapeline.operators.ticks import positive_ticks
 
 
 def spike_bars(minutes: DataFrame) -> DataFrame:
@@ -17,7 +18,7 @@ def spike_bars(minutes: DataFrame) -> DataFrame:
 
 
 def spike_episodes(minutes: DataFrame, gap_minutes: int = 5) -> DataFrame:
-    """A symbol's spikes, joined into one episode while each starts within `gap_minutes` of the last."""
+    """A symbol's spikes, joined while each starts within `gap_minutes` of the one before."""
     return (
         spike_bars(minutes)
         .groupBy("symbol", F.session_window("bar_start", f"{gap_minutes} minutes"))
@@ -81,3 +82,25 @@ def threshold_sweep(
             F.count_distinct(alerted).alias("alerted_symbols"),
         )
     )
+
+
+def arrival_order_bias(ticks: DataFrame) -> DataFrame:
+    """Per date, what taking a minute's open and close in order of arrival would get wrong.
+
+    A minute is distorted if either price differs from the one in order of event time.
+    """
+    arrival = tick_position("received_at")
+    by_arrival = (
+        F.min_by("price", arrival).alias("first_arrived"),
+        F.max_by("price", arrival).alias("last_arrived"),
+    )
+    minutes = windowed_bars(positive_ticks(ticks), MINUTE, MINUTE, extra_totals=by_arrival)
+    distorted = F.expr("open_price != first_arrived OR close_price != last_arrived")
+    due, raised = is_spike("change_pct"), is_spike(pct_change("first_arrived", "last_arrived"))
+    return minutes.groupBy(utc_date("bar_start").alias("trade_date")).agg(
+        F.count("*").alias("window_count"),
+        F.count_if(distorted).alias("distorted_count"),
+        F.count_if(due).alias("spike_count"),
+        F.count_if(due & ~raised).alias("missed_alerts"),
+        F.count_if(raised & ~due).alias("false_alerts"),
+    )

@@ -66,8 +66,8 @@ def trailing_stats(ticks: DataFrame, minutes: int = 5) -> DataFrame:
     seconds = minutes * MINUTE
     entries = _with_echoes(each_tick_once(positive_ticks(ticks)), seconds)
     slices = Slices.measure(_with_echoes(ticks, seconds), "at", "tick_id", key="symbol")
-    totals = {}
-    for part, span, counts in (("new", Span.UP_TO, ~F.col("echo")), ("old", Span.FROM, F.col("echo"))):
+    echo, totals = F.col("echo"), {}
+    for part, span, counts in (("new", Span.UP_TO, ~echo), ("old", Span.FROM, echo)):
         price = F.when(counts, F.col("price"))
         totals[f"{part}_count"] = Running(F.sum, counts.cast("long"), span)
         totals[f"{part}_sum"] = Running(F.sum, F.coalesce(price, F.lit(0.0)), span)
@@ -76,7 +76,7 @@ def trailing_stats(ticks: DataFrame, minutes: int = 5) -> DataFrame:
     count = F.col("new_count") + F.col("old_count")
     return (
         with_running(entries, ["block", "symbol"], slices, **totals)
-        .where(~F.col("echo"))
+        .where(~echo)
         .select(
             "tick_id",
             "symbol",
@@ -122,7 +122,7 @@ def time_weighted_prices(ticks: DataFrame, stands_seconds: int = 5 * MINUTE) ->
 
 
 def max_drawdowns(ticks: DataFrame) -> DataFrame:
-    """Each symbol's deepest fall from an earlier peak, and when the price first regained the peak."""
+    """Each symbol's deepest fall from an earlier peak, and when the price first regained it."""
     slices = Slices.measure(ticks, "event_time", "tick_id")
     prices = positive_ticks(ticks).select("symbol", "event_time", "tick_id", "price")
     troughs = materialize(_troughs(slices.assign(prices), slices))
@@ -192,7 +192,7 @@ def _troughs(sliced: DataFrame, slices: Slices) -> DataFrame:
 
 
 def _slices_that_may_hold_the_trough(sliced: DataFrame) -> DataFrame:
-    """A slice's low certainly follows the peak of earlier slices, and at worst follows its own high.
+    """A slice's low certainly follows the peak of earlier slices, and at worst its own high.
 
     That brackets its deepest fall. A slice whose worst case is milder than another's certain fall
     is left out. The others are returned with the `earlier_peak` they start from.

@@ -21,7 +21,7 @@ def watched_symbols(watchlists: DataFrame) -> DataFrame:
 
 
 def only_watched(rows: DataFrame, watchlists: DataFrame, spread_by: str) -> DataFrame:
-    """The rows of a table or stream whose symbol is on some list; `spread_by` is their id column."""
+    """The rows of a table or stream whose symbol is on some list; `spread_by` is their id."""
     symbols = watched_symbols(watchlists).select("symbol")
     return join_lookup(rows, symbols, ["symbol"], "left_semi", spread_by).select(rows.columns)
 
@@ -61,17 +61,19 @@ def watchlist_correlations(
 ) -> DataFrame:
     """Correlation of the changes of every two symbols on one list, over their common windows.
 
-    The correlation is null if either symbol's changes there are all equal. A symbol's changes travel
-    as one array per day, so a pair costs a row per day rather than one per window.
+    The correlation is null if either symbol's changes there are all equal. A symbol's changes
+    travel as one array per day, so a pair costs a row per day rather than one per window.
     """
     days = materialize(_change_arrays(bars, bar_seconds))
-    enough = days.groupBy("symbol").agg(F.sum("windows").alias("n")).where(F.col("n") >= min_windows)
+    occupied = days.groupBy("symbol").agg(F.sum("windows").alias("windows"))
+    enough = occupied.where(F.col("windows") >= min_windows)
     pairs = _listed_together(memberships(watchlists).join(enough, "symbol", "left_semi"))
 
-    series = days.select("symbol", "day", "changes")
-    with_a = join_lookup(pairs, series.toDF("symbol_a", "day", "of_a"), ["symbol_a"], "inner", "symbol_b")
-    with_both = join_lookup(with_a, series.toDF("symbol_b", "day", "of_b"), ["symbol_b", "day"], "inner", "symbol_a")
-    common = with_both.select("symbol_a", "symbol_b", F.inline(F.arrays_zip("of_a", "of_b"))).dropna()
+    days_of_a = days.select("symbol", "day", "changes").toDF("symbol_a", "day", "of_a")
+    days_of_b = days_of_a.toDF("symbol_b", "day", "of_b")
+    with_a = join_lookup(pairs, days_of_a, ["symbol_a"], "inner", spread_by="symbol_b")
+    both = join_lookup(with_a, days_of_b, ["symbol_b", "day"], "inner", spread_by="symbol_a")
+    common = both.select("symbol_a", "symbol_b", F.inline(F.arrays_zip("of_a", "of_b"))).dropna()
 
     both_vary = (F.min("of_a") < F.max("of_a")) & (F.min("of_b") < F.max("of_b"))
     spreads = F.stddev_pop("of_a") * F.stddev_pop("of_b")
@@ -84,18 +86,21 @@ def watchlist_correlations(
 
 
 def _change_arrays(bars: DataFrame, bar_seconds: int) -> DataFrame:
-    """Per symbol and `day` its occupied `windows`, and its `changes` by window, null where empty."""
+    """Per symbol and `day` its occupied `windows`, and its `changes` by window, null if empty."""
     slot = F.pmod(period_number("bar_start", bar_seconds), F.lit(DAY // bar_seconds))
     by_slot = bars.groupBy("symbol", period_number("bar_start", DAY).alias("day")).agg(
         F.map_from_entries(F.collect_list(F.struct(slot, "change_pct"))).alias("by_slot"),
         F.max(slot).alias("last_slot"),
     )
     changes = F.transform(F.sequence(F.lit(0), "last_slot"), lambda at: F.col("by_slot")[at])
-    return by_slot.select("symbol", "day", F.size("by_slot").alias("windows"), changes.alias("changes"))
+    return by_slot.select(
+        "symbol", "day", F.size("by_slot").alias("windows"), changes.alias("changes")
+    )
 
 
 def _listed_together(members: DataFrame) -> DataFrame:
     """The distinct pairs that share a list. These are the rows asked for, so none can be spared."""
-    firsts, seconds = (members.withColumnRenamed("symbol", name) for name in ("symbol_a", "symbol_b"))
+    firsts = members.withColumnRenamed("symbol", "symbol_a")
+    seconds = members.withColumnRenamed("symbol", "symbol_b")
     together = join_in_tiles(firsts, seconds, "watchlist_id", spread_by="symbol_b")
     return together.where("symbol_a < symbol_b").select("symbol_a", "symbol_b").distinct()

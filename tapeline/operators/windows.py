@@ -115,15 +115,16 @@ def symbol_metrics(
     )
 
 
-def top_movers(
-    ticks: DataFrame, minutes: int = 5, *, tie_break: Sequence[str] = ARCHIVE_ORDER
+def movers(
+    ticks: DataFrame,
+    minutes: int = 5,
+    *,
+    lateness: int | None = 2 * MINUTE,
+    tie_break: Sequence[str] = ARCHIVE_ORDER,
 ) -> DataFrame:
-    """Every symbol's change in every tumbling window, biggest gain first.
-
-    A sorted stream can only be published whole, so no tick is ever too late for it.
-    """
-    board = _view(
-        price_bars(ticks, minutes * MINUTE, tie_break=tie_break),
+    """Every symbol's change in every tumbling window, beside the mean of the feed's own figure."""
+    return _view(
+        price_bars(allow_lateness(ticks, lateness), minutes * MINUTE, tie_break=tie_break),
         window_start="bar_start",
         symbol="symbol",
         start_price="open_price",
@@ -131,11 +132,21 @@ def top_movers(
         change_pct="change_pct",
         avg_change="avg_feed_change",
     )
-    return biggest_gain_first(board)
 
 
-def biggest_gain_first(movers: DataFrame) -> DataFrame:
-    return movers.orderBy(F.desc_nulls_last("change_pct"))
+def top_movers(
+    ticks: DataFrame, minutes: int = 5, *, tie_break: Sequence[str] = ARCHIVE_ORDER
+) -> DataFrame:
+    """The `movers` of all windows, biggest gain first.
+
+    A sorted stream can only be published whole, so no tick is ever too late for it.
+    """
+    return movers(ticks, minutes, lateness=None, tie_break=tie_break).orderBy(biggest_gain_first())
+
+
+def biggest_gain_first() -> list[Column]:
+    """The order of `top_movers`."""
+    return [F.desc_nulls_last("change_pct")]
 
 
 def price_summary(ticks: DataFrame, seconds: int = METRICS_SECONDS) -> DataFrame:

@@ -32,6 +32,11 @@ def all_jobs() -> dict[str, Job]:
     }
 
 
+def keeps_tables(job: Job) -> bool:
+    """Whether a job writes tables of its own, and so takes an `output_dir`."""
+    return "output_dir" in inspect.signature(job).parameters
+
+
 def sql_definition(name: str) -> str | None:
     """The SQL of that name, if there is any, with each `{{other}}` replaced by the other's SQL."""
     for path in Path(__file__).parent.rglob(f"{name}.sql"):

@@ -28,7 +28,9 @@ def stream_watchlist_alerts(
     return run_to_files("watchlist_alerts", with_utc_clocks(routed), job_folder(spark, output_dir))
 
 
-def stream_move_alerts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_move_alerts(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Replay the archive, alerting whenever a price is over two percent from its last alert."""
     folder = job_folder(spark, output_dir)
     ticks = read_table(spark, data_dir, "ticks").select("tick_id", "symbol", "event_time", "price")
@@ -54,6 +56,11 @@ def spike_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     return spikes.threshold_sweep(read_table(spark, data_dir, "ticks"))
 
 
+def arrival_order_bias(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The spike alerts that would be missed or false if ticks were taken in order of arrival."""
+    return spikes.arrival_order_bias(read_table(spark, data_dir, "ticks"))
+
+
 def co_spike_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of symbols that repeatedly spike together, directly or through others."""
     return co_spikes.co_spike_groups(minute_bars(read_table(spark, data_dir, "ticks")))

@@ -50,7 +50,9 @@ def daily_symbol_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily_summary(minute_bars(read_table(spark, data_dir, "ticks"), minutes=DAY // MINUTE))
 
 
-def bars_daily_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def bars_daily_merge(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Maintain a table of minute bars by one load per date of arrival, folding late ticks in."""
     folder = job_folder(spark, output_dir)
     store = BarStore(folder / "bars")
@@ -74,7 +76,9 @@ def stream_late_tick_cutoff(
     return with_utc_clocks(newest.select(bars.columns))
 
 
-def stream_bar_rollup(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_bar_rollup(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Roll live minute bars up into figures for each closed quarter hour."""
     quarters = bar_rollup(stream_table(spark, data_dir, "ticks"))
     return run_to_files("bar_rollup", with_utc_clocks(quarters), job_folder(spark, output_dir))

@@ -1,6 +1,7 @@
 WITH bars AS {{minute_bars}}, grid AS (
     SELECT symbol,
-           unnest(generate_series(min(bar_start), max(bar_start), INTERVAL 1 MINUTE)) AS minute_start
+           unnest(generate_series(min(bar_start), max(bar_start), INTERVAL 1 MINUTE))
+               AS minute_start
     FROM bars
     GROUP BY symbol, bar_start::DATE
 )

@@ -10,7 +10,7 @@ from tapeline.operators.profiles import profile_versions
 from tapeline.operators.watchlists import only_watched
 from tapeline.sinks.merges import QuoteBoard
 from tapeline.sinks.parquet import save_snapshot
-from tapeline.sinks.producer import publish_quotes
+from tapeline.sinks.producer import publish_new_quotes
 from tapeline.sources.replay import Replay
 from tapeline.sources.tables import read_table, stream_table
 from tapeline.sources.topics import FolderTopic
@@ -19,14 +19,16 @@ from tapeline.streaming.group import StreamGroup, every, run_to_files
 from tapeline.streaming.tick_streams import distinct_ticks
 
 
-def quote_publish_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def quote_publish_job(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Publish the acceptable provider replies for watched symbols as keyed JSON ticks.
 
     Returns the messages of the topic `<output_dir>/ticks` with the fields that each one carries.
     """
     topic = FolderTopic(job_folder(spark, output_dir) / "ticks")
     replies = read_table(spark, data_dir, "quote_responses")
-    publish_quotes(replies, topic, read_table(spark, data_dir, "watchlists"))
+    publish_new_quotes(replies, topic, read_table(spark, data_dir, "watchlists"))
     return quotes.published_ticks(topic.read())
 
 
@@ -39,12 +41,13 @@ def quotes_normalized(spark: SparkSession, data_dir: str) -> DataFrame:
 def ticks_decoded(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every message of the topic as a typed tick with one price and one event time."""
     decoded = decode_ticks(read_table(spark, data_dir, "tick_records"))
-    return with_utc_clocks(decoded.drop("outcome", "msg_value"))
+    return with_utc_clocks(decoded.drop("outcome"))
 
 
 def ticks_rejected(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages of the topic that are no usable tick, each with its reason and size."""
-    rejects = rejected_ticks(decode_ticks(read_table(spark, data_dir, "tick_records")))
+    records = read_table(spark, data_dir, "tick_records")
+    rejects = rejected_ticks(decode_ticks(records, keep=["msg_value"]))
     size = F.octet_length("msg_value").alias("value_bytes")
     return with_utc_clocks(
         rejects.select(*TOPIC_ORDER, "outcome", "symbol", "source", "event_time", size)
@@ -73,7 +76,8 @@ def stream_archive_with_quarantine(
     fills them, so each message is decoded once and lands exactly once. Returns both, read back.
     """
     valid = F.col("outcome") == VALID
-    landing = decode_ticks(stream_table(spark, data_dir, "tick_records")).withColumns(
+    records = stream_table(spark, data_dir, "tick_records")
+    landing = decode_ticks(records, keep=["msg_value"]).withColumns(
         {
             "msg_value": F.when(~valid, F.col("msg_value")),
             "shelf": F.when(valid, "archive").otherwise("quarantine"),
@@ -127,7 +131,9 @@ def stream_from_latest_offsets(
     )
 
 
-def stream_dedup_ticks(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_dedup_ticks(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Append each tick once to a folder, without the copies that retries and replays create."""
     unique = distinct_ticks(stream_table(spark, data_dir, "ticks"))
     return run_to_files("distinct_ticks", with_utc_clocks(unique), job_folder(spark, output_dir))

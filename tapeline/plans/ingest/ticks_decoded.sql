@@ -1 +1,3 @@
-SELECT * EXCLUDE (outcome, msg_value, position) FROM {{decoded_messages}}
+SELECT partition_id, msg_offset, symbol, current_price, price, change, percent_change,
+       high, low, open, previous_close, "timestamp", source, event_time
+FROM {{decoded_messages}}

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tapeline.functions.clock import utc_date, with_utc_clocks
 from tapeline.operators import windows
-from tapeline.operators.messages import TOPIC_ORDER, decode_ticks
+from tapeline.operators.messages import TOPIC_ORDER, decode_prices
 from tapeline.sinks.parquet import save_snapshot
 from tapeline.sources.tables import read_table, stream_table
 from tapeline.sources.topics import FolderTopic
@@ -14,7 +14,9 @@ from tapeline.streaming.live import start_live_analytics
 from tapeline.streaming.service import Service
 
 
-def live_analytics_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def live_analytics_job(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Run moving averages, spike alerts, stored metrics and top movers together from the topic.
 
     Returns the open, close and change of every window that each output holds in the end.
@@ -48,12 +50,24 @@ def stream_moving_averages(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, console: bool = False
 ) -> DataFrame:
     """Keep five-minute moving statistics per symbol published as `moving_averages`."""
-    averages = windows.moving_averages(_live_ticks(spark, data_dir), lateness=None, tie_break=TOPIC_ORDER)
+    ticks = _live_ticks(spark, data_dir)
+    averages = windows.moving_averages(ticks, lateness=None, tie_break=TOPIC_ORDER)
     folder = job_folder(spark, output_dir)
     return with_utc_clocks(run_to_board("moving_averages", averages, folder, console))
 
 
-def stream_price_spikes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_moving_averages_15min(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Append each 15-minute moving window once, when it has been over for two minutes."""
+    ticks = _live_ticks(spark, data_dir)
+    averages = windows.moving_averages(ticks, minutes=15, tie_break=TOPIC_ORDER)
+    return run_to_files("moving_averages", with_utc_clocks(averages), job_folder(spark, output_dir))
+
+
+def stream_price_spikes(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Append an alert for each closed minute in which a symbol moved more than two percent."""
     spikes = windows.price_spikes(_live_ticks(spark, data_dir), tie_break=TOPIC_ORDER)
     return run_to_files("price_spikes", with_utc_clocks(spikes), job_folder(spark, output_dir))
@@ -62,10 +76,10 @@ def stream_price_spikes(spark: SparkSession, data_dir: str, output_dir: str | No
 def stream_top_movers(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, console: bool = False
 ) -> DataFrame:
-    """Keep the board of five-minute price changes, biggest gain first, published as `top_movers`."""
+    """Keep the five-minute price changes, biggest gain first, published as `top_movers`."""
     movers = windows.top_movers(_live_ticks(spark, data_dir), tie_break=TOPIC_ORDER)
-    board = run_to_board("top_movers", movers, job_folder(spark, output_dir), console)
-    return windows.biggest_gain_first(with_utc_clocks(board))
+    folder, order = job_folder(spark, output_dir), windows.biggest_gain_first()
+    return with_utc_clocks(run_to_board("top_movers", movers, folder, console, order))
 
 
 def stream_simple_aggregation(
@@ -113,4 +127,4 @@ def archive_price_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _live_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
-    return decode_ticks(stream_table(spark, data_dir, "tick_records"))
+    return decode_prices(stream_table(spark, data_dir, "tick_records"))

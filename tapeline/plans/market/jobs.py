@@ -6,7 +6,11 @@ from tapeline.functions.clock import MINUTE, with_utc_clocks
 from tapeline.operators import market, watchlists
 from tapeline.operators.bars import price_bars
 from tapeline.operators.ticks import positive_ticks, priced_ticks
-from tapeline.sources.tables import read_table
+from tapeline.operators.windows import allow_lateness
+from tapeline.sinks.parquet import BatchTable
+from tapeline.sources.tables import read_table, stream_table
+from tapeline.storage import job_folder
+from tapeline.streaming.group import StreamGroup
 
 BAR_SECONDS = 5 * MINUTE
 
@@ -17,6 +21,25 @@ def top_gainers_losers(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_utc_clocks(market.gainers_and_losers(bars))
 
 
+def stream_gainers_losers(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Append the five gainers and losers of each five-minute window, two minutes after its end.
+
+    A window closes for all symbols in the same batch, so it can be ranked within that batch.
+    """
+    folder = job_folder(spark, output_dir)
+    ticks = allow_lateness(priced_ticks(stream_table(spark, data_dir, "ticks")), 2 * MINUTE)
+    bars = price_bars(ticks, BAR_SECONDS).select(
+        "symbol", "bar_start", "open_price", "close_price", "change_pct"
+    )
+    table = BatchTable(folder / "gainers_losers", market.gainers_and_losers(bars).schema)
+    with StreamGroup(folder / "progress") as streams:
+        streams.to_table("gainers_losers", bars, table, "append", finish=market.gainers_and_losers)
+        streams.wait()
+    return with_utc_clocks(table.read().select(table.schema.names))
+
+
 def market_breadth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per five-minute window, how many symbols rose and fell, and the day's running balance."""
     return with_utc_clocks(market.market_breadth(_bars(spark, data_dir)))
@@ -34,7 +57,7 @@ def industry_movers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def watchlist_movers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every watch list and five-minute window, the mean change and the best and worst member."""
+    """Per watch list and five-minute window, the mean change and the best and worst member."""
     lists = read_table(spark, data_dir, "watchlists")
     return with_utc_clocks(watchlists.watchlist_movers(_bars(spark, data_dir), lists))
 

@@ -9,7 +9,7 @@ from tapeline.operators.revisions import STORED_METRICS, as_stored_metrics, newe
 from tapeline.operators.windows import symbol_metrics
 from tapeline.sinks.merges import WindowStore
 from tapeline.sinks.parquet import BatchTable, save_snapshot
-from tapeline.sinks.producer import publish_quotes
+from tapeline.sinks.producer import publish_new_quotes
 from tapeline.sources.replay import Replay
 from tapeline.sources.tables import read_table, stream_table
 from tapeline.sources.topics import FolderTopic
@@ -97,11 +97,13 @@ def stream_metrics_revisions(
     return with_utc_clocks(history.select(*key, "revision", "is_latest", *figures))
 
 
-def quotes_to_dashboard(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """The whole flow: provider replies to a topic, its metrics to a table, and the dashboard's rows."""
+def quotes_to_dashboard(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """The whole flow: replies to a topic, its metrics to a table, and the dashboard's rows."""
     folder = job_folder(spark, output_dir)
     topic = FolderTopic(folder / "ticks")
-    publish_quotes(read_table(spark, data_dir, "quote_responses"), topic)
+    publish_new_quotes(read_table(spark, data_dir, "quote_responses"), topic)
     stored = store_metrics(topic.stream(folder / "progress", start="earliest"), folder)
     return with_utc_clocks(revisions.current_windows(stored))
 
@@ -117,6 +119,12 @@ def dashboard_current_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_utc_clocks(revisions.current_windows(stored))
 
 
+def dashboard_symbol_board(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every symbol's newest stored window, so that busy symbols do not crowd quiet ones out."""
+    stored = read_table(spark, data_dir, "stock_aggregates")
+    return with_utc_clocks(revisions.newest_window_per_symbol(stored))
+
+
 def aggregates_compaction(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

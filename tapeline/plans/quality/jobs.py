@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tapeline.functions.clock import with_utc_clocks
-from tapeline.operators import feed_health, price_checks, quotes
+from tapeline.operators import feed_health, message_audits, polling, price_checks, quotes
 from tapeline.sources.tables import read_table, stream_table
 from tapeline.storage import job_folder
 from tapeline.streaming.group import run_to_board, run_to_files
@@ -12,17 +12,37 @@ from tapeline.streaming.tick_streams import match_sources
 
 def quote_poll_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly successes, rate limits, errors and empty replies of each quote provider."""
-    return with_utc_clocks(quotes.poll_outcomes(read_table(spark, data_dir, "quote_responses")))
+    return with_utc_clocks(polling.poll_outcomes(read_table(spark, data_dir, "quote_responses")))
+
+
+def poll_rate_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Calls per provider and minute against the budget of sixty, and those turned away."""
+    return with_utc_clocks(polling.call_rates(read_table(spark, data_dir, "quote_responses")))
+
+
+def poll_cycle_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How fast each watch list can be polled at sixty calls a minute, beside what it asks for."""
+    return polling.poll_cycles(read_table(spark, data_dir, "watchlists"))
 
 
 def topic_partition_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The lost offsets that a consumer skips silently, and how unevenly keys load the partitions."""
+    """The lost offsets that a consumer skips silently, and how unevenly keys load partitions."""
     return feed_health.partition_audit(read_table(spark, data_dir, "tick_records"))
 
 
 def message_field_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Schema drift: the JSON fields and types on the topic, and which of them are unexpected."""
-    return with_utc_clocks(feed_health.field_audit(read_table(spark, data_dir, "tick_records")))
+    return with_utc_clocks(message_audits.field_audit(read_table(spark, data_dir, "tick_records")))
+
+
+def message_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per symbol, the missing and wrong message keys that scatter it and so break its order."""
+    return message_audits.key_audit(read_table(spark, data_dir, "tick_records"))
+
+
+def message_time_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per source, the timestamps that are missing, malformed or ahead of the broker's clock."""
+    return message_audits.time_audit(read_table(spark, data_dir, "tick_records"))
 
 
 def watermark_delay_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,7 +67,7 @@ def quote_consistency_checks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bad_print_detection(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Single wrong prices that would raise false spikes, found by comparison with their neighbours."""
+    """Single wrong prices that would raise false spikes, found by comparison with neighbours."""
     return with_utc_clocks(price_checks.bad_prints(read_table(spark, data_dir, "ticks")))
 
 

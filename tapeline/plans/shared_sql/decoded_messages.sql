@@ -20,13 +20,14 @@ SELECT partition_id, msg_offset, symbol,
        numbers[7] AS open,
        numbers[8] AS previous_close,
        "timestamp", source,
-       coalesce(
-           CASE WHEN regexp_full_match(
-                    "timestamp",
-                    '\d{4}-\d\d-\d\dT([01]\d|2[0-3]):\d\d:\d\d(\.\d{1,6})?(Z|[+-]\d\d:\d\d)?')
-                THEN make_timestamp(epoch_us(try_cast(
-                    regexp_replace("timestamp", '(T[\d:.]+)$', '\1Z') AS TIMESTAMPTZ))) END,
-           broker_time) AS event_time,
+       CASE WHEN regexp_full_match(
+                "timestamp",
+                '\d{4}-\d\d-\d\dT([01]\d|2[0-3]):\d\d:\d\d(\.\d{1,6})?(Z|[+-]\d\d:\d\d)?')
+            THEN make_timestamp(epoch_us(try_cast(
+                regexp_replace("timestamp", '(T[\d:.]+)$', '\1Z') AS TIMESTAMPTZ)))
+       END AS stated_time,
+       broker_time,
+       coalesce(stated_time, broker_time) AS event_time,
        CASE WHEN body IS NULL THEN 'unreadable'
             WHEN symbol IS NULL THEN 'no_symbol'
             WHEN price IS NULL THEN 'no_price'

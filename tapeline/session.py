@@ -14,6 +14,9 @@ SESSION_DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_SPARK_STREAMING = "org.apache.spark.sql.execution.streaming"
+_MIN_CLUSTER_STATE_PARTITIONS = 200
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -25,6 +28,31 @@ def build_session(
     return builder.config(map={**SESSION_DEFAULTS, **(settings or {})}).getOrCreate()
 
 
+def stream_defaults(spark: SparkSession, progress_path: str) -> dict[str, str]:
+    """The settings that suit a stream which saves its progress under `progress_path`."""
+    # A busy symbol's ticks are merged into sessions before the shuffle, not after it.
+    streaming = {"sessionWindow.merge.sessions.in.local.partition": "true"}
+    # State partitions are never coalesced and each commits a file per batch: one per core.
+    partitions = spark.sparkContext.defaultParallelism
+    if not on_one_machine(spark):
+        # A cluster may still be growing, and its state does not fit on the executors' heaps.
+        partitions = max(partitions, _MIN_CLUSTER_STATE_PARTITIONS)
+        provider = f"{_SPARK_STREAMING}.state.RocksDBStateStoreProvider"
+        streaming["stateStore.providerClass"] = provider
+        streaming["stateStore.rocksdb.changelogCheckpointing.enabled"] = "true"
+    if progress_path.startswith("file:"):
+        # On a mounted file system Spark's default starts a process for every rename.
+        manager = f"{_SPARK_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager"
+        streaming["checkpointFileManagerClass"] = manager
+    settings = {f"spark.sql.streaming.{key}": value for key, value in streaming.items()}
+    return {"spark.sql.shuffle.partitions": str(partitions), **settings}
+
+
+def on_one_machine(spark: SparkSession) -> bool:
+    """Whether all of the session's tasks run on this machine."""
+    return spark.sparkContext.master.startswith("local")
+
+
 @contextmanager
 def default_settings(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
     """Apply, for the length of the block, those of `defaults` that the session leaves unset."""

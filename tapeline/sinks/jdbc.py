@@ -11,12 +11,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tapeline.functions.clock import with_instants, with_utc_clocks
+from tapeline.storage import no_rows
 
 _STAGING_ATTEMPTS = 3
 
 
 class JdbcTable:
-    """The relational twin of `BatchTable`. The table is created when the first batch comes.
+    """The relational twin of `BatchTable`. A missing table is created on first use.
 
     Executors load a batch into a staging table in parallel, over at most `connections` connections.
     One statement then moves it into the table proper, so readers never see half a batch. An index
@@ -43,14 +44,11 @@ class JdbcTable:
 
     def append(self, rows: DataFrame, run_id: int, batch_id: int) -> bool:
         """Store a batch unless it is there already; tell whether it was stored now."""
-        batch = with_utc_clocks(rows.select(self.schema.names)).withColumns(
-            {"run_id": F.lit(run_id).cast("long"), "batch_id": F.lit(batch_id).cast("long")}
-        )
-        self._write(batch.limit(0), self.name, "ignore")
+        self._create_if_missing(self.name)
         this_batch = f'"run_id" = {run_id} AND "batch_id" = {batch_id}'
         if self._number(f"SELECT COUNT(*) FROM {self.name} WHERE {this_batch}"):
             return False
-        batch.persist()
+        batch = self._as_stored(rows, run_id, batch_id).persist()
         try:
             for _ in range(_STAGING_ATTEMPTS):
                 if self._load_through_staging(batch):
@@ -61,6 +59,7 @@ class JdbcTable:
 
     def read(self) -> DataFrame:
         """All stored rows with their `run_id` and `batch_id`, fetched in ranges of batches."""
+        self._create_if_missing(self.name)
         options = {**self.properties, "preferTimestampNTZ": "true", "fetchsize": "10000"}
         newest = f'(SELECT MAX("batch_id") AS newest FROM {self.name}) batches'
         last_batch = self.spark.read.jdbc(self.url, newest, properties=options).first()[0] or 0
@@ -73,7 +72,7 @@ class JdbcTable:
         """Load the batch, unless a task that was retried after its commit staged rows twice."""
         staging = f"{self.name}_{uuid.uuid4().hex[:12]}"
         columns = ", ".join(f'"{column}"' for column in batch.columns)
-        self._write(batch.limit(0), staging, "error")
+        self._create_if_missing(staging)
         try:
             self._write(batch, staging, "append")
             intact = self._number(f"SELECT COUNT(*) FROM {staging}") == batch.count()
@@ -83,6 +82,14 @@ class JdbcTable:
         finally:
             self._run(f"DROP TABLE {staging}")
 
+    def _as_stored(self, rows: DataFrame, run_id: int, batch_id: int) -> DataFrame:
+        return with_utc_clocks(rows.select(self.schema.names)).withColumns(
+            {"run_id": F.lit(run_id).cast("long"), "batch_id": F.lit(batch_id).cast("long")}
+        )
+
+    def _create_if_missing(self, table: str) -> None:
+        self._write(self._as_stored(no_rows(self.spark, self.schema), 0, 0), table, "ignore")
+
     def _write(self, rows: DataFrame, table: str, mode: str) -> None:
         options = {**self.properties, "numPartitions": str(self.connections), "batchsize": "10000"}
         rows.write.jdbc(self.url, table, mode, options)

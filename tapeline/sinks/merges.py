@@ -10,15 +10,15 @@ from tapeline.operators.revisions import STORED_METRICS, newest_revisions, upser
 from tapeline.operators.ticks import priced_ticks
 from tapeline.sinks.parquet import DatedTable, SnapshotTable
 from tapeline.sources.schemas import TABLES
-from tapeline.storage import Folder, materialize
+from tapeline.storage import Folder, materialize, no_rows
 
 
 class WindowStore:
     """The metrics table with one row per window, divided by the date on which a window starts."""
 
     def __init__(self, folder: Folder):
-        schema = T.StructType(list(STORED_METRICS)).add("origin", "string").add("window_date", "date")
-        self._table = DatedTable(folder, schema, "window_date")
+        schema = T.StructType(list(STORED_METRICS)).add("origin", "string")
+        self._table = DatedTable(folder, schema.add("window_date", "date"), "window_date")
 
     def seed(self, revisions: DataFrame) -> None:
         """Start from the newest of the given revisions, unless the store was started before."""
@@ -48,7 +48,7 @@ class BarStore:
     """
 
     def __init__(self, folder: Folder):
-        no_ticks = folder.spark.createDataFrame([], TABLES["ticks"])
+        no_ticks = no_rows(folder.spark, TABLES["ticks"])
         self._table = DatedTable(folder, self._bars_of(no_ticks, 0).schema, "bar_date")
 
     def load(self, ticks: DataFrame, day: int) -> None:

@@ -1,13 +1,13 @@
-"""Tables kept as Parquet folders: one that grows batch by batch, and one that is replaced."""
+"""Tables kept as Parquet folders: appended to by batch, replaced whole, or replaced by date."""
 
 from collections.abc import Collection, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tapeline.functions.clock import with_utc_clocks
-from tapeline.storage import Folder, PublishedFolder
+from tapeline.storage import Folder, PublishedFolder, no_rows
 
 # Readers that are still busy with an older version get this many writes' time to finish.
 _VERSIONS_KEPT = 10
@@ -42,13 +42,20 @@ class SnapshotTable:
     """A table whose content is replaced by writing the next folder `version=N`.
 
     Readers see the newest complete version, so a failed write leaves the old content readable.
-    Old versions are removed only if this very object wrote them.
+    Old versions are removed only if this very object wrote them. It is read back in `order`.
     """
 
-    def __init__(self, folder: Folder, schema: T.StructType, partition_by: Sequence[str] = ()):
+    def __init__(
+        self,
+        folder: Folder,
+        schema: T.StructType,
+        partition_by: Sequence[str] = (),
+        order: Sequence[Column] = (),
+    ):
         self.folder = folder
         self.schema = schema
-        self.partition_by = list(partition_by)
+        self.partition_by = partition_by
+        self.order = order
         self._written: list[PublishedFolder] = []
 
     def replace(self, rows: DataFrame) -> None:
@@ -61,7 +68,8 @@ class SnapshotTable:
     def read(self) -> DataFrame:
         """The current content; empty before the first write."""
         newest = [f"version={version}" for version in self.folder.numbers("version")[-1:]]
-        return _read_folders(self.folder, newest, self.schema)
+        rows = _read_folders(self.folder, newest, self.schema)
+        return rows.orderBy(*self.order) if self.order else rows
 
 
 class DatedTable:
@@ -123,7 +131,6 @@ def _publish_version(
 
 def _read_folders(root: Folder, names: Collection[str], schema: T.StructType) -> DataFrame:
     if not names:
-        nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
-        return root.spark.range(0).select(nulls).limit(0)
+        return no_rows(root.spark, schema)
     reader = root.spark.read.schema(schema).option("basePath", root.path)
     return reader.parquet(*(f"{root.path}/{name}" for name in names)).select(schema.names)

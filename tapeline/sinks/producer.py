@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tapeline.operators.joins import join_lookup
-from tapeline.operators.quotes import ACCEPTED, judge_replies, with_tick_message
+from tapeline.operators.quotes import ACCEPTED, judge_replies, unpublished, with_tick_message
 from tapeline.operators.watchlists import watched_symbols
-from tapeline.sources.topics import Topic
+from tapeline.sources.topics import FolderTopic, Topic
 from tapeline.storage import materialize
 
 log = logging.getLogger(__name__)
@@ -43,3 +43,15 @@ def publish_quotes(
         dropped,
     )
     return outcomes
+
+
+def publish_new_quotes(
+    replies: DataFrame, topic: FolderTopic, watchlists: DataFrame | None = None
+) -> dict[str, int]:
+    """`publish_quotes` for the replies that are not on the topic yet, so a rerun doubles nothing.
+
+    This needs a topic that forgets no message, which a broker's does not promise.
+    """
+    if topic.last_segment():
+        replies = unpublished(replies, topic.read())
+    return publish_quotes(replies, topic, watchlists)

@@ -17,23 +17,29 @@ _ROW_GROUP_BYTES = 32 << 20
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    rows = spark.read.schema(TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
-    return _spread_for_parsing(rows, data_dir, name)
+    """The table of that name, with its declared schema."""
+    table = _locate(spark, data_dir, name)
+    rows = spark.read.schema(TABLES[name]).parquet(table.path)
+    return _spread_for_parsing(rows, name, table)
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table as a stream; what it holds at the start makes up the first batch."""
+    table = _locate(spark, data_dir, name)
     # A file stream refuses the path of a single file, but takes a pattern that matches it.
     rows = spark.readStream.schema(TABLES[name]).parquet(f"{data_dir}/{{{name}.parquet}}")
-    return _spread_for_parsing(rows, data_dir, name)
+    return _spread_for_parsing(rows, name, table)
 
 
-def _spread_for_parsing(rows: DataFrame, data_dir: str, name: str) -> DataFrame:
-    """Deal a small table of JSON texts out by its id, so that one core does not parse it all."""
-    spark = rows.sparkSession
+def _locate(spark: SparkSession, data_dir: str, name: str) -> Folder:
     table = Folder(spark, f"{data_dir}/{name}.parquet")
     if not table.exists():
         raise FileNotFoundError(table.path)
+    return table
+
+
+def _spread_for_parsing(rows: DataFrame, name: str, table: Folder) -> DataFrame:
+    """Deal a small table of JSON texts out by its id, so that one core does not parse it all."""
     if name in _JSON_TABLES and table.size() < _ROW_GROUP_BYTES:
-        return rows.repartition(spark.sparkContext.defaultParallelism, rows.columns[0])
+        return rows.repartition(table.spark.sparkContext.defaultParallelism, rows.columns[0])
     return rows

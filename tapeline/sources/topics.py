@@ -115,11 +115,9 @@ class FolderTopic:
         return records.where(F.col("segment") > skipped).drop("segment")
 
     def publish(self, messages: DataFrame, order: Sequence[str] = ()) -> None:
-        last_offset = self.read().agg(F.max("msg_offset")).first()[0] if self.last_segment() else -1
-        first_offset = 0 if last_offset is None else last_offset + 1
         ordered = messages.orderBy(*order) if order else messages
         envelope = {
-            "msg_offset": F.monotonically_increasing_id() + first_offset,
+            "msg_offset": F.monotonically_increasing_id() + self._next_offset(),
             "partition_id": F.pmod(F.xxhash64("msg_key"), F.lit(self.partitions)),
             "topic": F.lit(self.name),
             "broker_time": F.current_timestamp(),
@@ -136,6 +134,16 @@ class FolderTopic:
         """The number of the newest segment; 0 for a topic that was never written to."""
         return max(self.folder.numbers("segment"), default=0)
 
+    def _next_offset(self) -> int:
+        """The offset after the last one, which lies in the newest segment that is not empty."""
+        for number in reversed(self.folder.numbers("segment")):
+            reader = self.folder.spark.read.schema(ENVELOPE)
+            segment = reader.parquet(f"{self.folder.path}/segment={number}")
+            (last_offset,) = segment.agg(F.max("msg_offset")).first()
+            if last_offset is not None:
+                return last_offset + 1
+        return 0
+
 
 def kafka_package(spark_version: str) -> str:
     """Maven coordinates of the Kafka connector for `--packages`. Spark 4 is built on Scala 2.13."""

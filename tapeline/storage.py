@@ -12,6 +12,10 @@ import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from tapeline.session import on_one_machine
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -95,11 +99,10 @@ def _single_machine_root() -> str:
 
 def shared_root(spark: SparkSession) -> str:
     """The shared folder that the cluster names; a temporary one only on a single machine."""
-    context = spark.sparkContext
-    named = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
+    named = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if named:
         return named
-    if not context.master.startswith("local"):
+    if not on_one_machine(spark):
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
     return _single_machine_root()
 
@@ -115,3 +118,9 @@ def materialize(rows: DataFrame) -> DataFrame:
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(shared_root(rows.sparkSession))
     return rows.checkpoint()
+
+
+def no_rows(spark: SparkSession, schema: T.StructType) -> DataFrame:
+    """A table that the optimizer knows to be empty, so that joins and unions with it vanish."""
+    nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
+    return spark.range(0).select(nulls).limit(0)

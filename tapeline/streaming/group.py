@@ -5,11 +5,11 @@ import time
 from collections.abc import Callable, Mapping, Sequence
 from typing import Protocol
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tapeline.operators.messages import encode_rows
-from tapeline.session import default_settings
+from tapeline.session import default_settings, stream_defaults
 from tapeline.sinks.parquet import SnapshotTable
 from tapeline.sources.replay import Replay
 from tapeline.sources.topics import Topic
@@ -22,9 +22,13 @@ BatchHandler = Callable[[DataFrame, int], None]
 UNTIL_CAUGHT_UP: Trigger = {"availableNow": True}
 
 CONSOLE_ROWS = 20
+_CONSOLE = threading.Lock()
 
-_POLL_SECONDS = 0.2
-_SPARK_STREAMING = "org.apache.spark.sql.execution.streaming"
+# How long the files of a shared stream stay on offer, which bounds the list its readers go through.
+_SHARED_RETENTION = "7d"
+
+_GRACE_SECONDS = 30
+_POLL_SECONDS = 0.05
 
 
 def every(seconds: float = 0) -> Trigger:
@@ -52,6 +56,7 @@ class StreamGroup:
         self.progress = progress
         self.trigger = trigger
         self.queries: list[StreamingQuery] = []
+        self._stop_requested = False
         # Batch numbers start at 0 again with every new progress folder; the run tells them apart.
         self.run_id = progress.remember("run_id", time.time_ns() // 1000)
 
@@ -61,6 +66,18 @@ class StreamGroup:
     def __exit__(self, *error: object) -> None:
         self.stop()
 
+    def share(self, name: str, rows: DataFrame, folder: Folder) -> DataFrame:
+        """Compute a stream once for several outputs: land it in a folder, and stream that folder.
+
+        Spark would otherwise read and compute `rows` again for every output that derives from it.
+        """
+        writer = rows.writeStream.format("parquet")
+        self._start(name, writer.options(path=folder.path, retention=_SHARED_RETENTION), "append")
+        if self.trigger == UNTIL_CAUGHT_UP:
+            # Outputs that end once they have caught up must find everything there at their start.
+            self.wait()
+        return self.spark.readStream.schema(rows.schema).parquet(folder.path)
+
     def to_console(self, name: str, rows: DataFrame, mode: str = "complete") -> None:
         """Print the first rows of every batch, uncut."""
         writer = rows.writeStream.format("console").options(truncate=False, numRows=CONSOLE_ROWS)
@@ -80,32 +97,46 @@ class StreamGroup:
         table: GrowingTable,
         mode: str = "update",
         console: bool = False,
+        finish: Callable[[DataFrame], DataFrame] | None = None,
     ) -> None:
-        """After each batch, append the rows that it brought, marked with run and batch."""
+        """After each batch, append the rows that it brought, marked with run and batch.
+
+        `finish` is applied to each batch, for steps such as ranking that a stream cannot take.
+        """
 
         def append(batch: DataFrame, batch_id: int) -> None:
-            if not table.append(batch, self.run_id, batch_id):
-                # The rows are stored already, but the stream's state advances only by computing them.
+            if not table.append(finish(batch) if finish else batch, self.run_id, batch_id):
+                # The rows are stored already, but state advances only by computing them.
                 batch.write.format("noop").mode("append").save()
+            elif console:
+                stored = table.read().where(f"run_id = {self.run_id} AND batch_id = {batch_id}")
+                _show(name, batch_id, stored.drop("run_id", "batch_id"))
 
-        self.for_each_batch(name, rows, mode, _echoing(name, append) if console else append)
+        self.for_each_batch(name, rows, mode, append)
 
     def to_board(
-        self, name: str, rows: DataFrame, folder: Folder, console: bool = False
+        self,
+        name: str,
+        rows: DataFrame,
+        folder: Folder,
+        console: bool = False,
+        order: Sequence[Column] = (),
     ) -> SnapshotTable:
         """After each batch, republish the whole result as a table and as the SQL view `name`.
 
-        Unlike Spark's memory sink, this never gathers the result on one machine.
+        Unlike Spark's memory sink, this never gathers the result on one machine. Files are not read
+        in the order they were written, so a sorted board also needs its `order`.
         """
-        board = SnapshotTable(folder, rows.schema)
+        board = SnapshotTable(folder, rows.schema, order=order)
         board.read().createOrReplaceTempView(name)
 
         def republish(batch: DataFrame, batch_id: int) -> None:
             board.replace(batch)
             board.read().createOrReplaceTempView(name)
+            if console:
+                _show(name, batch_id, board.read())
 
-        handle = _echoing(name, republish) if console else republish
-        self.for_each_batch(name, rows, "complete", handle)
+        self.for_each_batch(name, rows, "complete", republish)
         return board
 
     def to_topic(self, name: str, rows: DataFrame, topic: Topic, mode: str = "update") -> None:
@@ -116,10 +147,10 @@ class StreamGroup:
         """Hand each batch and its number to `handle`, which must cope with getting one twice."""
         self._start(name, rows.writeStream.foreachBatch(handle), mode)
 
-    def wait(self, stop_requested: threading.Event | None = None) -> None:
-        """Block until all streams have ended or the event is set. Any failure is raised at once."""
+    def wait(self) -> None:
+        """Block until all streams have ended or a stop is requested. Any failure is raised."""
         running = list(self.queries)
-        while running and not (stop_requested and stop_requested.is_set()):
+        while running and not self._stop_requested:
             running = [query for query in running if not query.awaitTermination(_POLL_SECONDS)]
 
     def catch_up(self) -> None:
@@ -134,36 +165,27 @@ class StreamGroup:
             replay.release(number)
             self.catch_up()
 
+    def request_stop(self) -> None:
+        """Make `wait` return. This is safe to call from another thread or a signal handler."""
+        self._stop_requested = True
+
     def stop(self) -> None:
+        """Stop all streams; if that was requested, each may first finish the batch it is in.
+
+        A batch that is cut short all the same is done again after a restart.
+        """
+        deadline = time.monotonic() + (_GRACE_SECONDS if self._stop_requested else 0)
         for query in self.queries:
+            _await_end_of_batch(query, deadline)
             query.stop()
 
     def _start(self, name: str, writer: DataStreamWriter, mode: str) -> None:
         writer = writer.queryName(name).outputMode(mode).trigger(**self.trigger)
         writer = writer.option("checkpointLocation", (self.progress / name).path)
         # A stream takes its own copy of the session's settings when it starts.
-        with default_settings(self.spark, self._stream_defaults()):
+        with default_settings(self.spark, stream_defaults(self.spark, self.progress.path)):
             self.queries.append(writer.start())
 
-    def _stream_defaults(self) -> dict[str, str]:
-        context = self.spark.sparkContext
-        # State partitions are never coalesced and each commits a file per batch: one per core.
-        defaults = {"spark.sql.shuffle.partitions": str(context.defaultParallelism)}
-        # A busy symbol's ticks are merged into sessions before the shuffle, not after it.
-        defaults["spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition"] = "true"
-        if context.master.partition("[")[0] != "local":
-            # A cluster may still be growing, and its state does not fit on the executors' heaps.
-            defaults["spark.sql.shuffle.partitions"] = str(max(context.defaultParallelism, 200))
-            store = "spark.sql.streaming.stateStore"
-            defaults[f"{store}.providerClass"] = f"{_SPARK_STREAMING}.state.RocksDBStateStoreProvider"
-            defaults[f"{store}.rocksdb.changelogCheckpointing.enabled"] = "true"
-        if self.progress.path.startswith("file:"):
-            # On a mounted file system Spark's default starts a process for every rename.
-            defaults["spark.sql.streaming.checkpointFileManagerClass"] = (
-                f"{_SPARK_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager"
-            )
-        return defaults
-
 
 def run_to_files(
     name: str, rows: DataFrame, folder: Folder, partition_by: Sequence[str] = ()
@@ -175,10 +197,12 @@ def run_to_files(
     return read_files(folder / name, rows)
 
 
-def run_to_board(name: str, rows: DataFrame, folder: Folder, console: bool = False) -> DataFrame:
+def run_to_board(
+    name: str, rows: DataFrame, folder: Folder, console: bool = False, order: Sequence[Column] = ()
+) -> DataFrame:
     """Bring the board `folder/name` up to date with a stream, and read it back."""
     with StreamGroup(folder / "progress") as streams:
-        board = streams.to_board(name, rows, folder / name, console)
+        board = streams.to_board(name, rows, folder / name, console, order)
         streams.wait()
     return board.read()
 
@@ -188,16 +212,20 @@ def read_files(folder: Folder, stream: DataFrame) -> DataFrame:
     return folder.spark.read.schema(stream.schema).parquet(folder.path).select(stream.columns)
 
 
-def _echoing(name: str, handle: BatchHandler) -> BatchHandler:
-    """Print the first rows of each batch, uncut, before `handle` gets it."""
+def _await_end_of_batch(query: StreamingQuery, deadline: float) -> None:
+    def last_report() -> str | None:
+        report = query.lastProgress
+        return report.timestamp if report else None
+
+    before = last_report()
+    while time.monotonic() < deadline and query.status["isTriggerActive"]:
+        if last_report() != before:
+            return
+        time.sleep(_POLL_SECONDS)
 
-    def echo_and_handle(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            print(f"{name}, batch {batch_id}")
-            batch.show(CONSOLE_ROWS, truncate=False)
-            handle(batch, batch_id)
-        finally:
-            batch.unpersist()
 
-    return echo_and_handle
+def _show(name: str, batch_id: int, rows: DataFrame) -> None:
+    """Print a heading and the first rows, uncut, without another stream printing in between."""
+    with _CONSOLE:
+        print(f"{name}, batch {batch_id}")
+        rows.show(CONSOLE_ROWS, truncate=False)

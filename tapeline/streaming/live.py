@@ -3,11 +3,11 @@
 import functools
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapeline.operators import windows
-from tapeline.operators.messages import TOPIC_ORDER, decode_ticks
+from tapeline.operators.messages import TOPIC_ORDER, decode_prices
 from tapeline.operators.revisions import (
     STORED_METRICS,
     as_stored_metrics,
@@ -29,14 +29,25 @@ _PRICE_COLUMNS = {
 }
 
 
+@dataclass(frozen=True)
+class RevisedBoard:
+    """A board that is stored as the windows each batch changed, and read as their newest state."""
+
+    revisions: BatchTable
+
+    def read(self) -> DataFrame:
+        newest = newest_revisions(self.revisions.read(), key=["window_start", "symbol"])
+        return newest.select(self.revisions.schema.names)
+
+
 @dataclass(frozen=True)
 class LiveOutputs:
     """The tables that the live analytics write. They can be read while the streams run."""
 
-    moving_averages: SnapshotTable
+    moving_averages: SnapshotTable | RevisedBoard
     price_spikes: BatchTable
     metrics: GrowingTable
-    top_movers: SnapshotTable
+    top_movers: SnapshotTable | RevisedBoard
     metrics_topic: Topic | None = None
 
     def overview(self) -> DataFrame:
@@ -65,25 +76,41 @@ def start_live_analytics(
     *,
     metrics_table: GrowingTable | None = None,
     metrics_topic: Topic | None = None,
+    whole_boards: bool = True,
     console: bool = False,
 ) -> LiveOutputs:
     """Start the four outputs on a stream of enveloped messages, with their tables in `folder`.
 
-    Moving averages and movers are republished whole, so late ticks still count in them. A spike is
-    emitted once, when its minute closes. Changed metrics windows are appended to `metrics_table`,
-    by default a table in `folder`, and published to `metrics_topic` if there is one.
+    Parsing costs more than any of the outputs, so messages are read and decoded once for all.
+    A spike is emitted once, when its minute closes. Changed metrics windows are appended to
+    `metrics_table`, by default a table in `folder`, and published to `metrics_topic` if given.
+
+    With `whole_boards`, moving averages and sorted movers are republished whole after each batch.
+    No tick is then too late for them, but their state only grows. Without it they accept ticks up
+    to two minutes late and write only the windows that changed.
     """
-    ticks = decode_ticks(records)
-    averages = windows.moving_averages(ticks, lateness=None, tie_break=TOPIC_ORDER)
+    ticks = streams.share("decoded_ticks", decode_prices(records), folder / "decoded_ticks")
     spikes = windows.price_spikes(ticks, tie_break=TOPIC_ORDER)
     metrics = windows.symbol_metrics(ticks, tie_break=TOPIC_ORDER)
-    movers = windows.top_movers(ticks, tie_break=TOPIC_ORDER)
+    if whole_boards:
+        averages = windows.moving_averages(ticks, lateness=None, tie_break=TOPIC_ORDER)
+        movers = windows.top_movers(ticks, tie_break=TOPIC_ORDER)
+    else:
+        averages = windows.moving_averages(ticks, tie_break=TOPIC_ORDER)
+        movers = windows.movers(ticks, tie_break=TOPIC_ORDER)
+
+    def start_board(name: str, rows: DataFrame, *order: Column) -> SnapshotTable | RevisedBoard:
+        if whole_boards:
+            return streams.to_board(name, rows, folder / name, console, order)
+        revisions = BatchTable(folder / name, rows.schema)
+        streams.to_table(name, rows, revisions, "update", console)
+        return RevisedBoard(revisions)
 
     outputs = LiveOutputs(
-        streams.to_board("moving_averages", averages, folder / "moving_averages", console),
+        start_board("moving_averages", averages),
         BatchTable(folder / "price_spikes", spikes.schema),
         metrics_table or BatchTable(folder / "metrics", STORED_METRICS),
-        streams.to_board("top_movers", movers, folder / "top_movers", console),
+        start_board("top_movers", movers, *windows.biggest_gain_first()),
         metrics_topic,
     )
     streams.to_table("price_spikes", spikes, outputs.price_spikes, "append", console)
@@ -95,7 +122,7 @@ def start_live_analytics(
 
 def store_metrics(records: DataFrame, folder: Folder) -> DataFrame:
     """Bring the metrics table in `folder` up to date with a stream of messages, and read it."""
-    metrics = windows.symbol_metrics(decode_ticks(records), tie_break=TOPIC_ORDER)
+    metrics = windows.symbol_metrics(decode_prices(records), tie_break=TOPIC_ORDER)
     table = BatchTable(folder / "metrics", STORED_METRICS)
     with StreamGroup(folder / "progress") as streams:
         streams.to_table("metrics", as_stored_metrics(metrics), table)

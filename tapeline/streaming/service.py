@@ -1,6 +1,6 @@
 """The deployed service: the live analytics wired to the broker and database of an installation."""
 
-from tapeline.operators.messages import decode_ticks
+from tapeline.operators.messages import decode_prices
 from tapeline.operators.revisions import STORED_METRICS
 from tapeline.operators.windows import price_summary
 from tapeline.sinks.jdbc import JdbcTable
@@ -47,22 +47,28 @@ class Service:
         self,
         streams: StreamGroup,
         start: Start = "latest",
+        *,
         publish_metrics: bool = False,
+        whole_boards: bool = False,
         console: bool = False,
     ) -> LiveOutputs:
-        """Subscribe to the tick topic and start the live analytics on it."""
+        """Subscribe to the tick topic and start the live analytics on it.
+
+        A service runs without end, so by default all its outputs drop the state of closed windows.
+        """
         return start_live_analytics(
             streams,
             self.tick_topic().stream(streams.progress, start),
             self.folder,
             metrics_table=self.metrics_table(),
             metrics_topic=self.metrics_topic() if publish_metrics else None,
+            whole_boards=whole_boards,
             console=console,
         )
 
     def start_summary(self, streams: StreamGroup, start: Start = "latest") -> None:
         """Subscribe to the tick topic and just print its 30-second price summary."""
-        ticks = decode_ticks(self.tick_topic().stream(streams.progress, start))
+        ticks = decode_prices(self.tick_topic().stream(streams.progress, start))
         streams.to_console("price_summary", price_summary(ticks))
 
     def _topic(self, name: str) -> Topic:

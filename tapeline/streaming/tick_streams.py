@@ -22,11 +22,10 @@ def distinct_ticks(ticks: DataFrame, lateness: int = 2 * MINUTE) -> DataFrame:
 
 
 def metrics_by_delivery(ticks: DataFrame, lateness: int = MINUTE) -> DataFrame:
-    """The core of the sliding metrics, with the date on which a window's latest tick was received."""
+    """The core of the sliding metrics, with the date on which a window's latest tick came."""
     delivery_date = F.max(utc_date("received_at")).alias("delivery_date")
-    bars = windowed_bars(
-        allow_lateness(ticks, lateness), METRICS_SECONDS, METRICS_SLIDE, extra_totals=[delivery_date]
-    )
+    timely = allow_lateness(ticks, lateness)
+    bars = windowed_bars(timely, METRICS_SECONDS, METRICS_SLIDE, extra_totals=[delivery_date])
     return bars.select(
         "symbol",
         F.col("bar_start").alias("window_start"),
@@ -58,7 +57,7 @@ def activity_bursts(ticks: DataFrame, pause: int = MINUTE, lateness: int = MINUT
 
 
 def bar_rollup(ticks: DataFrame, minutes: int = 15, lateness: int = 2 * MINUTE) -> DataFrame:
-    """Figures on each symbol's minute bars per longer window, as a second aggregation in one stream."""
+    """Figures on each symbol's minute bars per longer window, as a stream's second aggregation."""
     bars = price_bars(allow_lateness(positive_ticks(ticks), lateness), MINUTE)
     bar_time = F.window_time("window") if ticks.isStreaming else F.col("bar_start")
     return (

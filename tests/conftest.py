@@ -1,6 +1,7 @@
 """The Spark session, the sets of input tables, and the results of jobs on them."""
 
 import os
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
@@ -8,7 +9,7 @@ import pytest
 
 from tapeline.operators.joins import BROADCAST_LIMIT_SETTING
 from tapeline.operators.slices import SLICE_COUNT_SETTING
-from tapeline.plans import all_jobs
+from tapeline.plans import all_jobs, keeps_tables
 from tapeline.session import build_session
 from tapeline.storage import Folder
 from tests.awkward import awkward_tables
@@ -58,6 +59,12 @@ def folder(spark, tmp_path):
     return Folder(spark, str(tmp_path))
 
 
+@pytest.fixture
+def database_url():
+    """An empty database in the memory of the session's own process."""
+    return f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"
+
+
 @pytest.fixture(scope="session")
 def table_sets(tmp_path_factory):
     return {
@@ -73,18 +80,26 @@ def data_dir(request, table_sets):
 
 
 @pytest.fixture(scope="session")
-def job_runs(request, shared_spark, table_sets):
-    """Runs the jobs of all selected tests side by side, as a small job keeps just one core busy."""
-    jobs = all_jobs()
+def job_runs(request, shared_spark, table_sets, tmp_path_factory):
+    """Runs the jobs of all selected tests side by side, as a small job keeps just one core busy.
+
+    Each entry holds the results of all runs. On the awkward tables, a job that writes is run a
+    second time on the folder that its first run left.
+    """
+    jobs, outputs = all_jobs(), tmp_path_factory.mktemp("outputs")
 
     def run(job, tables):
         session = shared_spark.newSession()
-        for key, value in CLUSTER_LIKE.items() if tables == "awkward" else ():
+        if tables != "awkward":
+            return [jobs[job](session, table_sets[tables]).toArrow()]
+        for key, value in CLUSTER_LIKE.items():
             session.conf.set(key, value)
-        return jobs[job](session, table_sets[tables]).toArrow()
+        runs = [{"output_dir": str(outputs / job)}] * 2 if keeps_tables(jobs[job]) else [{}]
+        return [jobs[job](session, table_sets[tables], **options).toArrow() for options in runs]
 
-    tests = [test.callspec.params for test in request.session.items if "result" in test.fixturenames]
-    cases = dict.fromkeys((params["job"], params["data_dir"]) for params in tests)
+    tests = (test for test in request.session.items if "job_runs" in test.fixturenames)
+    wanted = (test.callspec.params for test in tests)
+    cases = dict.fromkeys((params["job"], params["data_dir"]) for params in wanted)
     pool = ThreadPoolExecutor(6)
     yield {case: pool.submit(run, *case) for case in cases}
     pool.shutdown(cancel_futures=True)
@@ -93,4 +108,4 @@ def job_runs(request, shared_spark, table_sets):
 @pytest.fixture
 def result(request, job, data_dir, job_runs):
     """What the test's `job` returns for the tables in `data_dir`, as an Arrow table."""
-    return job_runs[job, request.node.callspec.params["data_dir"]].result()
+    return job_runs[job, request.node.callspec.params["data_dir"]].result()[0]

@@ -12,7 +12,7 @@ import pandas as pd
 import pyarrow as pa
 import pytest
 
-from tapeline.plans import all_jobs, sql_definition
+from tapeline.plans import all_jobs, keeps_tables, sql_definition
 from tests.compare import assert_same_rows, by_definition, run_sql
 
 
@@ -39,6 +39,16 @@ def test_job_equals_its_sql_definition(job, result, data_dir):
     assert_same_rows(result, by_definition(job, data_dir))
 
 
+@pytest.mark.parametrize("data_dir", ["awkward"], indirect=True)
+@pytest.mark.parametrize("job", [name for name, job in all_jobs().items() if keeps_tables(job)])
+def test_running_a_job_again_on_its_folder_changes_nothing(job, data_dir, job_runs):
+    first, second = job_runs[job, "awkward"].result()
+    if job == "metrics_backfill_upsert":
+        assert "inserted" not in second["origin"].to_pylist()
+        first, second = first.drop_columns("origin"), second.drop_columns("origin")
+    assert_same_rows(second, first)
+
+
 @pytest.mark.parametrize("job", ["stream_top_movers", "archive_top_movers"])
 def test_movers_come_biggest_gain_first_and_nulls_last(result):
     changes = result["change_pct"].fill_null(-np.inf).to_pylist()

@@ -205,7 +205,8 @@ def test_neighbours_are_nearly_the_best(result, data_dir):
     quarters = sql_definition("five_minute_changes").replace("5 MINUTES", "15 MINUTES")
     bars = run_sql(quarters, data_dir).to_pandas()
     vectors = bars.pivot(index="symbol", columns="window_start", values="change_pct").fillna(0)
-    assert_good_neighbours(result.to_pandas(), vectors[(vectors != 0).sum(axis=1) >= 10].clip(-5, 5))
+    taking_part = vectors[(vectors != 0).sum(axis=1) >= 10]
+    assert_good_neighbours(result.to_pandas(), taking_part.clip(-5, 5))
 
 
 @pytest.mark.parametrize("sector_weight", [0, 1])
