@@ -15,11 +15,11 @@ from tapeline.functions.clock import with_utc_clocks
 from tapeline.operators.revisions import DASHBOARD_ROWS, current_windows, latest_rows
 from tapeline.plans import all_jobs, keeps_tables
 from tapeline.session import build_session
-from tapeline.sinks.producer import publish_quotes
-from tapeline.sources.tables import read_table
+from tapeline.sources.tables import read_table, stream_table
 from tapeline.sources.topics import kafka_package
 from tapeline.storage import Folder
 from tapeline.streaming.group import CONSOLE_ROWS, UNTIL_CAUGHT_UP, StreamGroup, every
+from tapeline.streaming.producer import start_producer
 from tapeline.streaming.service import BROKER_SETTING, Service
 
 Command = Callable[[argparse.Namespace], None]
@@ -47,11 +47,13 @@ def run_job(args: argparse.Namespace) -> None:
 
 
 def publish(args: argparse.Namespace) -> None:
-    """Publish the acceptable provider replies to the tick topic."""
-    spark = _session(args)
-    replies = read_table(spark, args.data, "quote_responses")
+    """Publish acceptable provider replies to the tick topic as they arrive."""
+    service = _service(args)
+    spark = service.folder.spark
+    replies = stream_table(spark, args.data, "quote_responses")
     watchlists = None if args.all_symbols else read_table(spark, args.data, "watchlists")
-    outcomes = publish_quotes(replies, _service(args).tick_topic(), watchlists)
+    with _streams_until_stopped(service, "producer_progress", args) as streams:
+        outcomes = start_producer(streams, replies, service.tick_topic(), watchlists)
     print(json.dumps(outcomes, sort_keys=True))
 
 
@@ -104,15 +106,17 @@ def _parser() -> argparse.ArgumentParser:
     service.add_argument("--folder", required=True, help="shared folder for tables and progress")
 
     stream = argparse.ArgumentParser(add_help=False, parents=[service])
-    stream.add_argument(
+    pace = stream.add_mutually_exclusive_group()
+    pace.add_argument("--interval", type=float, default=0, help="seconds between batches")
+    pace.add_argument("--once", action="store_true", help="catch up with the input, then end")
+
+    consumer = argparse.ArgumentParser(add_help=False)
+    consumer.add_argument(
         "--start",
         choices=["latest", "earliest"],
         default="latest",
         help="where to join the topic if no progress is saved",
     )
-    pace = stream.add_mutually_exclusive_group()
-    pace.add_argument("--interval", type=float, default=0, help="seconds between batches")
-    pace.add_argument("--once", action="store_true", help="catch up with the topic, then end")
 
     parser = argparse.ArgumentParser(prog="tapeline", description=__doc__)
     commands = parser.add_subparsers(required=True)
@@ -130,10 +134,10 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("--output", help="folder for the job's own tables and saved progress")
     options.add_argument("--save", help="new Parquet folder for the result, instead of showing it")
 
-    options = add("publish", publish, service, tables)
+    options = add("publish", publish, stream, tables)
     options.add_argument("--all-symbols", action="store_true", help="ignore the watch lists")
 
-    options = add("live", live, stream)
+    options = add("live", live, stream, consumer)
     options.add_argument("--publish-metrics", action="store_true", help="feed the metrics topic")
     options.add_argument("--console", action="store_true", help="print each batch's first rows")
     options.add_argument(
@@ -142,7 +146,7 @@ def _parser() -> argparse.ArgumentParser:
         help="republish all moving averages and movers after each batch; state is never dropped",
     )
 
-    add("summary", summary, stream)
+    add("summary", summary, stream, consumer)
 
     options = add("dashboard", dashboard, service)
     options.add_argument("--json", action="store_true", help="print JSON instead of a table")

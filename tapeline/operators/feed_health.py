@@ -90,7 +90,7 @@ def lateness_report(
         return F.struct(F.lit(delay).alias("delay_seconds"), F.sum(late).alias("late_count"))
 
     return (
-        with_running(arrivals, [], slices, newest_before=newest)
+        with_running(arrivals, [], slices, source=ticks, newest_before=newest)
         .groupBy("feed")
         .agg(
             F.sum("count").alias("tick_count"),

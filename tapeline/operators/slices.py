@@ -131,16 +131,25 @@ class Running:
 
 
 def with_running(
-    rows: DataFrame, keys: Sequence[str], slices: Slices, **totals: Running
+    rows: DataFrame,
+    keys: Sequence[str],
+    slices: Slices,
+    source: DataFrame | None = None,
+    **totals: Running,
 ) -> DataFrame:
     """Add running aggregates per key, equal to those of one window over all the key's rows.
 
     Every slice is summed up, the summaries are accumulated per key, and each slice then starts
     from one extra row that carries what the other slices contribute. The axis must not be null.
+
+    If `rows` were condensed from a `source` that gives the same summaries, passing it saves
+    condensing them twice.
     """
-    valued = slices.assign(rows).withColumns({name: t.value for name, t in totals.items()})
+    values = {name: total.value for name, total in totals.items()}
+    valued = slices.assign(rows).withColumns(values)
     summaries = (
-        valued.where(F.col("slice") != _WHOLE)
+        (valued if source is None else slices.assign(source).withColumns(values))
+        .where(F.col("slice") != _WHOLE)
         .groupBy(*keys, *SLICE)
         .agg(*(total.combine(name).alias(name) for name, total in totals.items()))
     )

@@ -3,7 +3,7 @@
 All of them look at the ticks that have a symbol and a positive price.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tapeline.functions.clock import (
@@ -35,7 +35,8 @@ def band_breaches(
 ) -> DataFrame:
     """Ticks further than `deviations` from the mean price of the whole `minutes` before theirs."""
     mean_name, spread_name = f"ma_{minutes}min", f"volatility_{minutes}min"
-    unique = each_tick_once(positive_ticks(ticks))
+    # Both sides of the join get this filter, not just one, so that they share a single shuffle.
+    unique = each_tick_once(positive_ticks(ticks).dropna(subset="event_time"))
     bands = (
         price_bars(unique, minutes * MINUTE, MINUTE, tie_break=())
         .where((F.col("tick_count") >= min_prices) & (F.col("high_price") > F.col("low_price")))
@@ -95,14 +96,11 @@ def time_weighted_prices(ticks: DataFrame, stands_seconds: int = 5 * MINUTE) ->
 
     A price stands until the symbol's next tick, but no longer than `stands_seconds`.
     """
-    instants = (
-        positive_ticks(ticks)
-        .groupBy("symbol", "event_time")
-        .agg(F.max_by("price", "tick_id").alias("price"))
-    )
+    used = positive_ticks(ticks)
+    instants = used.groupBy("symbol", "event_time").agg(F.max_by("price", "tick_id").alias("price"))
     next_time = Running(F.min, F.col("event_time"), Span.AFTER)
     slices = Slices.measure(ticks, "event_time", key="symbol")
-    spans = with_running(instants, ["symbol"], slices, next_time=next_time).withColumn(
+    spans = with_running(instants, ["symbol"], slices, source=used, next_time=next_time).withColumn(
         "until", F.least("next_time", shift_time("event_time", stands_seconds))
     )
     hours = F.sequence(period_number("event_time", HOUR), period_number("until", HOUR))
@@ -126,21 +124,22 @@ def max_drawdowns(ticks: DataFrame) -> DataFrame:
     slices = Slices.measure(ticks, "event_time", "tick_id")
     prices = positive_ticks(ticks).select("symbol", "event_time", "tick_id", "price")
     troughs = materialize(_troughs(slices.assign(prices), slices))
-    after_trough = F.struct("event_time", "tick_id") > F.col("trough")
-    recoveries = (
-        join_lookup(prices, troughs.where("drawdown_pct > 0"), ["symbol"], "inner", "tick_id")
-        .where((F.col("price") >= F.col("peak_price")) & after_trough)
-        .groupBy("symbol")
-        .agg(F.min("event_time").alias("recovery_time"))
-    )
-    return troughs.join(recoveries, "symbol", "left").select(
-        "symbol",
-        "drawdown_pct",
-        "peak_price",
-        "peak_time",
-        "trough_price",
-        F.col("trough.event_time").alias("trough_time"),
-        "recovery_time",
+    price, peak, time = F.col("price"), F.col("peak_price"), F.col("event_time")
+    recovers = (F.struct(time, "tick_id") > F.col("trough")) & (F.col("drawdown_pct") > 0)
+    return (
+        join_lookup(prices, troughs, ["symbol"], "inner", spread_by="tick_id")
+        .where(price >= peak)
+        .groupBy(troughs.columns)
+        .agg(F.min(time).alias("peak_time"), F.min(F.when(recovers, time)).alias("recovery_time"))
+        .select(
+            "symbol",
+            "drawdown_pct",
+            "peak_price",
+            "peak_time",
+            "trough_price",
+            F.col("trough.event_time").alias("trough_time"),
+            "recovery_time",
+        )
     )
 
 
@@ -174,19 +173,13 @@ def _troughs(sliced: DataFrame, slices: Slices) -> DataFrame:
     """Each symbol's first tick with the greatest drawdown. Only promising slices are sorted."""
     promising = materialize(_slices_that_may_hold_the_trough(sliced))
     candidates = join_lookup(sliced, promising, ["symbol", *SLICE], "inner", "tick_id").distinct()
-    peak_in_slice = F.max(_peak("price", "event_time")).over(slices.within("symbol"))
+    peak = F.greatest("earlier_peak", F.max("price").over(slices.within("symbol")))
     falls = (
-        candidates.withColumn("peak", F.greatest("earlier_peak", peak_in_slice))
-        .withColumn("drawdown_pct", pct_below("peak.price", "price"))
+        candidates.withColumn("peak_price", peak)
+        .withColumn("drawdown_pct", pct_below("peak_price", "price"))
         .withColumn("trough", F.struct("event_time", "tick_id"))
     )
-    fall = F.struct(
-        "drawdown_pct",
-        "trough",
-        F.col("price").alias("trough_price"),
-        F.col("peak.price").alias("peak_price"),
-        F.timestamp_micros(-F.col("peak.earliness")).alias("peak_time"),
-    )
+    fall = F.struct("drawdown_pct", "trough", F.col("price").alias("trough_price"), "peak_price")
     deepest = F.min_by(fall, F.struct(-F.col("drawdown_pct"), "trough"))
     return falls.groupBy("symbol").agg(deepest.alias("fall")).select("symbol", "fall.*")
 
@@ -197,20 +190,13 @@ def _slices_that_may_hold_the_trough(sliced: DataFrame) -> DataFrame:
     That brackets its deepest fall. A slice whose worst case is milder than another's certain fall
     is left out. The others are returned with the `earlier_peak` they start from.
     """
-    ranges = sliced.groupBy("symbol", *SLICE, "price").agg(F.min("event_time").alias("reached"))
-    ranges = ranges.groupBy("symbol", *SLICE).agg(
-        F.max(_peak("price", "reached")).alias("high"), F.min("price").alias("low")
-    )
     earlier = Span.BEFORE.over(["symbol"], SLICE, inclusive=False)
-    certain = F.max(pct_below("earlier_peak.price", "low")).over(Window.partitionBy("symbol"))
+    certain = F.max(pct_below("earlier_peak", "low")).over(Window.partitionBy("symbol"))
     return (
-        ranges.withColumn("earlier_peak", F.max("high").over(earlier))
-        .withColumns({"top": F.greatest("earlier_peak.price", "high.price"), "certain": certain})
+        sliced.groupBy("symbol", *SLICE)
+        .agg(F.max("price").alias("high"), F.min("price").alias("low"))
+        .withColumn("earlier_peak", F.max("high").over(earlier))
+        .withColumns({"top": F.greatest("earlier_peak", "high"), "certain": certain})
         .where(pct_below("top", "low") + _TOLERANCE >= F.coalesce("certain", F.lit(0.0)))
         .select("symbol", *SLICE, "earlier_peak")
     )
-
-
-def _peak(price: str, time: str) -> Column:
-    """A price and its time, ordered so that the greatest is the highest price first reached."""
-    return F.struct(F.col(price).alias("price"), (-F.unix_micros(time)).alias("earliness"))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tapeline.functions.clock import MINUTE, shift_time
 from tapeline.functions.prices import SPIKE_PCT, is_spike
-from tapeline.operators.bars import ARCHIVE_ORDER, price_bars
+from tapeline.operators.bars import ARCHIVE_ORDER, price_bars, sliding_bars
 
 METRICS_SECONDS = 30
 METRICS_SLIDE = 10
@@ -36,23 +36,12 @@ def moving_averages(
     The figures are named after the window's length: `ma_5min`, `ma_15min` and so on.
     """
     bars = price_bars(allow_lateness(ticks, lateness), minutes * MINUTE, MINUTE, tie_break)
-    figures = {
-        "ma": "avg_price",
-        "count": "tick_count",
-        "high": "high_price",
-        "low": "low_price",
-        "volatility": "price_stddev",
-        "open": "open_price",
-        "close": "close_price",
-        "change_pct": "change_pct",
-    }
-    return _view(
-        bars,
-        window_start="bar_start",
-        window_end=shift_time("bar_start", minutes * MINUTE),
-        symbol="symbol",
-        **{f"{label}_{minutes}min": figure for label, figure in figures.items()},
-    )
+    return _moving_view(bars, minutes)
+
+
+def moving_averages_of_bars(minute_bars: DataFrame, minutes: int = 5) -> DataFrame:
+    """The same `moving_averages`, merged from a table of minute bars."""
+    return _moving_view(sliding_bars(minute_bars, minutes * MINUTE, MINUTE), minutes)
 
 
 def price_moves(
@@ -163,6 +152,26 @@ def price_summary(ticks: DataFrame, seconds: int = METRICS_SECONDS) -> DataFrame
     )
 
 
+def _moving_view(bars: DataFrame, minutes: int) -> DataFrame:
+    figures = {
+        "ma": "avg_price",
+        "count": "tick_count",
+        "high": "high_price",
+        "low": "low_price",
+        "volatility": "price_stddev",
+        "open": "open_price",
+        "close": "close_price",
+        "change_pct": "change_pct",
+    }
+    return _view(
+        bars,
+        window_start="bar_start",
+        window_end=shift_time("bar_start", minutes * MINUTE),
+        symbol="symbol",
+        **{f"{label}_{minutes}min": figure for label, figure in figures.items()},
+    )
+
+
 def _view(bars: DataFrame, **columns: Column | str) -> DataFrame:
     """Select from bars under new names, in the order given."""
     sources = {name: F.col(c) if isinstance(c, str) else c for name, c in columns.items()}

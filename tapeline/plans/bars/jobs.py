@@ -9,11 +9,11 @@ from tapeline.operators.revisions import newest_revisions
 from tapeline.operators.series import fill_gaps
 from tapeline.operators.windows import price_moves
 from tapeline.sinks.merges import BarStore
-from tapeline.sinks.parquet import BatchTable, save_snapshot
+from tapeline.sinks.parquet import save_snapshot
 from tapeline.sources.replay import Replay
 from tapeline.sources.tables import read_table, stream_table
 from tapeline.storage import Folder, job_folder
-from tapeline.streaming.group import StreamGroup, every, run_to_files
+from tapeline.streaming.runs import play_to_table, run_to_files
 from tapeline.streaming.tick_streams import bar_rollup
 
 CHART_RESOLUTIONS = (MINUTE, 5 * MINUTE, HOUR, DAY)
@@ -68,11 +68,8 @@ def stream_late_tick_cutoff(
     folder = job_folder(spark, output_dir)
     replay = _daily_replay(spark, data_dir, folder)
     bars = price_moves(replay.stream()).drop("change_pct")
-    table = BatchTable(folder / "bars", bars.schema)
-    with StreamGroup(folder / "progress", every()) as streams:
-        streams.to_table("minute_bars", bars, table)
-        streams.play(replay)
-    newest = newest_revisions(table.read(), key=["window_start", "symbol"])
+    stored = play_to_table("minute_bars", bars, replay, folder)
+    newest = newest_revisions(stored, key=["window_start", "symbol"])
     return with_utc_clocks(newest.select(bars.columns))
 
 

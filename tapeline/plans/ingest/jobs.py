@@ -3,19 +3,20 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tapeline.functions.clock import DAY, period_number, utc_date, with_utc_clocks
+from tapeline.functions.clock import DAY, period_number, utc_clock, utc_date, with_utc_clocks
 from tapeline.operators import quotes
 from tapeline.operators.messages import TOPIC_ORDER, VALID, decode_ticks, rejected_ticks
 from tapeline.operators.profiles import profile_versions
 from tapeline.operators.watchlists import only_watched
 from tapeline.sinks.merges import QuoteBoard
 from tapeline.sinks.parquet import save_snapshot
-from tapeline.sinks.producer import publish_new_quotes
 from tapeline.sources.replay import Replay
 from tapeline.sources.tables import read_table, stream_table
 from tapeline.sources.topics import FolderTopic
 from tapeline.storage import job_folder
-from tapeline.streaming.group import StreamGroup, every, run_to_files
+from tapeline.streaming.group import StreamGroup, every
+from tapeline.streaming.producer import start_producer
+from tapeline.streaming.runs import run_to_files, run_to_table
 from tapeline.streaming.tick_streams import distinct_ticks
 
 
@@ -26,9 +27,12 @@ def quote_publish_job(
 
     Returns the messages of the topic `<output_dir>/ticks` with the fields that each one carries.
     """
-    topic = FolderTopic(job_folder(spark, output_dir) / "ticks")
-    replies = read_table(spark, data_dir, "quote_responses")
-    publish_new_quotes(replies, topic, read_table(spark, data_dir, "watchlists"))
+    folder = job_folder(spark, output_dir)
+    topic = FolderTopic(folder / "ticks")
+    replies = stream_table(spark, data_dir, "quote_responses")
+    with StreamGroup(folder / "progress") as streams:
+        start_producer(streams, replies, topic, read_table(spark, data_dir, "watchlists"))
+        streams.wait()
     return quotes.published_ticks(topic.read())
 
 
@@ -102,7 +106,7 @@ def stream_from_latest_offsets(
     topic = FolderTopic(folder / "ticks")
     records = read_table(spark, data_dir, "tick_records")
     day = period_number("broker_time", DAY)
-    is_morning = period_number("broker_time", DAY // 2) % 2 == 0
+    is_morning = F.hour(utc_clock("broker_time")) < 12
     segment = F.when(day == records.agg(F.min(day)).first()[0], 1).when(is_morning, 2).otherwise(3)
 
     def arrive(number: int) -> None:
@@ -136,7 +140,8 @@ def stream_dedup_ticks(
 ) -> DataFrame:
     """Append each tick once to a folder, without the copies that retries and replays create."""
     unique = distinct_ticks(stream_table(spark, data_dir, "ticks"))
-    return run_to_files("distinct_ticks", with_utc_clocks(unique), job_folder(spark, output_dir))
+    stored = run_to_table("distinct_ticks", unique, job_folder(spark, output_dir))
+    return with_utc_clocks(stored.select(unique.columns))
 
 
 def stream_latest_quotes(

@@ -8,9 +8,10 @@ from tapeline.operators.messages import TOPIC_ORDER, decode_prices
 from tapeline.sinks.parquet import save_snapshot
 from tapeline.sources.tables import read_table, stream_table
 from tapeline.sources.topics import FolderTopic
-from tapeline.storage import job_folder
-from tapeline.streaming.group import StreamGroup, run_to_board, run_to_files
-from tapeline.streaming.live import start_live_analytics
+from tapeline.storage import Folder, job_folder
+from tapeline.streaming.group import StreamGroup
+from tapeline.streaming.live import BoardName, start_live_analytics, start_whole_board
+from tapeline.streaming.runs import run_to_board, run_to_files
 from tapeline.streaming.service import Service
 
 
@@ -50,10 +51,7 @@ def stream_moving_averages(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, console: bool = False
 ) -> DataFrame:
     """Keep five-minute moving statistics per symbol published as `moving_averages`."""
-    ticks = _live_ticks(spark, data_dir)
-    averages = windows.moving_averages(ticks, lateness=None, tie_break=TOPIC_ORDER)
-    folder = job_folder(spark, output_dir)
-    return with_utc_clocks(run_to_board("moving_averages", averages, folder, console))
+    return _run_whole_board("moving_averages", data_dir, job_folder(spark, output_dir), console)
 
 
 def stream_moving_averages_15min(
@@ -77,9 +75,7 @@ def stream_top_movers(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, console: bool = False
 ) -> DataFrame:
     """Keep the five-minute price changes, biggest gain first, published as `top_movers`."""
-    movers = windows.top_movers(_live_ticks(spark, data_dir), tie_break=TOPIC_ORDER)
-    folder, order = job_folder(spark, output_dir), windows.biggest_gain_first()
-    return with_utc_clocks(run_to_board("top_movers", movers, folder, console, order))
+    return _run_whole_board("top_movers", data_dir, job_folder(spark, output_dir), console)
 
 
 def stream_simple_aggregation(
@@ -128,3 +124,11 @@ def archive_price_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _live_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     return decode_prices(stream_table(spark, data_dir, "tick_records"))
+
+
+def _run_whole_board(name: BoardName, data_dir: str, folder: Folder, console: bool) -> DataFrame:
+    ticks = _live_ticks(folder.spark, data_dir)
+    with StreamGroup(folder / "progress") as streams:
+        board = start_whole_board(streams, name, ticks, folder, console)
+        streams.wait()
+    return with_utc_clocks(board.read())

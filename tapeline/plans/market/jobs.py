@@ -7,10 +7,9 @@ from tapeline.operators import market, watchlists
 from tapeline.operators.bars import price_bars
 from tapeline.operators.ticks import positive_ticks, priced_ticks
 from tapeline.operators.windows import allow_lateness
-from tapeline.sinks.parquet import BatchTable
 from tapeline.sources.tables import read_table, stream_table
 from tapeline.storage import job_folder
-from tapeline.streaming.group import StreamGroup
+from tapeline.streaming.runs import run_to_table
 
 BAR_SECONDS = 5 * MINUTE
 
@@ -33,11 +32,8 @@ def stream_gainers_losers(
     bars = price_bars(ticks, BAR_SECONDS).select(
         "symbol", "bar_start", "open_price", "close_price", "change_pct"
     )
-    table = BatchTable(folder / "gainers_losers", market.gainers_and_losers(bars).schema)
-    with StreamGroup(folder / "progress") as streams:
-        streams.to_table("gainers_losers", bars, table, "append", finish=market.gainers_and_losers)
-        streams.wait()
-    return with_utc_clocks(table.read().select(table.schema.names))
+    ranked = run_to_table("gainers_losers", bars, folder, "append", market.gainers_and_losers)
+    return with_utc_clocks(ranked.drop("run_id", "batch_id"))
 
 
 def market_breadth(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,6 @@
 """Jobs around the table of sliding 30-second metrics that the dashboard reads."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tapeline.functions.clock import with_utc_clocks
 from tapeline.operators import revisions
@@ -9,14 +8,15 @@ from tapeline.operators.revisions import STORED_METRICS, as_stored_metrics, newe
 from tapeline.operators.windows import symbol_metrics
 from tapeline.sinks.merges import WindowStore
 from tapeline.sinks.parquet import BatchTable, save_snapshot
-from tapeline.sinks.producer import publish_new_quotes
 from tapeline.sources.replay import Replay
 from tapeline.sources.tables import read_table, stream_table
 from tapeline.sources.topics import FolderTopic
 from tapeline.storage import job_folder
 from tapeline.streaming.drills import play_with_crash
-from tapeline.streaming.group import StreamGroup, every, run_to_board
+from tapeline.streaming.group import StreamGroup
 from tapeline.streaming.live import store_metrics
+from tapeline.streaming.producer import start_producer
+from tapeline.streaming.runs import play_to_table, run_to_board
 from tapeline.streaming.tick_streams import metrics_by_delivery
 
 _TICK_COLUMNS = ("tick_id", "symbol", "event_time", "price")
@@ -88,11 +88,8 @@ def stream_metrics_revisions(
     ticks = read_table(spark, data_dir, "ticks").select(*_TICK_COLUMNS, "received_at")
     replay = Replay.by_date(ticks, "received_at", folder / "replay")
     metrics = metrics_by_delivery(replay.stream())
-    table = BatchTable(folder / "metrics", metrics.schema)
-    with StreamGroup(folder / "progress", every()) as streams:
-        streams.to_table("metrics", metrics, table)
-        streams.play(replay)
-    history = revisions.number_revisions(table.read(), key=["window_start", "symbol"])
+    stored = play_to_table("metrics", metrics, replay, folder)
+    history = revisions.number_revisions(stored, key=["window_start", "symbol"])
     key, figures = metrics.columns[:3], metrics.columns[3:]
     return with_utc_clocks(history.select(*key, "revision", "is_latest", *figures))
 
@@ -103,7 +100,9 @@ def quotes_to_dashboard(
     """The whole flow: replies to a topic, its metrics to a table, and the dashboard's rows."""
     folder = job_folder(spark, output_dir)
     topic = FolderTopic(folder / "ticks")
-    publish_new_quotes(read_table(spark, data_dir, "quote_responses"), topic)
+    with StreamGroup(folder / "progress") as streams:
+        start_producer(streams, stream_table(spark, data_dir, "quote_responses"), topic)
+        streams.wait()
     stored = store_metrics(topic.stream(folder / "progress", start="earliest"), folder)
     return with_utc_clocks(revisions.current_windows(stored))
 

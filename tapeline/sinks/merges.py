@@ -59,9 +59,9 @@ class BarStore:
         """
         if day in self._table.versions():
             return
-        new = self._bars_of(ticks, day)
+        touched = self._table.read_dates_of(ticks.withColumn("bar_date", utc_date("event_time")))
         merged = merge_bars(
-            self._table.read_dates_of(new).unionByName(new),
+            touched.unionByName(self._bars_of(ticks, day)),
             F.sum("load_count").alias("load_count"),
             F.max("last_load").alias("last_load"),
             F.max("bar_date").alias("bar_date"),

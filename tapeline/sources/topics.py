@@ -73,12 +73,12 @@ class KafkaTopic:
         if not order:
             self._send(messages)
             return
-        staged = job_folder(self.spark)
         sliced = Slices.measure(messages, order[0]).assign(messages)
-        sliced.write.partitionBy("slice").parquet(staged.path)
-        for number in staged.numbers("slice"):
-            part = self.spark.read.parquet(f"{staged.path}/slice={number}")
+        outbox = job_folder(self.spark).publish("outbox", sliced.write.partitionBy("slice").parquet)
+        for number in outbox.numbers("slice"):
+            part = self.spark.read.parquet(f"{outbox.path}/slice={number}")
             self._send(part.repartition("msg_key").sortWithinPartitions(*order))
+        outbox.withdraw()
 
     def _consumer_options(self, start: Start) -> dict[str, str]:
         subscription = {"subscribe": self.name, "startingOffsets": start}

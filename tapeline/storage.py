@@ -76,10 +76,14 @@ class Folder:
 
     def publish(self, name: str, write: Callable[[str], None]) -> "PublishedFolder":
         """Have `write` fill a hidden folder, then reveal it under `name`, whole or not at all."""
-        draft = self / f"_draft-{uuid.uuid4().hex}"
-        write(draft.path)
+        draft = PublishedFolder(self.spark, f"{self.path}/_draft-{uuid.uuid4().hex}")
         published = PublishedFolder(self.spark, f"{self.path}/{name}")
-        draft.move_to(published)
+        try:
+            write(draft.path)
+            draft.move_to(published)
+        except Exception:
+            draft.withdraw()
+            raise
         return published
 
 

@@ -17,6 +17,8 @@ from tapeline.storage import Folder
 
 Trigger = Mapping[str, object]
 BatchHandler = Callable[[DataFrame, int], None]
+# Steps that a stream cannot take, such as a ranking, and that are applied to each batch instead.
+Finish = Callable[[DataFrame], DataFrame]
 
 # Work through what the sources hold at the start, then end.
 UNTIL_CAUGHT_UP: Trigger = {"availableNow": True}
@@ -36,6 +38,10 @@ def every(seconds: float = 0) -> Trigger:
     return {"processingTime": f"{seconds} seconds"}
 
 
+def unchanged(batch: DataFrame) -> DataFrame:
+    return batch
+
+
 class GrowingTable(Protocol):
     """What `BatchTable` and `JdbcTable` have in common."""
 
@@ -97,15 +103,12 @@ class StreamGroup:
         table: GrowingTable,
         mode: str = "update",
         console: bool = False,
-        finish: Callable[[DataFrame], DataFrame] | None = None,
+        finish: Finish = unchanged,
     ) -> None:
-        """After each batch, append the rows that it brought, marked with run and batch.
-
-        `finish` is applied to each batch, for steps such as ranking that a stream cannot take.
-        """
+        """After each batch, append the rows that it brought, marked with run and batch."""
 
         def append(batch: DataFrame, batch_id: int) -> None:
-            if not table.append(finish(batch) if finish else batch, self.run_id, batch_id):
+            if not table.append(finish(batch), self.run_id, batch_id):
                 # The rows are stored already, but state advances only by computing them.
                 batch.write.format("noop").mode("append").save()
             elif console:
@@ -120,6 +123,7 @@ class StreamGroup:
         rows: DataFrame,
         folder: Folder,
         console: bool = False,
+        finish: Finish = unchanged,
         order: Sequence[Column] = (),
     ) -> SnapshotTable:
         """After each batch, republish the whole result as a table and as the SQL view `name`.
@@ -127,11 +131,11 @@ class StreamGroup:
         Unlike Spark's memory sink, this never gathers the result on one machine. Files are not read
         in the order they were written, so a sorted board also needs its `order`.
         """
-        board = SnapshotTable(folder, rows.schema, order=order)
+        board = SnapshotTable(folder, finish(rows).schema, order=order)
         board.read().createOrReplaceTempView(name)
 
         def republish(batch: DataFrame, batch_id: int) -> None:
-            board.replace(batch)
+            board.replace(finish(batch))
             board.read().createOrReplaceTempView(name)
             if console:
                 _show(name, batch_id, board.read())
@@ -187,31 +191,6 @@ class StreamGroup:
             self.queries.append(writer.start())
 
 
-def run_to_files(
-    name: str, rows: DataFrame, folder: Folder, partition_by: Sequence[str] = ()
-) -> DataFrame:
-    """Append what a stream has to offer now to `folder/name`, and read all of that back."""
-    with StreamGroup(folder / "progress") as streams:
-        streams.to_files(name, rows, folder / name, partition_by)
-        streams.wait()
-    return read_files(folder / name, rows)
-
-
-def run_to_board(
-    name: str, rows: DataFrame, folder: Folder, console: bool = False, order: Sequence[Column] = ()
-) -> DataFrame:
-    """Bring the board `folder/name` up to date with a stream, and read it back."""
-    with StreamGroup(folder / "progress") as streams:
-        board = streams.to_board(name, rows, folder / name, console, order)
-        streams.wait()
-    return board.read()
-
-
-def read_files(folder: Folder, stream: DataFrame) -> DataFrame:
-    """The rows of `stream` that `StreamGroup.to_files` has committed to a folder so far."""
-    return folder.spark.read.schema(stream.schema).parquet(folder.path).select(stream.columns)
-
-
 def _await_end_of_batch(query: StreamingQuery, deadline: float) -> None:
     def last_report() -> str | None:
         report = query.lastProgress

@@ -2,11 +2,14 @@
 
 import functools
 from dataclasses import dataclass
+from typing import Literal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tapeline.functions.clock import MINUTE
 from tapeline.operators import windows
+from tapeline.operators.bars import price_bars
 from tapeline.operators.messages import TOPIC_ORDER, decode_prices
 from tapeline.operators.revisions import (
     STORED_METRICS,
@@ -18,6 +21,9 @@ from tapeline.sinks.parquet import BatchTable, SnapshotTable
 from tapeline.sources.topics import Topic
 from tapeline.storage import Folder
 from tapeline.streaming.group import GrowingTable, StreamGroup
+from tapeline.streaming.runs import run_to_table
+
+BoardName = Literal["moving_averages", "top_movers"]
 
 # What each output calls a window's open, close and change.
 _PRICE_COLUMNS = {
@@ -90,27 +96,14 @@ def start_live_analytics(
     to two minutes late and write only the windows that changed.
     """
     ticks = streams.share("decoded_ticks", decode_prices(records), folder / "decoded_ticks")
+    start_board = start_whole_board if whole_boards else start_revised_board
     spikes = windows.price_spikes(ticks, tie_break=TOPIC_ORDER)
     metrics = windows.symbol_metrics(ticks, tie_break=TOPIC_ORDER)
-    if whole_boards:
-        averages = windows.moving_averages(ticks, lateness=None, tie_break=TOPIC_ORDER)
-        movers = windows.top_movers(ticks, tie_break=TOPIC_ORDER)
-    else:
-        averages = windows.moving_averages(ticks, tie_break=TOPIC_ORDER)
-        movers = windows.movers(ticks, tie_break=TOPIC_ORDER)
-
-    def start_board(name: str, rows: DataFrame, *order: Column) -> SnapshotTable | RevisedBoard:
-        if whole_boards:
-            return streams.to_board(name, rows, folder / name, console, order)
-        revisions = BatchTable(folder / name, rows.schema)
-        streams.to_table(name, rows, revisions, "update", console)
-        return RevisedBoard(revisions)
-
     outputs = LiveOutputs(
-        start_board("moving_averages", averages),
+        start_board(streams, "moving_averages", ticks, folder, console),
         BatchTable(folder / "price_spikes", spikes.schema),
         metrics_table or BatchTable(folder / "metrics", STORED_METRICS),
-        start_board("top_movers", movers, *windows.biggest_gain_first()),
+        start_board(streams, "top_movers", ticks, folder, console),
         metrics_topic,
     )
     streams.to_table("price_spikes", spikes, outputs.price_spikes, "append", console)
@@ -120,11 +113,31 @@ def start_live_analytics(
     return outputs
 
 
+def start_whole_board(
+    streams: StreamGroup, name: BoardName, ticks: DataFrame, folder: Folder, console: bool = False
+) -> SnapshotTable:
+    """Republish all moving averages, or all movers sorted, after each batch of decoded ticks."""
+    if name == "top_movers":
+        movers = windows.top_movers(ticks, tie_break=TOPIC_ORDER)
+        order = windows.biggest_gain_first()
+        return streams.to_board(name, movers, folder / name, console, order=order)
+    # Only minute bars are kept as state, so a tick is aggregated once and not for five windows.
+    minutes = price_bars(ticks, MINUTE, tie_break=TOPIC_ORDER)
+    return streams.to_board(name, minutes, folder / name, console, windows.moving_averages_of_bars)
+
+
+def start_revised_board(
+    streams: StreamGroup, name: BoardName, ticks: DataFrame, folder: Folder, console: bool = False
+) -> RevisedBoard:
+    """Append the moving averages or movers that each batch of decoded ticks has changed."""
+    view = windows.movers if name == "top_movers" else windows.moving_averages
+    rows = view(ticks, tie_break=TOPIC_ORDER)
+    revisions = BatchTable(folder / name, rows.schema)
+    streams.to_table(name, rows, revisions, "update", console)
+    return RevisedBoard(revisions)
+
+
 def store_metrics(records: DataFrame, folder: Folder) -> DataFrame:
     """Bring the metrics table in `folder` up to date with a stream of messages, and read it."""
     metrics = windows.symbol_metrics(decode_prices(records), tie_break=TOPIC_ORDER)
-    table = BatchTable(folder / "metrics", STORED_METRICS)
-    with StreamGroup(folder / "progress") as streams:
-        streams.to_table("metrics", as_stored_metrics(metrics), table)
-        streams.wait()
-    return table.read()
+    return run_to_table("metrics", as_stored_metrics(metrics), folder)

@@ -1,19 +1,37 @@
 """The producer: provider replies in, tick messages out."""
 
 import logging
+from collections import Counter
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tapeline.operators.joins import join_lookup
-from tapeline.operators.quotes import ACCEPTED, judge_replies, unpublished, with_tick_message
+from tapeline.operators.quotes import ACCEPTED, judge_replies, with_tick_message
 from tapeline.operators.watchlists import watched_symbols
-from tapeline.sources.topics import FolderTopic, Topic
+from tapeline.sources.topics import Topic
 from tapeline.storage import materialize
+from tapeline.streaming.group import StreamGroup
 
 log = logging.getLogger(__name__)
 
 
+def start_producer(
+    streams: StreamGroup, replies: DataFrame, topic: Topic, watchlists: DataFrame | None = None
+) -> Counter[str]:
+    """Keep publishing a stream of replies; after a restart, only those that came since.
+
+    The returned counter is kept up to date with the number of replies per outcome.
+    """
+    outcomes: Counter[str] = Counter()
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        outcomes.update(publish_quotes(batch, topic, watchlists))
+
+    streams.for_each_batch("producer", replies, "append", publish)
+    return outcomes
+
+
 def publish_quotes(
     replies: DataFrame, topic: Topic, watchlists: DataFrame | None = None
 ) -> dict[str, int]:
@@ -43,15 +61,3 @@ def publish_quotes(
         dropped,
     )
     return outcomes
-
-
-def publish_new_quotes(
-    replies: DataFrame, topic: FolderTopic, watchlists: DataFrame | None = None
-) -> dict[str, int]:
-    """`publish_quotes` for the replies that are not on the topic yet, so a rerun doubles nothing.
-
-    This needs a topic that forgets no message, which a broker's does not promise.
-    """
-    if topic.last_segment():
-        replies = unpublished(replies, topic.read())
-    return publish_quotes(replies, topic, watchlists)

@@ -1,0 +1,53 @@
+"""Running a single stream until it has caught up, with its output and progress in one folder."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+
+from tapeline.sinks.parquet import BatchTable
+from tapeline.sources.replay import Replay
+from tapeline.storage import Folder
+from tapeline.streaming.group import Finish, StreamGroup, every, unchanged
+
+
+def run_to_files(
+    name: str, rows: DataFrame, folder: Folder, partition_by: Sequence[str] = ()
+) -> DataFrame:
+    """Append what a stream has to offer now to `folder/name`, and read all of that back."""
+    with StreamGroup(folder / "progress") as streams:
+        streams.to_files(name, rows, folder / name, partition_by)
+        streams.wait()
+    return read_files(folder / name, rows)
+
+
+def run_to_table(
+    name: str, rows: DataFrame, folder: Folder, mode: str = "update", finish: Finish = unchanged
+) -> DataFrame:
+    """Bring the `BatchTable` in `folder/name` up to date with a stream, and read it back."""
+    table = BatchTable(folder / name, finish(rows).schema)
+    with StreamGroup(folder / "progress") as streams:
+        streams.to_table(name, rows, table, mode, finish=finish)
+        streams.wait()
+    return table.read()
+
+
+def play_to_table(name: str, rows: DataFrame, replay: Replay, folder: Folder) -> DataFrame:
+    """Like `run_to_table`, for `rows` that derive from a replay: a batch for every delivery."""
+    table = BatchTable(folder / name, rows.schema)
+    with StreamGroup(folder / "progress", every()) as streams:
+        streams.to_table(name, rows, table)
+        streams.play(replay)
+    return table.read()
+
+
+def run_to_board(name: str, rows: DataFrame, folder: Folder, console: bool = False) -> DataFrame:
+    """Bring the board `folder/name` up to date with a stream, and read it back."""
+    with StreamGroup(folder / "progress") as streams:
+        board = streams.to_board(name, rows, folder / name, console)
+        streams.wait()
+    return board.read()
+
+
+def read_files(folder: Folder, stream: DataFrame) -> DataFrame:
+    """The rows of `stream` that `StreamGroup.to_files` has committed to a folder so far."""
+    return folder.spark.read.schema(stream.schema).parquet(folder.path).select(stream.columns)

@@ -11,14 +11,22 @@ from tapeline.operators.windows import METRICS_SECONDS, METRICS_SLIDE, allow_lat
 
 
 def distinct_ticks(ticks: DataFrame, lateness: int = 2 * MINUTE) -> DataFrame:
-    """Each tick once, however often and under whatever id it was sent.
+    """Each tick once, however often and under whatever id it was sent; run it in update mode.
 
-    A tick is remembered until it is `lateness` seconds behind the newest one.
+    A tick comes out in the first batch that has it, and is remembered until it is `lateness`
+    seconds behind the newest one. `dropDuplicates` would send all copies of a tick to one task;
+    an aggregation combines them before the shuffle.
     """
     # State keys are compared as bytes; adding zero turns -0.0 into 0.0.
-    price = (F.col("price") + 0.0).alias("price")
-    identity = ticks.select("symbol", "feed", "event_time", price)
-    return allow_lateness(identity, lateness).dropDuplicates()
+    identity = ticks.select("symbol", "feed", "event_time", (F.col("price") + 0.0).alias("price"))
+    return (
+        allow_lateness(identity, lateness)
+        .withColumn("batch_time", F.current_timestamp())
+        .groupBy(identity.columns)
+        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
+        .where("is_new")
+        .select(identity.columns)
+    )
 
 
 def metrics_by_delivery(ticks: DataFrame, lateness: int = MINUTE) -> DataFrame:

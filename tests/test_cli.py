@@ -47,8 +47,8 @@ def test_a_wrong_request_is_explained(run, data, words, complaint):
 
 def test_published_replies_reach_the_dashboard(run, data, tmp_path):
     service = ("--folder", tmp_path / "service")
-    outcomes = json.loads(run("publish", *service, "--data", data))
-    assert outcomes == {"ok": 2, "unreadable": 1, "unwatched": 1}
+    outcomes = [json.loads(run("publish", *service, "--data", data, "--once")) for _ in range(2)]
+    assert outcomes == [{"ok": 2, "unreadable": 1, "unwatched": 1}, {}]
 
     run("summary", *service, "--once")
     printed = run("live", *service, "--once", "--start", "earliest", "--console")

@@ -13,9 +13,10 @@ from tapeline.sources.replay import Replay
 from tapeline.sources.schemas import TABLES
 from tapeline.streaming import tick_streams
 from tapeline.streaming.drills import play_with_crash
-from tapeline.streaming.group import StreamGroup, every, read_files, run_to_files
+from tapeline.streaming.group import StreamGroup, every
 from tapeline.streaming.live import start_live_analytics
 from tapeline.streaming.move_alerts import start_move_alerts
+from tapeline.streaming.runs import read_files, run_to_table
 from tests.rows import at, frame, tick, tick_record, values
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -129,7 +130,12 @@ def test_live_analytics_resume_and_keep_closed_windows_only_for_whole_boards(fol
     movers = values(outputs.top_movers.read(), "window_start", "change_pct")
     assert movers == [(at(0), first_change), (at(3600), 1.0)]
     assert values(outputs.price_spikes.read(), "change_pct") == [10.0]
-    assert (state["moving_averages"], state["top_movers"]) == ((10, 2) if whole_boards else (5, 1))
+    assert values(outputs.moving_averages.read(), "window_start", "change_pct_5min") == [
+        (at(minute + offset), change)
+        for minute, change in ((0, first_change), (3600, 1.0))
+        for offset in range(-240, 1, 60)
+    ]
+    assert (state["moving_averages"], state["top_movers"]) == ((2, 2) if whole_boards else (5, 1))
     assert (state["metrics"], state["price_spikes"]) == (3, 1)
 
 
@@ -202,12 +208,13 @@ def test_endless_streams_stop_on_request_after_the_batch_they_are_in(spark, fold
 
 def test_copies_are_dropped_across_restarts_and_old_ticks_are_forgotten(folder, feed, streams):
     unique = tick_streams.distinct_ticks(feed.stream())
-    feed.send(tick(0, 0.0), tick(0, 2.0), tick(0, None, None))
-    run_to_files("unique", unique, folder)
+    feed.send(tick(0, 0.0), tick(0, 2.0), tick(0, 2.0), tick(0, None, None))
+    assert values(run_to_table("unique", unique, folder), "price") == [None, 0.0, 2.0]
 
-    streams.to_files("unique", unique, folder / "unique")
+    table = BatchTable(folder / "unique", unique.schema)
+    streams.to_table("unique", unique, table)
     feed.play(streams, [tick(0, -0.0), tick(0, None, None), tick(121, 3.0)])
-    assert values(read_files(folder / "unique", unique), "price") == [None, 0.0, 2.0, 3.0]
+    assert values(table.read(), "price") == [None, 0.0, 2.0, 3.0]
     assert rows_in_state(streams) == {"unique": 1}
 
 

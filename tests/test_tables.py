@@ -111,10 +111,11 @@ def test_an_older_tick_never_sets_a_quote_back(spark, folder):
     assert values(board.read(), "price", "feed") == [(2.0, None)]
 
 
-def test_publishing_never_replaces_a_folder(spark, folder):
+def test_publishing_never_replaces_a_folder_and_leaves_no_draft(spark, folder, tmp_path):
     (folder / "taken").create()
     with pytest.raises(FileExistsError):
         folder.publish("taken", spark.range(1).write.parquet)
+    assert list(tmp_path.rglob("*")) == [tmp_path / "taken"]
 
 
 def test_a_missing_input_table_is_named(spark, tmp_path):

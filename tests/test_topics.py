@@ -19,10 +19,10 @@ from pyspark.sql.datasource import (
 from tapeline.operators.messages import decode_ticks
 from tapeline.operators.slices import SLICE_COUNT_SETTING
 from tapeline.sinks.jdbc import JdbcTable
-from tapeline.sinks.producer import publish_quotes
 from tapeline.sources.schemas import ENVELOPE
 from tapeline.sources.topics import FolderTopic, KafkaTopic
-from tapeline.streaming.group import run_to_files
+from tapeline.streaming.producer import publish_quotes
+from tapeline.streaming.runs import run_to_files
 from tapeline.streaming.service import BROKER_SETTING, DATABASE_SETTING, Service
 from tests.rows import at, frame, quote, record, reply, values
 
