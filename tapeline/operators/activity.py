@@ -27,7 +27,8 @@ def volume_profile(ticks: DataFrame, slot_minutes: int = 30) -> DataFrame:
         F.collect_list(F.struct(*market.columns)).alias("slots"), F.sum("ticks").alias("all_ticks")
     ).select(F.inline("slots"), "all_ticks")
     symbol_ticks = F.sum("tick_count").over(Window.partitionBy("symbol"))
-    return slots.join(F.broadcast(market_shares), "slot_minute").select(
+    # An inner join would push a null filter into one side only, and so scan the ticks twice.
+    return slots.join(F.broadcast(market_shares), "slot_minute", "left").select(
         *slots.columns,
         (F.col("tick_count") / symbol_ticks).alias("symbol_share"),
         (F.col("ticks") / F.col("all_ticks")).alias("market_share"),

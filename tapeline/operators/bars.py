@@ -129,35 +129,47 @@ def tick_position(time: str, tie_break: Sequence[str] = ARCHIVE_ORDER) -> Column
 
 
 def _tumbling_bars(ticks: DataFrame, seconds: int, tick_id: str) -> DataFrame:
-    """Tumbling bars of a table, without sorting its ticks.
+    """Tumbling bars of a table, without sorting anything.
 
-    Ordering by a struct of time and id would make Spark sort every tick. Instead the time within
-    the bar and the id's low bits are packed into one long, which a hash aggregate can compare.
-    The id's high bits, its era, join the grouping key, and the rare bar that spans eras is merged
-    afterwards, so the order is exact for any 64-bit id.
+    Ordering by a struct of time and id would make Spark sort every tick, and a wide decimal is as
+    slow. Instead the time within the bar and the id's low bits are packed into one long, which a
+    hash aggregate can compare. The id's high bits, its era, join the grouping key. The parts of a
+    bar that spans eras are then merged by time and era, so the order is exact for any 64-bit id.
     """
     span = seconds * MICROS_PER_SECOND
-    id_bits = 63 - span.bit_length()
-    id_mask = (1 << id_bits) - 1
+    low_bits = 63 - span.bit_length()
     identity = F.col(tick_id).cast("long")
     elapsed = F.pmod(F.unix_micros("event_time"), F.lit(span))
-    packed = F.shiftleft(elapsed, id_bits).bitwiseOR(identity.bitwiseAND(id_mask))
+    packed = F.shiftleft(elapsed, low_bits) + identity.bitwiseAND(2**low_bits - 1)
     position = F.when(F.col("price").isNotNull(), packed)
+    parts = ticks.groupBy(
+        "symbol",
+        floor_time("event_time", seconds).alias("bar_start"),
+        F.shiftright(identity, low_bits).alias("era"),
+    ).agg(
+        *_tick_totals(ticks, position),
+        F.min(position).alias("first"),
+        F.max(position).alias("last"),
+    )
 
-    def unpacked(extreme: Column) -> Column:
-        full_id = F.shiftleft("era", id_bits).bitwiseOR(extreme.bitwiseAND(id_mask))
-        tick = F.struct(F.shiftright(extreme, id_bits).alias("elapsed"), full_id.alias("tick_id"))
-        return F.when(extreme.isNotNull(), tick)
-
-    placed = ticks.withColumns(
-        {"bar_start": floor_time("event_time", seconds), "era": F.shiftright(identity, id_bits)}
+    eras = 2 ** (64 - low_bits)
+    wide_enough = "long" if span * eras < 2**63 else "decimal(19,0)"
+    first, last = (
+        F.shiftright(end, low_bits).cast(wide_enough) * eras + F.col("era")
+        for end in ("first", "last")
     )
-    parts = placed.groupBy("symbol", "bar_start", "era").agg(
-        *_tick_totals(ticks, position),
-        unpacked(F.min(position)).alias("first_tick"),
-        unpacked(F.max(position)).alias("last_tick"),
+    bars = parts.groupBy("bar_start", "symbol").agg(
+        *_merged_totals(first, last),
+        _bar_end(F.min(first), F.min_by("first", first)).alias("first_tick"),
+        _bar_end(F.max(last), F.max_by("last", last)).alias("last_tick"),
     )
-    return merge_bars(parts)
+    return _with_statistics(bars)
+
+
+def _bar_end(time_and_era: Column, within_era: Column) -> Column:
+    """The position of a bar's first or last priced tick; null if it has none."""
+    position = F.struct(time_and_era.alias("time_and_era"), within_era.alias("within_era"))
+    return F.when(time_and_era.isNotNull(), position)
 
 
 def _tick_totals(ticks: DataFrame, position: Column) -> list[Column]:

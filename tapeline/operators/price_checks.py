@@ -108,21 +108,22 @@ def quote_divergence(
     asked = materialize(quotes.withColumnsRenamed({"request_id": "id", "fetched_at": "at"}))
     first, last = asked.agg(F.min(F.unix_micros("at")), F.max(F.unix_micros("at"))).first()
     max_age = max_age_seconds * MICROS_PER_SECOND
-    in_reach = ticks.where(F.unix_micros("event_time").between((first or 0) - max_age, last))
-    last_at_instant = (
-        positive_ticks(in_reach)
-        .groupBy("symbol", F.col("event_time").alias("at"))
-        .agg(F.max("tick_id").alias("id"), F.max_by("price", "tick_id").alias("price"))
+    in_reach = (
+        positive_ticks(ticks)
+        .select("symbol", F.col("event_time").alias("at"), F.col("tick_id").alias("id"), "price")
+        .where(F.unix_micros("at").between((first or 0) - max_age, last))
     )
-    timeline = asked.unionByName(last_at_instant, allowMissingColumns=True)
-    positions = asked.select("symbol", "at", "id").union(
-        in_reach.select("symbol", "event_time", "tick_id")
+    last_at_instant = in_reach.groupBy("symbol", "at").agg(
+        F.max("id").alias("id"), F.max_by("price", "id").alias("price")
     )
-    slices = Slices.measure(positions, "at", "id", key="symbol")
+    everything = asked.unionByName(in_reach, allowMissingColumns=True)
+    timeline = asked.unionByName(last_at_instant, allowMissingColumns=True)
+    slices = Slices.measure(everything, "at", "id", key="symbol")
     tick = F.when(F.col("price").isNotNull(), F.struct("at", "id", "price"))
+    latest = Running(F.max, tick, Span.UP_TO)
     recent = micros_between("latest.at", "at") <= max_age
     return (
-        with_running(timeline, ["symbol"], slices, latest=Running(F.max, tick, Span.UP_TO))
+        with_running(timeline, ["symbol"], slices, source=everything, latest=latest)
         .where(F.col("quote_price").isNotNull())
         .withColumn("match", F.when(recent, F.col("latest")))
         .select(

@@ -118,40 +118,33 @@ def audit_runs(stored: DataFrame) -> DataFrame:
     ticks than another revision had, the mark of a restart that lost its state.
     """
     in_batch = stored.groupBy(*WINDOW_KEY, "run_id", "batch_id").agg(
-        F.max("tick_count").alias("most_ticks"), F.max_by("tick_count", "row_id").alias("ticks")
+        F.count("*").alias("rows"),
+        F.max("tick_count").alias("most_ticks"),
+        F.max_by("tick_count", "row_id").alias("ticks"),
     )
     in_run = in_batch.groupBy(*WINDOW_KEY, "run_id").agg(
-        F.count("*").alias("revisions"),
+        F.sum("rows").alias("rows"),
+        F.sum(F.col("rows") - 1).alias("replayed"),
         F.max("most_ticks").alias("most_ticks"),
         F.max_by("ticks", "batch_id").alias("ticks"),
     )
-    current = in_run.groupBy(*WINDOW_KEY).agg(
-        F.max("run_id").alias("run_id"),
-        (F.max_by("ticks", "run_id") < F.max("most_ticks")).alias("shrunk"),
-    )
-    rows = stored.groupBy("run_id").agg(
-        F.count("*").alias("stored_rows"), F.count_distinct("batch_id").alias("batch_count")
-    )
-    windows = in_run.groupBy("run_id").agg(
-        F.count("*").alias("window_count"), F.sum("revisions").alias("revisions")
-    )
-    winners = current.groupBy("run_id").agg(
-        F.count("*").alias("current_rows"), F.count_if("shrunk").alias("shrunk_windows")
+    # By now a window has at most one row per run, however often it was revised.
+    all_runs = Window.partitionBy(*WINDOW_KEY)
+    judged = in_run.withColumns(
+        {
+            "is_current": F.col("run_id") == F.max("run_id").over(all_runs),
+            "has_shrunk": F.col("ticks") < F.max("most_ticks").over(all_runs),
+        }
     )
-    return (
-        rows.join(windows, "run_id")
-        .join(winners, "run_id", "left")
-        .select(
-            "run_id",
-            "stored_rows",
-            "batch_count",
-            "window_count",
-            (F.col("stored_rows") - F.col("revisions")).alias("replayed_rows"),
-            "current_rows",
-            "shrunk_windows",
-        )
-        .fillna(0)
+    runs = judged.groupBy("run_id").agg(
+        F.sum("rows").alias("stored_rows"),
+        F.count("*").alias("window_count"),
+        F.sum("replayed").alias("replayed_rows"),
+        F.count_if("is_current").alias("current_rows"),
+        F.count_if(F.col("is_current") & F.col("has_shrunk")).alias("shrunk_windows"),
     )
+    batches = stored.groupBy("run_id").agg(F.count_distinct("batch_id").alias("batch_count"))
+    return runs.join(batches, "run_id").select(*runs.columns[:2], "batch_count", *runs.columns[2:])
 
 
 def _revision_order(stored: DataFrame) -> list[str]:

@@ -35,8 +35,11 @@ def band_breaches(
 ) -> DataFrame:
     """Ticks further than `deviations` from the mean price of the whole `minutes` before theirs."""
     mean_name, spread_name = f"ma_{minutes}min", f"volatility_{minutes}min"
-    # Both sides of the join get this filter, not just one, so that they share a single shuffle.
-    unique = each_tick_once(positive_ticks(ticks).dropna(subset="event_time"))
+    minute = floor_time("event_time", MINUTE)
+    # Spark would push one of these filters into each side of the join. With both on both sides,
+    # the sides share one scan and one removal of copies.
+    timed = positive_ticks(ticks).where(F.col("event_time").isNotNull() & minute.isNotNull())
+    unique = each_tick_once(timed)
     bands = (
         price_bars(unique, minutes * MINUTE, MINUTE, tie_break=())
         .where((F.col("tick_count") >= min_prices) & (F.col("high_price") > F.col("low_price")))
@@ -49,7 +52,7 @@ def band_breaches(
     )
     z_score = F.try_divide(F.col("price") - F.col(mean_name), F.col(spread_name))
     return (
-        unique.withColumn("minute", floor_time("event_time", MINUTE))
+        unique.withColumn("minute", minute)
         .join(bands, ["minute", "symbol"])
         .select(*unique.columns, mean_name, spread_name, z_score.alias("z_score"))
         .where(F.abs("z_score") > deviations + _TOLERANCE)

@@ -23,17 +23,19 @@ def plan_of(capsys):
     return explain
 
 
-def test_open_and_close_follow_event_time_then_id_and_skip_missing_prices(spark):
+@pytest.mark.parametrize("seconds", [60, 1800, 3600])
+def test_open_and_close_follow_event_time_then_id_and_skip_missing_prices(spark, seconds):
     ticks = [
         tick(50, None),
+        tick(40, 6.5, tick_id=2**62 - 1),
         tick(40, 6.0, tick_id=2**62),
         tick(40, 7.0, tick_id=2**62 + 1),
         tick(10, 4.0, tick_id=1),
         tick(10, 5.0, tick_id=-(2**63)),
         tick(0, None),
     ]
-    moves = windows.price_moves(frame(spark, "ticks", ticks))
-    assert values(moves) == [(at(0), "A", 5.0, 7.0, 7.0, 4.0, 6, 40.0)]
+    moves = windows.price_moves(frame(spark, "ticks", ticks), seconds)
+    assert values(moves) == [(at(0), "A", 5.0, 7.0, 7.0, 4.0, 7, 40.0)]
 
 
 def test_a_spike_is_more_than_two_percent_either_way_from_a_price_other_than_zero(spark):
@@ -92,11 +94,10 @@ def test_a_view_reads_only_its_columns_and_pushes_a_symbol_filter_into_the_scan(
     assert "struct<tick_id:bigint,symbol:string,price:double,event_time:timestamp>" in plan
 
 
-def test_ticks_are_combined_by_hash_before_anything_is_sorted_or_shuffled(
-    spark, table_sets, plan_of
-):
+def test_ticks_are_combined_before_the_first_shuffle_and_never_sorted(spark, table_sets, plan_of):
     plan = plan_of(windows.symbol_metrics(read_table(spark, table_sets["sample"], "ticks")))
-    assert plan.index(") HashAggregate") < min(plan.index(") Exchange"), plan.index(") Sort"))
+    assert plan.index(") HashAggregate") < plan.index(") Exchange")
+    assert "Sort" not in plan
 
 
 @pytest.mark.parametrize(
@@ -109,3 +110,11 @@ def test_ticks_are_combined_by_hash_before_anything_is_sorted_or_shuffled(
 )
 def test_rankings_cut_their_rows_within_each_task(spark, table_sets, plan_of, name, step):
     assert step in plan_of(all_jobs()[name](spark, table_sets["sample"]))
+
+
+@pytest.mark.parametrize("name", ["volatility_band_breaches", "tick_volume_profile", "market_beta"])
+def test_both_sides_of_a_join_share_one_scan_of_the_ticks(spark, table_sets, plan_of, name):
+    rows = all_jobs()[name](spark, table_sets["sample"])
+    rows.toArrow()
+    as_executed = plan_of(rows).partition("== Initial Plan ==")[0]
+    assert as_executed.count("Scan parquet") == 1
