@@ -33,6 +33,8 @@ def spike_risk(minutes: DataFrame, horizon_minutes: int = 5) -> DataFrame:
         "log_recent_width": F.log(F.coalesce(_mean_range(_last(5)), usual_width) + 0.05),
         "log_spike_rate": F.log(spike_rate),
         "log_recent_ticks": F.log(F.sum("tick_count").over(_last(5))),
+        # Only a minute with two ticks can spike.
+        "share_with_range": F.count(_known_range()).over(_so_far()) / F.count("*").over(_so_far()),
         "hour_sine": F.sin(hour_angle),
         "hour_cosine": F.cos(hour_angle),
     }

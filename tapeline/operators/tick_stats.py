@@ -33,7 +33,10 @@ _QUANTILE_ACCURACY = 1000
 def band_breaches(
     ticks: DataFrame, minutes: int = 5, deviations: float = 2.0, min_prices: int = 5
 ) -> DataFrame:
-    """Ticks further than `deviations` from the mean price of the whole `minutes` before theirs."""
+    """Ticks further than `deviations` from the mean price of the whole `minutes` before theirs.
+
+    Ticks meet their band by symbol and minute; adaptive execution splits a minute that is too busy.
+    """
     mean_name, spread_name = f"ma_{minutes}min", f"volatility_{minutes}min"
     minute = floor_time("event_time", MINUTE)
     # Spark would push one of these filters into each side of the join. With both on both sides,

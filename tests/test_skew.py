@@ -16,6 +16,7 @@ from tapeline.operators.slices import (
     Span,
     with_running,
 )
+from tapeline.operators.tick_stats import band_breaches
 from tests.compare import assert_same_rows
 from tests.rows import frame, tick, values
 
@@ -74,6 +75,18 @@ def test_a_join_in_tiles_equals_the_plain_join(spark, skewed):
     assert_same_rows(join_in_tiles(few, skewed, "key", spread_by="id"), few.join(skewed, "key"))
 
 
+def test_a_busy_minute_is_split_when_its_ticks_meet_their_band(spark, capsys):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "4k")
+    spark.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "4k")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    ticks = [tick(n, 100.0 + n) for n in range(5)] + [tick(60, 200.0) for _ in range(ROWS)]
+    breaches = band_breaches(frame(spark, "ticks", ticks))
+    assert breaches.toArrow().num_rows == ROWS
+    breaches.explain()
+    assert "skew=true" in capsys.readouterr().out
+
+
 def test_components_are_found_along_a_long_chain_and_around_a_hub(spark):
     chain = random.Random(4).sample(range(60), 60)
     edges = [*zip(chain, chain[1:]), *((500, spoke) for spoke in range(100, 200)), (700, 700)]

@@ -11,12 +11,13 @@ from tapeline.sinks.jdbc import JdbcTable
 from tapeline.sinks.parquet import BatchTable
 from tapeline.sources.replay import Replay
 from tapeline.sources.schemas import TABLES
+from tapeline.sources.tables import stream_table
 from tapeline.streaming import tick_streams
 from tapeline.streaming.drills import play_with_crash
 from tapeline.streaming.group import StreamGroup, every
 from tapeline.streaming.live import start_live_analytics
 from tapeline.streaming.move_alerts import start_move_alerts
-from tapeline.streaming.runs import read_files, run_to_table
+from tapeline.streaming.runs import read_files, run_to_files, run_to_table
 from tests.rows import at, frame, tick, tick_record, values
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -169,6 +170,16 @@ def test_a_batch_that_was_written_but_not_confirmed_is_stored_and_counted_once(s
     assert values(table.read(), "tick_count") == [1, 2, 3]
 
 
+def test_a_table_that_is_a_folder_streams_each_of_its_files_once(spark, folder, tmp_path):
+    def add_file_and_run(price):
+        rows = frame(spark, "ticks", [tick(0, price)])
+        rows.write.mode("append").parquet(str(tmp_path / "ticks.parquet"))
+        copied = run_to_files("copy", stream_table(spark, str(tmp_path), "ticks"), folder)
+        return values(copied, "price")
+
+    assert [add_file_and_run(price) for price in (1.0, 2.0)] == [[1.0], [1.0, 2.0]]
+
+
 def test_a_new_progress_folder_starts_a_later_run(folder):
     first = StreamGroup(folder / "first").run_id
     assert StreamGroup(folder / "first").run_id == first < StreamGroup(folder / "second").run_id

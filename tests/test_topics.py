@@ -8,11 +8,11 @@ from pathlib import Path
 
 import pytest
 from pyspark import cloudpickle
-from pyspark.sql import functions as F
 from pyspark.sql.datasource import (
     DataSource,
     DataSourceReader,
     DataSourceWriter,
+    SimpleDataSourceStreamReader,
     WriterCommitMessage,
 )
 
@@ -31,6 +31,20 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 BROKER_TIME = at(0).replace(tzinfo=UTC)
 
 
+class OneBatch(SimpleDataSourceStreamReader):
+    def __init__(self, records):
+        self.records = records
+
+    def initialOffset(self):
+        return {"read": 0}
+
+    def read(self, start):
+        return self.readBetweenOffsets(start, None), {"read": len(self.records)}
+
+    def readBetweenOffsets(self, start, end):
+        return iter(self.records[start["read"] :])
+
+
 class Connector(DataSource, DataSourceReader, DataSourceWriter):
     """Reads one message that holds its options; writes a file per task to the "servers" folder."""
 
@@ -44,6 +58,9 @@ class Connector(DataSource, DataSourceReader, DataSourceWriter):
     def reader(self, schema):
         return self
 
+    def simpleStreamReader(self, schema):
+        return OneBatch(list(self.read(None)))
+
     def writer(self, schema, overwrite):
         return self
 
@@ -111,13 +128,15 @@ def test_a_consumer_skips_the_backlog_only_at_its_first_start(spark, folder):
     assert [consume_after(offset) for offset in (1, 5, 90)] == [[], [5], [5, 90]]
 
 
-def test_kafka_records_are_read_as_the_envelope_and_expired_offsets_are_skipped(kafka, folder):
-    records = kafka.read()
-    assert records.dtypes == kafka.stream(folder).dtypes
-    assert records.columns == ENVELOPE.names
-    ((*envelope, options),) = values(records.select(*ENVELOPE.names[:4], F.col("msg_value")))
+@pytest.mark.parametrize("streaming, start", [(False, "earliest"), (True, "latest")])
+def test_kafka_records_are_read_as_the_envelope_and_expired_offsets_are_skipped(
+    kafka, folder, streaming, start
+):
+    records = run_to_files("read", kafka.stream(folder), folder) if streaming else kafka.read()
+    assert records.schema == ENVELOPE
+    ((*envelope, options),) = values(records, *ENVELOPE.names[:5])
     assert envelope == [17, 3, "ticks", b"A"]
-    wanted = {"failondataloss": "false", "startingoffsets": "earliest"}
+    wanted = {"failondataloss": "false", "startingoffsets": start}
     assert json.loads(options).items() >= wanted.items()
 
 
