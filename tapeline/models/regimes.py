@@ -2,7 +2,7 @@
 
 In either state a minute's change is normal around zero; the states differ in variance. A symbol's
 days are separate sequences that share its model, which is fitted by Baum-Welch. Spark hands each
-task a parcel of symbols, and all their days advance through the minutes together as one matrix.
+task a parcel of symbols, and all their days advance through their minutes together.
 """
 
 import math
@@ -76,61 +76,57 @@ def volatility_regimes(minutes: DataFrame) -> DataFrame:
 
 
 def _label_parcel(minutes: pd.DataFrame) -> pd.DataFrame:
-    minutes = minutes.drop(columns="parcel").sort_values(["symbol", "second"])
-    days = minutes.groupby(["symbol", minutes["second"] // DAY], sort=False)
-    step, sequence = days.cumcount().to_numpy(), days.ngroup().to_numpy()
+    minutes = minutes.drop(columns="parcel").sort_values(["symbol", "second"], ignore_index=True)
     symbol = pd.factorize(minutes["symbol"])[0]
-    owner = symbol[step == 0]
-    squares = np.full((step.max() + 1, len(owner)), np.nan)
-    squares[step, sequence] = minutes["change_pct"] ** 2
+    squares = minutes["change_pct"].to_numpy() ** 2
+    place_in_day = minutes.groupby([symbol, minutes["second"] // DAY]).cumcount()
+    waves = [rows for _, rows in sorted(minutes.groupby(place_in_day).indices.items())]
 
-    overall = np.bincount(symbol, squares[step, sequence]) / np.bincount(symbol)
+    overall = np.bincount(symbol, squares) / np.bincount(symbol)
     models = _bounded_models(np.outer(overall, [0.25, 4]), np.zeros((len(overall), 2, 2)))
     for _ in range(_STEPS):
-        models = _reestimate(squares, owner, *_smooth(squares, owner, models))
-    states, _ = _smooth(squares, owner, models)
+        models = _reestimate(squares, symbol, *_smooth(squares, symbol, waves, models))
+    states, _ = _smooth(squares, symbol, waves, models)
     calm, turbulent = np.sqrt(models.variances[symbol]).T
     return minutes.assign(
-        turbulent_probability=states[step, sequence, 1],
-        calm_volatility=calm,
-        turbulent_volatility=turbulent,
+        turbulent_probability=states[:, 1], calm_volatility=calm, turbulent_volatility=turbulent
     )
 
 
-def _smooth(squares: np.ndarray, owner: np.ndarray, models: _Models) -> tuple[np.ndarray, ...]:
-    """Forward-backward: state probabilities per minute, and expected transitions per sequence.
+def _smooth(
+    squares: np.ndarray, symbol: np.ndarray, waves: list[np.ndarray], models: _Models
+) -> tuple[np.ndarray, np.ndarray]:
+    """Forward-backward: each minute's state probabilities, and those of the transitions into it.
 
-    `squares` holds squared changes by step and sequence, and NaN after a sequence's end.
+    `squares` are the minutes' squared changes. `waves` are the rows of all days' first minutes, of
+    their second minutes and so on; the minute before a row's is in the row before.
     """
-    variances, transitions = models.variances[owner], models.transitions[owner]
-    log_density = np.nan_to_num(-0.5 * (squares[..., None] / variances + np.log(variances)))
-    evidence = np.exp(log_density - log_density.max(axis=2, keepdims=True))
-
-    forward, backward = np.empty_like(evidence), np.ones_like(evidence)
-    expected = _shares(transitions[:, [1, 0], [0, 1]])
-    for step in range(len(squares)):
-        forward[step] = _shares(expected * evidence[step])
-        expected = np.einsum("si,sij->sj", forward[step], transitions)
-    for step in range(len(squares) - 1, 0, -1):
-        ahead = evidence[step] * backward[step]
-        backward[step - 1] = _shares(np.einsum("sij,sj->si", transitions, ahead))
-
-    ahead = (evidence * backward)[1:]
-    weight = ~np.isnan(squares[1:]) / np.einsum("tsi,sij,tsj->ts", forward[:-1], transitions, ahead)
-    moves = np.einsum("ts,tsi,tsj->sij", weight, forward[:-1], ahead) * transitions
+    variances, transitions = models.variances[symbol], models.transitions[symbol]
+    log_density = -0.5 * (squares[:, None] / variances + np.log(variances))
+    evidence = np.exp(log_density - log_density.max(axis=1, keepdims=True))
+
+    long_run_odds = transitions[:, [1, 0], [0, 1]]
+    forward, backward = _shares(long_run_odds * evidence), np.ones_like(evidence)
+    moves = np.zeros_like(transitions)
+    for rows in waves[1:]:
+        expected = np.einsum("ri,rij->rj", forward[rows - 1], transitions[rows])
+        forward[rows] = _shares(expected * evidence[rows])
+    for rows in reversed(waves[1:]):
+        onward = transitions[rows] * (evidence[rows] * backward[rows])[:, None, :]
+        backward[rows - 1] = _shares(onward.sum(axis=2))
+        paths = forward[rows - 1, :, None] * onward
+        moves[rows] = paths / paths.sum(axis=(1, 2), keepdims=True)
     return _shares(forward * backward), moves
 
 
 def _reestimate(
-    squares: np.ndarray, owner: np.ndarray, states: np.ndarray, moves: np.ndarray
+    squares: np.ndarray, symbol: np.ndarray, states: np.ndarray, moves: np.ndarray
 ) -> _Models:
-    first_days = np.flatnonzero(np.diff(owner, prepend=-1))
-    time_in_state, squares_in_state = (
-        np.add.reduceat(np.einsum("ts,tsi->si", weight, states), first_days)
-        for weight in (~np.isnan(squares), np.nan_to_num(squares))
-    )
+    first_rows = np.flatnonzero(np.diff(symbol, prepend=-1))
+    time_in_state = np.add.reduceat(states, first_rows)
+    squares_in_state = np.add.reduceat(states * squares[:, None], first_rows)
     variances = squares_in_state / np.maximum(time_in_state, np.finfo(float).tiny)
-    return _bounded_models(variances, np.add.reduceat(moves, first_days))
+    return _bounded_models(variances, np.add.reduceat(moves, first_rows))
 
 
 def _bounded_models(variances: np.ndarray, moves: np.ndarray) -> _Models:

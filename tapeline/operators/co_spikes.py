@@ -4,11 +4,17 @@ An event is a minute and a direction, and two symbols are linked if they share t
 market-wide move most symbols share one, so pairs of symbols are never listed. Instead:
 
 - symbols with the same events form one pattern, which is worked out once for all of them;
-- an event's symbols are a bitmap, kept as rows of one 63-bit word each;
-- a pattern's links are the bits that turn up twice among the bitmaps of its events.
+- the symbols that hold a key are a bitmap, kept as rows of one 63-bit word each;
+- between quiet symbols, those with few events, a key is two of a symbol's events. Every match is
+  then a link, and sharing just one event, however crowded, costs nothing;
+- a restless symbol would have too many such keys, so where one takes part a key is a single event,
+  and the links are the bits that turn up twice.
+
+The split by size follows Deng, Tao and Li, "Overlap Set Similarity Joins with Theoretical
+Guarantees", 2018.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tapeline.functions.clock import MINUTE, period_number
@@ -20,15 +26,16 @@ from tapeline.storage import materialize
 _WORD_BITS = 63
 
 
-def co_spike_groups(minutes: DataFrame) -> DataFrame:
+def co_spike_groups(minutes: DataFrame, quiet_events: int = 64) -> DataFrame:
     """Each spiking symbol with its number of spikes and links, and the group that links put it in.
 
     A group is named after its lowest symbol; a symbol without links is a group of one.
+    `quiet_events` decides how links are found, never which.
     """
     symbols = materialize(_events_by_symbol(minutes))
     linkable = symbols.where(F.size("events") > 1)
     patterns = linkable.groupBy("events").agg(F.min("id").alias("pattern"))
-    linked = materialize(_linked_words(patterns, linkable))
+    linked = materialize(_linked_words(patterns, linkable, quiet_events))
 
     # A pattern's bitmap includes the symbol itself.
     link_counts = linked.groupBy("pattern").agg((F.sum(F.bit_count("bits")) - 1).alias("links"))
@@ -62,28 +69,51 @@ def _events_by_symbol(minutes: DataFrame) -> DataFrame:
     )
 
 
-def _linked_words(patterns: DataFrame, symbols: DataFrame) -> DataFrame:
+def _linked_words(patterns: DataFrame, symbols: DataFrame, quiet_events: int) -> DataFrame:
     """Per `pattern` and `word`, the `bits` of the symbols that share at least two of its events."""
-    event = F.explode("events").alias("event")
+    quiet = F.size("events") <= quiet_events
+    pairs, of_quiet, of_restless = _pair_keys(), _event_keys("quiet"), _event_keys("restless")
+    held = F.when(quiet, F.concat(pairs, of_quiet)).otherwise(of_restless)
+    sought = F.concat(F.when(quiet, pairs).otherwise(of_quiet), of_restless)
+
     bitmaps = (
-        symbols.select("id", event)
-        .groupBy("event", F.expr(f"id div {_WORD_BITS}").alias("word"))
+        symbols.select("id", F.explode(held).alias("key"))
+        .groupBy("key", F.expr(f"id div {_WORD_BITS}").alias("word"))
         .agg(F.expr(f"bit_or(shiftleft(1L, int(id % {_WORD_BITS})))").alias("bits"))
     )
-    other_events = (
+    seekers = patterns.select("pattern", F.explode(sought).alias("key"))
+    earlier_keys = (
         Window.partitionBy("pattern", "word")
-        .orderBy("event")
+        .orderBy("key")
         .rowsBetween(Window.unboundedPreceding, -1)
     )
+    seen_before = F.col("bits").bitwiseAND(F.bit_or("bits").over(earlier_keys))
+    links = F.when(F.col("key.kind") == "pair", F.col("bits")).otherwise(seen_before)
     return (
-        join_in_tiles(patterns.select("pattern", event), bitmaps, "event", spread_by="word")
-        .withColumn("again", F.col("bits").bitwiseAND(F.bit_or("bits").over(other_events)))
-        .where("again != 0")
+        join_in_tiles(seekers, bitmaps, "key", spread_by="word")
+        .withColumn("links", links)
+        .where("links != 0")
         .groupBy("pattern", "word")
-        .agg(F.bit_or("again").alias("bits"))
+        .agg(F.bit_or("links").alias("bits"))
     )
 
 
+def _pair_keys() -> Column:
+    def with_later_events(event: Column, place: Column) -> Column:
+        later = F.slice("events", place + 2, F.size("events") - place - 1)
+        return F.transform(later, lambda other: _key("pair", event, other))
+
+    return F.flatten(F.transform("events", with_later_events))
+
+
+def _event_keys(holder: str) -> Column:
+    return F.transform("events", lambda event: _key(holder, event, event))
+
+
+def _key(kind: str, first: Column, second: Column) -> Column:
+    return F.struct(F.lit(kind).alias("kind"), first.alias("first"), second.alias("second"))
+
+
 def _spanning_edges(linked: DataFrame) -> DataFrame:
     """Few edges with the components of all links: from pattern to word, and within each word."""
     bits, word_start = F.col("bits"), F.col("word") * _WORD_BITS

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tapeline.operators.anchors import anchor_moves
+from tapeline.operators.co_spikes import co_spike_groups
 from tapeline.operators.components import component_roots
 from tapeline.operators.joins import BROADCAST_LIMIT_SETTING, join_in_tiles, join_lookup
 from tapeline.operators.slices import (
@@ -94,6 +95,28 @@ def test_components_are_found_along_a_long_chain_and_around_a_hub(spark):
     assert roots == dict.fromkeys(range(1, 60), 0) | dict.fromkeys([*range(101, 200), 500], 100)
 
 
+def test_spike_groups_in_a_market_wide_move_equal_a_comparison_of_all_pairs(spark):
+    chance = random.Random(8)
+    events = {
+        f"{number:03d}": {0, *chance.sample(range(1, 900), chance.choice([0, 1, 1, 2, 3, 9]))}
+        for number in range(300)
+    }
+    events |= {f"twin {number}": {0, 1000} for number in range(70)}
+    links = {a: {b for b in events if a != b and len(events[a] & events[b]) > 1} for a in events}
+    groups = {symbol: {symbol} for symbol in events}
+    for symbol, others in links.items():
+        joined = groups[symbol].union(*(groups[other] for other in others))
+        groups |= dict.fromkeys(joined, joined)
+
+    spikes = [(symbol, minute * 60, 3.0) for symbol in events for minute in events[symbol]]
+    minutes = spark.createDataFrame(spikes, ["symbol", "second", "change_pct"])
+    minutes = minutes.withColumn("bar_start", F.timestamp_seconds("second"))
+    assert values(co_spike_groups(minutes, quiet_events=3)) == sorted(
+        (symbol, len(events[symbol]), len(links[symbol]), min(group), len(group))
+        for symbol, group in groups.items()
+    )
+
+
 @pytest.mark.parametrize("slices", [1, 9])
 def test_anchors_of_a_slow_walk_do_not_depend_on_the_slices(spark, slices):
     chance, prices = random.Random(6), [100.0]

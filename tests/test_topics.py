@@ -21,8 +21,9 @@ from tapeline.operators.slices import SLICE_COUNT_SETTING
 from tapeline.sinks.jdbc import JdbcTable
 from tapeline.sources.schemas import ENVELOPE
 from tapeline.sources.topics import FolderTopic, KafkaTopic
+from tapeline.streaming.group import StreamGroup, every
 from tapeline.streaming.producer import publish_quotes
-from tapeline.streaming.runs import run_to_files
+from tapeline.streaming.runs import read_files, run_to_files
 from tapeline.streaming.service import BROKER_SETTING, DATABASE_SETTING, Service
 from tests.rows import at, frame, quote, record, reply, values
 
@@ -128,6 +129,17 @@ def test_a_consumer_skips_the_backlog_only_at_its_first_start(spark, folder):
     assert [consume_after(offset) for offset in (1, 5, 90)] == [[], [5], [5, 90]]
 
 
+def test_a_consumer_may_start_before_the_first_message(spark, folder):
+    topic = FolderTopic(folder / "topic")
+    with StreamGroup(folder / "progress", every()) as streams:
+        messages = topic.stream(streams.progress)
+        streams.to_files("consumed", messages, folder / "consumed")
+        streams.catch_up()
+        topic.append_records(frame(spark, "tick_records", [record("{}", msg_offset=4)]))
+        streams.catch_up()
+    assert values(read_files(folder / "consumed", messages), "msg_offset") == [4]
+
+
 @pytest.mark.parametrize("streaming, start", [(False, "earliest"), (True, "latest")])
 def test_kafka_records_are_read_as_the_envelope_and_expired_offsets_are_skipped(
     kafka, folder, streaming, start
