@@ -33,6 +33,7 @@ def shift_time(time: Column | str, seconds: Column | int) -> Column:
 
 
 def micros_between(earlier: Column | str, later: Column | str) -> Column:
+    """The microseconds from one time to another; negative if `later` is in fact earlier."""
     return F.unix_micros(later) - F.unix_micros(earlier)
 
 
@@ -42,6 +43,7 @@ def period_number(time: Column | str, seconds: int) -> Column:
 
 
 def utc_date(time: Column | str) -> Column:
+    """The date on a UTC calendar."""
     return F.date_from_unix_date(period_number(time, DAY).cast("int"))
 
 

@@ -68,18 +68,28 @@ def threshold_sweep(
     no_change = ticks.sparkSession.range(1, numPartitions=1).select(
         F.explode(F.lit(list(window_seconds))).alias("bar_seconds")
     )
-    change, threshold = F.col("change_pct"), F.col("threshold_pct")
-    alerted = F.when(F.abs(change) > threshold, F.col("symbol"))
+    change = F.col("change_pct")
+    tallies = (
+        F.struct(
+            F.lit(threshold).alias("threshold_pct"),
+            F.count_if(change > threshold).alias("ups"),
+            F.count_if(change < -threshold).alias("downs"),
+        )
+        for threshold in thresholds_pct
+    )
+    alerted = F.when(F.col("ups") + F.col("downs") > 0, F.col("symbol"))
     return (
         bars.select("bar_seconds", "symbol", "change_pct")
         .unionByName(no_change, allowMissingColumns=True)
-        .withColumn("threshold_pct", F.explode(F.lit(list(thresholds_pct))))
-        .groupBy(F.col("bar_seconds").alias("window_seconds"), threshold)
+        .groupBy("bar_seconds", "symbol")
+        .agg(F.count(change).alias("windows"), F.array(*tallies).alias("tallies"))
+        .select("*", F.inline("tallies"))
+        .groupBy(F.col("bar_seconds").alias("window_seconds"), "threshold_pct")
         .agg(
-            F.count(change).alias("window_count"),
-            F.count_if(change > threshold).alias("up_alerts"),
-            F.count_if(change < -threshold).alias("down_alerts"),
-            F.count_distinct(alerted).alias("alerted_symbols"),
+            F.sum("windows").alias("window_count"),
+            F.sum("ups").alias("up_alerts"),
+            F.sum("downs").alias("down_alerts"),
+            F.count(alerted).alias("alerted_symbols"),
         )
     )
 

@@ -39,9 +39,12 @@ def watchlist_movers(bars: DataFrame, watchlists: DataFrame) -> DataFrame:
     members = memberships(watchlists)
     sizes = members.groupBy("watchlist_id").agg(F.count("*").alias("member_count"))
     changes = bars.select("symbol", F.col("bar_start").alias("window_start"), "change_pct")
+    # With a window's bars side by side, a list's members are combined without being shuffled.
+    # If the lists are too large to broadcast, the join spreads the window over the cluster again.
+    by_window = changes.hint("rebalance", "window_start")
     change = F.col("change_pct")
     moves = (
-        join_lookup(changes, members, ["symbol"], "inner", spread_by="window_start")
+        join_lookup(by_window, members, ["symbol"], "inner", spread_by="window_start")
         .groupBy("watchlist_id", "window_start")
         .agg(
             F.count("*").alias("quoted_count"),

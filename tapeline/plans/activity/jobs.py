@@ -7,7 +7,7 @@ from tapeline.operators import activity
 from tapeline.sinks.parquet import save_snapshot
 from tapeline.sources.tables import read_table, stream_table
 from tapeline.storage import job_folder
-from tapeline.streaming.runs import run_to_files
+from tapeline.streaming.runners import run_to_files
 from tapeline.streaming.tick_streams import activity_bursts
 
 

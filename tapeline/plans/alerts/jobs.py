@@ -13,7 +13,7 @@ from tapeline.sources.tables import read_table, stream_table
 from tapeline.storage import job_folder
 from tapeline.streaming.group import StreamGroup, every
 from tapeline.streaming.move_alerts import start_move_alerts
-from tapeline.streaming.runs import run_to_files
+from tapeline.streaming.runners import run_to_files
 
 
 def stream_watchlist_alerts(

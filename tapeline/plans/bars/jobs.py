@@ -13,7 +13,7 @@ from tapeline.sinks.parquet import save_snapshot
 from tapeline.sources.replay import Replay
 from tapeline.sources.tables import read_table, stream_table
 from tapeline.storage import Folder, job_folder
-from tapeline.streaming.runs import play_to_table, run_to_files
+from tapeline.streaming.runners import play_to_table, run_to_files
 from tapeline.streaming.tick_streams import bar_rollup
 
 CHART_RESOLUTIONS = (MINUTE, 5 * MINUTE, HOUR, DAY)

@@ -16,7 +16,7 @@ from tapeline.sources.topics import FolderTopic
 from tapeline.storage import job_folder
 from tapeline.streaming.group import StreamGroup, every
 from tapeline.streaming.producer import start_producer
-from tapeline.streaming.runs import run_to_files, run_to_table
+from tapeline.streaming.runners import run_to_files, run_to_table
 from tapeline.streaming.tick_streams import distinct_ticks
 
 

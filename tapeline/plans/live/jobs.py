@@ -11,7 +11,7 @@ from tapeline.sources.topics import FolderTopic
 from tapeline.storage import Folder, job_folder
 from tapeline.streaming.group import StreamGroup
 from tapeline.streaming.live import BoardName, start_live_analytics, start_whole_board
-from tapeline.streaming.runs import run_to_board, run_to_files
+from tapeline.streaming.runners import run_to_board, run_to_files
 from tapeline.streaming.service import Service
 
 

@@ -9,7 +9,7 @@ from tapeline.operators.ticks import positive_ticks, priced_ticks
 from tapeline.operators.windows import allow_lateness
 from tapeline.sources.tables import read_table, stream_table
 from tapeline.storage import job_folder
-from tapeline.streaming.runs import run_to_table
+from tapeline.streaming.runners import run_to_table
 
 BAR_SECONDS = 5 * MINUTE
 

@@ -16,7 +16,7 @@ from tapeline.streaming.drills import play_with_crash
 from tapeline.streaming.group import StreamGroup
 from tapeline.streaming.live import store_metrics
 from tapeline.streaming.producer import start_producer
-from tapeline.streaming.runs import play_to_table, run_to_board
+from tapeline.streaming.runners import play_to_table, run_to_board
 from tapeline.streaming.tick_streams import metrics_by_delivery
 
 _TICK_COLUMNS = ("tick_id", "symbol", "event_time", "price")

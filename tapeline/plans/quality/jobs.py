@@ -6,7 +6,7 @@ from tapeline.functions.clock import with_utc_clocks
 from tapeline.operators import feed_health, message_audits, polling, price_checks, quotes
 from tapeline.sources.tables import read_table, stream_table
 from tapeline.storage import job_folder
-from tapeline.streaming.runs import run_to_board, run_to_files
+from tapeline.streaming.runners import run_to_board, run_to_files
 from tapeline.streaming.tick_streams import match_sources
 
 

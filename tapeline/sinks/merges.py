@@ -69,6 +69,7 @@ class BarStore:
         self._table.replace_dates(merged, version=day)
 
     def read(self) -> DataFrame:
+        """The current bars, with the number of loads that touched each and the last one's date."""
         return self._table.read().select(
             "symbol",
             F.col("bar_start").alias("minute_start"),
@@ -104,10 +105,12 @@ class QuoteBoard:
         self._table = SnapshotTable(folder, schema)
 
     def update(self, ticks: DataFrame) -> None:
+        """Take in the priced ticks that are newer than their symbol's quote."""
         candidates = self.read().unionByName(priced_ticks(ticks).select("symbol", *self._FIELDS))
         newest = F.max_by(F.struct(*self._FIELDS), F.struct("event_time", "tick_id"))
         quotes = candidates.groupBy("symbol").agg(newest.alias("quote"))
         self._table.replace(quotes.select("symbol", "quote.*"))
 
     def read(self) -> DataFrame:
+        """One row per symbol."""
         return self._table.read()

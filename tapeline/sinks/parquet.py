@@ -59,6 +59,7 @@ class SnapshotTable:
         self._written: list[PublishedFolder] = []
 
     def replace(self, rows: DataFrame) -> None:
+        """Make `rows` the table's whole content."""
         version = max(self.folder.numbers("version"), default=0) + 1
         rows = rows.select(self.schema.names)
         self._written.append(_publish_version(self.folder, version, rows, self.partition_by))
@@ -85,6 +86,7 @@ class DatedTable:
         self.date_column = date_column
 
     def versions(self) -> list[int]:
+        """The numbers of the finished writes, ascending."""
         return self.folder.numbers("version")
 
     def replace_dates(self, rows: DataFrame, version: int | None = None) -> None:
@@ -97,6 +99,7 @@ class DatedTable:
         _publish_version(self.folder, version, rows.select(self.schema.names), [self.date_column])
 
     def read(self) -> DataFrame:
+        """The current rows of all dates."""
         return _read_folders(self.folder, self._current_folders().values(), self.schema)
 
     def read_dates_of(self, rows: DataFrame) -> DataFrame:

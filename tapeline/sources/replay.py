@@ -38,6 +38,7 @@ class Replay:
         return cls(rows, F.floor((micros - (first or 0)) / length), folder)
 
     def stream(self) -> DataFrame:
+        """The stream that gets each delivery when it is released."""
         reader = self._released.spark.readStream.schema(self._schema)
         return reader.option("recursiveFileLookup", "true").parquet(self._released.path)
 
@@ -46,6 +47,7 @@ class Replay:
         return self._held.numbers("delivery")
 
     def release(self, number: int) -> None:
+        """Hand one delivery to the stream."""
         name = f"delivery={number}"
         (self._held / name).move_to(self._released / name)
 

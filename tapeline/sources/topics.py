@@ -19,6 +19,8 @@ Start = Literal["earliest", "latest"]
 
 
 class Topic(Protocol):
+    """What `KafkaTopic` and `FolderTopic` have in common."""
+
     def read(self) -> DataFrame:
         """All messages that the topic holds now."""
 

@@ -91,6 +91,7 @@ class PublishedFolder(Folder):
     """A folder that this process wrote itself: the only kind that the library ever removes."""
 
     def withdraw(self) -> None:
+        """Remove the folder with all that was written to it."""
         self._files.delete(self._location, True)
 
 

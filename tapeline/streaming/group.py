@@ -39,6 +39,7 @@ def every(seconds: float = 0) -> Trigger:
 
 
 def unchanged(batch: DataFrame) -> DataFrame:
+    """The `Finish` that does nothing."""
     return batch
 
 
@@ -77,12 +78,14 @@ class StreamGroup:
 
         Spark would otherwise read and compute `rows` again for every output that derives from it.
         """
-        writer = rows.writeStream.format("parquet")
-        self._start(name, writer.options(path=folder.path, retention=_SHARED_RETENTION), "append")
+        # Spark's file sink skips batch numbers that it has seen, so each run needs its own folder.
+        path = (folder / f"run-{self.run_id}").path
+        writer = rows.writeStream.format("parquet").options(path=path, retention=_SHARED_RETENTION)
+        self._start(name, writer, "append")
         if self.trigger == UNTIL_CAUGHT_UP:
             # Outputs that end once they have caught up must find everything there at their start.
             self.wait()
-        return self.spark.readStream.schema(rows.schema).parquet(folder.path)
+        return self.spark.readStream.schema(rows.schema).parquet(path)
 
     def to_console(self, name: str, rows: DataFrame, mode: str = "complete") -> None:
         """Print the first rows of every batch, uncut."""
@@ -92,7 +95,10 @@ class StreamGroup:
     def to_files(
         self, name: str, rows: DataFrame, folder: Folder, partition_by: Sequence[str] = ()
     ) -> None:
-        """Append each final row to a Parquet folder exactly once, also across restarts."""
+        """Append each final row to a Parquet folder exactly once, also across restarts.
+
+        The folder is tied to this group's progress; for output that outlives it, use `to_table`.
+        """
         writer = rows.writeStream.format("parquet").option("path", folder.path)
         self._start(name, writer.partitionBy(list(partition_by)), "append")
 
@@ -178,9 +184,10 @@ class StreamGroup:
 
         A batch that is cut short all the same is done again after a restart.
         """
-        deadline = time.monotonic() + (_GRACE_SECONDS if self._stop_requested else 0)
+        deadline = time.monotonic() + _GRACE_SECONDS
         for query in self.queries:
-            _await_end_of_batch(query, deadline)
+            if self._stop_requested:
+                _await_end_of_batch(query, deadline)
             query.stop()
 
     def _start(self, name: str, writer: DataStreamWriter, mode: str) -> None:

@@ -21,7 +21,7 @@ from tapeline.sinks.parquet import BatchTable, SnapshotTable
 from tapeline.sources.topics import Topic
 from tapeline.storage import Folder
 from tapeline.streaming.group import GrowingTable, StreamGroup
-from tapeline.streaming.runs import run_to_table
+from tapeline.streaming.runners import run_to_table
 
 BoardName = Literal["moving_averages", "top_movers"]
 

@@ -30,12 +30,15 @@ class Service:
         self._settings = folder.spark.conf.getAll
 
     def tick_topic(self) -> Topic:
+        """The topic that the producer writes and the analytics read."""
         return self._topic(self._settings.get("spark.tapeline.topic.ticks", "price-ticks"))
 
     def metrics_topic(self) -> Topic:
+        """The topic to which changed metrics windows can be published."""
         return self._topic(self._settings.get("spark.tapeline.topic.metrics", "price-metrics"))
 
     def metrics_table(self) -> GrowingTable:
+        """The table of metrics revisions that the dashboard reads."""
         url = self._settings.get(DATABASE_SETTING)
         if not url:
             return BatchTable(self.folder / "metrics", STORED_METRICS)

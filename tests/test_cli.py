@@ -1,6 +1,7 @@
 """The command line, from publishing replies to the dashboard."""
 
 import json
+from pathlib import Path
 
 import pytest
 
@@ -30,6 +31,11 @@ def test_every_job_is_listed_with_its_purpose(run):
     assert listed.keys() == all_jobs().keys()
 
 
+def test_the_readme_names_every_job():
+    readme = Path(__file__).parents[1].joinpath("README.md").read_text(encoding="utf-8")
+    assert [name for name in all_jobs() if f"- `{name}`: " not in readme] == []
+
+
 def test_a_job_shows_or_saves_its_result(spark, run, data, tmp_path):
     assert "current_price" in run("run", "quotes_normalized", "--data", data)
     run("run", "quotes_normalized", "--data", data, "--save", tmp_path / "saved")

@@ -17,7 +17,7 @@ from tapeline.streaming.drills import play_with_crash
 from tapeline.streaming.group import StreamGroup, every
 from tapeline.streaming.live import start_live_analytics
 from tapeline.streaming.move_alerts import start_move_alerts
-from tapeline.streaming.runs import read_files, run_to_files, run_to_table
+from tapeline.streaming.runners import read_files, run_to_files, run_to_table
 from tests.rows import at, frame, tick, tick_record, values
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -160,6 +160,17 @@ def test_a_shared_stream_feeds_outputs_that_run_beside_it(folder, feed, streams)
         assert values(read_files(folder / name, shared), "price") == [1.0, 2.0]
 
 
+def test_a_new_run_shares_its_own_rows_and_not_those_of_the_run_before(folder):
+    for run, price in (("first", 1.0), ("second", 2.0)):
+        feed = Feed(folder / run)
+        feed.send(tick(0, price))
+        with StreamGroup(folder / run / "progress") as group:
+            shared = group.share("shared", feed.stream(), folder / "shared")
+            group.to_files("copy", shared, folder / run / "copy")
+            group.wait()
+        assert values(read_files(folder / run / "copy", shared), "price") == [price]
+
+
 def test_a_batch_that_was_written_but_not_confirmed_is_stored_and_counted_once(spark, folder):
     spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
     ticks = frame(spark, "ticks", [tick(second, 1.0) for second in (1, 4, 7)])

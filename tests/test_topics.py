@@ -23,7 +23,7 @@ from tapeline.sources.schemas import ENVELOPE
 from tapeline.sources.topics import FolderTopic, KafkaTopic
 from tapeline.streaming.group import StreamGroup, every
 from tapeline.streaming.producer import publish_quotes
-from tapeline.streaming.runs import read_files, run_to_files
+from tapeline.streaming.runners import read_files, run_to_files
 from tapeline.streaming.service import BROKER_SETTING, DATABASE_SETTING, Service
 from tests.rows import at, frame, quote, record, reply, values
 
