@@ -12,7 +12,7 @@ from tapeline.sinks.merges import BarStore
 from tapeline.sinks.parquet import save_snapshot
 from tapeline.sources.replay import Replay
 from tapeline.sources.tables import read_table, stream_table
-from tapeline.storage import Folder, job_folder
+from tapeline.storage import job_folder
 from tapeline.streaming.runners import play_to_table, run_to_files
 from tapeline.streaming.tick_streams import bar_rollup
 
@@ -53,10 +53,13 @@ def daily_symbol_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def bars_daily_merge(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Maintain a table of minute bars by one load per date of arrival, folding late ticks in."""
-    folder = job_folder(spark, output_dir)
-    store = BarStore(folder / "bars")
-    for day, ticks in _daily_replay(spark, data_dir, folder).deliveries():
+    """Maintain a table of minute bars by one load per date of arrival, folding late ticks in.
+
+    A run loads the dates after the last loaded one, so run it when a day is complete.
+    """
+    store = BarStore(job_folder(spark, output_dir) / "bars")
+    pending = store.not_loaded(_received_prices(spark, data_dir))
+    for day, ticks in Replay.by_date(pending, "received_at", job_folder(spark)).deliveries():
         store.load(ticks, day)
     return with_utc_clocks(store.read())
 
@@ -66,7 +69,7 @@ def stream_late_tick_cutoff(
 ) -> DataFrame:
     """Replay the archive day by day into minute bars that accept ticks up to a minute late."""
     folder = job_folder(spark, output_dir)
-    replay = _daily_replay(spark, data_dir, folder)
+    replay = Replay.by_date(_received_prices(spark, data_dir), "received_at", folder / "replay")
     bars = price_moves(replay.stream()).drop("change_pct")
     stored = play_to_table("minute_bars", bars, replay, folder)
     newest = newest_revisions(stored, key=["window_start", "symbol"])
@@ -81,7 +84,6 @@ def stream_bar_rollup(
     return run_to_files("bar_rollup", with_utc_clocks(quarters), job_folder(spark, output_dir))
 
 
-def _daily_replay(spark: SparkSession, data_dir: str, folder: Folder) -> Replay:
+def _received_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     ticks = read_table(spark, data_dir, "ticks")
-    needed = ticks.select("tick_id", "symbol", "event_time", "price", "received_at")
-    return Replay.by_date(needed, "received_at", folder / "replay")
+    return ticks.select("tick_id", "symbol", "event_time", "price", "received_at")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tapeline.functions.clock import utc_date
+from tapeline.functions.clock import DAY, period_number, utc_date
 from tapeline.operators.bars import MERGEABLE_FIGURES, merge_bars, minute_bars
 from tapeline.operators.revisions import STORED_METRICS, newest_revisions, upsert_windows
 from tapeline.operators.ticks import priced_ticks
@@ -51,6 +51,11 @@ class BarStore:
         no_ticks = no_rows(folder.spark, TABLES["ticks"])
         self._table = DatedTable(folder, self._bars_of(no_ticks, 0).schema, "bar_date")
 
+    def not_loaded(self, ticks: DataFrame) -> DataFrame:
+        """The ticks that were received after the day of the last finished load."""
+        days = self._table.versions()
+        return ticks.where(period_number("received_at", DAY) > days[-1]) if days else ticks
+
     def load(self, ticks: DataFrame, day: int) -> None:
         """Fold in the ticks received on `day`, counted from the epoch, unless that was done before.
 

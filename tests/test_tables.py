@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tapeline.operators.revisions import as_stored_metrics
 from tapeline.operators.windows import symbol_metrics
+from tapeline.plans.bars.jobs import bars_daily_merge
 from tapeline.session import default_settings, stream_defaults
 from tapeline.sinks.jdbc import JdbcTable
 from tapeline.sinks.merges import BarStore, QuoteBoard, WindowStore
@@ -14,7 +15,7 @@ from tapeline.sinks.parquet import BatchTable, SnapshotTable
 from tapeline.sources.schemas import TABLES
 from tapeline.sources.tables import read_table
 from tapeline.storage import job_folder, shared_root
-from tests.rows import at, frame, tick, values
+from tests.rows import at, frame, tick, values, write_tables
 
 DAY = 86_400
 
@@ -104,6 +105,17 @@ def test_a_late_tick_is_folded_into_its_bar_once_and_loads_keep_their_order(spar
         store.load(late, day=2)
 
 
+def test_the_daily_job_loads_the_days_that_came_since_its_last_run(spark, tmp_path):
+    def run_on(*ticks):
+        data_dir = write_tables(tmp_path / "data", ticks=list(ticks))
+        bars = bars_daily_merge(spark, data_dir, str(tmp_path / "output"))
+        return values(bars, "open_price", "tick_count", "load_count")
+
+    on_time, late = tick(10, 2.0), tick(5, 1.0, received_at=at(DAY))
+    assert run_on(on_time) == [(2.0, 1, 1)]
+    assert run_on(on_time, late) == [(1.0, 2, 2)]
+
+
 def test_an_older_tick_never_sets_a_quote_back(spark, folder):
     board = QuoteBoard(folder)
     board.update(ticks_at(spark, (10, 2.0)))
