@@ -8,13 +8,15 @@ parsed as the first item of a two-item list whose second item is a seal: if anyt
 the text or trails it, the seal is not found in its place.
 """
 
+import secrets
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-_SEAL = "_end_of_text"
+# Unguessable, so that no text can bring a seal of its own.
+_SEAL = f"_end_{secrets.token_hex(8)}"
 _ERROR = "_parse_error"
 _STRICT = {
     "allowSingleQuotes": "false",

@@ -62,9 +62,12 @@ def price_bars(
     return panes if slide == seconds else sliding_bars(panes, seconds, slide)
 
 
-def minute_bars(ticks: DataFrame, minutes: int = 1) -> DataFrame:
-    """Tumbling bars of the ticks that have a symbol and a positive price."""
-    return price_bars(positive_ticks(ticks), minutes * MINUTE)
+def minute_bars(ticks: DataFrame, minutes: int = 1, keys: Sequence[str] = ()) -> DataFrame:
+    """Tumbling bars of the archived ticks that have a symbol and a positive price.
+
+    With `keys`, ticks that differ in those columns get separate bars.
+    """
+    return _tumbling_bars(positive_ticks(ticks), minutes * MINUTE, "tick_id", keys)
 
 
 def windowed_bars(
@@ -128,7 +131,9 @@ def tick_position(time: str, tie_break: Sequence[str] = ARCHIVE_ORDER) -> Column
     return F.struct(time, *tie_break) if tie_break else F.col(time)
 
 
-def _tumbling_bars(ticks: DataFrame, seconds: int, tick_id: str) -> DataFrame:
+def _tumbling_bars(
+    ticks: DataFrame, seconds: int, tick_id: str, keys: Sequence[str] = ()
+) -> DataFrame:
     """Tumbling bars of a table, without sorting anything.
 
     Ordering by a struct of time and id would make Spark sort every tick, and a wide decimal is as
@@ -146,6 +151,7 @@ def _tumbling_bars(ticks: DataFrame, seconds: int, tick_id: str) -> DataFrame:
         "symbol",
         floor_time("event_time", seconds).alias("bar_start"),
         F.shiftright(identity, low_bits).alias("era"),
+        *keys,
     ).agg(
         *_tick_totals(ticks, position),
         F.min(position).alias("first"),
@@ -158,7 +164,7 @@ def _tumbling_bars(ticks: DataFrame, seconds: int, tick_id: str) -> DataFrame:
         F.shiftright(end, low_bits).cast(wide_enough) * eras + F.col("era")
         for end in ("first", "last")
     )
-    bars = parts.groupBy("bar_start", "symbol").agg(
+    bars = parts.groupBy("bar_start", "symbol", *keys).agg(
         *_merged_totals(first, last),
         _bar_end(F.min(first), F.min_by("first", first)).alias("first_tick"),
         _bar_end(F.max(last), F.max_by("last", last)).alias("last_tick"),

@@ -58,9 +58,7 @@ def bars_daily_merge(
     A run loads the dates after the last loaded one, so run it when a day is complete.
     """
     store = BarStore(job_folder(spark, output_dir) / "bars")
-    pending = store.not_loaded(_received_prices(spark, data_dir))
-    for day, ticks in Replay.by_date(pending, "received_at", job_folder(spark)).deliveries():
-        store.load(ticks, day)
+    store.load(read_table(spark, data_dir, "ticks"))
     return with_utc_clocks(store.read())
 
 
@@ -69,7 +67,9 @@ def stream_late_tick_cutoff(
 ) -> DataFrame:
     """Replay the archive day by day into minute bars that accept ticks up to a minute late."""
     folder = job_folder(spark, output_dir)
-    replay = Replay.by_date(_received_prices(spark, data_dir), "received_at", folder / "replay")
+    ticks = read_table(spark, data_dir, "ticks")
+    needed = ticks.select("tick_id", "symbol", "event_time", "price", "received_at")
+    replay = Replay.by_date(needed, "received_at", folder / "replay")
     bars = price_moves(replay.stream()).drop("change_pct")
     stored = play_to_table("minute_bars", bars, replay, folder)
     newest = newest_revisions(stored, key=["window_start", "symbol"])
@@ -82,8 +82,3 @@ def stream_bar_rollup(
     """Roll live minute bars up into figures for each closed quarter hour."""
     quarters = bar_rollup(stream_table(spark, data_dir, "ticks"))
     return run_to_files("bar_rollup", with_utc_clocks(quarters), job_folder(spark, output_dir))
-
-
-def _received_prices(spark: SparkSession, data_dir: str) -> DataFrame:
-    ticks = read_table(spark, data_dir, "ticks")
-    return ticks.select("tick_id", "symbol", "event_time", "price", "received_at")

@@ -9,8 +9,9 @@ from tapeline.operators.bars import MERGEABLE_FIGURES, merge_bars, minute_bars
 from tapeline.operators.revisions import STORED_METRICS, newest_revisions, upsert_windows
 from tapeline.operators.ticks import priced_ticks
 from tapeline.sinks.parquet import DatedTable, SnapshotTable
+from tapeline.sources.replay import Replay
 from tapeline.sources.schemas import TABLES
-from tapeline.storage import Folder, materialize, no_rows
+from tapeline.storage import Folder, job_folder, materialize, no_rows
 
 
 class WindowStore:
@@ -49,29 +50,26 @@ class BarStore:
 
     def __init__(self, folder: Folder):
         no_ticks = no_rows(folder.spark, TABLES["ticks"])
-        self._table = DatedTable(folder, self._bars_of(no_ticks, 0).schema, "bar_date")
+        self._table = DatedTable(folder, self._bars_by_load(no_ticks).schema, "bar_date")
 
-    def not_loaded(self, ticks: DataFrame) -> DataFrame:
-        """The ticks that were received after the day of the last finished load."""
-        days = self._table.versions()
-        return ticks.where(period_number("received_at", DAY) > days[-1]) if days else ticks
+    def load(self, ticks: DataFrame) -> None:
+        """Fold in the ticks received after the last loaded date, in one load per date.
 
-    def load(self, ticks: DataFrame, day: int) -> None:
-        """Fold in the ticks received on `day`, counted from the epoch, unless that was done before.
-
-        Days are loaded in ascending order. A load is stored as the version of that number, so its
-        bars and the record that it is finished appear together.
+        A load is stored as the version that is numbered after its day, so its bars and the record
+        that it is finished appear together. Loading stopped halfway goes on with the next date.
         """
-        if day in self._table.versions():
-            return
-        touched = self._table.read_dates_of(ticks.withColumn("bar_date", utc_date("event_time")))
-        merged = merge_bars(
-            touched.unionByName(self._bars_of(ticks, day)),
-            F.sum("load_count").alias("load_count"),
-            F.max("last_load").alias("last_load"),
-            F.max("bar_date").alias("bar_date"),
-        )
-        self._table.replace_dates(merged, version=day)
+        if loaded_days := self._table.versions():
+            ticks = ticks.where(period_number("received_at", DAY) > loaded_days[-1])
+        staging = job_folder(ticks.sparkSession)
+        loads = Replay(self._bars_by_load(ticks), F.unix_date("last_load"), staging)
+        for day, bars in loads.deliveries():
+            merged = merge_bars(
+                self._table.read_dates_of(bars).unionByName(bars),
+                F.sum("load_count").alias("load_count"),
+                F.max("last_load").alias("last_load"),
+                F.max("bar_date").alias("bar_date"),
+            )
+            self._table.replace_dates(merged, version=day)
 
     def read(self) -> DataFrame:
         """The current bars, with the number of loads that touched each and the last one's date."""
@@ -89,13 +87,14 @@ class BarStore:
         )
 
     @staticmethod
-    def _bars_of(ticks: DataFrame, day: int) -> DataFrame:
-        return minute_bars(ticks).select(
+    def _bars_by_load(ticks: DataFrame) -> DataFrame:
+        dated = ticks.withColumn("last_load", utc_date("received_at"))
+        return minute_bars(dated, keys=["last_load"]).select(
             "symbol",
             "bar_start",
             *MERGEABLE_FIGURES,
             F.lit(1).cast("long").alias("load_count"),
-            F.date_from_unix_date(F.lit(day)).alias("last_load"),
+            "last_load",
             utc_date("bar_start").alias("bar_date"),
         )
 

@@ -11,7 +11,8 @@ from tapeline.plans.bars.jobs import bars_daily_merge
 from tapeline.session import default_settings, stream_defaults
 from tapeline.sinks.jdbc import JdbcTable
 from tapeline.sinks.merges import BarStore, QuoteBoard, WindowStore
-from tapeline.sinks.parquet import BatchTable, SnapshotTable
+from tapeline.sinks.parquet import BatchTable, DatedTable, SnapshotTable
+from tapeline.sources.replay import Replay
 from tapeline.sources.schemas import TABLES
 from tapeline.sources.tables import read_table
 from tapeline.storage import job_folder, shared_root
@@ -93,16 +94,29 @@ def test_a_merge_rewrites_only_its_dates_and_a_failed_one_leaves_the_table_reada
     assert (folder / "version=2").labels("window_date") == [str(at(DAY).date())]
 
 
-def test_a_late_tick_is_folded_into_its_bar_once_and_loads_keep_their_order(spark, folder):
-    late = ticks_at(spark, (5, 1.0))
-    BarStore(folder).load(ticks_at(spark, (10, 2.0), (20, 6.0)), day=1)
-    store = BarStore(folder)
-    store.load(late, day=3)
-    store.load(late, day=3)
-    figures = values(store.read(), "open_price", "close_price", "avg_price", "load_count")
-    assert figures == [(1.0, 6.0, 3.0, 2)]
+def test_loading_goes_on_after_a_stop_and_folds_a_late_tick_in_once(spark, folder, monkeypatch):
+    late = tick(5, 1.0, received_at=at(2 * DAY))
+    ticks = frame(spark, "ticks", [tick(10, 2.0), tick(20, 6.0), late])
+    store, all_loads = BarStore(folder), Replay.deliveries
+
+    def figures():
+        return values(store.read(), "open_price", "close_price", "avg_price", "load_count")
+
+    with monkeypatch.context() as stopping:
+        stopping.setattr(Replay, "deliveries", lambda replay: [next(all_loads(replay))])
+        BarStore(folder).load(ticks)
+    assert figures() == [(2.0, 6.0, 4.0, 1)]
+    for _ in range(2):
+        store.load(ticks)
+        assert figures() == [(1.0, 6.0, 3.0, 2)]
+
+
+def test_the_versions_of_a_dated_table_keep_their_order(spark, folder):
+    rows = spark.sql("SELECT 1 AS amount, DATE '2025-01-01' AS day")
+    table = DatedTable(folder, rows.schema, "day")
+    table.replace_dates(rows, version=3)
     with pytest.raises(ValueError, match="does not follow"):
-        store.load(late, day=2)
+        table.replace_dates(rows, version=2)
 
 
 def test_the_daily_job_loads_the_days_that_came_since_its_last_run(spark, tmp_path):
