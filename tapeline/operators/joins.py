@@ -14,17 +14,20 @@ _TILE_ROWS = 256
 
 
 def join_lookup(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, spread_by: str
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, spread_by: str | None = None
 ) -> DataFrame:
     """Join many `rows` to a smaller `lookup` of unknown size: inner, left or left_semi.
 
     The lookup is measured, and broadcast if it fits `spark.tapeline.broadcastBytes`. Otherwise the
     join is salted by the column `spread_by` of `rows`. The salt also keeps later steps from relying
     on the join's partitioning, which leaves adaptive execution free to split what is still skewed.
+    Keys that are all rare, such as ids, need no `spread_by`.
     """
     setting = rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_BYTES))
     if _size_in_memory(lookup) <= int(setting):
         return rows.join(F.broadcast(lookup), list(keys), how)
+    if spread_by is None:
+        return rows.join(lookup, list(keys), how)
     salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), F.lit(_SALTS)))
     copies = lookup.withColumn("_salt", _each_below(F.lit(_SALTS)))
     return salted.join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
