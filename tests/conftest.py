@@ -25,6 +25,20 @@ CLUSTER_LIKE = {
 }
 
 
+def sample_dir(scale="sf0.01"):
+    """The folder of sample tables at that scale. Only tests that call this need the variable."""
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
+    return str(Path(os.environ["TEST_DATA_DIR"], scale))
+
+
+class TableSets(dict):
+    """Folders of tables by name. The sample's is looked up only when it is asked for."""
+
+    def __missing__(self, name):
+        return {"sample": sample_dir}[name]()
+
+
 @pytest.fixture(scope="session")
 def shared_spark(tmp_path_factory):
     settings = {
@@ -67,11 +81,10 @@ def database_url():
 
 @pytest.fixture(scope="session")
 def table_sets(tmp_path_factory):
-    return {
-        "sample": str(Path(os.environ["TEST_DATA_DIR"], "sf0.01")),
-        "awkward": write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables()),
-        "empty": write_tables(tmp_path_factory.mktemp("empty")),
-    }
+    return TableSets(
+        awkward=write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables()),
+        empty=write_tables(tmp_path_factory.mktemp("empty")),
+    )
 
 
 @pytest.fixture(params=["sample", "awkward", "empty"])
