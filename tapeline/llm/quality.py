@@ -1,12 +1,11 @@
 """Judging documents by rules that vote, and whose accuracies are learnt without labels.
 
-A rule votes for a document, against it, or abstains. Taking the votes as independent given the
-document's true quality, expectation-maximization finds how often each rule is right (Dawid and
-Skene, 1979; Ratner et al., "Data Programming", 2016). A document is judged by its posterior
-probability, so one objection does not reject it as it would if all rules had to pass.
+A rule votes for a document, against it, or abstains. Taking the rules as independent given the
+document's true quality, expectation-maximization finds how often each one does which on good and on
+bad documents (Dawid and Skene, 1979; Ratner et al., "Data Programming", 2016). A document is judged
+by its posterior probability, so one objection does not reject it as if all rules had to pass.
 """
 
-import math
 import warnings
 from collections.abc import Mapping
 from dataclasses import dataclass
@@ -21,11 +20,9 @@ from tapeline.llm.text_signals import text_signals
 # Documents are counted by their pattern of votes, of which there are at most 3 ** 12.
 MOST_RULES = 12
 
-_PRIOR_ACCURACY = 0.8
-_PRIOR_VOTES = 10
-# A rule is never taken to mean its opposite, nor to be infallible.
-_LEAST_ACCURACY, _MOST_ACCURACY = 0.5, 0.99
-_TOLERANCE = 1e-7
+# Imagined bad and good documents, by whether a rule votes against them, abstains or votes for them.
+_PRIOR_VOTES = np.array([[0.8, 1.0, 0.2], [0.2, 4.0, 3.8]])
+_TOLERANCE = 1e-6
 _MAX_STEPS = 10_000
 
 
@@ -65,11 +62,14 @@ def fails_base(min_words: int = 50, max_repeat_percent: int = 50) -> Column:
 
 @dataclass(frozen=True)
 class LabelModel:
-    """The share of good documents, and the chance that each of the `rules` is right if it votes."""
+    """What has been learnt about the `rules`.
+
+    `counts[quality, rule, vote + 1]` is the expected number of bad (0) and good (1) documents on
+    which a rule casts a vote.
+    """
 
     rules: Mapping[str, Column]
-    good_share: float
-    accuracies: Mapping[str, float]
+    counts: np.ndarray
 
     @classmethod
     def fit(cls, signals: DataFrame, rules: Mapping[str, Column]) -> "LabelModel":
@@ -79,13 +79,23 @@ class LabelModel:
         patterns = signals.groupBy(F.array(*rules.values()).alias("votes")).count().toArrow()
         votes = patterns["votes"].combine_chunks().flatten().to_numpy().reshape(-1, len(rules))
         order = np.lexsort(votes.T)
-        good_share, accuracies = _estimate(votes[order], patterns["count"].to_numpy()[order])
-        return cls(rules, good_share, dict(zip(rules, accuracies.tolist())))
+        return cls(rules, _estimate(votes[order], patterns["count"].to_numpy()[order]))
+
+    @property
+    def good_share(self) -> float:
+        return float(self.counts[1].sum() / self.counts.sum())
+
+    @property
+    def accuracies(self) -> dict[str, float]:
+        """The chance that each rule is right when it does not abstain."""
+        right = self.counts[0, :, 0] + self.counts[1, :, 2]
+        return dict(zip(self.rules, (right / self.counts[:, :, ::2].sum(axis=(0, 2))).tolist()))
 
     def probability(self) -> Column:
         """The chance that a document with these signals is good."""
-        evidence = (self.rules[name] * _log_odds(right) for name, right in self.accuracies.items())
-        return 1 / (1 + F.exp(-sum(evidence, F.lit(_log_odds(self.good_share)))))
+        prior, weights = _log_odds(self.counts)
+        evidence = (F.lit(of)[rule + 1] for of, rule in zip(weights.tolist(), self.rules.values()))
+        return 1 / (1 + F.exp(-sum(evidence, F.lit(prior))))
 
     def keeps(self, threshold: float) -> Column:
         return ~fails_base() & (self.probability() >= threshold)
@@ -131,27 +141,21 @@ def keep_good(
     return measured.where(model.keeps(threshold)).select("row.*")
 
 
-def _estimate(votes: np.ndarray, documents: np.ndarray) -> tuple[float, np.ndarray]:
+def _estimate(votes: np.ndarray, documents: np.ndarray) -> np.ndarray:
     """Expectation-maximization over distinct patterns of votes, each with its count."""
-
-    def smoothed(hits, trials):
-        return (hits + _PRIOR_VOTES * _PRIOR_ACCURACY) / (trials + _PRIOR_VOTES)
-
-    good_share, accuracies = 0.5, np.full(votes.shape[1], _PRIOR_ACCURACY)
+    cast = votes[:, :, None] == np.array([-1, 0, 1])
+    counts = imagined = np.repeat(_PRIOR_VOTES[:, None, :], votes.shape[1], axis=1)
     for _ in range(_MAX_STEPS):
-        odds = np.exp(_log_odds(good_share) + votes @ np.log(accuracies / (1 - accuracies)))
-        good = documents * odds / (1 + odds)
-        right = good @ (votes > 0) + (documents - good) @ (votes < 0)
-        before = np.append(accuracies, good_share)
-        accuracies = smoothed(right, documents @ (votes != 0))
-        accuracies = accuracies.clip(_LEAST_ACCURACY, _MOST_ACCURACY)
-        good_share = smoothed(good.sum(), documents.sum()).clip(1 - _MOST_ACCURACY, _MOST_ACCURACY)
-        if np.abs(np.append(accuracies, good_share) - before).max() < _TOLERANCE:
-            break
-    else:
-        warnings.warn(f"rule accuracies have not settled in {_MAX_STEPS} steps", stacklevel=3)
-    return float(good_share), accuracies
-
-
-def _log_odds(chance: float) -> float:
-    return math.log(chance / (1 - chance))
+        prior, weights = _log_odds(counts)
+        good = documents / (1 + np.exp(-prior - np.tensordot(cast, weights)))
+        earlier, counts = counts, imagined + np.tensordot([documents - good, good], cast, axes=1)
+        if np.abs(counts - earlier).max() <= _TOLERANCE * documents.sum():
+            return counts
+    warnings.warn(f"rule accuracies have not settled in {_MAX_STEPS} steps", stacklevel=3)
+    return counts
+
+
+def _log_odds(counts: np.ndarray) -> tuple[float, np.ndarray]:
+    """The log odds that a document is good, and what each vote of each rule adds to them."""
+    prior = float(np.log(counts[1].sum() / counts[0].sum()))
+    return prior, np.log(counts[1] / counts[0]) - prior
