@@ -2,13 +2,15 @@
 
 A tokenizer never merges across the borders of its pre-tokens. Texts are cut into chunks at places
 that are sure to be such borders, the library encodes the distinct chunks, and a Python worker
-remembers a bounded number of them from task to task. A tokenizer whose borders lie elsewhere is
-recognized by a probe and gets whole texts.
+remembers a bounded number of them from task to task. A chunk that is a plain word is one pre-token,
+and goes straight to the tokenizer's model. A tokenizer for which any of this does not hold is
+recognized by a probe, and gets whole texts.
 """
 
 import itertools
 import os
 import re
+import struct
 from collections.abc import Callable
 
 import numpy as np
@@ -22,7 +24,9 @@ TOKEN_ID = np.dtype("<u4")
 
 _REMEMBERED_CHUNKS = 500_000
 _REMEMBERED_BYTES = 32
-_CHUNKS_PER_CALL = 2000
+
+_LETTERS = "".join(filter(str.isalpha, map(chr, range(256))))
+_PLAIN_WORD = re.compile(f" ?[{_LETTERS}]+")
 
 _MARKS = ".,;:!?#$%&*"
 _OTHER, _VISIBLE, _MARK, _ALPHANUMERIC, _SPACE, _NEWLINE = range(6)
@@ -50,32 +54,36 @@ class Encoder:
         tokenizer = Tokenizer.from_file(path)
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        self._chunked = _keeps_to_chunks(tokenizer)
+        self._spelling = _spelling_of_words(tokenizer)
         self._shared = spark.sparkContext.broadcast({"definition": tokenizer.to_str()})
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each followed by `end_id`, and each text's bounds among them."""
-        tokenizer = self._tokenizer()
+        tokenizer, spelling = self._tokenizer(), self._spelling
+        tokenize = tokenizer.model.tokenize
 
-        def encode_chunks(chunks):
-            encodings = tokenizer.encode_batch_fast(chunks, add_special_tokens=False)
-            return [np.array(encoding.ids, TOKEN_ID).tobytes() for encoding in encodings]
+        def encode_chunk(chunk):
+            if spelling and _PLAIN_WORD.fullmatch(chunk):
+                ids = [token.id for token in tokenize(chunk.translate(spelling))]
+            else:
+                ids = tokenizer.encode_batch_fast([chunk], add_special_tokens=False)[0].ids
+            return struct.pack(f"<{len(ids)}I", *ids)
 
         chunks = self._chunks(texts)
-        encoded = pa.array(self._recall("ids", chunks, encode_chunks), pa.large_binary())
+        encoded = pa.array(self._recall("ids", chunks, encode_chunk), pa.large_binary())
         ids, bounds = _expand(chunks, *from_binary(encoded, TOKEN_ID))
         return np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
 
     def pre_tokens(self, texts: pa.Array) -> Terms:
         """The pre-tokens of each text, as the tokenizer's model gets them."""
-        split = _pre_tokenizer(self._tokenizer())
+        split = _pre_tokenizer(self._tokenizer(), self._spelling)
 
-        def split_chunks(chunks):
+        def split_chunk(chunk):
             # The byte 0xFF occurs in no UTF-8 text, and so can end each pre-token.
-            return [b"\xff".join([*split(chunk), b""]) for chunk in chunks]
+            return b"\xff".join([*split(chunk), b""])
 
         chunks = self._chunks(texts)
-        joined = pa.array(self._recall("pre-tokens", chunks, split_chunks), pa.large_binary())
+        joined = pa.array(self._recall("pre-tokens", chunks, split_chunk), pa.large_binary())
         content, bounds = from_binary(joined, np.uint8)
         ends = np.flatnonzero(content == 0xFF)
         terms = to_binary(content[content != 0xFF], np.append(0, ends - np.arange(len(ends))))
@@ -96,20 +104,18 @@ class Encoder:
         return state["tokenizer"]
 
     def _chunks(self, texts: pa.Array) -> Terms:
-        return cut_chunks(texts) if self._chunked else Terms.of(texts, np.arange(len(texts) + 1))
+        return cut_chunks(texts) if self._spelling else Terms.of(texts, np.arange(len(texts) + 1))
 
     def _recall(self, kind: str, chunks: Terms, compute: Callable) -> list[bytes]:
         """What `compute` makes of each distinct chunk, from this worker's memory if it is there."""
         memory = self._shared.value.setdefault(kind, {})
         spellings = chunks.spellings()
         results = list(map(memory.get, spellings))
-        unknown = [at for at, result in enumerate(results) if result is None]
-        for start in range(0, len(unknown), _CHUNKS_PER_CALL):
-            places = unknown[start : start + _CHUNKS_PER_CALL]
-            for at, result in zip(places, compute([spellings[at].decode() for at in places])):
-                results[at] = result
-                if len(memory) < _REMEMBERED_CHUNKS and len(spellings[at]) <= _REMEMBERED_BYTES:
-                    memory[spellings[at]] = result
+        for at in [at for at, result in enumerate(results) if result is None]:
+            chunk = spellings[at]
+            results[at] = compute(chunk.decode())
+            if len(memory) < _REMEMBERED_CHUNKS and len(chunk) <= _REMEMBERED_BYTES:
+                memory[chunk] = results[at]
         return results
 
 
@@ -138,7 +144,9 @@ def _expand(chunks: Terms, items: np.ndarray, bounds: np.ndarray) -> tuple[np.nd
     return items[ranges(bounds[chunks.codes], lengths)], bounds_of(lengths)[chunks.bounds]
 
 
-def _pre_tokenizer(tokenizer: Tokenizer) -> Callable[[str], list[bytes]]:
+def _pre_tokenizer(
+    tokenizer: Tokenizer, spelling: dict[int, str] | None = None
+) -> Callable[[str], list[bytes]]:
     """The steps ahead of the model. An added token is one token, and is given as empty."""
     if not _added_tokens_are_literal(tokenizer):
         raise ValueError("added tokens that strip white space or match loosely are not supported")
@@ -147,6 +155,8 @@ def _pre_tokenizer(tokenizer: Tokenizer) -> Callable[[str], list[bytes]]:
     normalizer, splitter = tokenizer.normalizer, tokenizer.pre_tokenizer
 
     def split(text):
+        if spelling and _PLAIN_WORD.fullmatch(text):
+            return [text.translate(spelling).encode()]
         terms = []
         for part in around_added.split(text):
             part = part if normalizer is None or not part else normalizer.normalize_str(part)
@@ -166,13 +176,22 @@ def _added_tokens_are_literal(tokenizer: Tokenizer) -> bool:
     )
 
 
-def _keeps_to_chunks(tokenizer: Tokenizer) -> bool:
-    """Whether chunks have the whole text's pre-tokens, whatever kinds of characters meet."""
+def _spelling_of_words(tokenizer: Tokenizer) -> dict[int, str] | None:
+    """How the model spells each character of a plain word.
+
+    None unless chunks that are spelt so have the whole text's pre-tokens, whatever kinds of
+    characters meet.
+    """
     if not _added_tokens_are_literal(tokenizer):
-        return False
+        return None
+    split = _pre_tokenizer(tokenizer)
+    spelling = {ord(letter): b"".join(split(letter)).decode() for letter in _LETTERS}
+    spelling[ord(" ")] = b"".join(split(" a")).decode().removesuffix(spelling[ord("a")])
+
     added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
-    meetings = map("".join, itertools.product("sA1é.' \n", repeat=4))
-    probe = "".join([*meetings, *(f"a{mark}a 1{mark}1" for mark in _MARKS), *added])
-    split, chunks = _pre_tokenizer(tokenizer), cut_chunks(pa.array([probe]))
-    parts = [split(chunk.decode()) for chunk in chunks.spellings()]
-    return split(probe) == [term for code in chunks.codes for term in parts[code]]
+    meetings = "".join(map("".join, itertools.product("sA1é.' \n", repeat=4)))
+    probe = " ".join([meetings, _LETTERS, *(f"a{mark}a 1{mark}1" for mark in _MARKS), *added])
+    split_chunk, chunks = _pre_tokenizer(tokenizer, spelling), cut_chunks(pa.array([probe]))
+    parts = [split_chunk(chunk.decode()) for chunk in chunks.spellings()]
+    pieced = [term for code in chunks.codes for term in parts[code]]
+    return spelling if pieced == split(probe) else None
