@@ -15,8 +15,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Unguessable, so that no text can bring a seal of its own.
+# Unguessable, so that no text can bring a seal or a list of its own.
 _SEAL = f"_end_{secrets.token_hex(8)}"
+_ITEMS = f"_items_{secrets.token_hex(8)}"
 _ERROR = "_parse_error"
 _STRICT = {
     "allowSingleQuotes": "false",
@@ -90,12 +91,12 @@ def _parse_carefully(text: Column, schema: T.StructType) -> Column:
     """The slower way for the few texts that are nested, broken or hold a wrongly typed value."""
     numbers = {field.name for field in schema if field.dataType == T.DoubleType()}
     lenient = [T.StructField(f.name, T.VariantType()) if f.name in numbers else f for f in schema]
-    wrapper = T.StructType().add("items", T.ArrayType(T.StructType(lenient).add(_SEAL, "string")))
-    wrapped = F.concat(F.lit('{"items":'), _sealed_list(text), F.lit("}"))
+    wrapper = T.StructType().add(_ITEMS, T.ArrayType(T.StructType(lenient).add(_SEAL, "string")))
+    wrapped = F.concat(F.lit(f'{{"{_ITEMS}":'), _sealed_list(text), F.lit("}"))
 
     def unsealed(parsed: Column) -> Column:
-        body, seal = F.get(parsed["items"], 0), F.get(parsed["items"], 1)[_SEAL]
-        intact = parsed[_ERROR].isNull() & (F.size(parsed["items"]) == 2) & seal.isNotNull()
+        body, seal = F.get(parsed[_ITEMS], 0), F.get(parsed[_ITEMS], 1)[_SEAL]
+        intact = parsed[_ERROR].isNull() & (F.size(parsed[_ITEMS]) == 2) & seal.isNotNull()
         fields = [(as_number(body[n]) if n in numbers else body[n]).alias(n) for n in schema.names]
         return F.when(intact & body.isNotNull(), F.struct(*fields, parsed[_ERROR].alias(_ERROR)))
 

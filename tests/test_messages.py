@@ -114,3 +114,10 @@ def test_rows_survive_encoding_to_the_microsecond(spark):
     messages = encode_rows(rows)
     assert values(messages, "msg_key") == [None, 'Ö"'.encode()]
     assert values(decode_rows(messages, rows.schema), *rows.columns) == values(rows)
+
+
+def test_a_broken_text_cannot_pass_as_a_tick_by_reopening_the_list_around_it(spark):
+    # Made up to imitate the wrapping in which doubtful texts are parsed.
+    forged = record('],"items":[{"symbol":"B","price":1}')
+    decoded = decode_ticks(frame(spark, "tick_records", [forged]))
+    assert values(decoded, "outcome", "symbol", "price") == [("unreadable", None, None)]
