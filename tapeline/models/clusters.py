@@ -2,9 +2,11 @@
 
 One start of k-means often ends far from the best, and each further start would cost many passes
 over the cluster. So the starts compete on a histogram of the symbols, whose size is fixed, and only
-the winner is refined on all symbols.
+the winner is refined on all symbols. If that leaves too few clusters, the farthest ones start more.
 """
 
+import warnings
+
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -41,6 +43,10 @@ def symbol_clusters(bars: DataFrame, kinds: int = 4, min_windows: int = 10) -> D
     if not len(bin_sizes):
         return symbols.withColumn("cluster_id", F.lit(0))
     centres = _refine(points, _best_start(bin_means, bin_sizes, kinds))
+    for _ in range(kinds):
+        if len(centres) == kinds or (farthest := _farthest(points, centres)) is None:
+            break
+        centres = _refine(points, np.vstack([centres, farthest]))
     return points.select(*symbols.columns, _nearest(centres).alias("cluster_id"))
 
 
@@ -69,16 +75,28 @@ def _mean_point() -> Column:
     return F.array(*(F.avg(F.col("point")[axis]) for axis in range(len(FEATURES))))
 
 
-def _nearest(centres: np.ndarray) -> Column:
+def _squared_distances(centres: np.ndarray) -> Column:
     distances = ", ".join(
         " + ".join(f"pow(point[{axis}] - ({value!r}D), 2)" for axis, value in enumerate(centre))
         for centre in centres.tolist()
     )
-    return F.expr(f"int(array_position(array({distances}), array_min(array({distances}))) - 1)")
+    return F.expr(f"array({distances})")
+
+
+def _nearest(centres: np.ndarray) -> Column:
+    distances = _squared_distances(centres)
+    return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
+
+
+def _farthest(points: DataFrame, centres: np.ndarray) -> list[float] | None:
+    """The point that lies farthest from all centres, unless every point lies on one."""
+    gaps = points.select(F.array_min(_squared_distances(centres)).alias("gap"), "point")
+    gap, point = gaps.orderBy(F.desc("gap"), "point").first()
+    return point if gap > _NO_SPREAD**2 else None
 
 
 def _refine(points: DataFrame, centres: np.ndarray) -> np.ndarray:
-    """Lloyd's steps on all symbols, until next to none of them changes its cluster."""
+    """Lloyd's steps on all symbols until next to none changes its cluster. Empty clusters go."""
     means, _ = _means_by(points, _nearest(centres))
     for _ in range(_MAX_STEPS):
         rows = sorted(
@@ -87,9 +105,10 @@ def _refine(points: DataFrame, centres: np.ndarray) -> np.ndarray:
             .collect()
         )
         _, next_means, sizes, newcomers = zip(*rows, strict=True)
-        if sum(newcomers) <= _SETTLED * sum(sizes):
-            break
+        if sum(newcomers) <= _SETTLED * sum(sizes) and len(means) == len(centres):
+            return centres
         centres, means = means, np.array(next_means)
+    warnings.warn(f"the clusters have not settled in {_MAX_STEPS} steps", stacklevel=3)
     return centres
 
 

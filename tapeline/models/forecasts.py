@@ -20,7 +20,8 @@ from tapeline.storage import materialize
 def spike_risk(minutes: DataFrame, horizon_minutes: int = 5) -> DataFrame:
     """For each minute of the last date, the `risk` of a spike within the horizon, and the `label`.
 
-    The model is a logistic regression. If the earlier dates lack either label, risk is constant.
+    The model is a logistic regression on the minutes whose horizon ends before the last date. If
+    these lack either label, risk is constant.
     """
     width, spike = _range_pct(), is_spike("change_pct").cast("int")
     hour_angle = F.unix_seconds("bar_start") % DAY * (2 * math.pi / DAY)
@@ -40,7 +41,8 @@ def spike_risk(minutes: DataFrame, horizon_minutes: int = 5) -> DataFrame:
     }
     label = F.coalesce(F.max(spike).over(_series().rangeBetween(1, horizon_minutes)), F.lit(0))
     examples, last_day = _examples(minutes, features, label)
-    training = examples.where(period_number("minute_start", DAY) < last_day)
+    last_labelled = shift_time("minute_start", horizon_minutes * MINUTE)
+    training = examples.where(period_number(last_labelled, DAY) < last_day)
 
     base_rate = training.agg(F.avg("label")).first()[0] or 0.0
     risk = F.lit(base_rate)

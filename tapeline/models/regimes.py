@@ -19,7 +19,9 @@ from tapeline.operators.series import with_previous_close
 from tapeline.storage import materialize
 
 _MINUTES_PER_PARCEL = 100_000
-_STEPS = 15
+# A symbol's fit ends when no variance or transition changes by more than this share in a step.
+_TOLERANCE = 1e-4
+_MAX_STEPS = 2000
 
 # Imagined transitions added to the counted ones: states last, and none is ever impossible.
 _PRIOR_TRANSITIONS = np.array([[9.5, 0.5], [1.0, 4.0]])
@@ -28,7 +30,7 @@ _MIN_VARIANCE = 0.02**2
 
 _LABELLED = (
     "symbol string, second long, change_pct double, turbulent_probability double,"
-    " calm_volatility double, turbulent_volatility double"
+    " calm_volatility double, turbulent_volatility double, converged boolean"
 )
 
 
@@ -43,7 +45,8 @@ def volatility_regimes(minutes: DataFrame) -> DataFrame:
     """Every minute with its likely `regime`, `calm` or `turbulent`, and both states' volatility.
 
     `change_pct` is the clipped change since the day's previous close, or since the minute's own
-    open. Labels are made with hindsight: they draw on later minutes too.
+    open. Labels are made with hindsight: they draw on later minutes too. `converged` is false for
+    a symbol whose model was still moving after the greatest number of steps.
     """
     start = F.coalesce("previous_close", "open_price")
     changes = materialize(
@@ -71,6 +74,7 @@ def volatility_regimes(minutes: DataFrame) -> DataFrame:
             "turbulent_probability",
             "calm_volatility",
             "turbulent_volatility",
+            "converged",
         )
     )
 
@@ -79,20 +83,43 @@ def _label_parcel(minutes: pd.DataFrame) -> pd.DataFrame:
     minutes = minutes.drop(columns="parcel").sort_values(["symbol", "second"], ignore_index=True)
     symbol = pd.factorize(minutes["symbol"])[0]
     squares = minutes["change_pct"].to_numpy() ** 2
-    place_in_day = minutes.groupby([symbol, minutes["second"] // DAY]).cumcount()
-    waves = [rows for _, rows in sorted(minutes.groupby(place_in_day).indices.items())]
-
-    overall = np.bincount(symbol, squares) / np.bincount(symbol)
-    models = _bounded_models(np.outer(overall, [0.25, 4]), np.zeros((len(overall), 2, 2)))
-    for _ in range(_STEPS):
-        models = _reestimate(squares, symbol, *_smooth(squares, symbol, waves, models))
-    states, _ = _smooth(squares, symbol, waves, models)
+    place = minutes.groupby([symbol, minutes["second"] // DAY]).cumcount().to_numpy()
+    models, moving = _fit(squares, symbol, place)
+    states, _ = _smooth(squares, symbol, _waves(place), models)
     calm, turbulent = np.sqrt(models.variances[symbol]).T
     return minutes.assign(
-        turbulent_probability=states[:, 1], calm_volatility=calm, turbulent_volatility=turbulent
+        turbulent_probability=states[:, 1],
+        calm_volatility=calm,
+        turbulent_volatility=turbulent,
+        converged=~moving[symbol],
     )
 
 
+def _fit(squares: np.ndarray, symbol: np.ndarray, place: np.ndarray) -> tuple[_Models, np.ndarray]:
+    """Each symbol's model, and whether it is still moving. Settled symbols take no more steps."""
+    overall = np.bincount(symbol, squares) / np.bincount(symbol)
+    models = _bounded_models(np.outer(overall, [0.25, 4]), np.zeros((len(overall), 2, 2)))
+    moving = np.ones(len(overall), bool)
+    for _ in range(_MAX_STEPS):
+        rows = moving[symbol]
+        squares, symbol, place = squares[rows], symbol[rows], place[rows]
+        better = _reestimate(squares, symbol, *_smooth(squares, symbol, _waves(place), models))
+        change = np.maximum(
+            abs(better.variances / models.variances[moving] - 1).max(axis=1),
+            abs(better.transitions / models.transitions[moving] - 1).max(axis=(1, 2)),
+        )
+        models.variances[moving], models.transitions[moving] = better
+        moving[np.flatnonzero(moving)] = change > _TOLERANCE
+        if not moving.any():
+            break
+    return models, moving
+
+
+def _waves(place_in_day: np.ndarray) -> list[np.ndarray]:
+    ends = np.cumsum(np.bincount(place_in_day))
+    return np.split(np.argsort(place_in_day, kind="stable"), ends[:-1])
+
+
 def _smooth(
     squares: np.ndarray, symbol: np.ndarray, waves: list[np.ndarray], models: _Models
 ) -> tuple[np.ndarray, np.ndarray]:

@@ -5,6 +5,8 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from tapeline.models import regimes
+from tapeline.models.clusters import symbol_clusters
 from tapeline.models.forecasts import range_forecast, spike_risk
 from tapeline.models.market_factor import factor_loadings
 from tapeline.models.neighbours import similar_symbols
@@ -242,3 +244,35 @@ def test_regimes_recover_planted_spells_at_each_symbols_own_scale(spark):
         assert ((own["regime"] == "turbulent") == turbulent).mean() > 0.95
         assert own["calm_volatility"].iloc[0] == pytest.approx(scale, rel=0.15)
         assert own["turbulent_volatility"].iloc[0] == pytest.approx(5 * scale, rel=0.15)
+
+
+def test_regimes_are_fitted_until_they_settle(spark, table_sets, monkeypatch):
+    minutes = minute_bars(read_table(spark, table_sets["sample"], "ticks"))
+    fitted = by_minute(volatility_regimes(minutes).toArrow())
+    monkeypatch.setattr(regimes, "_TOLERANCE", 1e-6)
+    exact = by_minute(volatility_regimes(minutes).toArrow())
+    assert fitted["converged"].all()
+    assert (fitted["regime"] != exact["regime"]).mean() < 0.001
+
+
+def test_the_risk_at_midnight_does_not_depend_on_the_minutes_after_it(spark):
+    midnight = 14 * 3600
+
+    def risk_at_midnight(later_close):
+        closes = {minute: 104.0 if minute % 17 == 3 else 100.5 for minute in range(-60, 1)}
+        ticks = [
+            tick(midnight + 60 * minute + second, price)
+            for minute, close in {**closes, 2: later_close}.items()
+            for second, price in enumerate([100.0, close])
+        ]
+        return values(spike_risk(minute_bars(frame(spark, "ticks", ticks))))[0][-1]
+
+    assert risk_at_midnight(100.0) == pytest.approx(risk_at_midnight(110.0))
+
+
+def test_four_different_symbols_make_four_clusters_however_close_two_of_them_are(spark):
+    flat = (1.0, 1.0, 0.0)
+    rows = [(str(ticks), ticks, *flat) for ticks in (1, 10, 100, 110) for _ in range(10)]
+    columns = ["symbol", "tick_count", "high_price", "low_price", "change_pct"]
+    clusters = symbol_clusters(spark.createDataFrame(rows, columns))
+    assert values(clusters, "cluster_id") == [0, 1, 2, 3]
