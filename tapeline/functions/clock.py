@@ -15,6 +15,11 @@ HOUR = 60 * MINUTE
 DAY = 24 * HOUR
 
 
+def at_micros(micros: int | None) -> Column:
+    """A fixed instant. A filter that compares a bare column with it reaches the scan."""
+    return F.timestamp_micros(F.lit(micros).cast("long"))
+
+
 def floor_time(time: Column | str, seconds: Column | int) -> Column:
     """Start of the epoch-aligned period of `seconds` that holds `time`."""
     micros = F.unix_micros(time)

@@ -14,7 +14,9 @@ The split by size follows Deng, Tao and Li, "Overlap Set Similarity Joins with T
 Guarantees", 2018.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+import functools
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapeline.functions.clock import MINUTE, period_number
@@ -81,23 +83,34 @@ def _linked_words(patterns: DataFrame, symbols: DataFrame, quiet_events: int) ->
         .groupBy("key", F.expr(f"id div {_WORD_BITS}").alias("word"))
         .agg(F.expr(f"bit_or(shiftleft(1L, int(id % {_WORD_BITS})))").alias("bits"))
     )
-    seekers = patterns.select("pattern", F.explode(sought).alias("key"))
-    earlier_keys = (
-        Window.partitionBy("pattern", "word")
-        .orderBy("key")
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
-    seen_before = F.col("bits").bitwiseAND(F.bit_or("bits").over(earlier_keys))
-    links = F.when(F.col("key.kind") == "pair", F.col("bits")).otherwise(seen_before)
+    seekers = patterns.select("pattern", "events", F.posexplode(sought).alias("place", "key"))
+    # The keys of single events follow each other, so their places differ modulo their number.
+    seekers = seekers.select("pattern", "key", (F.col("place") % F.size("events")).alias("place"))
+    most_events = symbols.agg(F.max(F.size("events"))).first()[0] or 0
     return (
         join_in_tiles(seekers, bitmaps, "key", spread_by="word")
-        .withColumn("links", links)
-        .where("links != 0")
         .groupBy("pattern", "word")
-        .agg(F.bit_or("links").alias("bits"))
+        .agg(_linking_bits(most_events.bit_length()).alias("bits"))
+        .where("bits != 0")
     )
 
 
+def _linking_bits(digits: int) -> Column:
+    """The bits that turn up under a pair of events or under two single events, as an aggregate.
+
+    Two places differ in some binary digit, so a bit turns up twice just if, for some digit, it does
+    so both among the places that have a 0 there and among those that have a 1.
+    """
+
+    def bits_where(condition: Column) -> Column:
+        return F.bit_or(F.when(condition, F.col("bits")).otherwise(0))
+
+    ones = (F.col("place").bitwiseAND(1 << digit) != 0 for digit in range(digits))
+    twice = (bits_where(one).bitwiseAND(bits_where(~one)) for one in ones)
+    paired = bits_where(F.col("key.kind") == "pair")
+    return functools.reduce(lambda bits, more: bits.bitwiseOR(more), twice, paired)
+
+
 def _pair_keys() -> Column:
     def with_later_events(event: Column, place: Column) -> Column:
         later = F.slice("events", place + 2, F.size("events") - place - 1)

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tapeline.functions.clock import MICROS_PER_SECOND, MINUTE, micros_between, utc_date
+from tapeline.functions.clock import MICROS_PER_SECOND, MINUTE, at_micros, micros_between, utc_date
 from tapeline.functions.prices import pct_change
 from tapeline.operators.runs import equal_runs
 from tapeline.operators.slices import Running, Slices, Span, with_running
@@ -111,7 +111,7 @@ def quote_divergence(
     in_reach = (
         positive_ticks(ticks)
         .select("symbol", F.col("event_time").alias("at"), F.col("tick_id").alias("id"), "price")
-        .where(F.unix_micros("at").between((first or 0) - max_age, last))
+        .where(F.col("at").between(at_micros((first or 0) - max_age), at_micros(last)))
     )
     last_at_instant = in_reach.groupBy("symbol", "at").agg(
         F.max("id").alias("id"), F.max_by("price", "id").alias("price")
