@@ -12,7 +12,7 @@ import pyspark
 from pyspark.sql import SparkSession
 
 from tapeline.functions.clock import with_utc_clocks
-from tapeline.operators.revisions import DASHBOARD_ROWS, current_windows, latest_rows
+from tapeline.operators.revisions import DASHBOARD_ROWS
 from tapeline.plans import all_jobs, keeps_tables
 from tapeline.session import build_session
 from tapeline.sources.tables import read_table, stream_table
@@ -79,8 +79,7 @@ def summary(args: argparse.Namespace) -> None:
 
 def dashboard(args: argparse.Namespace) -> None:
     """Print the newest windows of the metrics table."""
-    query = latest_rows if args.all_revisions else current_windows
-    newest = with_utc_clocks(query(_service(args).metrics_table().read()))
+    newest = with_utc_clocks(_service(args).dashboard(args.all_revisions))
     if args.json:
         print(json.dumps({"data": [json.loads(row) for row in newest.toJSON().collect()]}))
     else:

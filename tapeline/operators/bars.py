@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from tapeline.functions.clock import MICROS_PER_SECOND, MINUTE, floor_time, shift_time
 from tapeline.functions.prices import pct_change
+from tapeline.functions.stream_time import stream_window, true_time, with_stream_time
 from tapeline.operators.ticks import positive_ticks
 
 ARCHIVE_ORDER = ("tick_id",)
@@ -50,15 +51,20 @@ def price_bars(
 ) -> DataFrame:
     """One bar per symbol and occupied epoch-aligned window, for a table or a stream of ticks.
 
-    Windows last `seconds` and start every `slide` seconds; without a slide they tumble.
+    Windows last `seconds` and start every `slide` seconds; without a slide they tumble. A stream
+    may hold `tick_panes` instead of ticks, if their length divides both.
     """
     slide = slide or seconds
     if ticks.isStreaming or seconds % slide:
         return windowed_bars(ticks, seconds, slide, tie_break)
     if len(tie_break) == 1:
         panes = _tumbling_bars(ticks, slide, tie_break[0])
+    elif tie_break:
+        panes = merge_bars(bar_parts(ticks, slide, slide, tie_break))
     else:
-        panes = windowed_bars(ticks, slide, slide, tie_break)
+        periods = ticks.groupBy("symbol", floor_time("event_time", slide).alias("bar_start"))
+        position = F.when(F.col("price").isNotNull(), F.col("event_time"))
+        panes = _with_statistics(periods.agg(*_tick_totals(ticks, position)))
     return panes if slide == seconds else sliding_bars(panes, seconds, slide)
 
 
@@ -78,14 +84,58 @@ def windowed_bars(
     extra_totals: Sequence[Column] = (),
 ) -> DataFrame:
     """Bars in a single aggregation, as a stream needs. They keep Spark's `window` column."""
-    window = F.window("event_time", f"{seconds} seconds", f"{slide} seconds")
-    position = F.when(F.col("price").isNotNull(), tick_position("event_time", tie_break))
-    bars = (
-        ticks.withColumn("position", position)
-        .groupBy("symbol", window)
-        .agg(*_tick_totals(ticks, F.col("position")), *extra_totals)
+    if "first_tick" in ticks.columns:
+        totals = _merged_totals(F.col("first_tick"), F.col("last_tick"))
+    else:
+        position = F.when(F.col("price").isNotNull(), tick_position("event_time", tie_break))
+        ticks = ticks.withColumn("position", position)
+        totals = _tick_totals(ticks, F.col("position"))
+    windows = with_stream_time(ticks).groupBy("symbol", stream_window(seconds, slide))
+    bars = windows.agg(*totals, *extra_totals)
+    return _with_statistics(bars.withColumn("bar_start", true_time("window.start")))
+
+
+def bar_parts(ticks: DataFrame, seconds: int, slide: int, tie_break: Sequence[str]) -> DataFrame:
+    """Parts of bars for `merge_bars`, in a single hash aggregation over a table or a stream.
+
+    Ordering by a struct of time and several tie-breaks would make Spark sort every tick. So all
+    tie-breaks but the last join the grouping key, as do the last one's high bits. Within a part,
+    the time in the window and the remaining low bits fit into one long.
+    """
+    low_bits = 63 - (seconds * MICROS_PER_SECOND).bit_length()
+    low_mask, (*lanes, last) = 2**low_bits - 1, tie_break
+    identity, start = F.col(last).cast("long"), F.unix_micros(true_time("window.start"))
+    packed = F.shiftleft(F.unix_micros("event_time") - start, low_bits)
+    position = F.when(F.col("price").isNotNull(), packed + identity.bitwiseAND(low_mask))
+    parts = (
+        with_stream_time(ticks)
+        .withColumn("window", stream_window(seconds, slide))
+        .withColumns({"position": position, "era": F.shiftright(identity, low_bits)})
+        .groupBy("symbol", "window", *lanes, "era")
+        .agg(
+            *_tick_totals(ticks, F.col("position")),
+            F.min("position").alias("first_tick"),
+            F.max("position").alias("last_tick"),
+            F.max("event_time").alias("event_time"),
+        )
     )
-    return _with_statistics(bars.withColumn("bar_start", F.col("window.start")))
+
+    def in_full(end: str) -> Column:
+        micros, low = start + F.shiftright(end, low_bits), F.col(end).bitwiseAND(low_mask)
+        whole = F.struct(micros.alias("micros"), *lanes, "era", low.alias("low_bits"))
+        return F.when(F.col(end).isNotNull(), whole)
+
+    ends = {end: in_full(end) for end in ("first_tick", "last_tick")}
+    bar_start = true_time("window.start").alias("bar_start")
+    return parts.withColumns(ends).select("symbol", bar_start, *MERGEABLE_FIGURES, "event_time")
+
+
+def tick_panes(ticks: DataFrame, seconds: int, tie_break: Sequence[str]) -> DataFrame:
+    """A batch of ticks condensed for the streams that build bars of it.
+
+    A pane has the time of its newest tick, so it moves a watermark just as its ticks would.
+    """
+    return bar_parts(ticks, seconds, seconds, tie_break).drop("bar_start")
 
 
 def sliding_bars(panes: DataFrame, seconds: int, pane_seconds: int) -> DataFrame:
@@ -199,7 +249,7 @@ def _merged_totals(first: Column, last: Column) -> list[Column]:
     sums = ("row_count", "tick_count", "price_sum", "feed_change_sum", "feed_change_count")
     return [
         *(F.sum(name).alias(name) for name in sums),
-        _pooled_variance().alias("price_variance"),
+        pooled_variance().alias("price_variance"),
         F.min_by("open_price", first).alias("open_price"),
         F.max("high_price").alias("high_price"),
         F.min("low_price").alias("low_price"),
@@ -207,7 +257,7 @@ def _merged_totals(first: Column, last: Column) -> list[Column]:
     ]
 
 
-def _pooled_variance() -> Column:
+def pooled_variance() -> Column:
     """Variance of all prices in several parts: the spread within the parts plus that between them.
 
     The spread between parts, the sum of n * (mean - overall mean)^2, is written with covariances.

@@ -1,7 +1,8 @@
 """The stored metrics table, which holds a row for every revision of a symbol's window.
 
 A window's newest revision has the greatest `run_id`, then `batch_id`, then `row_id` where the table
-has one. A later run wins even if it saw fewer ticks.
+has one. A later run wins even if it saw fewer ticks. In a table with none of these columns, it is
+the revision with the most ticks.
 """
 
 from collections.abc import Sequence
@@ -10,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tapeline.functions.clock import at_micros
 from tapeline.operators.messages import decode_rows
 from tapeline.sources.schemas import METRICS_MESSAGE, TABLES
 
@@ -66,20 +68,24 @@ def number_revisions(stored: DataFrame, key: Sequence[str] = WINDOW_KEY) -> Data
     )
 
 
-def latest_rows(stored: DataFrame, limit: int = DASHBOARD_ROWS) -> DataFrame:
+def latest_rows(
+    stored: DataFrame, limit: int = DASHBOARD_ROWS, columns: Sequence[str] = DASHBOARD_COLUMNS
+) -> DataFrame:
     """The stored rows with the newest window start; a window may appear in several revisions."""
     stored_last = ["row_id"] if "row_id" in stored.columns else _revision_order(stored)
     newest_first = [F.desc("window_start"), F.asc_nulls_last("symbol"), *map(F.desc, stored_last)]
-    return stored.orderBy(*newest_first).limit(limit).select(*DASHBOARD_COLUMNS)
+    return stored.orderBy(*newest_first).limit(limit).select(*columns)
 
 
 def current_windows(stored: DataFrame, limit: int = DASHBOARD_ROWS) -> DataFrame:
     """The newest windows, each once and in its newest revision.
 
-    They all lie within the `limit` newest window starts, so only those rows are compared.
+    They all lie within the `limit` newest window starts. Those are looked up first, so that the
+    scan for the other columns can skip all older row groups.
     """
     starts = stored.select("window_start").distinct().orderBy(F.desc("window_start")).limit(limit)
-    recent = stored.join(F.broadcast(starts), "window_start", "left_semi")
+    oldest = starts.agg(F.unix_micros(F.min("window_start"))).first()[0]
+    recent = stored.where(F.col("window_start") >= at_micros(oldest))
     return (
         newest_revisions(recent.select(*DASHBOARD_COLUMNS, *_revision_order(stored)))
         .orderBy(F.desc("window_start"), F.asc_nulls_last("symbol"), "window_end")
@@ -148,4 +154,4 @@ def audit_runs(stored: DataFrame) -> DataFrame:
 
 
 def _revision_order(stored: DataFrame) -> list[str]:
-    return [name for name in REVISION_ORDER if name in stored.columns]
+    return [name for name in REVISION_ORDER if name in stored.columns] or ["tick_count"]

@@ -7,7 +7,7 @@ partitioned by symbol.
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tapeline.functions.clock import MINUTE, period_number, shift_time, utc_date
@@ -56,31 +56,43 @@ def realized_volatility(minutes: DataFrame) -> DataFrame:
     )
 
 
-def crossover_signals(minutes: DataFrame, short: int = 5, long: int = 15) -> DataFrame:
-    """The whole minutes at which the mean price of the last `short` minutes crosses the `long` one.
+def trend_minutes(minutes: DataFrame, short: int, long: int) -> DataFrame:
+    """At each whole minute near a bar, the mean prices of the last `short` and `long` minutes.
 
-    Minutes with an empty short window or equal means are skipped, so a symbol's signals alternate.
+    `direction` is `up` or `down` as the short mean is greater or smaller, and null if the short
+    window is empty or the means are equal. A bar that starts just then adds its open and close.
     """
-    short_name, long_name = f"ma_{short}min", f"ma_{long}min"
-    recent = F.col("age") <= short
-    short_sum, short_count = (F.sum(F.when(recent, F.col(c))) for c in ("price_sum", "tick_count"))
+    age = F.col("age")
+
+    def mean(length: int) -> Column:
+        recent = age.between(1, length)
+        total, count = (F.when(recent, F.col(name)) for name in ("price_sum", "tick_count"))
+        return (F.sum(total) / F.sum(count)).alias(f"ma_{length}min")
+
+    starting = (F.max(F.when(age == 0, F.col(c))).alias(c) for c in ("open_price", "close_price"))
     averages = (
         minutes.repartition("symbol")
-        .withColumn("age", F.explode(F.sequence(F.lit(1), F.lit(long))))
-        .groupBy("symbol", shift_time("bar_start", F.col("age") * MINUTE).alias("signal_time"))
-        .agg(
-            (short_sum / short_count).alias(short_name),
-            (F.sum("price_sum") / F.sum("tick_count")).alias(long_name),
-        )
+        .withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(long))))
+        .groupBy("symbol", shift_time("bar_start", age * MINUTE).alias("signal_time"))
+        .agg(mean(short), mean(long), *starting)
     )
-    lead = F.col(short_name) - F.col(long_name)
+    lead = F.col(f"ma_{short}min") - F.col(f"ma_{long}min")
+    noise = _SAME_AVERAGE * F.col(f"ma_{long}min")
+    return averages.withColumn("direction", F.when(lead > noise, "up").when(-lead > noise, "down"))
+
+
+def crossover_signals(minutes: DataFrame, short: int = 5, long: int = 15) -> DataFrame:
+    """The whole minutes at which the mean price of the last `short` minutes crosses the `long` one.
+
+    Minutes with an empty short window or equal means are skipped, so a symbol's signals alternate.
+    """
     before = F.lag("direction").over(Window.partitionBy("symbol").orderBy("signal_time"))
     return (
-        averages.where(F.abs(lead) > _SAME_AVERAGE * F.col(long_name))
-        .withColumn("direction", F.when(lead > 0, "up").otherwise("down"))
+        trend_minutes(minutes, short, long)
+        .where(F.col("direction").isNotNull())
         .withColumn("turns", F.col("direction") != before)
         .where("turns")
-        .select("symbol", "signal_time", "direction", short_name, long_name)
+        .select("symbol", "signal_time", "direction", f"ma_{short}min", f"ma_{long}min")
     )
 
 

@@ -21,7 +21,9 @@ SLICE_COUNT_SETTING = "spark.tapeline.slices"
 # The two columns that `Slices.assign` adds. They ascend with the order of the rows.
 SLICE = ("slice", "share")
 
-_WHOLE = -1
+# The slice of the keys that are not cut.
+WHOLE = -1
+
 _MAX_SLICES = 50_000
 _DRAWS_PER_SLICE = 30
 _EXACT_IN_A_DOUBLE = 2**53
@@ -86,7 +88,7 @@ class Slices:
         sliced = _with_bucket(rows, "slice", self.axis, self.cuts)
         return _with_bucket(sliced, "share", self.tie, self.tie_cuts).withColumns(
             {
-                "slice": F.when(is_cut, F.col("slice")).otherwise(_WHOLE),
+                "slice": F.when(is_cut, F.col("slice")).otherwise(WHOLE),
                 "share": F.when(is_crowded, F.col("share") + 1).otherwise(0),
             }
         )
@@ -149,7 +151,7 @@ def with_running(
     valued = slices.assign(rows).withColumns(values)
     summaries = (
         (valued if source is None else slices.assign(source).withColumns(values))
-        .where(F.col("slice") != _WHOLE)
+        .where(F.col("slice") != WHOLE)
         .groupBy(*keys, *SLICE)
         .agg(*(total.combine(name).alias(name) for name, total in totals.items()))
     )

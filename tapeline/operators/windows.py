@@ -11,19 +11,13 @@ from pyspark.sql import functions as F
 
 from tapeline.functions.clock import MINUTE, shift_time
 from tapeline.functions.prices import SPIKE_PCT, is_spike
+from tapeline.functions.stream_time import allow_lateness
 from tapeline.operators.bars import ARCHIVE_ORDER, price_bars, sliding_bars
 
 METRICS_SECONDS = 30
 METRICS_SLIDE = 10
 
 
-def allow_lateness(ticks: DataFrame, seconds: int | None) -> DataFrame:
-    """Put a watermark on a stream of ticks. With `None` no tick is ever late."""
-    if seconds is None or not ticks.isStreaming:
-        return ticks
-    return ticks.withWatermark("event_time", f"{seconds} seconds")
-
-
 def moving_averages(
     ticks: DataFrame,
     minutes: int = 5,
@@ -36,12 +30,12 @@ def moving_averages(
     The figures are named after the window's length: `ma_5min`, `ma_15min` and so on.
     """
     bars = price_bars(allow_lateness(ticks, lateness), minutes * MINUTE, MINUTE, tie_break)
-    return _moving_view(bars, minutes)
+    return moving_view(bars, minutes)
 
 
 def moving_averages_of_bars(minute_bars: DataFrame, minutes: int = 5) -> DataFrame:
     """The same `moving_averages`, merged from a table of minute bars."""
-    return _moving_view(sliding_bars(minute_bars, minutes * MINUTE, MINUTE), minutes)
+    return moving_view(sliding_bars(minute_bars, minutes * MINUTE, MINUTE), minutes)
 
 
 def price_moves(
@@ -52,8 +46,13 @@ def price_moves(
     tie_break: Sequence[str] = ARCHIVE_ORDER,
 ) -> DataFrame:
     """Where each symbol's price went in every tumbling window; unpriced ticks are counted too."""
+    return moves_of_bars(price_bars(allow_lateness(ticks, lateness), seconds, tie_break=tie_break))
+
+
+def moves_of_bars(bars: DataFrame) -> DataFrame:
+    """Bars under the names of `price_moves`."""
     return _view(
-        price_bars(allow_lateness(ticks, lateness), seconds, tie_break=tie_break),
+        bars,
         window_start="bar_start",
         symbol="symbol",
         start_price="open_price",
@@ -112,8 +111,14 @@ def movers(
     tie_break: Sequence[str] = ARCHIVE_ORDER,
 ) -> DataFrame:
     """Every symbol's change in every tumbling window, beside the mean of the feed's own figure."""
+    timely = allow_lateness(ticks, lateness)
+    return movers_of_bars(price_bars(timely, minutes * MINUTE, tie_break=tie_break))
+
+
+def movers_of_bars(bars: DataFrame) -> DataFrame:
+    """Bars under the names of `movers`."""
     return _view(
-        price_bars(allow_lateness(ticks, lateness), minutes * MINUTE, tie_break=tie_break),
+        bars,
         window_start="bar_start",
         symbol="symbol",
         start_price="open_price",
@@ -152,7 +157,8 @@ def price_summary(ticks: DataFrame, seconds: int = METRICS_SECONDS) -> DataFrame
     )
 
 
-def _moving_view(bars: DataFrame, minutes: int) -> DataFrame:
+def moving_view(bars: DataFrame, minutes: int) -> DataFrame:
+    """Bars of that many minutes under the names of `moving_averages`."""
     figures = {
         "ma": "avg_price",
         "count": "tick_count",

@@ -55,7 +55,7 @@ def bars_daily_merge(
 ) -> DataFrame:
     """Maintain a table of minute bars by one load per date of arrival, folding late ticks in.
 
-    A run loads the dates after the last loaded one, so run it when a day is complete.
+    A run loads all that has arrived since the last one, so it may be run at any time of day.
     """
     store = BarStore(job_folder(spark, output_dir) / "bars")
     store.load(read_table(spark, data_dir, "ticks"))

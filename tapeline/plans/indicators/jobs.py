@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tapeline.functions.clock import with_utc_clocks
 from tapeline.operators import series, tick_stats
+from tapeline.operators.backtests import crossover_trades
 from tapeline.operators.bars import minute_bars
 from tapeline.sources.tables import read_table
 
@@ -14,6 +15,11 @@ def ma_crossover_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_utc_clocks(series.crossover_signals(minutes))
 
 
+def crossover_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every trade on the crossings of the two moving averages, compounded and against holding."""
+    return with_utc_clocks(crossover_trades(minute_bars(read_table(spark, data_dir, "ticks"))))
+
+
 def ema_macd(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exponential averages of minute closes over 12 and 26 bars, their gap and its signal line."""
     return with_utc_clocks(series.macd(minute_bars(read_table(spark, data_dir, "ticks"))))

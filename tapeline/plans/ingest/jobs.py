@@ -156,5 +156,6 @@ def stream_latest_quotes(
         streams.for_each_batch(
             "latest_quotes", replay.stream(), "append", lambda batch, _: board.update(batch)
         )
+        streams.at_stop(board.retire)
         streams.play(replay)
     return with_utc_clocks(board.read())

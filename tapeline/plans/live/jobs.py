@@ -2,8 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tapeline.functions.clock import utc_date, with_utc_clocks
+from tapeline.functions.clock import MINUTE, utc_date, with_utc_clocks
+from tapeline.functions.prices import is_spike
+from tapeline.functions.stream_time import allow_lateness
 from tapeline.operators import windows
+from tapeline.operators.bars import bar_parts, merge_bars
 from tapeline.operators.messages import TOPIC_ORDER, decode_prices
 from tapeline.sinks.parquet import save_snapshot
 from tapeline.sources.tables import read_table, stream_table
@@ -11,7 +14,7 @@ from tapeline.sources.topics import FolderTopic
 from tapeline.storage import Folder, job_folder
 from tapeline.streaming.group import StreamGroup
 from tapeline.streaming.live import BoardName, start_live_analytics, start_whole_board
-from tapeline.streaming.runners import run_to_board, run_to_files
+from tapeline.streaming.runners import run_closed_windows, run_to_board
 from tapeline.streaming.service import Service
 
 
@@ -58,17 +61,28 @@ def stream_moving_averages_15min(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Append each 15-minute moving window once, when it has been over for two minutes."""
-    ticks = _live_ticks(spark, data_dir)
-    averages = windows.moving_averages(ticks, minutes=15, tie_break=TOPIC_ORDER)
-    return run_to_files("moving_averages", with_utc_clocks(averages), job_folder(spark, output_dir))
+
+    def averages(closed: DataFrame) -> DataFrame:
+        return windows.moving_view(merge_bars(closed), minutes=15)
+
+    ticks = allow_lateness(_live_ticks(spark, data_dir), 2 * MINUTE)
+    parts = bar_parts(ticks, 15 * MINUTE, MINUTE, TOPIC_ORDER)
+    folder = job_folder(spark, output_dir)
+    return with_utc_clocks(run_closed_windows("moving_averages", parts, folder, averages))
 
 
 def stream_price_spikes(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Append an alert for each closed minute in which a symbol moved more than two percent."""
-    spikes = windows.price_spikes(_live_ticks(spark, data_dir), tie_break=TOPIC_ORDER)
-    return run_to_files("price_spikes", with_utc_clocks(spikes), job_folder(spark, output_dir))
+
+    def spikes(closed: DataFrame) -> DataFrame:
+        return windows.moves_of_bars(merge_bars(closed)).where(is_spike("change_pct"))
+
+    ticks = allow_lateness(_live_ticks(spark, data_dir), MINUTE)
+    parts = bar_parts(ticks, MINUTE, MINUTE, TOPIC_ORDER)
+    folder = job_folder(spark, output_dir)
+    return with_utc_clocks(run_closed_windows("price_spikes", parts, folder, spikes))
 
 
 def stream_top_movers(

@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tapeline.functions.clock import MINUTE, with_utc_clocks
+from tapeline.functions.stream_time import allow_lateness
 from tapeline.operators import market, watchlists
 from tapeline.operators.bars import price_bars
 from tapeline.operators.ticks import positive_ticks, priced_ticks
-from tapeline.operators.windows import allow_lateness
 from tapeline.sources.tables import read_table, stream_table
 from tapeline.storage import job_folder
-from tapeline.streaming.runners import run_to_table
+from tapeline.streaming.runners import run_closed_windows
 
 BAR_SECONDS = 5 * MINUTE
 
@@ -32,8 +32,8 @@ def stream_gainers_losers(
     bars = price_bars(ticks, BAR_SECONDS).select(
         "symbol", "bar_start", "open_price", "close_price", "change_pct"
     )
-    ranked = run_to_table("gainers_losers", bars, folder, "append", market.gainers_and_losers)
-    return with_utc_clocks(ranked.drop("run_id", "batch_id"))
+    ranked = run_closed_windows("gainers_losers", bars, folder, market.gainers_and_losers)
+    return with_utc_clocks(ranked)
 
 
 def market_breadth(spark: SparkSession, data_dir: str) -> DataFrame:

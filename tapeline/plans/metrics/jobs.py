@@ -1,13 +1,15 @@
 """Jobs around the table of sliding 30-second metrics that the dashboard reads."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tapeline.functions.clock import with_utc_clocks
+from tapeline.functions.clock import utc_date, with_utc_clocks
 from tapeline.operators import revisions
+from tapeline.operators.retention import retained_windows
 from tapeline.operators.revisions import STORED_METRICS, as_stored_metrics, newest_revisions
 from tapeline.operators.windows import symbol_metrics
 from tapeline.sinks.merges import WindowStore
-from tapeline.sinks.parquet import BatchTable, save_snapshot
+from tapeline.sinks.parquet import AdoptedTable, BatchTable, save_snapshot, write_once
 from tapeline.sources.replay import Replay
 from tapeline.sources.tables import read_table, stream_table
 from tapeline.sources.topics import FolderTopic
@@ -37,7 +39,7 @@ def stream_metrics_to_table(
 ) -> DataFrame:
     """Append the topic's changed metrics windows to a table; return each one's newest revision."""
     records = stream_table(spark, data_dir, "tick_records")
-    stored = store_metrics(records, job_folder(spark, output_dir))
+    stored = store_metrics(records, job_folder(spark, output_dir)).read()
     return with_utc_clocks(newest_revisions(stored).select(STORED_METRICS.names))
 
 
@@ -103,8 +105,30 @@ def quotes_to_dashboard(
     with StreamGroup(folder / "progress") as streams:
         start_producer(streams, stream_table(spark, data_dir, "quote_responses"), topic)
         streams.wait()
-    stored = store_metrics(topic.stream(folder / "progress", start="earliest"), folder)
-    return with_utc_clocks(revisions.current_windows(stored))
+    table = store_metrics(topic.stream(folder / "progress", start="earliest"), folder)
+    return with_utc_clocks(revisions.current_windows(table.newest(revisions.DASHBOARD_ROWS)))
+
+
+def dashboard_table_takeover(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Append live metrics to a copy of the dashboard's eleven-column table, through a crash.
+
+    Returns all the table's rows and the fifty that the dashboard shows, told apart by `view_name`.
+    """
+    folder = job_folder(spark, output_dir)
+    earlier = read_table(spark, data_dir, "stock_aggregates").select(STORED_METRICS.names)
+    write_once(earlier, folder, "metrics")
+    table = AdoptedTable(folder / "metrics", STORED_METRICS)
+    ticks = read_table(spark, data_dir, "ticks").select(*_TICK_COLUMNS)
+    replay = Replay.by_date(ticks, "event_time", folder / "replay")
+    metrics = as_stored_metrics(symbol_metrics(replay.stream()))
+    play_with_crash("metrics", metrics, table, replay, folder / "progress")
+
+    stored = table.read()
+    shown = revisions.latest_rows(stored, columns=stored.columns)
+    views = stored.select(F.lit("table").alias("view_name"), "*")
+    return with_utc_clocks(views.union(shown.select(F.lit("dashboard"), "*")))
 
 
 def dashboard_latest_windows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,6 +157,16 @@ def aggregates_compaction(
     return with_utc_clocks(save_snapshot(compacted, job_folder(spark, output_dir) / "metrics"))
 
 
+def aggregates_retention(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Write the stored metrics by date, the newest date as it is and older ones by the hour."""
+    retained = retained_windows(read_table(spark, data_dir, "stock_aggregates"))
+    dated = retained.withColumn("window_date", utc_date("window_start"))
+    folder = job_folder(spark, output_dir) / "retained_metrics"
+    return with_utc_clocks(save_snapshot(dated, folder, ["window_date"]).drop("window_date"))
+
+
 def aggregates_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per run, how much of the stored metrics is current, superseded or written twice."""
     return revisions.audit_runs(read_table(spark, data_dir, "stock_aggregates"))

@@ -1,11 +1,15 @@
 """A relational table, such as one in PostgreSQL, that grows batch by batch."""
 
+import functools
 import re
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from datetime import datetime
+from itertools import pairwise
 
 from py4j.java_gateway import JavaObject
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -14,14 +18,18 @@ from tapeline.functions.clock import with_instants, with_utc_clocks
 from tapeline.storage import no_rows
 
 _STAGING_ATTEMPTS = 3
+_BATCH_KEY = ("run_id", "batch_id")
 
 
 class JdbcTable:
-    """The relational twin of `BatchTable`. A missing table is created on first use.
+    """The relational twin of `RevisionTable`.
+
+    A missing table is created with `run_id` and `batch_id`, and with an index on `window_start` if
+    it has that column. An existing one is never altered, and needs just the columns of `schema`.
 
     Executors load a batch into a staging table in parallel, over at most `connections` connections.
-    One statement then moves it into the table proper, so readers never see half a batch. An index
-    on (`run_id`, `batch_id`) keeps the check for replayed batches fast.
+    One transaction then moves it into the table proper and enters it in the table `<name>_batches`,
+    so readers never see half a batch, and a replayed batch is known.
     """
 
     def __init__(
@@ -41,43 +49,89 @@ class JdbcTable:
         self.schema = schema
         self.properties = dict(properties or {})
         self.connections = connections
+        self._ledger = f"{name}_batches"
 
     def append(self, rows: DataFrame, run_id: int, batch_id: int) -> bool:
         """Store a batch unless it is there already; tell whether it was stored now."""
-        self._create_if_missing(self.name)
+        batch = self._as_stored(rows, run_id, batch_id).select(*self._columns)
         this_batch = f'"run_id" = {run_id} AND "batch_id" = {batch_id}'
-        if self._number(f"SELECT COUNT(*) FROM {self.name} WHERE {this_batch}"):
+        if self._number(f"SELECT COUNT(*) FROM {self._ledger} WHERE {this_batch}"):
             return False
-        batch = self._as_stored(rows, run_id, batch_id).persist()
+        entry = f"INSERT INTO {self._ledger} VALUES ({run_id}, {batch_id})"
+        batch.persist()
         try:
             for _ in range(_STAGING_ATTEMPTS):
-                if self._load_through_staging(batch):
+                if self._load_through_staging(batch, entry):
                     return True
         finally:
             batch.unpersist()
         raise RuntimeError(f"batch {batch_id} kept arriving in {self.name} with repeated rows")
 
     def read(self) -> DataFrame:
-        """All stored rows with their `run_id` and `batch_id`, fetched in ranges of batches."""
-        self._create_if_missing(self.name)
-        options = {**self.properties, "preferTimestampNTZ": "true", "fetchsize": "10000"}
-        newest = f'(SELECT MAX("batch_id") AS newest FROM {self.name}) batches'
-        last_batch = self.spark.read.jdbc(self.url, newest, properties=options).first()[0] or 0
-        stored = self.spark.read.jdbc(
-            self.url, self.name, "batch_id", 0, last_batch + 1, self.connections, properties=options
+        """All stored rows, fetched in ranges of batches, or of time if the table has no batches."""
+        key = "batch_id" if "batch_id" in self._columns else "window_start"
+        stored = self._columns[key]
+        ends = f"SELECT MIN({stored}) AS lowest, MAX({stored}) AS highest FROM {self.name}"
+        lowest, highest = with_utc_clocks(self._fetch(ends)).first()
+        if lowest == highest:
+            return self._fetch(self._all_rows())
+        steps = range(self.connections)
+        cuts = [_literal(lowest + (highest - lowest) * n // self.connections) for n in steps]
+        ranges = [f'"{key}" >= {start} AND "{key}" < {end}' for start, end in pairwise(cuts)]
+        ranges.append(f'"{key}" >= {cuts[-1]} OR "{key}" IS NULL')
+        return self._fetch(self._all_rows(), ranges)
+
+    def newest(self, windows: int) -> DataFrame:
+        """The rows that start no earlier than that many newest windows, chosen by the database."""
+        start, symbol = self._columns["window_start"], self._symbol_order()
+        newest = f"""SELECT DISTINCT {start} AS began, {symbol} AS named FROM {self.name}
+            ORDER BY began DESC FETCH FIRST {windows:d} ROWS ONLY"""
+        starts = [began for began, _ in with_utc_clocks(self._fetch(newest)).collect()]
+        since = f"{start} >= {_literal(min(starts))}" if starts else "1 = 0"
+        return self._fetch(f"{self._all_rows()} WHERE {since}")
+
+    def latest_rows(self, limit: int) -> DataFrame:
+        """The rows with the newest window start, then by symbol. No others leave the database."""
+        order = [f"{self._columns['window_start']} DESC", f"{self._symbol_order()} NULLS LAST"]
+        order += [f"{self._columns[name]} DESC" for name in _BATCH_KEY if name in self._columns]
+        return self._fetch(
+            f"{self._all_rows()} ORDER BY {', '.join(order)} FETCH FIRST {limit:d} ROWS ONLY"
         )
-        return with_instants(stored)
 
-    def _load_through_staging(self, batch: DataFrame) -> bool:
+    @functools.cached_property
+    def _columns(self) -> dict[str, str]:
+        """Each column that the table has, as SQL names it there. Missing tables are created."""
+        empty = self._as_stored(no_rows(self.spark, self.schema), 0, 0)
+        index = self.name.rpartition(".")[2]
+        if self._create(empty, self.name) and "window_start" in empty.columns:
+            self._run(f'CREATE INDEX {index}_newest ON {self.name} ("window_start" DESC)')
+        if self._create(empty.select(*_BATCH_KEY), self._ledger):
+            self._run(f'CREATE UNIQUE INDEX {index}_once ON {self._ledger} ("run_id", "batch_id")')
+        found = {name.lower(): name for name in self._fetch(f"SELECT * FROM {self.name}").columns}
+        if missing := [name for name in self.schema.names if name not in found]:
+            raise ValueError(f"the table {self.name} lacks the columns {missing}")
+        return {name: f'"{found[name]}"' for name in empty.columns if name in found}
+
+    def _all_rows(self) -> str:
+        columns = ", ".join(f'{stored} AS "{name}"' for name, stored in self._columns.items())
+        return f"SELECT {columns} FROM {self.name}"
+
+    def _symbol_order(self) -> str:
+        """Symbols in a form that the database can sort, and sorts by code point."""
+        if self.url.startswith("jdbc:postgresql"):
+            return f'{self._columns["symbol"]} COLLATE "C"'
+        return f"CAST({self._columns['symbol']} AS VARCHAR(4000))"
+
+    def _load_through_staging(self, batch: DataFrame, ledger_entry: str) -> bool:
         """Load the batch, unless a task that was retried after its commit staged rows twice."""
         staging = f"{self.name}_{uuid.uuid4().hex[:12]}"
-        columns = ", ".join(f'"{column}"' for column in batch.columns)
-        self._create_if_missing(staging)
+        target = f"{self.name} ({', '.join(self._columns.values())})"
+        self._create(batch.limit(0), staging)
         try:
             self._write(batch, staging, "append")
             intact = self._number(f"SELECT COUNT(*) FROM {staging}") == batch.count()
             if intact:
-                self._run(f"INSERT INTO {self.name} ({columns}) SELECT {columns} FROM {staging}")
+                self._run(ledger_entry, f"INSERT INTO {target} SELECT * FROM {staging}")
             return intact
         finally:
             self._run(f"DROP TABLE {staging}")
@@ -87,31 +141,53 @@ class JdbcTable:
             {"run_id": F.lit(run_id).cast("long"), "batch_id": F.lit(batch_id).cast("long")}
         )
 
-    def _create_if_missing(self, table: str) -> None:
-        self._write(self._as_stored(no_rows(self.spark, self.schema), 0, 0), table, "ignore")
+    def _create(self, empty: DataFrame, table: str) -> bool:
+        """Create a table with these columns unless it exists; tell whether it was created now."""
+        try:
+            self._write(empty, table, "error")
+        except AnalysisException as refusal:
+            if "already exists" not in str(refusal):
+                raise
+            return False
+        return True
 
     def _write(self, rows: DataFrame, table: str, mode: str) -> None:
         options = {**self.properties, "numPartitions": str(self.connections), "batchsize": "10000"}
         rows.write.jdbc(self.url, table, mode, options)
 
-    def _run(self, sql: str) -> None:
-        with self._statement() as statement:
-            statement.executeUpdate(sql)
+    def _fetch(self, query: str, ranges: list[str] | None = None) -> DataFrame:
+        options = {**self.properties, "preferTimestampNTZ": "true", "fetchsize": "10000"}
+        reader, table = self.spark.read, f"({query}) fetched"
+        return with_instants(reader.jdbc(self.url, table, predicates=ranges, properties=options))
+
+    def _run(self, *statements: str) -> None:
+        with self._transaction() as statement:
+            for sql in statements:
+                statement.executeUpdate(sql)
 
     def _number(self, sql: str) -> int:
-        with self._statement() as statement:
+        with self._transaction() as statement:
             result = statement.executeQuery(sql)
             result.next()
             return result.getLong(1)
 
     @contextmanager
-    def _statement(self) -> Iterator[JavaObject]:
+    def _transaction(self) -> Iterator[JavaObject]:
         java = self.spark._jvm.java
         properties = java.util.Properties()
         for key, value in self.properties.items():
             properties.setProperty(key, value)
         connection = java.sql.DriverManager.getConnection(self.url, properties)
         try:
+            connection.setAutoCommit(False)
             yield connection.createStatement()
+            connection.commit()
+        except BaseException:
+            connection.rollback()
+            raise
         finally:
             connection.close()
+
+
+def _literal(value: int | datetime) -> str:
+    return f"CAST('{value}' AS TIMESTAMP)" if isinstance(value, datetime) else f"{value:d}"

@@ -1,17 +1,18 @@
 """Merging new rows into stored tables. Doing any of these merges twice changes nothing."""
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tapeline.functions.clock import DAY, period_number, utc_date
+from tapeline.functions.clock import at_micros, utc_date
 from tapeline.operators.bars import MERGEABLE_FIGURES, merge_bars, minute_bars
 from tapeline.operators.revisions import STORED_METRICS, newest_revisions, upsert_windows
 from tapeline.operators.ticks import priced_ticks
-from tapeline.sinks.parquet import DatedTable, SnapshotTable
-from tapeline.sources.replay import Replay
+from tapeline.sinks.parquet import DatedTable, SnapshotTable, read_folders
 from tapeline.sources.schemas import TABLES
-from tapeline.storage import Folder, job_folder, materialize, no_rows
+from tapeline.storage import Folder, materialize, no_rows
 
 
 class WindowStore:
@@ -51,25 +52,49 @@ class BarStore:
     def __init__(self, folder: Folder):
         no_ticks = no_rows(folder.spark, TABLES["ticks"])
         self._table = DatedTable(folder, self._bars_by_load(no_ticks).schema, "bar_date")
+        self._loads = folder / "_loads"
 
     def load(self, ticks: DataFrame) -> None:
-        """Fold in the ticks received after the last loaded date, in one load per date.
+        """Fold in the ticks received since the last load, in one load per date.
 
-        A load is stored as the version that is numbered after its day, so its bars and the record
-        that it is finished appear together. Loading stopped halfway goes on with the next date.
+        A load is stored as the version that is numbered after its last arrival, so its bars and
+        the record of what it covers appear together. A date that was loaded in part is completed.
+        If the archive has gained ticks within the time that is covered, nothing is loaded, as they
+        cannot be told from those that were counted.
         """
-        if loaded_days := self._table.versions():
-            ticks = ticks.where(period_number("received_at", DAY) > loaded_days[-1])
-        staging = job_folder(ticks.sparkSession)
-        loads = Replay(self._bars_by_load(ticks), F.unix_date("last_load"), staging)
-        for day, bars in loads.deliveries():
-            merged = merge_bars(
-                self._table.read_dates_of(bars).unionByName(bars),
-                F.sum("load_count").alias("load_count"),
-                F.max("last_load").alias("last_load"),
-                F.max("bar_date").alias("bar_date"),
-            )
-            self._table.replace_dates(merged, version=day)
+        covered = 0
+        if loads := self._table.versions():
+            everything = ticks.count()
+            ticks = ticks.where(F.col("received_at") > at_micros(loads[-1]))
+            covered = everything - ticks.count()
+            if covered > max((self._loads / f"through={loads[-1]}").numbers("ticks"), default=0):
+                raise ValueError("ticks were added to times that are loaded; start a new table")
+
+        arrivals = ticks.groupBy(utc_date("received_at"))
+        days = sorted(arrivals.agg(F.unix_micros(F.max("received_at")), F.count("*")).collect())
+        writer = self._bars_by_load(ticks).write.partitionBy("last_load")
+        staging = self._table.folder.publish(f"_staging-{uuid.uuid4().hex}", writer.parquet)
+        try:
+            with_bars = staging.labels("last_load")
+            for date, last_arrival, count in days:
+                covered += count
+                (self._loads / f"through={last_arrival}" / f"ticks={covered}").create()
+                names = [f"last_load={date}"] if str(date) in with_bars else []
+                self._fold_in(read_folders(staging, names, self._table.schema), last_arrival)
+        finally:
+            staging.withdraw()
+            self._table.retire()
+
+    def _fold_in(self, bars: DataFrame, version: int) -> None:
+        # The rest of a date that was loaded in part is no further load.
+        same_load = (F.count("*") > 1) & (F.min("last_load") == F.max("last_load"))
+        merged = merge_bars(
+            self._table.read_dates_of(bars).unionByName(bars),
+            (F.sum("load_count") - same_load.cast("long")).alias("load_count"),
+            F.max("last_load").alias("last_load"),
+            F.max("bar_date").alias("bar_date"),
+        )
+        self._table.replace_dates(merged, version)
 
     def read(self) -> DataFrame:
         """The current bars, with the number of loads that touched each and the last one's date."""
@@ -118,3 +143,7 @@ class QuoteBoard:
     def read(self) -> DataFrame:
         """One row per symbol."""
         return self._table.read()
+
+    def retire(self) -> None:
+        """Remove the superseded boards that this object wrote."""
+        self._table.retire()

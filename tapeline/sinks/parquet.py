@@ -27,10 +27,7 @@ class BatchTable:
     def append(self, rows: DataFrame, run_id: int, batch_id: int) -> bool:
         """Store a batch unless it is there already; tell whether it was stored now."""
         name = f"run_id={run_id}/batch_id={batch_id}"
-        if (self.folder / name).exists():
-            return False
-        self.folder.publish(name, with_utc_clocks(rows.select(self.schema.names)).write.parquet)
-        return True
+        return write_once(rows.select(self.schema.names), self.folder, name)
 
     def read(self) -> DataFrame:
         """All stored rows, with their `run_id` and `batch_id`."""
@@ -38,6 +35,27 @@ class BatchTable:
         return self.folder.spark.read.schema(schema).parquet(self.folder.path)
 
 
+class AdoptedTable:
+    """An existing folder of Parquet files that a stream appends to without adding a column.
+
+    A batch is a subfolder whose name alone tells its run and number, so read the table recursively.
+    """
+
+    def __init__(self, folder: Folder, schema: T.StructType):
+        self.folder = folder
+        self.schema = schema
+
+    def append(self, rows: DataFrame, run_id: int, batch_id: int) -> bool:
+        """Store a batch unless it is there already; tell whether it was stored now."""
+        name = f"run-{run_id}-batch-{batch_id}"
+        return write_once(rows.select(self.schema.names), self.folder, name)
+
+    def read(self) -> DataFrame:
+        """The rows that the table had before, and all that were appended."""
+        reader = self.folder.spark.read.schema(self.schema)
+        return reader.parquet(self.folder.path, recursiveFileLookup=True)
+
+
 class SnapshotTable:
     """A table whose content is replaced by writing the next folder `version=N`.
 
@@ -63,13 +81,27 @@ class SnapshotTable:
         version = max(self.folder.numbers("version"), default=0) + 1
         rows = rows.select(self.schema.names)
         self._written.append(_publish_version(self.folder, version, rows, self.partition_by))
-        if len(self._written) > _VERSIONS_KEPT:
+        self.retire(_VERSIONS_KEPT)
+
+    def replace_if_changed(self, rows: DataFrame) -> None:
+        """Like `replace`, but a version that equals the one before it is taken back."""
+        if not self.folder.numbers("version"):
+            self.replace(rows)
+            return
+        before = _fingerprint(self.read())
+        self.replace(rows)
+        if _fingerprint(self.read()) == before:
+            self._written.pop().withdraw()
+
+    def retire(self, keep: int = 1) -> None:
+        """Remove all but the newest few of the versions that this object wrote."""
+        while len(self._written) > keep:
             self._written.pop(0).withdraw()
 
     def read(self) -> DataFrame:
         """The current content; empty before the first write."""
         newest = [f"version={version}" for version in self.folder.numbers("version")[-1:]]
-        rows = _read_folders(self.folder, newest, self.schema)
+        rows = read_folders(self.folder, newest, self.schema)
         return rows.orderBy(*self.order) if self.order else rows
 
 
@@ -78,12 +110,14 @@ class DatedTable:
 
     Each write is a folder `version=N` with a subfolder per date, and a date is read from the newest
     version that has it. A merge therefore costs as much as the dates it touches, not the table.
+    Superseded dates are removed only if this very object wrote them.
     """
 
     def __init__(self, folder: Folder, schema: T.StructType, date_column: str):
         self.folder = folder
         self.schema = schema
         self.date_column = date_column
+        self._written: dict[str, list[PublishedFolder]] = {}
 
     def versions(self) -> list[int]:
         """The numbers of the finished writes, ascending."""
@@ -96,11 +130,21 @@ class DatedTable:
             version = (newest or 0) + 1
         elif newest is not None and version <= newest:
             raise ValueError(f"version {version} does not follow version {newest}")
-        _publish_version(self.folder, version, rows.select(self.schema.names), [self.date_column])
+        rows = rows.select(self.schema.names)
+        written = _publish_version(self.folder, version, rows, [self.date_column])
+        for date in written.labels(self.date_column):
+            self._written.setdefault(date, []).append(written / f"{self.date_column}={date}")
+        self.retire(_VERSIONS_KEPT)
+
+    def retire(self, keep: int = 1) -> None:
+        """Of each date, remove all but the newest few copies that this object wrote."""
+        for copies in self._written.values():
+            while len(copies) > keep:
+                copies.pop(0).withdraw()
 
     def read(self) -> DataFrame:
         """The current rows of all dates."""
-        return _read_folders(self.folder, self._current_folders().values(), self.schema)
+        return read_folders(self.folder, self._current_folders().values(), self.schema)
 
     def read_dates_of(self, rows: DataFrame) -> DataFrame:
         """The stored rows of just those dates that occur in `rows`."""
@@ -108,7 +152,7 @@ class DatedTable:
         dates = rows.select(F.col(self.date_column).cast("string")).distinct()
         touched = [date for (date,) in dates.collect()] if current else []
         names = [current[date] for date in touched if date in current]
-        return _read_folders(self.folder, names, self.schema)
+        return read_folders(self.folder, names, self.schema)
 
     def _current_folders(self) -> dict[str, str]:
         return {
@@ -118,13 +162,28 @@ class DatedTable:
         }
 
 
+def write_once(rows: DataFrame, folder: Folder, name: str) -> bool:
+    """Publish rows under a name unless that exists; tell whether they were written now."""
+    if (folder / name).exists():
+        return False
+    folder.publish(name, with_utc_clocks(rows).write.parquet)
+    return True
+
+
 def save_snapshot(rows: DataFrame, folder: Folder, partition_by: Sequence[str] = ()) -> DataFrame:
     """Make `rows` the content of the `SnapshotTable` in `folder`, and read them back from it."""
     table = SnapshotTable(folder, rows.schema, partition_by)
-    table.replace(rows)
+    table.replace_if_changed(rows)
     return table.read()
 
 
+def _fingerprint(rows: DataFrame) -> tuple:
+    """The number of rows and the sum of their hashes, which does not depend on their order."""
+    nulls = (rows[name].isNull() for name in rows.columns)
+    hashes = F.xxhash64(*rows.columns, *nulls).cast("decimal(38,0)")
+    return tuple(rows.agg(F.count("*"), F.sum(hashes)).first())
+
+
 def _publish_version(
     folder: Folder, version: int, rows: DataFrame, partition_by: Sequence[str]
 ) -> PublishedFolder:
@@ -132,7 +191,8 @@ def _publish_version(
     return folder.publish(f"version={version}", writer.parquet)
 
 
-def _read_folders(root: Folder, names: Collection[str], schema: T.StructType) -> DataFrame:
+def read_folders(root: Folder, names: Collection[str], schema: T.StructType) -> DataFrame:
+    """The rows of some subfolders, with those of their `key=value` parts that `schema` names."""
     if not names:
         return no_rows(root.spark, schema)
     reader = root.spark.read.schema(schema).option("basePath", root.path)

@@ -1,11 +1,10 @@
 """Replaying stored rows as a stream, one delivery after the other."""
 
-from collections.abc import Iterator
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapeline.functions.clock import DAY, period_number, with_utc_clocks
+from tapeline.sources.files import stream_files
 from tapeline.storage import Folder
 
 
@@ -31,16 +30,20 @@ class Replay:
 
     @classmethod
     def by_ranges(cls, rows: DataFrame, time: str, count: int, folder: Folder) -> "Replay":
-        """`count` deliveries that cover ascending, equally long ranges of `time`."""
+        """`count` deliveries in the order of `time`, each with about as many distinct times.
+
+        There are fewer only if the rows have fewer than `count` distinct times.
+        """
         micros = F.unix_micros(time)
-        first, last = rows.agg(F.min(micros), F.max(micros)).first()
-        length = ((last or 0) - (first or 0)) // count + 1
-        return cls(rows, F.floor((micros - (first or 0)) / length), folder)
+        levels = [step / count for step in range(1, count)]
+        occupied = rows.select(time).distinct()
+        cuts = occupied.agg(F.percentile_approx(micros, levels)).first()[0] or []
+        return cls(rows, sum(((micros > cut).cast("int") for cut in cuts), F.lit(0)), folder)
 
     def stream(self) -> DataFrame:
         """The stream that gets each delivery when it is released."""
-        reader = self._released.spark.readStream.schema(self._schema)
-        return reader.option("recursiveFileLookup", "true").parquet(self._released.path)
+        released = self._released
+        return stream_files(released.spark, released.path, self._schema, recursiveFileLookup=True)
 
     def pending(self) -> list[int]:
         """The numbers of the deliveries that are still held back."""
@@ -50,9 +53,3 @@ class Replay:
         """Hand one delivery to the stream."""
         name = f"delivery={number}"
         (self._held / name).move_to(self._released / name)
-
-    def deliveries(self) -> Iterator[tuple[int, DataFrame]]:
-        """The held deliveries as tables with their numbers, for loading them without a stream."""
-        for number in self.pending():
-            reader = self._held.spark.read.schema(self._schema)
-            yield number, reader.parquet(f"{self._held.path}/delivery={number}")

@@ -6,29 +6,29 @@ instants, which costs nothing and does not depend on the session's time zone.
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tapeline.sources.files import stream_files
 from tapeline.sources.schemas import TABLES
 from tapeline.storage import Folder
 
-# Parsing a row of these tables takes far longer than reading or shuffling it.
-_JSON_TABLES = ("tick_records", "quote_responses")
+# Parsing JSON takes far longer than shuffling it. Where messages or replies come in fewer Parquet
+# row groups than there are cores, this setting deals them out to that many tasks first.
+PARSE_TASKS_SETTING = "spark.tapeline.parseTasks"
 
-# A table below this size may be a single Parquet row group, which Spark cannot split.
-_ROW_GROUP_BYTES = 32 << 20
+_JSON_TABLES = ("tick_records", "quote_responses")
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table of that name, with its declared schema."""
     table = _locate(spark, data_dir, name)
-    rows = spark.read.schema(TABLES[name]).parquet(table.path)
-    return _spread_for_parsing(rows, name, table)
+    return _spread_for_parsing(spark.read.schema(TABLES[name]).parquet(table.path), name)
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table as a stream; what it holds at the start makes up the first batch."""
-    table = _locate(spark, data_dir, name)
+    _locate(spark, data_dir, name)
     # A file stream refuses the path of a single file, but takes a pattern that matches it.
-    rows = spark.readStream.schema(TABLES[name]).parquet(f"{data_dir}/{{{name}.parquet}}")
-    return _spread_for_parsing(rows, name, table)
+    rows = stream_files(spark, f"{data_dir}/{{{name}.parquet}}", TABLES[name])
+    return _spread_for_parsing(rows, name)
 
 
 def _locate(spark: SparkSession, data_dir: str, name: str) -> Folder:
@@ -38,8 +38,6 @@ def _locate(spark: SparkSession, data_dir: str, name: str) -> Folder:
     return table
 
 
-def _spread_for_parsing(rows: DataFrame, name: str, table: Folder) -> DataFrame:
-    """Deal a small table of JSON texts out by its id, so that one core does not parse it all."""
-    if name in _JSON_TABLES and table.size() < _ROW_GROUP_BYTES:
-        return rows.repartition(table.spark.sparkContext.defaultParallelism, rows.columns[0])
-    return rows
+def _spread_for_parsing(rows: DataFrame, name: str) -> DataFrame:
+    tasks = rows.sparkSession.conf.get(PARSE_TASKS_SETTING, None)
+    return rows.repartition(int(tasks), rows.columns[0]) if tasks and name in _JSON_TABLES else rows

@@ -1,7 +1,8 @@
 """Topics of keyed messages: on a Kafka broker, or in a folder for replays and development.
 
 Both kinds are read as the envelope of `schemas.ENVELOPE`, and publish frames that have `msg_key`,
-`msg_value` and optionally `headers`. Publishing is at least once.
+`msg_value` and optionally `headers`. A broker gets them at least once. A folder gets a labelled
+batch exactly once.
 """
 
 from collections.abc import Mapping, Sequence
@@ -11,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tapeline.operators.slices import Slices
+from tapeline.operators.slices import SLICE, WHOLE, Slices
+from tapeline.sources.files import stream_files
 from tapeline.sources.schemas import ENVELOPE
 from tapeline.storage import Folder, job_folder
 
@@ -27,8 +29,11 @@ class Topic(Protocol):
     def stream(self, progress: Folder, start: Start = "latest") -> DataFrame:
         """The topic as a stream. `start` applies only while `progress` holds no saved position."""
 
-    def publish(self, messages: DataFrame, order: Sequence[str] = ()) -> None:
-        """Append messages; those of one key arrive in the order of the columns `order`."""
+    def publish(self, messages: DataFrame, order: Sequence[str] = (), label: str = "") -> None:
+        """Append messages; those of one key arrive in the order of the columns `order`.
+
+        A stream passes the same `label` when it replays a batch.
+        """
 
 
 class KafkaTopic:
@@ -69,18 +74,29 @@ class KafkaTopic:
         reader = self.spark.readStream.format(self.connector)
         return _as_envelope(reader.load(**self._consumer_options(start)))
 
-    def publish(self, messages: DataFrame, order: Sequence[str] = ()) -> None:
-        """A key stays in order only if one task at a time sends it, so ordered messages go out
-        slice after slice, and no task gets more than one slice of a busy key."""
+    def publish(self, messages: DataFrame, order: Sequence[str] = (), label: str = "") -> None:
+        """A key stays in order only if one task at a time sends it. All quiet keys go out at once.
+        Busy keys go slice after slice, so that no task gets more than one slice of them."""
         if not order:
             self._send(messages)
             return
-        sliced = Slices.measure(messages, order[0]).assign(messages)
-        outbox = job_folder(self.spark).publish("outbox", sliced.write.partitionBy("slice").parquet)
-        for number in outbox.numbers("slice"):
-            part = self.spark.read.parquet(f"{outbox.path}/slice={number}")
-            self._send(part.repartition("msg_key").sortWithinPartitions(*order))
-        outbox.withdraw()
+        slices = Slices.measure(messages, *order[:2], key="msg_key")
+        sliced = slices.assign(messages)
+        self._send_in_order(sliced.where(F.col("slice") == WHOLE), order)
+        if not slices.busy:
+            return
+        busy = sliced.where(F.col("slice") != WHOLE).repartition(*SLICE)
+        outbox = job_folder(self.spark).publish("outbox", busy.write.partitionBy(*SLICE).parquet)
+        try:
+            for number in outbox.numbers("slice"):
+                for share in (outbox / f"slice={number}").numbers("share"):
+                    part = self.spark.read.parquet(f"{outbox.path}/slice={number}/share={share}")
+                    self._send_in_order(part, order)
+        finally:
+            outbox.withdraw()
+
+    def _send_in_order(self, messages: DataFrame, order: Sequence[str]) -> None:
+        self._send(messages.repartition("msg_key").sortWithinPartitions(*order))
 
     def _consumer_options(self, start: Start) -> dict[str, str]:
         subscription = {"subscribe": self.name, "startingOffsets": start}
@@ -113,10 +129,14 @@ class FolderTopic:
     def stream(self, progress: Folder, start: Start = "latest") -> DataFrame:
         backlog = self.last_segment() if start == "latest" else 0
         skipped = progress.remember(f"{self.name}_joined_after", backlog)
-        records = self.folder.spark.readStream.schema(self._schema).parquet(self.folder.path)
+        records = stream_files(self.folder.spark, self.folder.path, self._schema)
         return records.where(F.col("segment") > skipped).drop("segment")
 
-    def publish(self, messages: DataFrame, order: Sequence[str] = ()) -> None:
+    def publish(self, messages: DataFrame, order: Sequence[str] = (), label: str = "") -> None:
+        if label and self.folder.matching(f"segment=*/_label-{label}"):
+            # The messages are stored already, but a stream's state advances only by computing them.
+            messages.write.format("noop").mode("append").save()
+            return
         ordered = messages.orderBy(*order) if order else messages
         envelope = {
             "msg_offset": F.monotonically_increasing_id() + self._next_offset(),
@@ -125,12 +145,17 @@ class FolderTopic:
             "broker_time": F.current_timestamp(),
             "timestamp_type": F.lit(1),
         }
-        self.append_records(ordered.withColumns(envelope))
+        self.append_records(ordered.withColumns(envelope), label)
 
-    def append_records(self, records: DataFrame) -> None:
+    def append_records(self, records: DataFrame, label: str = "") -> None:
         """Add messages that already have their envelope, such as those saved from a broker."""
-        writer = _with_headers(records).select(ENVELOPE.names).write
-        self.folder.publish(f"segment={self.last_segment() + 1}", writer.parquet)
+
+        def write(path: str) -> None:
+            _with_headers(records).select(ENVELOPE.names).write.parquet(path)
+            if label:
+                Folder(self.folder.spark, f"{path}/_label-{label}").create()
+
+        self.folder.publish(f"segment={self.last_segment() + 1}", write)
 
     def last_segment(self) -> int:
         """The number of the newest segment; 0 for a topic that was never written to."""

@@ -39,10 +39,6 @@ class Folder:
     def exists(self) -> bool:
         return self._files.exists(self._location)
 
-    def size(self) -> int:
-        """The bytes of all files at or below this path."""
-        return self._files.getContentSummary(self._location).getLength()
-
     def create(self) -> "Folder":
         """Make the folder and its parents if they are missing."""
         self._files.mkdirs(self._location)
@@ -56,6 +52,11 @@ class Folder:
         prefix = f"{key}="
         return sorted(name.removeprefix(prefix) for name in names if name.startswith(prefix))
 
+    def matching(self, pattern: str) -> list[str]:
+        """The paths below this folder that fit a pattern such as `run=*/batch=*`."""
+        found = self._files.globStatus((self / pattern)._location)
+        return [entry.getPath().toString()[len(self.path) + 1 :] for entry in found or []]
+
     def numbers(self, key: str) -> list[int]:
         """The values of the subfolders named `key=number`, ascending."""
         return sorted(int(label) for label in self.labels(key))
@@ -90,6 +91,9 @@ class Folder:
 class PublishedFolder(Folder):
     """A folder that this process wrote itself: the only kind that the library ever removes."""
 
+    def __truediv__(self, name: str) -> "PublishedFolder":
+        return PublishedFolder(self.spark, f"{self.path}/{name}")
+
     def withdraw(self) -> None:
         """Remove the folder with all that was written to it."""
         self._files.delete(self._location, True)

@@ -6,6 +6,7 @@ from collections.abc import Callable, Mapping, Sequence
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tapeline.operators.messages import encode_rows
@@ -13,7 +14,8 @@ from tapeline.session import default_settings, stream_defaults
 from tapeline.sinks.parquet import SnapshotTable
 from tapeline.sources.replay import Replay
 from tapeline.sources.topics import Topic
-from tapeline.storage import Folder
+from tapeline.storage import Folder, no_rows
+from tapeline.streaming.relay import Relay
 
 Trigger = Mapping[str, object]
 BatchHandler = Callable[[DataFrame, int], None]
@@ -26,11 +28,9 @@ UNTIL_CAUGHT_UP: Trigger = {"availableNow": True}
 CONSOLE_ROWS = 20
 _CONSOLE = threading.Lock()
 
-# How long the files of a shared stream stay on offer, which bounds the list its readers go through.
-_SHARED_RETENTION = "7d"
-
 _GRACE_SECONDS = 30
 _POLL_SECONDS = 0.05
+_RETIRE_SECONDS = 30
 
 
 def every(seconds: float = 0) -> Trigger:
@@ -43,8 +43,13 @@ def unchanged(batch: DataFrame) -> DataFrame:
     return batch
 
 
+def finished_schema(rows: DataFrame, finish: Finish) -> T.StructType:
+    """The columns that `finish` makes of a batch of the stream."""
+    return finish(no_rows(rows.sparkSession, rows.schema)).schema
+
+
 class GrowingTable(Protocol):
-    """What `BatchTable` and `JdbcTable` have in common."""
+    """What the tables that a stream appends to have in common."""
 
     def append(self, rows: DataFrame, run_id: int, batch_id: int) -> bool: ...
 
@@ -64,6 +69,8 @@ class StreamGroup:
         self.trigger = trigger
         self.queries: list[StreamingQuery] = []
         self._stop_requested = False
+        self._relays: dict[int, Relay] = {}
+        self._at_stop: list[Callable[[], None]] = []
         # Batch numbers start at 0 again with every new progress folder; the run tells them apart.
         self.run_id = progress.remember("run_id", time.time_ns() // 1000)
 
@@ -73,24 +80,33 @@ class StreamGroup:
     def __exit__(self, *error: object) -> None:
         self.stop()
 
-    def share(self, name: str, rows: DataFrame, folder: Folder) -> DataFrame:
-        """Compute a stream once for several outputs: land it in a folder, and stream that folder.
+    def share(
+        self, name: str, rows: DataFrame, folder: Folder, finish: Finish = unchanged
+    ) -> DataFrame:
+        """Compute a stateless stream once for all outputs that are started after it.
 
-        Spark would otherwise read and compute `rows` again for every output that derives from it.
+        Each batch is landed in a folder, which is streamed in turn. Spark would otherwise read and
+        compute `rows` again for every output that derives from it.
         """
-        # Spark's file sink skips batch numbers that it has seen, so each run needs its own folder.
-        path = (folder / f"run-{self.run_id}").path
-        writer = rows.writeStream.format("parquet").options(path=path, retention=_SHARED_RETENTION)
-        self._start(name, writer, "append")
+        # Batch numbers start anew with every run, so each run needs its own folder.
+        relay = Relay(name, folder / f"run-{self.run_id}", finished_schema(rows, finish))
+        self.for_each_batch(name, rows, "append", lambda batch, n: relay.land(finish(batch), n))
+        self._relays[len(self.queries)] = relay
         if self.trigger == UNTIL_CAUGHT_UP:
             # Outputs that end once they have caught up must find everything there at their start.
             self.wait()
-        return self.spark.readStream.schema(rows.schema).parquet(path)
+        return relay.stream()
 
     def to_console(self, name: str, rows: DataFrame, mode: str = "complete") -> None:
-        """Print the first rows of every batch, uncut."""
-        writer = rows.writeStream.format("console").options(truncate=False, numRows=CONSOLE_ROWS)
-        self._start(name, writer, mode)
+        """Print the rows of every batch that are greatest in the first column, such as a time.
+
+        Unlike Spark's console sink, this fetches only the rows that it prints.
+        """
+
+        def show(batch: DataFrame, batch_id: int) -> None:
+            _show(name, batch_id, batch.orderBy(batch[0].desc()))
+
+        self.for_each_batch(name, rows, mode, show)
 
     def to_files(
         self, name: str, rows: DataFrame, folder: Folder, partition_by: Sequence[str] = ()
@@ -110,8 +126,12 @@ class StreamGroup:
         mode: str = "update",
         console: bool = False,
         finish: Finish = unchanged,
+        order: Sequence[Column] = (),
     ) -> None:
-        """After each batch, append the rows that it brought, marked with run and batch."""
+        """After each batch, append the rows that it brought, marked with run and batch.
+
+        The `console` gets the first of them in `order`.
+        """
 
         def append(batch: DataFrame, batch_id: int) -> None:
             if not table.append(finish(batch), self.run_id, batch_id):
@@ -119,7 +139,8 @@ class StreamGroup:
                 batch.write.format("noop").mode("append").save()
             elif console:
                 stored = table.read().where(f"run_id = {self.run_id} AND batch_id = {batch_id}")
-                _show(name, batch_id, stored.drop("run_id", "batch_id"))
+                stored = stored.drop("run_id", "batch_id")
+                _show(name, batch_id, stored.orderBy(*order) if order else stored)
 
         self.for_each_batch(name, rows, mode, append)
 
@@ -134,10 +155,11 @@ class StreamGroup:
     ) -> SnapshotTable:
         """After each batch, republish the whole result as a table and as the SQL view `name`.
 
-        Unlike Spark's memory sink, this never gathers the result on one machine. Files are not read
-        in the order they were written, so a sorted board also needs its `order`.
+        Unlike Spark's memory sink, this never gathers the result on one machine. The board is
+        sorted by `order` when it is read, as files are not read in the order they were written.
         """
-        board = SnapshotTable(folder, finish(rows).schema, order=order)
+        board = SnapshotTable(folder, finished_schema(rows, finish), order=order)
+        self.at_stop(board.retire)
         board.read().createOrReplaceTempView(name)
 
         def republish(batch: DataFrame, batch_id: int) -> None:
@@ -151,7 +173,19 @@ class StreamGroup:
 
     def to_topic(self, name: str, rows: DataFrame, topic: Topic, mode: str = "update") -> None:
         """After each batch, publish its rows as JSON messages keyed by symbol."""
-        self.for_each_batch(name, encode_rows(rows), mode, lambda batch, _: topic.publish(batch))
+
+        def publish(batch: DataFrame, batch_id: int) -> None:
+            topic.publish(batch, label=self.label(name, batch_id))
+
+        self.for_each_batch(name, encode_rows(rows), mode, publish)
+
+    def label(self, name: str, batch_id: int) -> str:
+        """What tells a stream's batch from all others, and stays the same when it is replayed."""
+        return f"{name}-{self.run_id}-{batch_id}"
+
+    def at_stop(self, tidy: Callable[[], None]) -> None:
+        """Have `tidy` called once all streams have stopped."""
+        self._at_stop.append(tidy)
 
     def for_each_batch(self, name: str, rows: DataFrame, mode: str, handle: BatchHandler) -> None:
         """Hand each batch and its number to `handle`, which must cope with getting one twice."""
@@ -159,9 +193,12 @@ class StreamGroup:
 
     def wait(self) -> None:
         """Block until all streams have ended or a stop is requested. Any failure is raised."""
-        running = list(self.queries)
+        running, retired_at = list(self.queries), time.monotonic()
         while running and not self._stop_requested:
             running = [query for query in running if not query.awaitTermination(_POLL_SECONDS)]
+            if time.monotonic() > retired_at + _RETIRE_SECONDS:
+                self._retire_shared_batches()
+                retired_at = time.monotonic()
 
     def catch_up(self) -> None:
         """Block until every stream has dealt with all its input and has gone idle."""
@@ -189,6 +226,13 @@ class StreamGroup:
             if self._stop_requested:
                 _await_end_of_batch(query, deadline)
             query.stop()
+        self._retire_shared_batches()
+        for tidy in self._at_stop:
+            tidy()
+
+    def _retire_shared_batches(self) -> None:
+        for first_reader, relay in self._relays.items():
+            relay.retire(self.queries[first_reader:])
 
     def _start(self, name: str, writer: DataStreamWriter, mode: str) -> None:
         writer = writer.queryName(name).outputMode(mode).trigger(**self.trigger)

@@ -1,15 +1,16 @@
 """The live analytics: four outputs that are kept up to date from one stream of tick messages."""
 
 import functools
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Literal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapeline.functions.clock import MINUTE
 from tapeline.operators import windows
-from tapeline.operators.bars import price_bars
+from tapeline.operators.bars import bar_parts, merge_bars, price_bars, tick_panes
 from tapeline.operators.messages import TOPIC_ORDER, decode_prices
 from tapeline.operators.revisions import (
     STORED_METRICS,
@@ -17,11 +18,11 @@ from tapeline.operators.revisions import (
     last_published,
     newest_revisions,
 )
-from tapeline.sinks.parquet import BatchTable, SnapshotTable
+from tapeline.sinks.parquet import SnapshotTable
+from tapeline.sinks.revision_table import RevisionTable
 from tapeline.sources.topics import Topic
 from tapeline.storage import Folder
-from tapeline.streaming.group import GrowingTable, StreamGroup
-from tapeline.streaming.runners import run_to_table
+from tapeline.streaming.group import GrowingTable, StreamGroup, unchanged
 
 BoardName = Literal["moving_averages", "top_movers"]
 
@@ -39,11 +40,13 @@ _PRICE_COLUMNS = {
 class RevisedBoard:
     """A board that is stored as the windows each batch changed, and read as their newest state."""
 
-    revisions: BatchTable
+    revisions: RevisionTable
+    order: Sequence[Column] = ()
 
     def read(self) -> DataFrame:
         newest = newest_revisions(self.revisions.read(), key=["window_start", "symbol"])
-        return newest.select(self.revisions.schema.names)
+        board = newest.select(self.revisions.schema.names)
+        return board.orderBy(*self.order) if self.order else board
 
 
 @dataclass(frozen=True)
@@ -51,7 +54,7 @@ class LiveOutputs:
     """The tables that the live analytics write. They can be read while the streams run."""
 
     moving_averages: SnapshotTable | RevisedBoard
-    price_spikes: BatchTable
+    price_spikes: RevisionTable
     metrics: GrowingTable
     top_movers: SnapshotTable | RevisedBoard
     metrics_topic: Topic | None = None
@@ -87,7 +90,8 @@ def start_live_analytics(
 ) -> LiveOutputs:
     """Start the four outputs on a stream of enveloped messages, with their tables in `folder`.
 
-    Parsing costs more than any of the outputs, so messages are read and decoded once for all.
+    Parsing costs more than any of the outputs, so messages are read and decoded once for all,
+    and condensed into ten-second panes. No output ever sees, let alone sorts, single ticks.
     A spike is emitted once, when its minute closes. Changed metrics windows are appended to
     `metrics_table`, by default a table in `folder`, and published to `metrics_topic` if given.
 
@@ -95,17 +99,19 @@ def start_live_analytics(
     No tick is then too late for them, but their state only grows. Without it they accept ticks up
     to two minutes late and write only the windows that changed.
     """
-    ticks = streams.share("decoded_ticks", decode_prices(records), folder / "decoded_ticks")
+    panes = _shared_panes(streams, records, folder)
     start_board = start_whole_board if whole_boards else start_revised_board
-    spikes = windows.price_spikes(ticks, tie_break=TOPIC_ORDER)
-    metrics = windows.symbol_metrics(ticks, tie_break=TOPIC_ORDER)
+    spikes, metrics = windows.price_spikes(panes), windows.symbol_metrics(panes)
     outputs = LiveOutputs(
-        start_board(streams, "moving_averages", ticks, folder, console),
-        BatchTable(folder / "price_spikes", spikes.schema),
-        metrics_table or BatchTable(folder / "metrics", STORED_METRICS),
-        start_board(streams, "top_movers", ticks, folder, console),
+        start_board(streams, "moving_averages", panes, folder, console),
+        RevisionTable(folder / "price_spikes", spikes.schema),
+        metrics_table or RevisionTable(folder / "metrics", STORED_METRICS),
+        start_board(streams, "top_movers", panes, folder, console),
         metrics_topic,
     )
+    for table in (outputs.price_spikes, outputs.metrics):
+        if isinstance(table, RevisionTable):
+            streams.at_stop(table.retire)
     streams.to_table("price_spikes", spikes, outputs.price_spikes, "append", console)
     streams.to_table("metrics", as_stored_metrics(metrics), outputs.metrics)
     if metrics_topic:
@@ -116,28 +122,49 @@ def start_live_analytics(
 def start_whole_board(
     streams: StreamGroup, name: BoardName, ticks: DataFrame, folder: Folder, console: bool = False
 ) -> SnapshotTable:
-    """Republish all moving averages, or all movers sorted, after each batch of decoded ticks."""
-    if name == "top_movers":
-        movers = windows.top_movers(ticks, tie_break=TOPIC_ORDER)
-        order = windows.biggest_gain_first()
-        return streams.to_board(name, movers, folder / name, console, order=order)
-    # Only minute bars are kept as state, so a tick is aggregated once and not for five windows.
-    minutes = price_bars(ticks, MINUTE, tie_break=TOPIC_ORDER)
-    return streams.to_board(name, minutes, folder / name, console, windows.moving_averages_of_bars)
+    """Republish all moving averages, or all movers sorted, after each batch of ticks or panes.
+
+    Moving averages keep just minutes as state, so a tick is aggregated once and not five times.
+    """
+    seconds, view = (5 * MINUTE, windows.movers_of_bars)
+    if name == "moving_averages":
+        seconds, view = (MINUTE, windows.moving_averages_of_bars)
+    if "first_tick" in ticks.columns:
+        state, as_bars = price_bars(ticks, seconds), unchanged
+    else:
+        state, as_bars = bar_parts(ticks, seconds, seconds, TOPIC_ORDER), merge_bars
+    return streams.to_board(
+        name, state, folder / name, console, lambda batch: view(as_bars(batch)), _order_of(name)
+    )
 
 
 def start_revised_board(
-    streams: StreamGroup, name: BoardName, ticks: DataFrame, folder: Folder, console: bool = False
+    streams: StreamGroup, name: BoardName, panes: DataFrame, folder: Folder, console: bool = False
 ) -> RevisedBoard:
-    """Append the moving averages or movers that each batch of decoded ticks has changed."""
-    view = windows.movers if name == "top_movers" else windows.moving_averages
-    rows = view(ticks, tie_break=TOPIC_ORDER)
-    revisions = BatchTable(folder / name, rows.schema)
-    streams.to_table(name, rows, revisions, "update", console)
-    return RevisedBoard(revisions)
-
-
-def store_metrics(records: DataFrame, folder: Folder) -> DataFrame:
-    """Bring the metrics table in `folder` up to date with a stream of messages, and read it."""
-    metrics = windows.symbol_metrics(decode_prices(records), tie_break=TOPIC_ORDER)
-    return run_to_table("metrics", as_stored_metrics(metrics), folder)
+    """Append the moving averages or movers that each batch of panes has changed."""
+    rows = windows.movers(panes) if name == "top_movers" else windows.moving_averages(panes)
+    board = RevisedBoard(RevisionTable(folder / name, rows.schema), _order_of(name))
+    streams.to_table(name, rows, board.revisions, "update", console, order=board.order)
+    streams.at_stop(board.revisions.retire)
+    return board
+
+
+def store_metrics(records: DataFrame, folder: Folder) -> RevisionTable:
+    """Bring the metrics table in `folder` up to date with a stream of messages."""
+    table = RevisionTable(folder / "metrics", STORED_METRICS)
+    with StreamGroup(folder / "progress") as streams:
+        metrics = windows.symbol_metrics(_shared_panes(streams, records, folder))
+        streams.to_table("metrics", as_stored_metrics(metrics), table)
+        streams.wait()
+    return table
+
+
+def _shared_panes(streams: StreamGroup, records: DataFrame, folder: Folder) -> DataFrame:
+    def condense(ticks: DataFrame) -> DataFrame:
+        return tick_panes(ticks, windows.METRICS_SLIDE, TOPIC_ORDER)
+
+    return streams.share("tick_panes", decode_prices(records), folder / "tick_panes", condense)
+
+
+def _order_of(name: BoardName) -> list[Column]:
+    return windows.biggest_gain_first() if name == "top_movers" else []

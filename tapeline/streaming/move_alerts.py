@@ -18,6 +18,12 @@ _ALERT = (
     " anchor_price double, change_pct double, alert_number long"
 )
 _ANCHOR = "symbol string, anchor_price double, alert_number long, seen struct<micros:long,id:long>"
+_TICK = "tick_id long, symbol string, event_time timestamp, price double"
+
+
+def passed_over_ticks(folder: Folder) -> BatchTable:
+    """The ticks that reached the alerts in that folder only after a later one of their symbol."""
+    return BatchTable(folder / "passed_over_ticks", T.StructType.fromDDL(_TICK))
 
 
 def start_move_alerts(
@@ -26,8 +32,8 @@ def start_move_alerts(
     """Alert whenever a price is over `threshold_pct` from the last alert; return the alerts' table.
 
     Spark's per-key state would hand all of a busy symbol's batch to one task, so the anchors live
-    in a table instead. It also records each symbol's last tick. Ticks that do not come after it are
-    ignored, so copies and replayed batches raise nothing twice.
+    in a table instead. It also records each symbol's last tick. Ticks that do not come after it,
+    be they late or copies, raise nothing and are set aside in `passed_over_ticks`.
     """
     alerts = BatchTable(folder / "move_alerts", T.StructType.fromDDL(_ALERT))
     anchors = SnapshotTable(folder / "anchors", T.StructType.fromDDL(_ANCHOR))
@@ -35,9 +41,10 @@ def start_move_alerts(
 
     def raise_alerts(batch: DataFrame, batch_id: int) -> None:
         before = anchors.read()
-        unseen = join_lookup(each_tick_once(batch), before, ["symbol"], "left", "tick_id").where(
-            F.col("seen").isNull() | (position > F.col("seen"))
-        )
+        placed = join_lookup(each_tick_once(batch), before, ["symbol"], "left", "tick_id")
+        unseen = placed.where(F.col("seen").isNull() | (position > F.col("seen")))
+        passed_over = placed.where(position <= F.col("seen"))
+        passed_over_ticks(folder).append(passed_over, streams.run_id, batch_id)
         slices = Slices.measure(batch, "event_time", "tick_id", key="symbol")
         moves = materialize(anchor_moves(unseen.drop("seen"), slices, threshold_pct))
         raised = moves.where("alert_number > 0")
@@ -46,6 +53,7 @@ def start_move_alerts(
         anchors.replace(_advance(before, moves, batch.select("symbol", position.alias("seen"))))
 
     streams.for_each_batch("move_alerts", positive_ticks(ticks), "append", raise_alerts)
+    streams.at_stop(anchors.retire)
     return alerts
 
 

@@ -26,14 +26,15 @@ def start_producer(
     outcomes: Counter[str] = Counter()
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        outcomes.update(publish_quotes(batch, topic, watchlists))
+        label = streams.label("producer", batch_id)
+        outcomes.update(publish_quotes(batch, topic, watchlists, label))
 
     streams.for_each_batch("producer", replies, "append", publish)
     return outcomes
 
 
 def publish_quotes(
-    replies: DataFrame, topic: Topic, watchlists: DataFrame | None = None
+    replies: DataFrame, topic: Topic, watchlists: DataFrame | None = None, label: str = ""
 ) -> dict[str, int]:
     """Publish the acceptable replies as JSON ticks, each symbol's in the order they were fetched.
 
@@ -49,7 +50,7 @@ def publish_quotes(
     messages = materialize(
         with_tick_message(judged).select(*order, "outcome", "msg_key", "msg_value", "headers")
     )
-    topic.publish(messages.where(F.col("outcome") == ACCEPTED), order)
+    topic.publish(messages.where(F.col("outcome") == ACCEPTED), order, label)
 
     outcomes = dict(messages.groupBy("outcome").count().collect())
     dropped = {outcome: count for outcome, count in outcomes.items() if outcome != ACCEPTED}

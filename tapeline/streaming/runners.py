@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from tapeline.sinks.parquet import BatchTable
 from tapeline.sources.replay import Replay
 from tapeline.storage import Folder
-from tapeline.streaming.group import Finish, StreamGroup, every, unchanged
+from tapeline.streaming.group import Finish, StreamGroup, every, finished_schema, unchanged
 
 
 def run_to_files(
@@ -24,13 +24,21 @@ def run_to_table(
     name: str, rows: DataFrame, folder: Folder, mode: str = "update", finish: Finish = unchanged
 ) -> DataFrame:
     """Bring the `BatchTable` in `folder/name` up to date with a stream, and read it back."""
-    table = BatchTable(folder / name, finish(rows).schema)
+    table = BatchTable(folder / name, finished_schema(rows, finish))
     with StreamGroup(folder / "progress") as streams:
         streams.to_table(name, rows, table, mode, finish=finish)
         streams.wait()
     return table.read()
 
 
+def run_closed_windows(name: str, rows: DataFrame, folder: Folder, finish: Finish) -> DataFrame:
+    """Like `run_to_table`, for windows that are appended once, when they close.
+
+    All rows of a window close in the same batch, so `finish` may merge or rank them.
+    """
+    return run_to_table(name, rows, folder, "append", finish).drop("run_id", "batch_id")
+
+
 def play_to_table(name: str, rows: DataFrame, replay: Replay, folder: Folder) -> DataFrame:
     """Like `run_to_table`, for `rows` that derive from a replay: a batch for every delivery."""
     table = BatchTable(folder / name, rows.schema)

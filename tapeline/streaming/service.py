@@ -1,13 +1,20 @@
 """The deployed service: the live analytics wired to the broker and database of an installation."""
 
+from pyspark.sql import DataFrame
+
 from tapeline.operators.messages import decode_prices
-from tapeline.operators.revisions import STORED_METRICS
+from tapeline.operators.revisions import (
+    DASHBOARD_ROWS,
+    STORED_METRICS,
+    current_windows,
+    latest_rows,
+)
 from tapeline.operators.windows import price_summary
 from tapeline.sinks.jdbc import JdbcTable
-from tapeline.sinks.parquet import BatchTable
+from tapeline.sinks.revision_table import RevisionTable
 from tapeline.sources.topics import FolderTopic, KafkaTopic, Start, Topic
 from tapeline.storage import Folder
-from tapeline.streaming.group import GrowingTable, StreamGroup
+from tapeline.streaming.group import StreamGroup
 from tapeline.streaming.live import LiveOutputs, start_live_analytics
 
 BROKER_SETTING = "spark.tapeline.kafka.servers"
@@ -37,15 +44,22 @@ class Service:
         """The topic to which changed metrics windows can be published."""
         return self._topic(self._settings.get("spark.tapeline.topic.metrics", "price-metrics"))
 
-    def metrics_table(self) -> GrowingTable:
+    def metrics_table(self) -> RevisionTable | JdbcTable:
         """The table of metrics revisions that the dashboard reads."""
         url = self._settings.get(DATABASE_SETTING)
         if not url:
-            return BatchTable(self.folder / "metrics", STORED_METRICS)
+            return RevisionTable(self.folder / "metrics", STORED_METRICS)
         name = self._settings.get("spark.tapeline.jdbc.table", "stock_aggregates")
         properties = self._settings_under("spark.tapeline.jdbc.option.")
         return JdbcTable(self.folder.spark, url, name, STORED_METRICS, properties)
 
+    def dashboard(self, all_revisions: bool = False) -> DataFrame:
+        """The newest windows or stored rows, for which the metrics table is not read whole."""
+        table = self.metrics_table()
+        if all_revisions and isinstance(table, JdbcTable):
+            return latest_rows(table.latest_rows(DASHBOARD_ROWS))
+        return (latest_rows if all_revisions else current_windows)(table.newest(DASHBOARD_ROWS))
+
     def start(
         self,
         streams: StreamGroup,

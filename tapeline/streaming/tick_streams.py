@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from tapeline.functions.clock import MINUTE, utc_date
 from tapeline.functions.prices import is_spike
-from tapeline.operators.bars import price_bars, windowed_bars
+from tapeline.functions.stream_time import allow_lateness, stream_window, true_time
+from tapeline.operators.bars import windowed_bars
 from tapeline.operators.ticks import positive_ticks
-from tapeline.operators.windows import METRICS_SECONDS, METRICS_SLIDE, allow_lateness
+from tapeline.operators.windows import METRICS_SECONDS, METRICS_SLIDE
 
 
 def distinct_ticks(ticks: DataFrame, lateness: int = 2 * MINUTE) -> DataFrame:
@@ -22,9 +23,10 @@ def distinct_ticks(ticks: DataFrame, lateness: int = 2 * MINUTE) -> DataFrame:
     return (
         allow_lateness(identity, lateness)
         .withColumn("batch_time", F.current_timestamp())
-        .groupBy(identity.columns)
+        .groupBy("symbol", "feed", "stream_time", "price")
         .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
         .where("is_new")
+        .withColumn("event_time", true_time("stream_time"))
         .select(identity.columns)
     )
 
@@ -50,7 +52,7 @@ def activity_bursts(ticks: DataFrame, pause: int = MINUTE, lateness: int = MINUT
     position = F.struct("event_time", "tick_id")
     return (
         allow_lateness(positive_ticks(ticks), lateness)
-        .groupBy("symbol", F.session_window("event_time", f"{pause} seconds"))
+        .groupBy("symbol", F.session_window("stream_time", f"{pause} seconds"))
         .agg(
             F.min("event_time").alias("first_time"),
             F.max("event_time").alias("last_time"),
@@ -66,13 +68,13 @@ def activity_bursts(ticks: DataFrame, pause: int = MINUTE, lateness: int = MINUT
 
 def bar_rollup(ticks: DataFrame, minutes: int = 15, lateness: int = 2 * MINUTE) -> DataFrame:
     """Figures on each symbol's minute bars per longer window, as a stream's second aggregation."""
-    bars = price_bars(allow_lateness(positive_ticks(ticks), lateness), MINUTE)
-    bar_time = F.window_time("window") if ticks.isStreaming else F.col("bar_start")
+    bars = windowed_bars(allow_lateness(positive_ticks(ticks), lateness), MINUTE, MINUTE)
+    bar_time = F.window_time("window").alias("stream_time")
     return (
-        bars.select("symbol", bar_time.alias("bar_time"), "tick_count", "close_price", "change_pct")
-        .groupBy("symbol", F.window("bar_time", f"{minutes} minutes"))
+        bars.select("symbol", bar_time, "tick_count", "close_price", "change_pct")
+        .groupBy("symbol", stream_window(minutes * MINUTE))
         .agg(
-            F.col("window.start").alias("window_start"),
+            true_time("window.start").alias("window_start"),
             F.count("*").alias("bar_count"),
             F.sum("tick_count").alias("tick_count"),
             F.avg("close_price").alias("avg_close"),
@@ -95,9 +97,9 @@ def match_sources(ticks: DataFrame, quotes: DataFrame, lateness: int = MINUTE) -
         allow_lateness(quote_side, lateness), allowMissingColumns=True
     )
     return (
-        both.groupBy("symbol", F.window("event_time", "1 minute"))
+        both.groupBy("symbol", stream_window(MINUTE))
         .agg(
-            F.col("window.start").alias("window_start"),
+            true_time("window.start").alias("window_start"),
             F.count("price").alias("tick_count"),
             F.avg("price").alias("tick_avg"),
             F.count("quote_price").alias("quote_count"),

@@ -10,6 +10,7 @@ import json
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 
 from tapeline.plans import all_jobs, keeps_tables, sql_definition
@@ -87,6 +88,18 @@ def test_metrics_survive_the_round_trip_through_the_topic(result, data_dir):
         assert set(json.loads(text)) == {name for name, value in row.items() if value is not None}
 
 
+@of_job("dashboard_table_takeover")
+def test_the_table_taken_over_keeps_its_rows_and_gains_every_window(result, data_dir):
+    table, shown = (
+        result.filter(pc.field("view_name") == view).drop_columns("view_name")
+        for view in ("table", "dashboard")
+    )
+    assert_same_rows(table, by_definition("metrics_appended_by_date", data_dir))
+    newest = table.sort_by([("window_start", "descending"), ("symbol", "ascending")])[:50]
+    key = ["window_start", "symbol"]
+    assert_same_rows(shown.select(key), newest.select(key))
+
+
 @of_job("stream_move_alerts")
 def test_move_alerts_equal_a_walk_through_all_ticks(result, data_dir):
     ticks = run_sql(

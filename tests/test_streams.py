@@ -1,12 +1,15 @@
 """Streams over several batches: lateness, state, restarts, failures and stops."""
 
+import os
 import time
+from datetime import datetime
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tapeline.operators import windows
 from tapeline.operators.revisions import STORED_METRICS
+from tapeline.plans import all_jobs
 from tapeline.sinks.jdbc import JdbcTable
 from tapeline.sinks.parquet import BatchTable
 from tapeline.sources.replay import Replay
@@ -16,9 +19,10 @@ from tapeline.streaming import tick_streams
 from tapeline.streaming.drills import play_with_crash
 from tapeline.streaming.group import StreamGroup, every
 from tapeline.streaming.live import start_live_analytics
-from tapeline.streaming.move_alerts import start_move_alerts
+from tapeline.streaming.move_alerts import passed_over_ticks, start_move_alerts
+from tapeline.streaming.relay import Relay
 from tapeline.streaming.runners import read_files, run_to_files, run_to_table
-from tests.rows import at, frame, tick, tick_record, values
+from tests.rows import at, frame, quote, reply, tick, tick_record, values, write_tables
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -259,3 +263,142 @@ def test_anchors_outlast_a_restart_and_a_resent_tick_raises_nothing(folder, feed
     first = tick(0, 100.0)
     assert run(first, tick(1, 103.0), tick(2, 104.5)) == [(1, 100.0, 103.0)]
     assert run(first, tick(3, 105.5)) == [(1, 100.0, 103.0), (2, 103.0, 105.5)]
+    assert len(run(tick(2.5, 999.0))) == 2
+    assert values(passed_over_ticks(folder).read(), "price") == [100.0, 999.0]
+
+
+@pytest.fixture
+def resumed(spark, tmp_path, monkeypatch):
+    """Adds rows to the input tables and runs a job again. It keeps the job's `streams`."""
+    stop = StreamGroup.stop
+
+    def remembering(group):
+        run.streams = group
+        stop(group)
+
+    def run(name, **tables):
+        for table, rows in tables.items():
+            path = str(tmp_path / f"{table}.parquet")
+            frame(spark, table, rows).coalesce(1).write.mode("append").parquet(path)
+        return all_jobs()[name](spark, str(tmp_path), str(tmp_path / "output"))
+
+    monkeypatch.setattr(StreamGroup, "stop", remembering)
+    return run
+
+
+@pytest.mark.parametrize(
+    "job, figure, closed, most_state",
+    [
+        ("stream_bar_rollup", "tick_count", [2], 1),
+        ("stream_quote_tick_match", "tick_avg", [105.0], 1),
+        ("stream_watchlist_alerts", "change_pct", [10.0], 1),
+        ("stream_gainers_losers", "change_pct", [10.0], 1),
+        ("stream_moving_averages_15min", "ma_15min", [105.0] * 15, 15),
+        ("stream_price_spikes", "end_price", [110.0], 1),
+    ],
+)
+def test_a_window_gathers_several_batches_comes_out_once_and_leaves_no_state(
+    resumed, job, figure, closed, most_state
+):
+    def run(*quotes):
+        tables = {"ticks": [tick(*quoted) for quoted in quotes]}
+        if job == "stream_quote_tick_match":
+            tables["quote_responses"] = [reply(quote(price), second) for second, price in quotes]
+        elif job == "stream_watchlist_alerts":
+            entry = {"watchlist_id": 1, "symbol": "A", "interval_seconds": 5}
+            tables |= {"watchlists": [entry], "company_profiles": []}
+        elif job in ("stream_moving_averages_15min", "stream_price_spikes"):
+            tables = {"tick_records": [tick_record(*quoted) for quoted in quotes]}
+        return values(resumed(job, **tables), figure)
+
+    assert run((1, 100.0)) == []
+    assert run((2, 110.0), (7200, 100.0)) == closed
+    assert run((3, 999.0), (7201, 100.0)) == closed
+    (query,) = resumed.streams.queries
+    assert sum(state.numRowsTotal for state in query.lastProgress.stateOperators) == most_state
+
+
+def test_ticks_from_before_1970_are_not_late(spark, tmp_path):
+    times = [datetime(1901, 1, 1), datetime(1969, 12, 31, 23), datetime(1970, 1, 1), at(0)]
+    data_dir = write_tables(tmp_path, ticks=[tick(0, 1.0, event_time=time) for time in times])
+    assert values(all_jobs()["stream_dedup_ticks"](spark, data_dir), "event_time") == times
+    assert all_jobs()["stream_metrics_to_topic"](spark, data_dir).count() == 3 * len(times)
+
+
+def test_a_file_that_turns_up_nine_days_after_it_was_written_is_read(spark, folder, tmp_path):
+    def add_file_and_run(price, days_old):
+        table = tmp_path / "ticks.parquet"
+        known = set(table.glob("*.parquet"))
+        frame(spark, "ticks", [tick(0, price)]).write.mode("append").parquet(str(table))
+        for file in set(table.glob("*.parquet")) - known:
+            os.utime(file, (time.time() - days_old * 86_400,) * 2)
+        return values(run_to_files("copy", stream_table(spark, str(tmp_path), "ticks"), folder))
+
+    assert [len(add_file_and_run(*file)) for file in [(1.0, 0), (2.0, 9)]] == [1, 2]
+
+
+def test_shared_batches_stay_until_the_slowest_reader_is_past_them(spark, folder):
+    relay = Relay("shared", folder / "relay", spark.range(0).schema)
+
+    def read(name):
+        with StreamGroup(folder / "progress") as group:
+            group.to_files(name, relay.stream(), folder / name)
+            group.wait()
+        return group.queries[0]
+
+    def land(*batches):
+        for batch in batches:
+            relay.land(spark.range(batch, batch + 1), batch)
+
+    land(0, 1)
+    slow = read("slow")
+    land(2, 3, 3)
+    relay.retire([quick := read("quick"), slow])
+    assert (folder / "relay").numbers("relayed_batch") == [1, 2, 3]
+    relay.retire([quick, read("slow")])
+    assert (folder / "relay").numbers("relayed_batch") == [3]
+    assert values(read_files(folder / "slow", relay.stream()), "id") == [0, 1, 2, 3]
+
+
+def test_a_weekend_or_a_crowded_instant_leaves_no_delivery_empty(spark, folder):
+    ticks = [tick(86_400 * day, 1.0) for day in (0, *[1] * 20, 4)]
+    replay = Replay.by_ranges(frame(spark, "ticks", ticks), "event_time", 3, folder)
+    assert replay.pending() == [0, 1, 2]
+
+
+@pytest.mark.parametrize(
+    "job, ends",
+    [
+        ("live_analytics_job", ("open_price", "close_price")),
+        ("stream_moving_averages", ("open_5min", "close_5min")),
+        ("stream_price_spikes", ("start_price", "end_price")),
+        ("stream_metrics_to_table", ("period_open", "period_close")),
+        ("stream_top_movers", ("start_price", "current_price")),
+    ],
+)
+def test_ties_go_by_partition_and_offset_though_no_tick_is_sorted(resumed, capsys, job, ends):
+    places = [(5, 2**40, 0), (5, 0, 2**62), (5, 0, 2**62 + 1), (6, 0, 2**63 - 1), (6, 1, -9)]
+    records = [
+        tick_record(second, float(price), partition_id=partition, msg_offset=offset)
+        for price, (second, partition, offset) in enumerate([*places, (6, 1, -(2**63))], 1)
+    ]
+    result = resumed(job, tick_records=[*records, tick_record(7, None), tick_record(900, 1.0, "B")])
+    assert set(values(result.where("symbol = 'A'"), *ends)) == {(2.0, 5.0)}
+
+    for query in resumed.streams.queries:
+        query.explain()
+    sorting = [line for line in capsys.readouterr().out.splitlines() if "SortAggregate" in line]
+    assert not any("_by(price#" in line for line in sorting)
+
+
+def test_the_service_shows_and_returns_movers_biggest_gain_first(folder, capsys):
+    topic, closes = Feed(folder, "tick_records"), {"FLAT": 100, "NONE": None, "DOWN": 90, "UP": 120}
+    opens = [tick_record(1, price and 100, symbol) for symbol, price in closes.items()]
+    topic.send(*opens, *(tick_record(2, price, symbol) for symbol, price in closes.items()))
+    with StreamGroup(folder / "progress") as group:
+        live = start_live_analytics(group, topic.stream(), folder, whole_boards=False, console=True)
+        group.wait()
+    ranking = ["UP", "FLAT", "DOWN", "NONE"]
+    assert [row.symbol for row in live.top_movers.read().collect()] == ranking
+    shown = capsys.readouterr().out.partition("top_movers, batch 0")[2]
+    assert sorted(closes, key=shown.index) == ranking

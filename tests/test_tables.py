@@ -5,14 +5,14 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from tapeline.operators.revisions import as_stored_metrics
+from tapeline.operators.revisions import STORED_METRICS, as_stored_metrics, current_windows
 from tapeline.operators.windows import symbol_metrics
 from tapeline.plans.bars.jobs import bars_daily_merge
 from tapeline.session import default_settings, stream_defaults
 from tapeline.sinks.jdbc import JdbcTable
 from tapeline.sinks.merges import BarStore, QuoteBoard, WindowStore
-from tapeline.sinks.parquet import BatchTable, DatedTable, SnapshotTable
-from tapeline.sources.replay import Replay
+from tapeline.sinks.parquet import BatchTable, DatedTable, SnapshotTable, save_snapshot
+from tapeline.sinks.revision_table import RevisionTable
 from tapeline.sources.schemas import TABLES
 from tapeline.sources.tables import read_table
 from tapeline.storage import job_folder, shared_root
@@ -25,6 +25,10 @@ def ticks_at(spark, *quotes):
     return frame(spark, "ticks", [tick(*quoted) for quoted in quotes])
 
 
+def windows_at(spark, *quotes):
+    return as_stored_metrics(symbol_metrics(ticks_at(spark, *quotes), slide=30))
+
+
 def failing_late(rows, column):
     """The rows followed by a task that fails, as if its executor were lost for good."""
     broken = F.when(F.spark_partition_id() >= 0, F.raise_error("lost for good"))
@@ -77,6 +81,66 @@ def test_a_snapshot_prunes_its_own_old_versions_but_never_those_of_an_earlier_ru
         table.replace(numbers.withColumn("id", F.col("id") + version))
     assert values(table.read(), "id") == [12]
     assert folder.numbers("version") == [1, *range(3, 13)]
+    table.retire()
+    assert folder.numbers("version") == [1, 12]
+
+
+def test_saving_the_same_rows_again_leaves_no_second_copy(spark, folder):
+    for count, versions in [(3, [1]), (3, [1]), (4, [1, 2])]:
+        assert save_snapshot(spark.range(count), folder).count() == count
+        assert folder.numbers("version") == versions
+
+
+def test_an_existing_table_of_eleven_columns_is_appended_to_as_it_is(spark, database_url):
+    table = JdbcTable(spark, database_url, "stock_aggregates", STORED_METRICS, connections=2)
+    columns = ", ".join(f"{field.name} {field.dataType.simpleString()}" for field in table.schema)
+    table._run(f"CREATE TABLE stock_aggregates ({columns.replace('string', 'VARCHAR(20)')})")
+    first, second = windows_at(spark, (0, 1.0), (30, 2.0, None)), windows_at(spark, (0, 1), (1, 3))
+    stored = [table.append(rows, 1, batch) for rows, batch in [(first, 0), (second, 1), (first, 0)]]
+    assert stored == [True, True, False]
+    assert table.read().columns == STORED_METRICS.names
+    assert values(table.read()) == values(first.union(second))
+    assert values(current_windows(table.newest(2)), "avg_price") == [2.0, 2.0]
+
+
+def test_a_batch_that_the_database_refuses_is_not_recorded_as_stored(spark, database_url):
+    table = JdbcTable(spark, database_url, "prices", spark.range(0).schema)
+    table._run("CREATE TABLE prices (id BIGINT CHECK (id < 2))")
+    with pytest.raises(Exception, match="check constraint"):
+        table.append(spark.range(3), 1, 0)
+    assert table.append(spark.range(2), 1, 0)
+
+
+def test_the_database_hands_over_only_the_newest_rows(spark, database_url):
+    table = JdbcTable(spark, database_url, "metrics", STORED_METRICS, connections=2)
+    quotes = [(30 * n, 1.0, symbol) for n in range(40) for symbol in ("a", None, "B")]
+    table.append(windows_at(spark, *quotes), 1, 0)
+    assert values(table.newest(4), "window_start") == [at(1140)] * 3 + [at(1170)] * 3
+    assert values(table.latest_rows(4), "window_start", "symbol") == [
+        (at(1140), "B"),
+        *((at(1170), symbol) for symbol in (None, "B", "a")),
+    ]
+    indexes = "SELECT COUNT(*) FROM SYS.SYSCONGLOMERATES WHERE conglomeratename = 'METRICS_NEWEST'"
+    assert table._number(indexes) == 1
+
+
+def test_revisions_are_merged_into_few_folders_and_the_dashboard_reads_only_the_newest_dates(
+    spark, folder
+):
+    table = RevisionTable(folder / "the revisions", STORED_METRICS, merge_every=2)
+    assert values(table.read()) == values(table.newest(1)) == []
+    for batch in range(5):
+        assert table.append(windows_at(spark, (DAY * (batch // 2), float(batch))), 7, batch)
+    before = values(table.read(), "run_id", "batch_id", "avg_price")
+    table.retire()
+    assert (table.folder / "run_id=7").labels("batches") == ["0-3", "4-4"]
+    assert not table.append(windows_at(spark, (0, 9.0)), 7, 2)
+    assert values(table.read(), "run_id", "batch_id", "avg_price") == before
+    assert before == [(7, batch, batch) for batch in range(5)]
+
+    newest = table.newest(2)
+    assert values(current_windows(newest, 2), "avg_price") == [3.0, 4.0]
+    assert not any(str(at(0).date()) in file for file in newest.inputFiles())
 
 
 def test_a_merge_rewrites_only_its_dates_and_a_failed_one_leaves_the_table_readable(spark, folder):
@@ -97,13 +161,18 @@ def test_a_merge_rewrites_only_its_dates_and_a_failed_one_leaves_the_table_reada
 def test_loading_goes_on_after_a_stop_and_folds_a_late_tick_in_once(spark, folder, monkeypatch):
     late = tick(5, 1.0, received_at=at(2 * DAY))
     ticks = frame(spark, "ticks", [tick(10, 2.0), tick(20, 6.0), late])
-    store, all_loads = BarStore(folder), Replay.deliveries
+    store, replace_dates = BarStore(folder), DatedTable.replace_dates
+
+    def first_load_only(table, rows, version):
+        if table.versions():
+            raise InterruptedError
+        replace_dates(table, rows, version)
 
     def figures():
         return values(store.read(), "open_price", "close_price", "avg_price", "load_count")
 
-    with monkeypatch.context() as stopping:
-        stopping.setattr(Replay, "deliveries", lambda replay: [next(all_loads(replay))])
+    with monkeypatch.context() as stopping, pytest.raises(InterruptedError):
+        stopping.setattr(DatedTable, "replace_dates", first_load_only)
         BarStore(folder).load(ticks)
     assert figures() == [(2.0, 6.0, 4.0, 1)]
     for _ in range(2):
@@ -130,6 +199,21 @@ def test_the_daily_job_loads_the_days_that_came_since_its_last_run(spark, tmp_pa
     assert run_on(on_time, late) == [(1.0, 2, 2)]
 
 
+def test_a_half_loaded_day_is_completed_and_a_gap_in_the_past_is_refused(spark, folder, tmp_path):
+    def load(*ticks):
+        store = BarStore(folder)
+        store.load(frame(spark, "ticks", ticks))
+        return values(store.read(), "tick_count", "close_price", "load_count")
+
+    first, unpriced = tick(10, 2.0), tick(DAY, None)
+    rest = [tick(20, 9.0), unpriced, tick(15, 5.0, received_at=at(2 * DAY))]
+    assert load(first) == [(1, 2.0, 1)]
+    assert load(first, *rest) == [(3, 9.0, 2)]
+    assert len(list(tmp_path.glob("*/bar_date=*"))) == 2 and not list(tmp_path.glob("_staging*"))
+    with pytest.raises(ValueError, match="times that are loaded"):
+        load(first, *rest, tick(12, 1.0))
+
+
 def test_an_older_tick_never_sets_a_quote_back(spark, folder):
     board = QuoteBoard(folder)
     board.update(ticks_at(spark, (10, 2.0)))

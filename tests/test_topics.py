@@ -20,12 +20,14 @@ from tapeline.operators.messages import decode_ticks
 from tapeline.operators.slices import SLICE_COUNT_SETTING
 from tapeline.sinks.jdbc import JdbcTable
 from tapeline.sources.schemas import ENVELOPE
+from tapeline.sources.tables import stream_table
 from tapeline.sources.topics import FolderTopic, KafkaTopic
 from tapeline.streaming.group import StreamGroup, every
-from tapeline.streaming.producer import publish_quotes
+from tapeline.streaming.live import store_metrics
+from tapeline.streaming.producer import publish_quotes, start_producer
 from tapeline.streaming.runners import read_files, run_to_files
 from tapeline.streaming.service import BROKER_SETTING, DATABASE_SETTING, Service
-from tests.rows import at, frame, quote, record, reply, values
+from tests.rows import at, frame, quote, record, reply, values, write_tables
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -118,6 +120,26 @@ def test_a_symbols_messages_share_a_partition_in_the_order_they_were_fetched(spa
     assert len({(symbol, partition) for symbol, _, _, partition in ticks}) == 2
 
 
+def test_a_crash_between_publishing_and_confirming_doubles_nothing(spark, folder, tmp_path):
+    class CrashingTopic(FolderTopic):
+        def publish(self, *batch):
+            super().publish(*batch)
+            raise InterruptedError("published, but not confirmed")
+
+    def produce(topic):
+        with StreamGroup(folder / "progress") as streams:
+            start_producer(streams, stream_table(spark, data_dir, "quote_responses"), topic)
+            streams.wait()
+
+    data_dir = write_tables(tmp_path / "data", quote_responses=[reply(quote(n)) for n in (1, 2)])
+    with pytest.raises(Exception, match="not confirmed"):
+        produce(CrashingTopic(folder / "topic"))
+    produce(topic := FolderTopic(folder / "topic"))
+    assert values(decode_ticks(topic.read()), "price") == [1.0, 2.0]
+    metrics = store_metrics(topic.stream(folder / "progress", "earliest"), folder)
+    assert values(metrics.read(), "tick_count") == [2, 2, 2]
+
+
 def test_a_consumer_skips_the_backlog_only_at_its_first_start(spark, folder):
     topic = FolderTopic(folder / "topic")
 
@@ -165,6 +187,18 @@ def test_a_busy_key_reaches_kafka_in_order_though_no_task_sends_all_of_it(spark,
     assert tasks[0]["options"].items() >= wanted.items()
 
 
+def test_quiet_keys_go_to_kafka_in_one_job_and_a_crowded_instant_in_several(spark):
+    kafka = KafkaTopic(spark, "unused", "ticks")
+    spark.conf.set(SLICE_COUNT_SETTING, "6")
+    quiet = [reply(quote(n), n, f"Q{n}") for n in range(20)]
+    crowded, jobs = [reply(quote(n), 5, "busy") for n in range(40)], []
+    kafka._send = lambda messages: jobs.append([row.request_id for row in messages.collect()])
+    publish_quotes(frame(spark, "quote_responses", quiet + crowded), kafka)
+    assert sorted(jobs[0]) == [row["request_id"] for row in quiet]
+    assert sum(jobs[1:], []) == [row["request_id"] for row in crowded]
+    assert max(map(len, jobs[1:])) <= 10
+
+
 def test_the_service_uses_the_broker_and_database_that_the_session_names(spark, folder):
     # Made-up addresses and user; nothing connects to them.
     settings = {

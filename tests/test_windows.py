@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tapeline.operators import windows
 from tapeline.operators.bars import price_bars, windowed_bars
 from tapeline.plans import all_jobs
-from tapeline.sources.tables import read_table
+from tapeline.sources.tables import PARSE_TASKS_SETTING, read_table
 from tests.compare import assert_same_rows
 from tests.rows import at, frame, tick, values
 
@@ -118,3 +118,18 @@ def test_both_sides_of_a_join_share_one_scan_of_the_ticks(spark, table_sets, pla
     rows.toArrow()
     as_executed = plan_of(rows).partition("== Initial Plan ==")[0]
     assert as_executed.count("Scan parquet") == 1
+
+
+@pytest.mark.parametrize(
+    "name, column",
+    [("quote_tick_divergence", "event_time"), ("dashboard_current_windows", "window_start")],
+)
+def test_a_range_of_time_is_pushed_into_the_scan(spark, table_sets, plan_of, name, column):
+    spark.conf.set("spark.sql.maxMetadataStringLength", "1000")
+    assert f"GreaterThanOrEqual({column}," in plan_of(all_jobs()[name](spark, table_sets["sample"]))
+
+
+def test_messages_are_dealt_out_for_parsing_only_on_request(spark, table_sets, plan_of):
+    assert "Exchange" not in plan_of(read_table(spark, table_sets["awkward"], "tick_records"))
+    spark.conf.set(PARSE_TASKS_SETTING, "4")
+    assert "Exchange" in plan_of(read_table(spark, table_sets["awkward"], "tick_records"))
