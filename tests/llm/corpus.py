@@ -62,7 +62,8 @@ def odd_rows() -> list[tuple]:
     rows = [(7 * at - 20, text, sources[at % 5]) for at, text in enumerate(texts)]
     nameless = [(None, prose(20, 60), "web"), (None, None, None)]
     extreme = [(2**63 - 1, prose(21, 70), "web"), (-(2**63), prose(22, 70), "web")]
-    return [*rows, rows[-1], rows[-1], (rows[-2][0], "same id, other text", "web"), *nameless, *extreme]
+    repeated = [rows[-1], rows[-1], (rows[-2][0], "same id, other text", "web")]
+    return [*rows, *repeated, *nameless, *extreme]
 
 
 def documents(spark: SparkSession, rows: list[tuple]) -> DataFrame:

@@ -44,8 +44,8 @@ def test_every_template_is_found_at_any_place_and_names_its_own_license(spark):
 
 def test_the_shortest_templates_are_missed_no_more_often_than_the_bands_allow(spark):
     templates = [Template(str(at), str(at), f"first{at} second third") for at in range(500)]
-    rows = [(at, f"{prose(at, 20 + at % 3)} {templates[at].text} {prose(at, 9)}") for at in range(500)]
-    docs = documents(spark, rows)
+    texts = (f"{prose(at, 20 + at % 3)} {templates[at].text} {prose(at, 9)}" for at in range(500))
+    docs = documents(spark, list(enumerate(texts)))
     assert scan_licenses(docs, templates).count() >= 499
     assert 250 <= scan_licenses(docs, templates, miss_probability=0.5).count() < 499
 

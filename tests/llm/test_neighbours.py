@@ -16,7 +16,8 @@ RESULT = [("query_id", "bigint"), ("rank", "int"), ("vec_id", "bigint"), ("score
 
 
 def vectors(spark, rows):
-    return with_clashing_columns(spark.createDataFrame(rows, "vec_id long, embedding array<double>"))
+    schema = "vec_id long, embedding array<double>"
+    return with_clashing_columns(spark.createDataFrame(rows, schema))
 
 
 def recall_of(result, points, queries):

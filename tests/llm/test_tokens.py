@@ -68,7 +68,8 @@ def test_words_marks_and_line_breaks_are_chunks_of_their_own():
 
 
 def test_token_counts_are_those_of_the_library(spark, rows, corpus_dir, encode):
-    sizes = [(at, len((text or "").encode()), encode(BYTE_VOCABULARY, text)) for at, text, _ in rows]
+    texts = [(at, text or "") for at, text, _ in rows]
+    sizes = [(at, len(text.encode()), encode(BYTE_VOCABULARY, text)) for at, text in texts]
     counts = jobs.token_counts(spark, corpus_dir)
     assert [dtype for _, dtype in counts.dtypes] == ["bigint", "bigint", "bigint", "boolean"]
     assert in_order(counts) == in_order((at, n, len(ids), len(ids) > 512) for at, n, ids in sizes)
@@ -178,13 +179,14 @@ def small_store(spark, tmp_path):
 def test_a_store_of_many_shards_is_searched_in_place(small_store, encode):
     texts, store = small_store
     encoded = {at: [*encode(WORD_VOCABULARY, text), 2] for at, text in texts.items()}
-    tokens = [(at, offset, token) for at, ids in encoded.items() for offset, token in enumerate(ids)]
+    tokens = [(at, *placed) for at, ids in encoded.items() for placed in enumerate(ids)]
     (wanted,) = encode(WORD_VOCABULARY, "the")
     hits = [(place, *token[:2]) for place, token in enumerate(tokens) if token[2] == wanted]
     assert store.manifest.count() > 5
     assert in_order(store.locate(wanted)) == hits
     assert in_order(store.count(wanted)) == sorted(Counter(at for _, at, _ in hits).items())
-    assert in_order(store.tokens_between(450, 2000)) == [(n, tokens[n][2]) for n in range(450, 2000)]
+    between = [(place, tokens[place][2]) for place in range(450, 2000)]
+    assert in_order(store.tokens_between(450, 2000)) == between
     assert in_order(store.locate(49_000)) == in_order(store.tokens_between(10**6, 10**7)) == []
 
 

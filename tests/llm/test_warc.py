@@ -49,7 +49,7 @@ def test_every_page_comes_back_as_a_response_or_a_revisit(spark, tmp_path, kind)
     spark.conf.set(BROADCAST_LIMIT_SETTING, "0")
     pages_of(spark, rows).write.parquet(str(tmp_path / "pages.parquet"))
     records = jobs.warc_round_trip(spark, str(tmp_path))
-    assert [kind for _, kind in records.dtypes] == ["bigint", "bigint", "string", "string", "bigint"]
+    assert [dtype for _, dtype in records.dtypes] == "bigint bigint string string bigint".split()
     assert in_order(records) == in_order(expected_records(rows))
 
 
