@@ -107,6 +107,20 @@ def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     return scan_licenses(_read(spark, data_dir, "documents"))
 
 
+ALL = (
+    quality_verdicts,
+    near_duplicate_groups,
+    license_findings,
+    language_model_scores,
+    source_mixture,
+    token_counts,
+    packed_sequences,
+    token_store_round_trip,
+    warc_round_trip,
+    nearest_neighbours,
+)
+
+
 def _read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
