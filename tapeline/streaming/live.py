@@ -99,7 +99,7 @@ def start_live_analytics(
     No tick is then too late for them, but their state only grows. Without it they accept ticks up
     to two minutes late and write only the windows that changed.
     """
-    panes = _shared_panes(streams, records, folder)
+    panes = shared_panes(streams, records, folder)
     start_board = start_whole_board if whole_boards else start_revised_board
     spikes, metrics = windows.price_spikes(panes), windows.symbol_metrics(panes)
     outputs = LiveOutputs(
@@ -153,13 +153,15 @@ def store_metrics(records: DataFrame, folder: Folder) -> RevisionTable:
     """Bring the metrics table in `folder` up to date with a stream of messages."""
     table = RevisionTable(folder / "metrics", STORED_METRICS)
     with StreamGroup(folder / "progress") as streams:
-        metrics = windows.symbol_metrics(_shared_panes(streams, records, folder))
+        metrics = windows.symbol_metrics(shared_panes(streams, records, folder))
         streams.to_table("metrics", as_stored_metrics(metrics), table)
         streams.wait()
     return table
 
 
-def _shared_panes(streams: StreamGroup, records: DataFrame, folder: Folder) -> DataFrame:
+def shared_panes(streams: StreamGroup, records: DataFrame, folder: Folder) -> DataFrame:
+    """Decode and condense messages once for the windowed views that are started afterwards."""
+
     def condense(ticks: DataFrame) -> DataFrame:
         return tick_panes(ticks, windows.METRICS_SLIDE, TOPIC_ORDER)
 
