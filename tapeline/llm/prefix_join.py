@@ -2,8 +2,9 @@
 
 Wang, Li and Feng, "Can We Beat the Prefix Filtering?", 2012. Put all sets in one order, rarest
 element first. If two sets must share `o` elements, their first `m` shared ones lie ahead of the
-last `o - m` of either. So a prefix that is `m - 1` longer than the shortest allows asking for `m`
-matches before a pair is verified. Each set picks the `m` that it expects to be cheapest.
+last `o - m` of either. So linked sets meet within their shortest prefixes, those for `m = 1`, and
+prefixes that are `m - 1` longer allow asking for `m` matches before a pair is verified. Each set
+picks the `m` that it expects to be cheapest.
 """
 
 import itertools
@@ -16,13 +17,11 @@ from tapeline.llm.staging import Scratch, shuffle_partitions
 from tapeline.operators.components import component_roots
 
 _MOST_MATCHES = 8
-# Verifying a pair costs this much for each element, if matching one prefix element costs 1.
-_VERIFY_COST = 0.05
 _TILE_SETS = 256
 _SMALL_CROWD = 4
 _WAVE_GROWTH = 16
 
-_POSTING = ("element", "node", "component", "size", "matches", "rank", "reach")
+_POSTING = ("element", "node", "component", "size", "rank", "reach")
 
 
 class PrefixJoin:
@@ -33,7 +32,7 @@ class PrefixJoin:
 
     def __init__(self, sets: DataFrame, threshold: Fraction, scratch: Scratch):
         self._threshold, self._stage = threshold, scratch.stage
-        self._sets = self._stage(self._with_prefixes(self._rarest_first(sets)))
+        self.sets = self._stage(self._with_prefixes(self._rarest_first(sets)))
 
     def links(self) -> DataFrame:
         """Every link once: the nodes `host` and `guest`, and their `similarity`."""
@@ -48,7 +47,7 @@ class PrefixJoin:
         retire. At first a crowd has a single host. Later hosts grow in number, and come only from
         outside a crowd's largest component. Every pair thus meets, unless it is connected already.
         """
-        labels = self._sets.select("node", F.col("node").alias("component"))
+        labels = self.sets.select("node", F.col("node").alias("component"))
         postings = self._postings()
         for wave in itertools.count():
             postings = self._contested(postings)
@@ -73,7 +72,7 @@ class PrefixJoin:
         return elements.join(frequencies, "element").groupBy("node", "size").agg(ordered)
 
     def _with_prefixes(self, sets: DataFrame) -> DataFrame:
-        """Choose the `matches` that each set asks for, and so the length of its `prefix`.
+        """Choose the `matches` that each set asks for, and so its `prefix`.
 
         The elements that no other set has come first and can match nothing, so only the `shared`
         ones are kept. A set whose shortest prefix holds none of them has no link.
@@ -85,47 +84,49 @@ class PrefixJoin:
             return F.aggregate(part, F.lit(0.0), lambda total, item: total + item.frequency - 1)
 
         def option(matches: Column) -> Column:
-            # Every candidate uses up at least that many of the prefix's meetings with other sets.
-            meetings = F.col("meetings") + partners(F.col("shortest") + 1, matches - 1)
-            cost = meetings + meetings / matches * F.col("size") * _VERIFY_COST
+            # Every set that is met has its prefix compared. One that passes on to be verified
+            # accounts for at least `matches` of the longer prefix's meetings.
+            met = F.col("meetings")
+            passing = F.least(met, (met + partners(F.col("shortest") + 1, matches - 1)) / matches)
+            cost = met * (F.col("shortest") + matches - 1) + passing * F.col("size")
             return F.struct(cost.alias("cost"), matches.alias("matches"))
 
         most = F.least(F.lit(_MOST_MATCHES), _share_of(F.col("size"), self._threshold))
         cheapest = F.array_min(F.transform(F.sequence(F.lit(1), most), option))
+        shared = F.col("ordered.element")
         return (
-            sets.withColumn("shortest", shortest)
+            sets.withColumn("shortest", shortest.cast("int"))
             .where("shortest > 0")
             .withColumn("meetings", partners(F.lit(1), F.col("shortest")))
             .withColumn("matches", cheapest["matches"].cast("int"))
             .select(
                 "node",
                 "size",
+                "shortest",
                 "matches",
-                (F.col("shortest") + F.col("matches") - 1).cast("int").alias("prefix"),
-                F.col("ordered.element").alias("shared"),
+                F.slice(shared, 1, F.col("shortest") + F.col("matches") - 1).alias("prefix"),
+                shared.alias("shared"),
             )
         )
 
     def _postings(self) -> DataFrame:
-        """A row for each element of each prefix.
+        """A row for each element of each shortest prefix.
 
-        `reach` is the greatest overlap for which the element may be among the first matches. Sets
+        `reach` is the greatest overlap for which the element may be the first match. Sets
         with few elements of their own lie central among near copies, and get a low `rank`.
         """
         shared = F.size("shared")
         rank = F.shiftleft(F.col("size") - shared, 32) + F.hash("node")
-        prefixes = self._sets.select(
+        prefixes = self.sets.select(
             "node",
             F.col("node").alias("component"),
             "size",
-            "matches",
             rank.alias("rank"),
             shared.alias("reach"),
-            F.slice("shared", 1, F.col("prefix")).alias("prefix"),
+            F.slice("shared", 1, F.col("shortest")).alias("prefix"),
         )
         postings = prefixes.select("*", F.posexplode("prefix").alias("place", "element"))
-        passed = F.greatest(F.col("place") - F.col("matches") + 1, F.lit(0))
-        return postings.withColumn("reach", F.col("reach") - passed)
+        return postings.withColumn("reach", F.col("reach") - F.col("place"))
 
     def _contested(self, postings: DataFrame) -> DataFrame:
         """The postings that could still connect two components, with facts on their `crowd`."""
@@ -157,15 +158,15 @@ class PrefixJoin:
             )
         )
 
-    def _candidates(self, postings: DataFrame) -> DataFrame:
-        """The pairs of a host and a set of another component whose prefixes match often enough.
+    def _meetings(self, postings: DataFrame) -> DataFrame:
+        """The pairs of a host and a set of another component that share a posting's element.
 
         A crowd is cut into tiles, so that no task pairs a host with more than a few hundred sets.
         """
         tasks = shuffle_partitions(postings.sparkSession)
 
         def side(rows: DataFrame, tile: Column, name: str) -> DataFrame:
-            facts = F.struct("node", "component", "size", "matches", "reach", "hosting").alias(name)
+            facts = F.struct("node", "component", "size", "reach", "hosting").alias(name)
             tiled = rows.select("element", tile.alias("tile"), facts)
             return tiled.repartition(tasks, "element", "tile")
 
@@ -178,34 +179,38 @@ class PrefixJoin:
             .where(host.component != guest.component)
             .where(~guest.hosting | (host.node < guest.node))
             .where(F.least(host.reach, guest.reach) >= self._overlap(host.size, guest.size))
-            .groupBy(
+            .select(
                 host.node.alias("host"),
                 guest.node.alias("guest"),
                 host.component.alias("host_component"),
                 guest.component.alias("guest_component"),
-                F.least(host.matches, guest.matches).alias("matches"),
             )
-            .count()
-            .where("count >= matches")
-            .drop("count", "matches")
+            .distinct()
         )
 
-    def _verify(self, pairs: DataFrame) -> DataFrame:
-        def side(name: str) -> DataFrame:
-            return self._sets.select(
-                F.col("node").alias(name), F.struct("size", "shared").alias(f"{name}_set")
-            )
+    def _candidates(self, postings: DataFrame) -> DataFrame:
+        """The pairs that meet, and whose prefixes match as often as the less demanding one asks."""
+        pairs, host, guest = self._meetings(postings), F.col("host_set"), F.col("guest_set")
+        matches = F.size(F.array_intersect(host.prefix, guest.prefix))
+        compared = self._with_sets(pairs, "matches", "prefix")
+        return compared.where(matches >= F.least(host.matches, guest.matches)).select(pairs.columns)
 
+    def _verify(self, pairs: DataFrame) -> DataFrame:
         host, guest = F.col("host_set"), F.col("guest_set")
         common = F.size(F.array_intersect(host.shared, guest.shared))
         similarity = common / (host.size + guest.size - common)
         return (
-            pairs.join(side("host"), "host")
-            .join(side("guest"), "guest")
+            self._with_sets(pairs, "size", "shared")
             .where(common >= self._overlap(host.size, guest.size))
             .select(*pairs.columns, similarity.alias("similarity"))
         )
 
+    def _with_sets(self, pairs: DataFrame, *fields: str) -> DataFrame:
+        for side in ("host", "guest"):
+            facts = F.struct(*fields).alias(f"{side}_set")
+            pairs = pairs.join(self.sets.select(F.col("node").alias(side), facts), side)
+        return pairs
+
     def _overlap(self, size: Column, other_size: Column) -> Column:
         """The fewest elements that linked sets of these sizes share."""
         return _share_of(size + other_size, self._threshold / (1 + self._threshold))
