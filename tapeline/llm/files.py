@@ -29,12 +29,21 @@ def publish_folder(spark: SparkSession, path: str, write: Callable[[str], None])
 
 @contextmanager
 def new_file(folder: str, name: str) -> Iterator[pa.NativeFile]:
-    """Write under a hidden name first, so that a lost or repeated task leaves no half file."""
+    """A file in the draft of `publish_folder`, with a name that is its task's own.
+
+    It is written under a hidden name first, so that a lost or repeated task leaves no half file.
+    """
     store, path = _locate(folder)
     attempt = f"{path}/_attempt-{uuid.uuid4().hex}"
     with store.open_output_stream(attempt, compression=None, buffer_size=1 << 20) as sink:
         yield sink
-    store.move(attempt, f"{path}/{name}")
+    try:
+        store.move(attempt, f"{path}/{name}")
+    except OSError:
+        # Not every store renames over the whole file that an earlier attempt has left.
+        if not store.get_file_info(f"{path}/{name}").is_file:
+            raise
+        store.delete_file(attempt)
 
 
 def open_file(uri: str) -> pa.NativeFile:
