@@ -11,6 +11,8 @@ from tapeline.llm.texts import bounds_of
 _WORD = np.dtype("<u8")
 _WORDS_PER_BLOCK = 8
 _BLOCK_BITS = 64 * _WORDS_PER_BLOCK
+# Rank and select copy a block for each place, so they get only so many at a time.
+_PLACES_AT_ONCE = 1 << 16
 
 
 class BitPlane:
@@ -85,11 +87,7 @@ class WaveletMatrix:
 
     def access(self, places: np.ndarray) -> np.ndarray:
         """The ids at these places."""
-        ids = np.zeros(len(places), np.int64)
-        for plane in self._planes:
-            bits = plane.get(places)
-            ids, places = ids << 1 | bits, plane.descend(places, bits)
-        return ids
+        return np.concatenate([self._ids_at(part) for part in _in_parts(places)])
 
     def count(self, token: int, bounds: np.ndarray) -> np.ndarray:
         """How often the token occurs between each bound and the next."""
@@ -98,6 +96,17 @@ class WaveletMatrix:
     def locate(self, token: int) -> np.ndarray:
         """All places of the token, ascending."""
         places = np.arange(*self._follow(token, np.array([0, self.length])))
+        return np.concatenate([self._climb(token, part) for part in _in_parts(places)])
+
+    def _ids_at(self, places: np.ndarray) -> np.ndarray:
+        ids = np.zeros(len(places), np.int64)
+        for plane in self._planes:
+            bits = plane.get(places)
+            ids, places = ids << 1 | bits, plane.descend(places, bits)
+        return ids
+
+    def _climb(self, token: int, places: np.ndarray) -> np.ndarray:
+        """The inverse of `_follow`, for places that hold the token."""
         for shift, plane in enumerate(reversed(self._planes)):
             bit = token >> shift & 1
             places = plane.select(bit, places - bit * plane.zeros)
@@ -110,3 +119,7 @@ class WaveletMatrix:
         for level, plane in enumerate(self._planes):
             places = plane.descend(places, token >> (len(self._planes) - 1 - level) & 1)
         return places
+
+
+def _in_parts(places: np.ndarray) -> list[np.ndarray]:
+    return np.split(places, range(_PLACES_AT_ONCE, len(places), _PLACES_AT_ONCE))

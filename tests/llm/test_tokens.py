@@ -143,7 +143,7 @@ def test_assembled_sequences_hold_their_documents_ids(spark, encode):
         assert np.frombuffer(sequence.ids, "<u4").tolist() == list(itertools.chain(*parts))
 
 
-@pytest.mark.parametrize("length", [0, 1, 63, 64, 511, 512, 513, 3000])
+@pytest.mark.parametrize("length", [0, 1, 63, 64, 511, 512, 513, 70_000])
 @pytest.mark.parametrize("greatest", [0, 1, 255, 49_407, 2**32 - 1])
 def test_a_wavelet_matrix_answers_like_its_plain_sequence(length, greatest):
     chance = np.random.default_rng(length)
