@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tapeline.llm.license_texts import TEMPLATES, Template
+from tapeline.llm.texts import whole_text
 
 SHINGLE_WORDS = 3
 WINDOW_SHINGLES = 6
@@ -41,12 +42,13 @@ def scan_licenses(
 ) -> DataFrame:
     """A row for each `doc_id` and `license` found in it, with the best `containment` of a template.
 
-    Words are runs of letters and digits, so case, punctuation and line breaks do not matter. A
-    template must be contained within a stretch of about three times its length; shingles scattered
-    over a long text do not add up. Of a family's templates only the best contained count, all of
-    them if they tie. Null and empty texts have no license, nor is one found by a template of under
-    three words. Rows with equal ids, null included, are reported together. Other columns are
-    ignored.
+    Words are runs of letters and digits, so case, punctuation and line breaks do not matter.
+    `first_word` counts those ahead of the first such match. A template must be contained within a
+    stretch of about three times its length; shingles scattered over a long text do not add up. Of a
+    family's templates only the best contained count, all of them if they tie.
+
+    Null and empty texts have no license, nor is one found by a template of under three words. Rows
+    with equal ids, null included, are reported together. Other columns are ignored.
     """
     if not 0 < sum(len(template.text) for template in templates) <= MOST_TEMPLATE_CHARACTERS:
         raise ValueError(f"scan for 1 to {MOST_TEMPLATE_CHARACTERS} template characters at a time")
@@ -61,20 +63,24 @@ def scan_licenses(
     span = F.col("span")
     first = F.greatest(F.col("start") - F.col("start") % span - span, F.lit(0))
     stretch = F.slice("shingles", first + 1, 3 * span).alias("stretch")
-    candidates = meetings.select("doc_id", "template", stretch).distinct()
-
-    contained = F.size(F.array_intersect("shingles", "stretch"))
-    containment = F.try_divide(contained, F.size(F.array_distinct("shingles")))
-    best = F.max("containment").over(Window.partitionBy("doc_id", "family"))
-    return (
-        candidates.join(F.broadcast(known), "template")
-        .groupBy("doc_id", "family", "license")
-        .agg(F.max(containment).alias("containment"))
-        .where(F.col("containment") >= min_containment)
-        .withColumn("best", best)
-        .where("containment = best")
-        .groupBy("doc_id", "license")
-        .agg(F.max("containment").alias("containment"))
+    candidates = meetings.select("doc_id", "template", first.alias("first"), stretch).distinct()
+
+    contained = F.array_intersect("stretch", "shingles")
+    measures = {
+        "containment": F.try_divide(F.size(contained), F.size(F.array_distinct("shingles"))),
+        "first_word": F.col("first") + F.array_position("stretch", F.get(contained, 0)) - 1,
+    }
+    matches = candidates.join(F.broadcast(known), "template").withColumns(measures)
+    matches = _best(matches.where(F.col("containment") >= min_containment), "family", "license")
+    rivals = F.max("containment").over(Window.partitionBy("doc_id", "family"))
+    return _best(matches.withColumn("rivals", rivals).where("containment = rivals"), "license")
+
+
+def _best(matches: DataFrame, *keys: str) -> DataFrame:
+    best_first = F.struct(-F.col("containment"), "first_word")
+    return matches.groupBy("doc_id", *keys).agg(
+        F.max("containment").alias("containment"),
+        F.min_by("first_word", best_first).alias("first_word"),
     )
 
 
@@ -86,7 +92,7 @@ def _template_table(spark: SparkSession, templates: Sequence[Template]) -> DataF
 
 def _with_shingles(texts: DataFrame) -> DataFrame:
     """Replace `text` by the hashes of its `shingles`, in order."""
-    found = F.regexp_extract_all(F.lower(F.coalesce("text", F.lit(""))), F.lit(_WORD), 0)
+    found = F.regexp_extract_all(F.lower(whole_text()), F.lit(_WORD), 0)
     words = F.col("words")
 
     def shingle(word: Column, at: Column) -> Column:

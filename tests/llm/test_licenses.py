@@ -28,18 +28,18 @@ def all_findings(rows):
 
 
 def test_findings_are_those_of_trying_every_template(spark, rows, corpus_dir):
-    assert in_order(jobs.license_findings(spark, corpus_dir)) == all_findings(rows)
+    findings = jobs.license_findings(spark, corpus_dir)
+    assert in_order(findings.drop("first_word")) == all_findings(rows)
 
 
 def test_every_template_is_found_at_any_place_and_names_its_own_license(spark):
-    planted = [
-        (known.license, f"{prose(before, before)} {known.text.upper()}\n{prose(after, after)}")
-        for known in TEMPLATES
-        for before, after in [(0, 0), (0, 9), (1, 0), (2, 1), (30, 30), (400, 0)]
-    ]
-    rows = [(at, text) for at, (_, text) in enumerate(planted)]
-    findings = in_order(scan_licenses(documents(spark, rows)))
-    assert findings == [(at, license, 1.0) for at, (license, _) in enumerate(planted)]
+    rows, expected = [], []
+    for known in TEMPLATES:
+        for before, after in [(0, 0), (0, 9), (1, 0), (2, 1), (30, 30), (400, 0)]:
+            text = f"{prose(before, before)} {known.text.upper()}\n{prose(after, after)}"
+            expected.append((len(rows), known.license, 1.0, before))
+            rows.append((len(rows), text))
+    assert in_order(scan_licenses(documents(spark, rows))) == expected
 
 
 def test_the_shortest_templates_are_missed_no_more_often_than_the_bands_allow(spark):
@@ -58,7 +58,7 @@ def test_an_edited_passage_is_found_and_one_that_is_scattered_or_halved_is_not(s
     shuffled = " ".join(random.Random(0).sample(words, len(words)))
     rows = [(1, edited), (1, edited), (None, edited), (3, " ".join(words[:25])), (4, shuffled)]
     findings = in_order(scan_licenses(documents(spark, [*rows, (2, scattered)])))
-    assert findings == all_findings(rows)
+    assert [row[:3] for row in findings] == all_findings(rows)
     assert [row[:2] for row in findings] == [(None, "MIT"), (1, "MIT")]
 
 
