@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tapeline.functions.clock import MINUTE
 from tapeline.operators import windows
 from tapeline.operators.bars import bar_parts, merge_bars, price_bars, tick_panes
-from tapeline.operators.messages import TOPIC_ORDER, decode_prices
+from tapeline.operators.messages import TOPIC_ORDER, decode_prices, encode_rows
 from tapeline.operators.revisions import (
     STORED_METRICS,
     as_stored_metrics,
@@ -21,7 +21,7 @@ from tapeline.operators.revisions import (
 from tapeline.sinks.parquet import SnapshotTable
 from tapeline.sinks.revision_table import RevisionTable
 from tapeline.sources.topics import Topic
-from tapeline.storage import Folder
+from tapeline.storage import Folder, materialize
 from tapeline.streaming.group import GrowingTable, StreamGroup, unchanged
 
 BoardName = Literal["moving_averages", "top_movers"]
@@ -113,9 +113,7 @@ def start_live_analytics(
         if isinstance(table, RevisionTable):
             streams.at_stop(table.retire)
     streams.to_table("price_spikes", spikes, outputs.price_spikes, "append", console)
-    streams.to_table("metrics", as_stored_metrics(metrics), outputs.metrics)
-    if metrics_topic:
-        streams.to_topic("metrics_topic", metrics, metrics_topic)
+    _start_metrics(streams, metrics, outputs.metrics, metrics_topic)
     return outputs
 
 
@@ -168,5 +166,21 @@ def shared_panes(streams: StreamGroup, records: DataFrame, folder: Folder) -> Da
     return streams.share("tick_panes", decode_prices(records), folder / "tick_panes", condense)
 
 
+def _start_metrics(
+    streams: StreamGroup, metrics: DataFrame, table: GrowingTable, topic: Topic | None
+) -> None:
+    """One stream feeds both the table and the topic, so that the state is kept only once."""
+
+    def store_and_publish(batch: DataFrame, batch_id: int) -> None:
+        changed = materialize(batch)
+        table.append(as_stored_metrics(changed), streams.run_id, batch_id)
+        topic.publish(encode_rows(changed), label=streams.label("metrics", batch_id))
+
+    if topic:
+        streams.for_each_batch("metrics", metrics, "update", store_and_publish)
+    else:
+        streams.to_table("metrics", as_stored_metrics(metrics), table)
+
+
 def _order_of(name: BoardName) -> list[Column]:
     return windows.biggest_gain_first() if name == "top_movers" else []
