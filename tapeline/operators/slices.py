@@ -12,6 +12,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from enum import Enum
 
+import numpy as np
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -66,15 +67,17 @@ class Slices:
             _as_double(rows, axis), _as_double(rows, tie or axis), F.xxhash64(key or axis)
         )
         fraction = min(1.0, _DRAWS_PER_SLICE * count / total)
-        drawn = sorted(points.sample(fraction, seed=1).collect())
-        marks = [drawn[len(drawn) * step // count] for step in range(1, count)]
+        drawn = points.toDF("axis", "tie", "key").sample(fraction, seed=1).toArrow()
+        drawn = drawn.sort_by([("axis", "ascending"), ("tie", "ascending")])
+        places = [len(drawn) * step // count for step in range(1, count)]
+        marks = list(zip(*drawn.take(places).to_pydict().values(), strict=True))
 
         repeats = Counter(value for value, _, _ in marks)
         crowded = {v for v, n in repeats.items() if tie and n > 1 and abs(v) < _EXACT_IN_A_DOUBLE}
         cuts = {*repeats, *(math.nextafter(value, math.inf) for value in crowded)}
         tie_cuts = {tie_value for value, tie_value, _ in marks if value in crowded}
-        key_draws = Counter(key_hash for _, _, key_hash in drawn)
-        busy = [key_hash for key_hash, n in key_draws.items() if n >= len(drawn) / count / 2]
+        key_hashes, draws = np.unique(drawn["key"], return_counts=True)
+        busy = key_hashes[draws >= len(drawn) / count / 2].tolist()
         return cls(axis, tie, sorted(cuts), sorted(crowded), sorted(tie_cuts), key, busy)
 
     @property
