@@ -9,15 +9,19 @@ from pyspark.sql import functions as F
 from tapeline.session import default_settings
 from tapeline.storage import PublishedFolder, job_folder
 
-# Once a table is written, nothing reads the shuffles that led to it again.
-_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_SETTINGS = {
+    # Once a table is written, nothing reads the shuffles that led to it again.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Tasks work on blocks of a few megabytes, so larger batches would only wait in memory.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
 
 
 def stage(rows: DataFrame, path: str | None = None) -> DataFrame:
     """Compute `rows` once into a Parquet table, by default a new one, and read them from there."""
     spark = rows.sparkSession
     path = path or job_folder(spark).path
-    with default_settings(spark, _FREE_SHUFFLES):
+    with default_settings(spark, _SETTINGS):
         rows.write.option("parquet.block.size", 16 << 20).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
