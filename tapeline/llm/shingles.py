@@ -71,7 +71,7 @@ def shingle_census(texts: DataFrame, width: int) -> DataFrame:
     """
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     tasks = shuffle_partitions(texts.sparkSession)
-    buckets = max(math.ceil(size / _TEXT_BYTES_PER_BUCKET), 4 * tasks)
+    buckets = tasks * max(1, math.ceil(size / _TEXT_BYTES_PER_BUCKET / tasks))
 
     def send(batches):
         # A task's rosters travel together, so they stem from one attempt even if it is repeated.
@@ -80,7 +80,8 @@ def shingle_census(texts: DataFrame, width: int) -> DataFrame:
             yield _messages(block, width, buckets, home)
 
     return (
-        texts.mapInArrow(send, f"bucket long, keys binary, {_REPLY}")
+        texts.mapInArrow(send, f"bucket int, keys binary, {_REPLY}")
+        .repartitionById(tasks, "bucket")
         .groupBy("bucket")
         .applyInArrow(_answer, _REPLY)
         .groupBy("block")
@@ -109,7 +110,7 @@ def _messages(block: pa.RecordBatch, width: int, buckets: int, home: int) -> pa.
     name = xxhash.xxh3_64_intdigest(digests, seed=TaskContext.get().partitionId()) >> 1
     return pa.record_batch(
         {
-            "bucket": targets,
+            "bucket": targets.astype(np.int32),
             "keys": to_binary(cells.astype(np.uint32), cuts),
             "block": np.full(len(targets), name),
             "owners": to_binary(owners, cuts),
