@@ -78,8 +78,10 @@ def keep_one_of_each_group(docs: DataFrame, threshold: float = 0.8, width: int =
     That is the row with this id, or the one with the least digest if several have it.
     """
     groups = duplicate_groups(docs, threshold, width).where(_can_link())
+    # Left where the join by digest has put them, all copies of a text would stay in one task.
     verdicts = stage(
-        groups.groupBy("doc_id", "digest", "component_id")
+        groups.repartition("doc_id")
+        .groupBy("doc_id", "digest", "component_id")
         .count()
         .withColumn("stays", F.col("doc_id") == F.col("component_id"))
     )
