@@ -14,8 +14,8 @@ from tapeline.llm.staging import stage, with_total_before
 from tapeline.llm.texts import WORD
 from tapeline.operators.joins import join_lookup
 
-# The random order is cut into 65,536 stretches, and only one of a source's is ever sorted.
-_STRETCH_SHIFT = 48
+# The random order is cut into 4,096 stretches, and only one of a source's is ever sorted.
+_STRETCH_SHIFT = 52
 
 
 class Mixture:
