@@ -25,6 +25,8 @@ class Terms(NamedTuple):
     @classmethod
     def of(cls, terms: pa.Array, bounds: np.ndarray) -> "Terms":
         coded = terms.dictionary_encode()
+        # Arrow would keep its hash table's memory, which NumPy and Python cannot use.
+        pa.default_memory_pool().release_unused()
         return cls(coded.dictionary, coded.indices.to_numpy().astype(np.int64), bounds)
 
     def lengths(self) -> np.ndarray:
