@@ -1,8 +1,10 @@
 """Approximate nearest neighbours by Euclidean distance, from a random-projection forest.
 
-The forest is fitted on a bounded sample, and every row is indexed by its leaf in each tree. A query
-walks the forest once. Rows and queries then meet in blocks of bounded size, dealt at random so that
-no crowded leaf lands in one task, and only the rows in a query's leaves are measured exactly.
+The forest is fitted on a bounded sample, and every row is indexed by its leaf in each tree. The top
+of the first tree divides the rows into regions. A query walks the forest once, and is sent only to
+the regions that have rows in its leaves. There, rows and queries meet in blocks of bounded size,
+dealt at random so that no crowded leaf lands in one task, and only the rows in a query's leaves are
+measured exactly.
 """
 
 import math
@@ -15,11 +17,15 @@ from pyspark.sql import types as T
 
 from tapeline.llm.forest import Forest, distances
 from tapeline.llm.staging import stage
-from tapeline.llm.texts import bounds_of, from_binary, ranges, to_binary
+from tapeline.llm.texts import bounds_of, ranges
+from tapeline.operators.joins import join_lookup
 from tapeline.storage import no_rows
 
+_AREA = ["length", "region"]
+_CELL = [*_AREA, "row_block", "query_block"]
 _FOUND = "query_row long, query_id long, vec_id long, score double"
 _RESULT = "query_id long, rank int, vec_id long, score double"
+_NUMBERS = pa.list_(pa.int32())
 
 
 class ForestIndex:
@@ -27,8 +33,11 @@ class ForestIndex:
 
     `trees` trees with about `leaf_size` sampled points in a leaf are fitted on at most
     `sample_rows` rows, drawn by `seed`. Rows without an id take no part, nor do vectors that are
-    null, empty, zero or not of the commonest length, or that hold a null or non-finite number.
-    Repeated rows are all indexed. Other columns are ignored.
+    null, empty or zero, or that hold a null or non-finite number. Repeated rows are all indexed.
+    Other columns are ignored.
+
+    Only vectors of equal length have a distance. The forest is for the commonest length; those of
+    any other length share one leaf, and so are searched exactly.
     """
 
     def __init__(
@@ -40,21 +49,21 @@ class ForestIndex:
         seed: int = 0,
     ):
         usable = _usable(vectors)
-        lengths = usable.groupBy(F.size("embedding").alias("length")).count()
+        lengths = usable.groupBy("length").count()
         self._length, self._count = lengths.orderBy(F.desc("count"), "length").first() or (0, 0)
         if not self._count:
             return
-        usable = usable.where(F.size("embedding") == self._length)
-        self._sample = _sample(usable, self._count, sample_rows, seed)
+        commonest = usable.where(F.col("length") == self._length)
+        self._sample = _sample(commonest, self._count, sample_rows, seed)
         self._forest = Forest.grow(self._sample, trees, leaf_size, seed)
         self._shared = shared = vectors.sparkSession.sparkContext.broadcast(tuple(self._forest))
 
-        @F.arrow_udf("binary")
+        @F.arrow_udf("array<int>")
         def leaves(embeddings: pa.Array) -> pa.Array:
             found = Forest(*shared.value).leaves_of(_matrix(embeddings))
-            return to_binary(found.ravel(), np.arange(len(found) + 1) * trees)
+            return pa.ListArray.from_arrays(np.arange(len(found) + 1) * trees, found.ravel())
 
-        self._rows = stage(_numbered(usable, leaves("embedding")))
+        self._rows = stage(self._with_leaves(usable, leaves("embedding")))
 
     def search(
         self,
@@ -69,38 +78,61 @@ class ForestIndex:
         with the query's own id are passed over. A query that could not be indexed itself gets no
         rows, and a repeated one is answered each time. A query visits as many leaves as reach
         `recall` against brute force within the sample, and more if those hold too few rows.
+        `block_rows` is about how many rows and queries a task holds, and changes no result.
         """
         if not self._count:
             return no_rows(queries.sparkSession, T.StructType.fromDDL(_RESULT))
         shared, leaf_count = self._shared, len(self._forest.leaf_sizes)
         budget = self._forest.leaves_needed(self._sample, neighbours, recall)
 
-        @F.arrow_udf("binary")
+        @F.arrow_udf("array<int>")
         def probes(embeddings: pa.Array) -> pa.Array:
             forest = Forest(*shared.value)
-            walks = (forest.probe(query, budget, neighbours + 1) for query in _matrix(embeddings))
-            return pa.array([np.array(walk, np.int32).tobytes() for walk in walks], pa.binary())
+            walks = [forest.probe(query, budget, neighbours + 1) for query in _matrix(embeddings)]
+            return pa.array(walks, _NUMBERS)
 
         def rerank(asking: pa.Table, rows: pa.Table) -> pa.Table:
             return _rerank(asking, rows, neighbours, leaf_count)
 
-        asked = _usable(queries).where(F.size("embedding") == self._length)
-        asked = stage(_numbered(asked, probes("embedding")))
-        row_blocks = math.ceil(self._count / block_rows)
-        query_blocks = max(1, math.ceil(asked.count() / block_rows))
-        asked = _deal(asked, "query_block", query_blocks, "row_block", row_blocks)
-        rows = _deal(self._rows, "row_block", row_blocks, "query_block", query_blocks)
-        cell = ["row_block", "query_block"]
-        found = asked.groupBy(*cell).cogroup(rows.groupBy(*cell)).applyInArrow(rerank, _FOUND)
+        asked = self._with_leaves(_usable(queries), probes("embedding"))
+        asked, rows = _deal(*self._route(asked, block_rows), block_rows)
+        found = asked.groupBy(*_CELL).cogroup(rows.groupBy(*_CELL)).applyInArrow(rerank, _FOUND)
         rank = F.row_number().over(Window.partitionBy("query_row").orderBy("score", "vec_id"))
         ranked = found.select("query_id", rank.alias("rank"), "vec_id", "score")
         return ranked.where(F.col("rank") <= neighbours)
 
+    def _with_leaves(self, vectors: DataFrame, leaves: Column) -> DataFrame:
+        in_forest = F.col("length") == self._length
+        others = vectors.where(~in_forest).withColumn("leaves", F.lit([0]))
+        placed = vectors.where(in_forest).withColumn("leaves", leaves).union(others)
+        return placed.withColumn("row", F.monotonically_increasing_id())
+
+    def _route(self, queries: DataFrame, block_rows: int) -> tuple[DataFrame, DataFrame]:
+        """The queries once for each `region` that they reach, and the rows with their own.
+
+        A region is the smallest subtree of the first tree that is expected to overfill a block.
+        """
+        tree_leaves = self._forest.offsets.shape[1]
+        levels = min(tree_leaves, tree_leaves * block_rows // self._count).bit_length()
+        rows = self._rows.withColumn("region", F.shiftright(F.col("leaves")[0], levels))
+        bitmaps = _regions_by_leaf(rows, len(self._forest.leaf_sizes))
+        shared = rows.sparkSession.sparkContext.broadcast(bitmaps)
+
+        @F.arrow_udf("array<int>")
+        def regions(walks: pa.Array) -> pa.Array:
+            reached = (np.bitwise_or.reduce(shared.value[walk.values.to_numpy()]) for walk in walks)
+            flags = (np.unpackbits(bits.view(np.uint8), bitorder="little") for bits in reached)
+            return pa.array([np.flatnonzero(flag).astype(np.int32) for flag in flags], _NUMBERS)
+
+        routed = stage(queries.withColumn("regions", regions("leaves")))
+        return routed.withColumn("region", F.explode("regions")).drop("regions"), rows
+
 
 def _usable(vectors: DataFrame) -> DataFrame:
     finite = F.forall("embedding", lambda number: F.abs(number.cast("double")) < math.inf)
     nonzero = F.exists("embedding", lambda number: number != 0)
-    rows = vectors.select(F.col("vec_id").cast("long"), "embedding")
+    length = F.size("embedding").alias("length")
+    rows = vectors.select(F.col("vec_id").cast("long"), "embedding", length)
     return rows.where(F.col("vec_id").isNotNull() & finite & nonzero)
 
 
@@ -112,20 +144,41 @@ def _sample(vectors: DataFrame, count: int, wanted: int, seed: int) -> np.ndarra
     return _matrix(drawn.limit(wanted).toArrow()["embedding"])
 
 
-def _numbered(vectors: DataFrame, leaves: Column) -> DataFrame:
-    return vectors.withColumns({"leaves": leaves, "row": F.monotonically_increasing_id()})
+def _regions_by_leaf(rows: DataFrame, leaf_count: int) -> np.ndarray:
+    """For each leaf, a bitmap of the regions that its rows lie in.
+
+    Its size follows from the forest's alone, and is at most a megabyte for the default one.
+    """
+    homes = rows.select(F.explode("leaves").alias("leaf"), "region")
+    bits = F.bit_or(F.expr("shiftleft(1L, region % 64)"))
+    words = homes.groupBy("leaf", F.shiftright("region", 6)).agg(bits).toArrow()
+    leaves, places, values = (column.to_numpy() for column in words.columns)
+    bitmaps = np.zeros((leaf_count, places.max() + 1), "<i8")
+    bitmaps[leaves, places] = values
+    return bitmaps
+
+
+def _deal(queries: DataFrame, rows: DataFrame, block_rows: int) -> tuple[DataFrame, DataFrame]:
+    """Put each row into one of its region's blocks, once for every block of the other side."""
+
+    def count_blocks(side: DataFrame, name: str) -> DataFrame:
+        return side.groupBy(*_AREA).agg(F.ceil(F.count("*") / block_rows).cast("int").alias(name))
+
+    grid = count_blocks(queries, "query_block").join(count_blocks(rows, "row_block"), _AREA)
+    grid = stage(grid)
 
+    def deal(side: DataFrame, own: str, other: str) -> DataFrame:
+        counted = join_lookup(side, grid, _AREA, "inner", spread_by="row")
+        dealt = counted.withColumn(own, F.pmod(F.hash("row"), own))
+        return dealt.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
 
-def _deal(rows: DataFrame, own: str, own_count: int, other: str, other_count: int) -> DataFrame:
-    """Put each row into one of its own side's blocks, once for every block of the other side."""
-    dealt = rows.withColumn(own, F.pmod(F.hash("row"), F.lit(own_count)))
-    return dealt.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(other_count - 1))))
+    return deal(queries, "query_block", "row_block"), deal(rows, "row_block", "query_block")
 
 
-def _matrix(embeddings: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    if isinstance(embeddings, pa.ChunkedArray):
-        embeddings = embeddings.combine_chunks()
-    return np.asarray(embeddings.flatten(), np.float64).reshape(len(embeddings), -1)
+def _matrix(lists: pa.Array | pa.ChunkedArray, dtype=np.float64) -> np.ndarray:
+    if isinstance(lists, pa.ChunkedArray):
+        lists = lists.combine_chunks()
+    return np.asarray(lists.flatten(), dtype).reshape(len(lists), -1)
 
 
 def _rerank(queries: pa.Table, rows: pa.Table, neighbours: int, leaf_count: int) -> pa.Table:
@@ -133,14 +186,12 @@ def _rerank(queries: pa.Table, rows: pa.Table, neighbours: int, leaf_count: int)
     askers, found, scores = [], [], []
     if len(queries) and len(rows):
         points, ids = _matrix(rows["embedding"]), rows["vec_id"].to_numpy()
-        homes, home_bounds = from_binary(rows["leaves"], np.int32)
-        residents = np.argsort(homes) // home_bounds[1]
-        sizes = np.bincount(homes, minlength=leaf_count)
+        homes = _matrix(rows["leaves"], np.int32)
+        residents = np.argsort(homes, axis=None) // homes.shape[1]
+        sizes = np.bincount(homes.ravel(), minlength=leaf_count)
         firsts = bounds_of(sizes)
-        probed, bounds = from_binary(queries["leaves"], np.int32)
-        query_ids = queries["vec_id"].to_numpy()
-        for at, query in enumerate(_matrix(queries["embedding"])):
-            leaves = probed[bounds[at] : bounds[at + 1]]
+        query_ids, walks = queries["vec_id"].to_numpy(), queries["leaves"].to_numpy()
+        for at, (query, leaves) in enumerate(zip(_matrix(queries["embedding"]), walks)):
             reached = np.zeros(len(ids), bool)
             reached[residents[ranges(firsts[leaves], sizes[leaves])]] = True
             candidates = np.flatnonzero(reached & (ids != query_ids[at]))

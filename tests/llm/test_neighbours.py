@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
-from tapeline.llm import jobs
+from tapeline.llm import jobs, neighbours
 from tapeline.llm.forest import Forest
 from tapeline.llm.neighbours import ForestIndex
 from tests.conftest import sample_dir
@@ -62,6 +62,31 @@ def test_on_clustered_points_a_walk_meets_a_small_share_of_them():
     assert sorted(forest.walk(points[0])) == list(range(len(forest.leaf_sizes)))
 
 
+def test_queries_skip_most_regions_of_clustered_rows_and_lose_nothing(spark, monkeypatch):
+    chance = np.random.default_rng(0)
+    points = chance.normal(size=(100, 32))[chance.integers(100, size=6000)]
+    points += 0.1 * chance.normal(size=points.shape)
+    rows = vectors(spark, list(enumerate(points.tolist())))
+    index, queries = ForestIndex(rows, trees=8, sample_rows=4000), rows.where("vec_id % 100 = 0")
+    in_one_block = in_order(index.search(queries))
+    sides, deal = [], neighbours._deal
+    monkeypatch.setattr(neighbours, "_deal", lambda *given: sides.extend(given) or deal(*given))
+
+    routed = index.search(queries, block_rows=40)
+    assert in_order(routed) == in_one_block
+    assert recall_of(routed, points, range(0, 6000, 100)) >= 0.9
+    visits, regions = sides[0].count(), sides[1].select("region").distinct().count()
+    assert regions == 128 and visits < 0.35 * regions * queries.count()
+
+
+def test_vectors_of_a_rarer_length_find_each_other(spark):
+    flat = [(at, [1.0, float(at)]) for at in range(4)]
+    solid = [(10, [1.0, 1.0, 1.0]), (11, [1.0, 4.0, 5.0]), (12, [1.0, 1.0, 3.0])]
+    rows = vectors(spark, [*flat, *solid, (20, [1.0])])
+    result = ForestIndex(rows).search(rows.where("vec_id % 10 = 0"), neighbours=2, block_rows=1)
+    assert in_order(result) == [(0, 1, 1, 1.0), (0, 2, 2, 2.0), (10, 1, 12, 2.0), (10, 2, 11, 5.0)]
+
+
 def test_unusable_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     usable = [(0, [1.0, 0.0]), (9, [1.0, 1.0]), (5, [1.0, -1.0]), (7, [4.0, 4.0]), (7, [4.0, 4.0])]
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [-math.inf, 1.0], [1.0] * 3]
