@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tapeline.llm.files import new_file, open_file, publish_folder
-from tapeline.llm.staging import Scratch
+from tapeline.llm.staging import Scratch, stage
 from tapeline.llm.texts import BLOCK_BYTES, BLOCK_ROWS, blocks
 from tapeline.llm.warc_records import (
     BLANK_LINE,
@@ -122,6 +122,24 @@ def read_archives(spark: SparkSession, path: str, strict: bool = True) -> DataFr
     return records.withColumns({name: F.col(name).try_cast(to) for name, to in types.items()})
 
 
+def read_pages(spark: SparkSession, path: str, strict: bool = True) -> DataFrame:
+    """A row (`page_id`, `url`, `html`) for each response and revisit of the archives below `path`.
+
+    A revisit gets the payload of a response with its digest, or null if the archives have none.
+    Bytes that are no UTF-8 become replacement characters. Records of other types have no row, nor,
+    unless `strict` fails the job, have damaged ones.
+    """
+    columns = ["page_id", "url", "record_type", "payload_digest", "payload"]
+    records = stage(read_archives(spark, path, strict).select(columns))
+    responses = records.where("record_type = 'response'")
+    revisits = records.where("record_type = 'revisit'").drop("payload")
+    key = ["payload_digest"]
+    revisited = join_lookup(responses, stage(revisits.select(key).distinct()), key, "inner", "url")
+    payloads = stage(revisited.groupBy(key).agg(F.first("payload").alias("payload")))
+    pages = responses.unionByName(join_lookup(revisits, payloads, key, "left", "url"))
+    return pages.select("page_id", "url", F.make_valid_utf8(F.col("payload")).alias("html"))
+
+
 def _page_record(capture, date, page_id, url, payload, digest, response) -> bytes:
     def record_id(page):
         name = uuid.uuid4() if page is None else uuid.uuid5(capture, f"{page}/{digest}")

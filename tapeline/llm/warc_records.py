@@ -2,6 +2,7 @@
 
 import base64
 import hashlib
+import re
 import zlib
 from collections.abc import Iterator, Mapping
 from typing import BinaryIO, NamedTuple
@@ -9,6 +10,8 @@ from typing import BinaryIO, NamedTuple
 BLANK_LINE = b"\r\n\r\n"
 
 _GZIP = 31
+_GZIP_START = re.compile(b"\x1f\x8b\x08")
+_RECORD_START = b"WARC/"
 _READ_BYTES = 1 << 14
 _LONGEST_HEADER = 1 << 24
 
@@ -52,16 +55,16 @@ def parse_digest(labelled: str) -> tuple[str, bytes]:
 def read_records(stream: BinaryIO) -> Iterator[Record]:
     """The records of an archive in order, holding only one of them in memory.
 
-    Reading goes on after a damaged record, unless the compression itself is broken: then the
-    damaged record stands for the rest of the file.
+    Reading goes on after a damaged record. If the compression itself is broken, the damaged record
+    stands for all bytes up to the next gzip member that begins like a record.
     """
     members = _Members(stream)
     while (offset := members.advance()) is not None:
         try:
             record = _next_record(members, offset)
         except (zlib.error, EOFError) as damage:
-            yield Record(offset, {}, {}, b"", f"unreadable from here on: {damage}")
-            return
+            extent = "up to the next record" if members.find_record() else "from here on"
+            record = Record(offset, {}, {}, b"", f"unreadable {extent}: {damage}")
         yield record
 
 
@@ -70,10 +73,11 @@ class _Members:
 
     def __init__(self, stream: BinaryIO):
         self._stream, self._consumed, self._input = stream, 0, b""
+        self._member_input: list[bytes] = []
 
     def advance(self) -> int | None:
         """Begin the next member and return its offset, or None at the stream's end."""
-        self._inflater = zlib.decompressobj(_GZIP)
+        self._inflater, self._member_input = zlib.decompressobj(_GZIP), [self._input]
         return self._consumed - len(self._input) if self._fill() else None
 
     def read(self, size: int) -> bytes:
@@ -92,12 +96,38 @@ class _Members:
         while self.read(_READ_BYTES):
             pass
 
+    def find_record(self) -> bool:
+        """Look for the next record from this member's start, as inflating may have overrun it."""
+        unsearched = b"".join(self._member_input)[1:] + self._next_bytes()
+        while unsearched:
+            following = self._next_bytes()
+            self._input = unsearched + following
+            for found in _GZIP_START.finditer(self._input):
+                if _begins_record(self._input[found.start() : found.start() + _READ_BYTES]):
+                    self._input = self._input[found.start() :]
+                    return True
+            unsearched = following
+        self._input = b""
+        return False
+
     def _fill(self) -> bool:
         if not self._input:
-            self._input = self._stream.read(_READ_BYTES)
-            self._consumed += len(self._input)
+            self._input = self._next_bytes()
+            self._member_input.append(self._input)
         return bool(self._input)
 
+    def _next_bytes(self) -> bytes:
+        content = self._stream.read(_READ_BYTES)
+        self._consumed += len(content)
+        return content
+
+
+def _begins_record(member: bytes) -> bool:
+    try:
+        return zlib.decompressobj(_GZIP).decompress(member, len(_RECORD_START)) == _RECORD_START
+    except zlib.error:
+        return False
+
 
 def _next_record(member: _Members, offset: int) -> Record:
     try:
@@ -115,7 +145,8 @@ def _parse(member: _Members) -> tuple[dict[str, str], dict[str, str], bytes]:
         start += more
     header, ended, body = start.partition(BLANK_LINE)
     fields = _fields(header)
-    if not (header.startswith(b"WARC/") and ended and fields.get("content-length", "").isdecimal()):
+    framed = ended and fields.get("content-length", "").isdecimal()
+    if not (header.startswith(_RECORD_START) and framed):
         raise DamagedRecord("no WARC header with a Content-Length")
 
     length = int(fields["content-length"])

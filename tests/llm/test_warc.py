@@ -9,7 +9,7 @@ from datetime import UTC, datetime
 import pytest
 
 from tapeline.llm import jobs
-from tapeline.llm.warc import read_archives, write_archives
+from tapeline.llm.warc import read_archives, read_pages, write_archives
 from tapeline.llm.warc_records import encode_record, read_records
 from tapeline.operators.joins import BROADCAST_LIMIT_SETTING
 from tests.conftest import sample_dir
@@ -73,6 +73,17 @@ def test_each_record_is_a_gzip_member_at_its_offset_and_revisits_name_their_resp
         write_archives(pages_of(spark, []), str(folder))
 
 
+@pytest.mark.parametrize("rows", [ODD_PAGES, []], ids=["odd", "empty"])
+def test_revisits_get_their_payload_back(spark, tmp_path, rows):
+    spark.conf.set(BROADCAST_LIMIT_SETTING, "0")
+    write_archives(pages_of(spark, rows), str(tmp_path / "archives"))
+    orphan = {"WARC-Type": "revisit", "WARC-Payload-Digest": "sha1:" + "0" * 40, "Page-ID": 99}
+    (tmp_path / "archives" / "orphan.warc.gz").write_bytes(encode_record(orphan, b""))
+    pages = read_pages(spark, str(tmp_path / "archives"))
+    expected = [(99, None), *((page_id, html or "") for page_id, _, html in rows)]
+    assert in_order(pages.select("page_id", "html")) == in_order(expected)
+
+
 def altered(member, old, new):
     return gzip.compress(gzip.decompress(member).replace(old, new))
 
@@ -106,6 +117,26 @@ def test_a_file_that_is_cut_off_anywhere_says_so():
         assert whole.damage is None and rest.damage.startswith("unreadable from here on")
 
 
+def test_a_member_that_is_cut_off_or_garbled_anywhere_costs_no_other_record():
+    cut_off = [SOUND[:length] for length in range(1, len(SOUND))]
+    # The first ten bytes hold fields that no checksum covers.
+    flips = range(10, len(SOUND))
+    garbled = [SOUND[:at] + bytes([SOUND[at] ^ 0xFF]) + SOUND[at + 1 :] for at in flips]
+    for broken in cut_off + garbled:
+        first, lost, *later = read_records(io.BytesIO(SOUND + broken + SOUND * 2))
+        assert first.damage is None and lost.damage and lost.offset == len(SOUND)
+        expected = [(n * len(SOUND) + len(broken), b"some content") for n in (1, 2)]
+        assert [(record.offset, record.payload) for record in later] == expected
+
+
+def test_a_record_is_found_behind_long_garbage_that_imitates_gzip():
+    garbage = b"\x1f\x8b\x08".join(random.Random(at).randbytes(997) for at in range(70))
+    for length in [*range(49_000, 49_160), len(garbage)]:
+        lost, found = read_records(io.BytesIO(garbage[:length] + SOUND))
+        assert lost.damage.startswith("unreadable up to the next record")
+        assert (found.offset, found.payload) == (length, b"some content")
+
+
 def test_the_reader_takes_no_more_of_a_file_than_it_needs():
     archive = io.BytesIO(SOUND * 10_000)
     next(read_records(archive))
