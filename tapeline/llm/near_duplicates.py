@@ -57,19 +57,29 @@ def similar_pairs(docs: DataFrame, threshold: float = 0.8, width: int = 5) -> Da
     `duplicate_groups` unless the links themselves are wanted.
     """
     with Scratch(docs.sparkSession) as scratch:
-        _, sets, join = _prepare(docs, threshold, width, scratch)
-        names = sets.groupBy("digest").agg(F.min("node").alias("node"), F.min("doc_id").alias("id"))
-        links = join.links()
-        for side in ("host", "guest"):
-            named = names.select(F.col("node").alias(side), F.col("id").alias(f"{side}_id"))
-            links = links.join(named, side)
-        return stage(
-            links.select(
-                F.least("host_id", "guest_id").alias("doc_id"),
-                F.greatest("host_id", "guest_id").alias("other_id"),
-                "similarity",
-            )
+        links = _links_between_texts(*_prepare(docs, threshold, width, scratch))
+        ids = ["host_text.doc_id", "guest_text.doc_id"]
+        pair = [F.least(*ids).alias("doc_id"), F.greatest(*ids).alias("other_id")]
+        return stage(links.select(*pair, "similarity"))
+
+
+def link_counts(docs: DataFrame, threshold: float = 0.8, width: int = 5) -> DataFrame:
+    """Per row: `doc_id`, and as `n_links` how many other rows it links with, copies included.
+
+    Copies are counted, not paired. Different texts cost as much as in `similar_pairs`.
+    """
+    with Scratch(docs.sparkSession) as scratch:
+        members, sets, join = _prepare(docs, threshold, width, scratch)
+        both_ways = F.array(
+            F.struct("host_text.digest", "guest_text.copies"),
+            F.struct("guest_text.digest", "host_text.copies"),
         )
+        to_others = _links_between_texts(members, sets, join).select(F.inline(both_ways))
+        to_copies = _distinct_texts(members).select("digest", F.col("copies") - 1)
+        counts = to_others.union(to_copies).groupBy("digest").agg(F.sum("copies").alias("n_links"))
+        counts = stage(counts.where("n_links > 0"))
+    n_links = F.coalesce(F.when(_can_link(), F.col("n_links")), F.lit(0))
+    return members.join(counts, "digest", "left").select("doc_id", n_links.alias("n_links"))
 
 
 def keep_one_of_each_group(docs: DataFrame, threshold: float = 0.8, width: int = 5) -> DataFrame:
@@ -117,6 +127,16 @@ def _prepare(
     return members, sets, PrefixJoin(sets, share, scratch)
 
 
+def _links_between_texts(members: DataFrame, sets: DataFrame, join: PrefixJoin) -> DataFrame:
+    """All links, with `digest`, least `doc_id` and `copies` of `host_text` and `guest_text`."""
+    nodes = sets.groupBy("digest").agg(F.min("node").alias("node"))
+    texts, links = nodes.join(_distinct_texts(members), "digest"), join.links()
+    for side in ("host", "guest"):
+        text = F.struct("digest", "doc_id", "copies").alias(f"{side}_text")
+        links = links.join(texts.select(F.col("node").alias(side), text), side)
+    return links
+
+
 def _distinct_texts(members: DataFrame) -> DataFrame:
     texts = members.where(_can_link()).groupBy("digest")
     return texts.agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
@@ -127,4 +147,5 @@ def _can_link() -> Column:
 
 
 def _digest() -> Column:
-    return F.unhex(F.md5(whole_text())).alias("digest")
+    """Half a SHA-256. MD5 will not do, as different texts with equal MD5 are found on the web."""
+    return F.unhex(F.substring(F.sha2(whole_text(), 256), 1, 32)).alias("digest")

@@ -1,13 +1,20 @@
 """The similarity join, held against the comparison of all pairs."""
 
+import hashlib
 import itertools
 import random
+from collections import Counter
 from fractions import Fraction
 
 import pytest
 
 from tapeline.llm import jobs
-from tapeline.llm.near_duplicates import duplicate_groups, keep_one_of_each_group, similar_pairs
+from tapeline.llm.near_duplicates import (
+    duplicate_groups,
+    keep_one_of_each_group,
+    link_counts,
+    similar_pairs,
+)
 from tapeline.llm.prefix_join import PrefixJoin
 from tapeline.llm.staging import Scratch
 from tests.llm.corpus import documents, in_order, lower_words_of, prose
@@ -86,6 +93,25 @@ def test_exactly_four_fifths_link_and_copies_name_their_first(spark):
     assert [group[3] for group in groups] == [0, 1, 2, 3, 1, 5, 6, 7, 8, 9, 10, 11]
 
 
+def test_link_counts_are_those_of_all_pairs_of_rows(spark):
+    distinct = families(3, 120, 90, 1000)
+    copies = [(10_000 + at, text) for at, (_, text) in enumerate(distinct[::3] * 2)]
+    rows = [*distinct, *copies, distinct[0], (None, distinct[0][1]), (-1, None), (-2, ""), (-3, "")]
+    sets = [set() if doc_id is None else shingles(text) for doc_id, text in rows]
+    ends = Counter(end for link in all_links(sets, Fraction(4, 5)) for end in link[:2])
+    expected = [(doc_id, ends[at]) for at, (doc_id, _) in enumerate(rows)]
+    assert in_order(link_counts(documents(spark, rows))) == in_order(expected)
+    assert link_counts(documents(spark, [])).isEmpty()
+
+
+def test_different_texts_with_equal_md5_are_no_copies(spark):
+    # A published collision: the two texts differ in one letter.
+    ending = "cKSMd5zYpgqf1YRDhkmxHkhPWptrkoyz28wnI9V0aHeAuaKnak"
+    texts = [f"TEXTCOLLBYfGiJUETHQ4h{letter}{ending}" for letter in "AE"]
+    assert len({hashlib.md5(text.encode()).digest() for text in texts}) == 1
+    assert keep_one_of_each_group(documents(spark, list(enumerate(texts)))).count() == 2
+
+
 def test_a_crowd_of_near_copies_is_verified_far_less_often_than_it_has_links(spark, monkeypatch):
     chance, original = random.Random(1), prose(0, 200).split()
     copies = [" ".join(edited(original, chance, 1, 10**9)) for _ in range(1500)]
