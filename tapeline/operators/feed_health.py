@@ -10,6 +10,7 @@ from tapeline.operators.joins import join_lookup
 from tapeline.operators.slices import SLICE, Running, Slices, Span, with_running
 from tapeline.operators.ticks import priced_ticks
 from tapeline.operators.watchlists import watched_symbols
+from tapeline.storage import materialize
 
 # Lag percentiles are off by at most one in this many positions.
 _LAG_ACCURACY = 5000
@@ -46,7 +47,7 @@ def feed_gaps(ticks: DataFrame, watchlists: DataFrame, missed_polls: int = 2) ->
 
     A symbol that did not come on a date gets a row as well.
     """
-    watched = watched_symbols(watchlists)
+    watched = materialize(watched_symbols(watchlists))
     timed = ticks.withColumns(
         {"trade_date": utc_date("event_time"), "at": F.unix_micros("event_time")}
     )

@@ -22,6 +22,8 @@ def join_lookup(
     join is salted by the column `spread_by` of `rows`. The salt also keeps later steps from relying
     on the join's partitioning, which leaves adaptive execution free to split what is still skewed.
     Keys that are all rare, such as ids, need no `spread_by`.
+
+    The lookup is read twice, so it should be a stored or materialized table.
     """
     setting = rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_BYTES))
     if _size_in_memory(lookup) <= int(setting):

@@ -22,7 +22,7 @@ def watched_symbols(watchlists: DataFrame) -> DataFrame:
 
 def only_watched(rows: DataFrame, watchlists: DataFrame, spread_by: str) -> DataFrame:
     """The rows of a table or stream whose symbol is on some list; `spread_by` is their id."""
-    symbols = watched_symbols(watchlists).select("symbol")
+    symbols = materialize(watched_symbols(watchlists).select("symbol"))
     return join_lookup(rows, symbols, ["symbol"], "left_semi", spread_by).select(rows.columns)
 
 
@@ -36,7 +36,7 @@ def route_to_watchlists(alerts: DataFrame, watchlists: DataFrame, profiles: Data
 
 def watchlist_movers(bars: DataFrame, watchlists: DataFrame) -> DataFrame:
     """Per list and window, the mean change and the best and worst member; ties go to the lower."""
-    members = memberships(watchlists)
+    members = materialize(memberships(watchlists))
     sizes = members.groupBy("watchlist_id").agg(F.count("*").alias("member_count"))
     changes = bars.select("symbol", F.col("bar_start").alias("window_start"), "change_pct")
     # With a window's bars side by side, a list's members are combined without being shuffled.

@@ -43,7 +43,8 @@ def publish_quotes(
     """
     judged = judge_replies(replies)
     if watchlists is not None:
-        marked = join_lookup(judged, watched_symbols(watchlists), ["symbol"], "left", "request_id")
+        watched = materialize(watched_symbols(watchlists))
+        marked = join_lookup(judged, watched, ["symbol"], "left", "request_id")
         unwatched = F.when(F.col("interval_seconds").isNull(), "unwatched")
         judged = marked.withColumn("outcome", unwatched.otherwise(F.col("outcome")))
     order = ["fetched_at", "request_id"]

@@ -18,6 +18,7 @@ from tapeline.operators.slices import (
     with_running,
 )
 from tapeline.operators.tick_stats import band_breaches
+from tapeline.operators.watchlists import only_watched
 from tests.compare import assert_same_rows
 from tests.rows import frame, tick, values
 
@@ -71,6 +72,22 @@ def test_a_lookup_is_broadcast_only_if_it_fits(spark, skewed, capsys, how):
         assert_same_rows(joined, skewed.join(lookup, "key", how))
 
 
+def test_watch_lists_are_computed_once_to_be_measured_and_joined(spark, skewed):
+    reads = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        reads.add(1)
+        yield from batches
+
+    lists = spark.range(1, numPartitions=1).select(
+        F.lit("hot").alias("symbol"), F.lit(60).alias("interval_seconds")
+    )
+    rows = skewed.withColumnRenamed("key", "symbol")
+    watched = only_watched(rows, lists.mapInArrow(counting, lists.schema), "id")
+    assert_same_rows(watched, rows.where("symbol = 'hot'"))
+    assert reads.value == 1
+
+
 def test_a_join_in_tiles_equals_the_plain_join(spark, skewed):
     few = spark.createDataFrame([("hot", 1), ("hot", 2), ("3", 3), ("none", 4)], ["key", "label"])
     assert_same_rows(join_in_tiles(few, skewed, "key", spread_by="id"), few.join(skewed, "key"))
