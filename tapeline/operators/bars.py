@@ -13,19 +13,32 @@ there than a quiet one. Afterwards a symbol has at most one row per period, howe
 had, which is what makes per-symbol windows over bars safe.
 """
 
+import math
 from collections.abc import Sequence
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tapeline.functions.clock import MICROS_PER_SECOND, MINUTE, floor_time, shift_time
+from tapeline.functions.clock import (
+    DAY,
+    MICROS_PER_SECOND,
+    MINUTE,
+    floor_time,
+    period_number,
+    shift_time,
+)
 from tapeline.functions.prices import pct_change
 from tapeline.functions.stream_time import stream_window, true_time, with_stream_time
 from tapeline.operators.ticks import positive_ticks
 
 ARCHIVE_ORDER = ("tick_id",)
 
+WINDOWS_PER_TASK_SETTING = "spark.tapeline.windowsPerTask"
+
+# A window takes some 700 bytes while it is being merged.
+_DEFAULT_WINDOWS_PER_TASK = 500_000
+
 # What `merge_bars` needs in order to fold more ticks into a stored bar.
 MERGEABLE_FIGURES = (
     "row_count",
@@ -142,10 +155,22 @@ def sliding_bars(panes: DataFrame, seconds: int, pane_seconds: int) -> DataFrame
     """Bars of `seconds` that start with every pane, merged from tumbling bars of `pane_seconds`.
 
     Panes are shuffled first and copied into their windows afterwards, so the copies never travel.
+    Spark sizes tasks by what travels and does not see the copies coming, so the panes are counted
+    at once and get as many tasks as their windows need.
+
+    A task takes a range of days and symbols. That shares out a symbol's long history, and a table
+    divided by date gets about a file per task. A pane whose windows start on two days goes to both.
     """
-    steps = F.explode(F.sequence(F.lit(0), F.lit(seconds // pane_seconds - 1)))
-    copies = panes.repartition("symbol").withColumn("step", steps)
-    return roll_up(copies, shift_time("bar_start", -F.col("step") * pane_seconds))
+    overlap, stretch = seconds // pane_seconds, max(DAY, seconds)
+    earliest = shift_time("bar_start", pane_seconds - seconds)
+    stretches = F.sequence(period_number(earliest, stretch), period_number("bar_start", stretch))
+    start = shift_time("bar_start", -F.col("step") * pane_seconds)
+    copies = panes.withColumn("stretch", F.explode_outer(stretches))
+    if not panes.isStreaming:
+        copies = copies.repartitionByRange(_window_tasks(panes, overlap), "stretch", "symbol")
+    copies = copies.withColumn("step", F.explode(F.sequence(F.lit(0), F.lit(overlap - 1))))
+    own = copies.where(period_number(start, stretch).eqNullSafe(F.col("stretch")))
+    return roll_up(own, start, keys=["stretch"]).drop("stretch")
 
 
 def multi_resolution_bars(bars: DataFrame, resolutions: Sequence[int]) -> DataFrame:
@@ -181,6 +206,13 @@ def tick_position(time: str, tie_break: Sequence[str] = ARCHIVE_ORDER) -> Column
     return F.struct(time, *tie_break) if tie_break else F.col(time)
 
 
+def _window_tasks(panes: DataFrame, overlap: int) -> int:
+    """Enough tasks for `spark.tapeline.windowsPerTask`, even if no two panes share a window."""
+    spark = panes.sparkSession
+    limit = int(spark.conf.get(WINDOWS_PER_TASK_SETTING, str(_DEFAULT_WINDOWS_PER_TASK)))
+    return max(math.ceil(panes.count() * overlap / limit), spark.sparkContext.defaultParallelism)
+
+
 def _tumbling_bars(
     ticks: DataFrame, seconds: int, tick_id: str, keys: Sequence[str] = ()
 ) -> DataFrame:

@@ -152,18 +152,27 @@ class StreamGroup:
         console: bool = False,
         finish: Finish = unchanged,
         order: Sequence[Column] = (),
+        cache: bool = False,
     ) -> SnapshotTable:
         """After each batch, republish the whole result as a table and as the SQL view `name`.
 
         Unlike Spark's memory sink, this never gathers the result on one machine. The board is
         sorted by `order` when it is read, as files are not read in the order they were written.
+        If `finish` reads its batch more than once, `cache` spares it updating the state each time.
         """
         board = SnapshotTable(folder, finished_schema(rows, finish), order=order)
         self.at_stop(board.retire)
         board.read().createOrReplaceTempView(name)
 
         def republish(batch: DataFrame, batch_id: int) -> None:
-            board.replace(finish(batch))
+            if cache:
+                # Spark fails on a cached batch in a sort aggregate's order; a shuffle drops that.
+                batch = batch.repartition(*batch.columns).persist()
+            try:
+                board.replace(finish(batch))
+            finally:
+                if cache:
+                    batch.unpersist()
             board.read().createOrReplaceTempView(name)
             if console:
                 _show(name, batch_id, board.read())

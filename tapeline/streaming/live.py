@@ -124,16 +124,20 @@ def start_whole_board(
 
     Moving averages keep just minutes as state, so a tick is aggregated once and not five times.
     """
+    sliding = name == "moving_averages"
     seconds, view = (5 * MINUTE, windows.movers_of_bars)
-    if name == "moving_averages":
+    if sliding:
         seconds, view = (MINUTE, windows.moving_averages_of_bars)
     if "first_tick" in ticks.columns:
         state, as_bars = price_bars(ticks, seconds), unchanged
     else:
         state, as_bars = bar_parts(ticks, seconds, seconds, TOPIC_ORDER), merge_bars
-    return streams.to_board(
-        name, state, folder / name, console, lambda batch: view(as_bars(batch)), _order_of(name)
-    )
+
+    def finish(batch: DataFrame) -> DataFrame:
+        return view(as_bars(batch))
+
+    order = _order_of(name)
+    return streams.to_board(name, state, folder / name, console, finish, order, cache=sliding)
 
 
 def start_revised_board(

@@ -8,6 +8,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tapeline.operators import windows
+from tapeline.operators.messages import decode_prices
 from tapeline.operators.revisions import STORED_METRICS
 from tapeline.plans import all_jobs
 from tapeline.sinks.jdbc import JdbcTable
@@ -18,7 +19,7 @@ from tapeline.sources.tables import stream_table
 from tapeline.streaming import tick_streams
 from tapeline.streaming.drills import play_with_crash
 from tapeline.streaming.group import StreamGroup, every
-from tapeline.streaming.live import start_live_analytics
+from tapeline.streaming.live import start_live_analytics, start_whole_board
 from tapeline.streaming.move_alerts import passed_over_ticks, start_move_alerts
 from tapeline.streaming.relay import Relay
 from tapeline.streaming.runners import read_files, run_to_files, run_to_table
@@ -117,6 +118,14 @@ def test_a_board_answers_sql_while_it_runs_and_takes_ticks_however_late(
     assert changes == [50.0] + [0.0] * 29
 
 
+def test_the_board_of_moving_averages_updates_its_state_once_a_batch(folder, streams):
+    topic = Feed(folder, "tick_records")
+    board = start_whole_board(streams, "moving_averages", decode_prices(topic.stream()), folder)
+    topic.play(streams, [tick_record(0, 1.0)], [tick_record(60, 3.0)])
+    assert values(board.read(), "ma_5min") == [1.0, 2.0, 2.0, 2.0, 2.0, 3.0]
+    assert rows_in_state(streams) == {"moving_averages": 2}
+
+
 @pytest.mark.parametrize("whole_boards", [True, False])
 def test_live_analytics_resume_and_keep_closed_windows_only_for_whole_boards(folder, whole_boards):
     topic = Feed(folder, "tick_records")

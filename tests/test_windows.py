@@ -6,12 +6,13 @@ import statistics
 import pytest
 from pyspark.sql import functions as F
 
+from tapeline.functions.clock import DAY, HOUR, MINUTE
 from tapeline.operators import windows
-from tapeline.operators.bars import price_bars, windowed_bars
+from tapeline.operators.bars import WINDOWS_PER_TASK_SETTING, price_bars, windowed_bars
 from tapeline.plans import all_jobs
 from tapeline.sources.tables import PARSE_TASKS_SETTING, read_table
 from tests.compare import assert_same_rows
-from tests.rows import at, frame, tick, values
+from tests.rows import at, frame, tick, values, write_tables
 
 
 @pytest.fixture
@@ -85,6 +86,39 @@ def test_bars_merged_from_panes_equal_bars_of_the_ticks_however_these_are_partit
     assert_same_rows(merged.select(direct.columns), direct)
 
 
+@pytest.mark.parametrize("seconds, slide", [(30, 10), (900, 60), (77, 11), (3 * DAY, 6 * HOUR)])
+def test_windows_across_midnight_come_once_and_hold_the_ticks_of_both_days(spark, seconds, slide):
+    chance, midnight = random.Random(2), 14 * HOUR
+    rows = [
+        tick(midnight + chance.randrange(-2 * seconds, 2 * seconds), chance.random(), symbol)
+        for symbol in ["A", "B", None] * 60
+    ]
+    ticks = frame(spark, "ticks", rows)
+    direct = windowed_bars(ticks, seconds, slide).drop("window", "first_tick", "last_tick")
+    assert_same_rows(price_bars(ticks, seconds, slide).select(direct.columns), direct)
+
+
+def rows_per_task(rows):
+    return values(rows.groupBy(F.spark_partition_id()).count(), "count")
+
+
+@pytest.mark.parametrize("symbols", [10, 40])
+def test_more_moving_averages_make_more_tasks_and_not_larger_ones(spark, symbols):
+    spark.conf.set(WINDOWS_PER_TASK_SETTING, "600")
+    ticks = [tick(n * 15 * MINUTE, 1.0, str(name)) for name in range(symbols) for n in range(20)]
+    sizes = rows_per_task(windows.moving_averages(frame(spark, "ticks", ticks), minutes=15))
+    assert sum(sizes) == 15 * len(ticks)
+    assert max(sizes) <= 600
+
+
+def test_moving_averages_are_not_stored_in_a_file_per_task_and_date(spark, tmp_path):
+    spark.conf.set(WINDOWS_PER_TASK_SETTING, "300")
+    ticks = [tick(day * DAY, 1.0, str(name)) for name in range(40) for day in range(5)]
+    stored = all_jobs()["moving_averages_15min"](spark, write_tables(tmp_path, ticks=ticks))
+    assert stored.count() == 3000
+    assert len(stored.inputFiles()) == 10
+
+
 def test_a_view_reads_only_its_columns_and_pushes_a_symbol_filter_into_the_scan(
     spark, table_sets, plan_of
 ):
