@@ -119,6 +119,15 @@ def test_moving_averages_are_not_stored_in_a_file_per_task_and_date(spark, tmp_p
     assert len(stored.inputFiles()) == 10
 
 
+@pytest.mark.parametrize("days", [10, 40])
+def test_the_metrics_of_one_symbols_long_history_are_shared_among_tasks(spark, days):
+    spark.conf.set(WINDOWS_PER_TASK_SETTING, "120")
+    ticks = [tick(day * DAY + n * 30, 1.0) for day in range(days) for n in range(20)]
+    sizes = rows_per_task(windows.symbol_metrics(frame(spark, "ticks", ticks)))
+    assert sum(sizes) == 3 * len(ticks)
+    assert max(sizes) <= 120
+
+
 def test_a_view_reads_only_its_columns_and_pushes_a_symbol_filter_into_the_scan(
     spark, table_sets, plan_of
 ):
