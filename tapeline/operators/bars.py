@@ -71,7 +71,10 @@ def price_bars(
     if ticks.isStreaming or seconds % slide:
         return windowed_bars(ticks, seconds, slide, tie_break)
     if len(tie_break) == 1:
-        panes = _tumbling_bars(ticks, slide, tie_break[0])
+        parts = _era_parts(ticks, slide, tie_break[0])
+        if slide != seconds:
+            return _sliding_bars_of_parts(parts, seconds, slide)
+        panes = _tumbling_bars(parts, slide)
     elif tie_break:
         panes = merge_bars(bar_parts(ticks, slide, slide, tie_break))
     else:
@@ -86,7 +89,8 @@ def minute_bars(ticks: DataFrame, minutes: int = 1, keys: Sequence[str] = ()) ->
 
     With `keys`, ticks that differ in those columns get separate bars.
     """
-    return _tumbling_bars(positive_ticks(ticks), minutes * MINUTE, "tick_id", keys)
+    parts = _era_parts(positive_ticks(ticks), minutes * MINUTE, "tick_id", keys)
+    return _tumbling_bars(parts, minutes * MINUTE, keys)
 
 
 def windowed_bars(
@@ -151,12 +155,14 @@ def tick_panes(ticks: DataFrame, seconds: int, tie_break: Sequence[str]) -> Data
     return bar_parts(ticks, seconds, seconds, tie_break).drop("bar_start")
 
 
-def sliding_bars(panes: DataFrame, seconds: int, pane_seconds: int) -> DataFrame:
+def sliding_bars(
+    panes: DataFrame, seconds: int, pane_seconds: int, tasks: int | None = None
+) -> DataFrame:
     """Bars of `seconds` that start with every pane, merged from tumbling bars of `pane_seconds`.
 
     Panes are shuffled first and copied into their windows afterwards, so the copies never travel.
     Spark sizes tasks by what travels and does not see the copies coming, so the panes are counted
-    at once and get as many tasks as their windows need.
+    at once and get as many tasks as their windows need, unless that number of `tasks` is given.
 
     A task takes a range of days and symbols. That shares out a symbol's long history, and a table
     divided by date gets about a file per task. A pane whose windows start on two days goes to both.
@@ -167,7 +173,8 @@ def sliding_bars(panes: DataFrame, seconds: int, pane_seconds: int) -> DataFrame
     start = shift_time("bar_start", -F.col("step") * pane_seconds)
     copies = panes.withColumn("stretch", F.explode_outer(stretches))
     if not panes.isStreaming:
-        copies = copies.repartitionByRange(_window_tasks(panes, overlap), "stretch", "symbol")
+        tasks = tasks or _window_tasks(panes, overlap)
+        copies = copies.repartitionByRange(tasks, "stretch", "symbol")
     copies = copies.withColumn("step", F.explode(F.sequence(F.lit(0), F.lit(overlap - 1))))
     own = copies.where(period_number(start, stretch).eqNullSafe(F.col("stretch")))
     return roll_up(own, start, keys=["stretch"]).drop("stretch")
@@ -213,23 +220,33 @@ def _window_tasks(panes: DataFrame, overlap: int) -> int:
     return max(math.ceil(panes.count() * overlap / limit), spark.sparkContext.defaultParallelism)
 
 
-def _tumbling_bars(
-    ticks: DataFrame, seconds: int, tick_id: str, keys: Sequence[str] = ()
-) -> DataFrame:
-    """Tumbling bars of a table, without sorting anything.
+def _sliding_bars_of_parts(parts: DataFrame, seconds: int, pane_seconds: int) -> DataFrame:
+    """The `sliding_bars` of panes that are still in their `_era_parts`.
+
+    Left to itself, Spark starts to merge the parts in the tasks that sum them up, which then hold
+    every pane twice. So once the windows need more than a task per core, the parts are first dealt
+    to that many tasks. This takes the place of Spark's own shuffle.
+    """
+    tasks = _window_tasks(parts, seconds // pane_seconds)
+    if tasks > parts.sparkSession.sparkContext.defaultParallelism:
+        parts = parts.repartition(tasks, "bar_start", "symbol")
+    return sliding_bars(_tumbling_bars(parts, pane_seconds), seconds, pane_seconds, tasks)
+
+
+def _era_parts(ticks: DataFrame, seconds: int, tick_id: str, keys: Sequence[str] = ()) -> DataFrame:
+    """Parts of the tumbling bars of a table, without sorting anything.
 
     Ordering by a struct of time and id would make Spark sort every tick, and a wide decimal is as
     slow. Instead the time within the bar and the id's low bits are packed into one long, which a
     hash aggregate can compare. The id's high bits, its era, join the grouping key. The parts of a
     bar that spans eras are then merged by time and era, so the order is exact for any 64-bit id.
     """
-    span = seconds * MICROS_PER_SECOND
-    low_bits = 63 - span.bit_length()
+    span, low_bits = seconds * MICROS_PER_SECOND, _low_bits(seconds)
     identity = F.col(tick_id).cast("long")
     elapsed = F.pmod(F.unix_micros("event_time"), F.lit(span))
     packed = F.shiftleft(elapsed, low_bits) + identity.bitwiseAND(2**low_bits - 1)
     position = F.when(F.col("price").isNotNull(), packed)
-    parts = ticks.groupBy(
+    return ticks.groupBy(
         "symbol",
         floor_time("event_time", seconds).alias("bar_start"),
         F.shiftright(identity, low_bits).alias("era"),
@@ -240,6 +257,10 @@ def _tumbling_bars(
         F.max(position).alias("last"),
     )
 
+
+def _tumbling_bars(parts: DataFrame, seconds: int, keys: Sequence[str] = ()) -> DataFrame:
+    """Tumbling bars, merged from their `_era_parts`."""
+    span, low_bits = seconds * MICROS_PER_SECOND, _low_bits(seconds)
     eras = 2 ** (64 - low_bits)
     wide_enough = "long" if span * eras < 2**63 else "decimal(19,0)"
     first, last = (
@@ -254,6 +275,11 @@ def _tumbling_bars(
     return _with_statistics(bars)
 
 
+def _low_bits(seconds: int) -> int:
+    """How many bits of an id fit into a long beside the time within a bar of `seconds`."""
+    return 63 - (seconds * MICROS_PER_SECOND).bit_length()
+
+
 def _bar_end(time_and_era: Column, within_era: Column) -> Column:
     """The position of a bar's first or last priced tick; null if it has none."""
     position = F.struct(time_and_era.alias("time_and_era"), within_era.alias("within_era"))

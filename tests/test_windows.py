@@ -1,6 +1,7 @@
 """The windowed views on a table: their edge cases, and the plans that Spark makes of them."""
 
 import random
+import re
 import statistics
 
 import pytest
@@ -128,6 +129,28 @@ def test_the_metrics_of_one_symbols_long_history_are_shared_among_tasks(spark, d
     assert max(sizes) <= 120
 
 
+@pytest.mark.parametrize("panes, tasks", [(50, 5), (200, 20)])
+def test_only_tasks_sized_by_their_windows_hold_two_hash_tables(spark, plan_of, panes, tasks):
+    spark.conf.set(WINDOWS_PER_TASK_SETTING, "30")
+    ticks = frame(spark, "ticks", [tick(n * 10, 1.0) for n in range(panes)])
+    plan = plan_of(windows.symbol_metrics(ticks))
+    assert [stage.count(") HashAggregate") for stage in plan.split(") Exchange")] == [1, 1, 2, 2]
+    assert re.findall(r"partitioning\(.*, (\d+)\)", plan)[1:] == [str(tasks)] * 2
+
+
+def test_panes_dealt_to_many_tasks_keep_the_order_of_ids_that_lie_far_apart(spark):
+    spark.conf.set(WINDOWS_PER_TASK_SETTING, "60")
+    chance = random.Random(3)
+    rows = [
+        tick(chance.randrange(0, 30, 5), chance.choice([None, chance.random()]), name, tick_id=n)
+        for shift, name in enumerate([None, *"ABCDEFGHIJKLMNOPQRS"])
+        for n in range(-(2**63) + shift, 2**63, 2**61)
+    ]
+    ticks = frame(spark, "ticks", rows + rows[:20])
+    direct = windowed_bars(ticks, 30, 10).drop("window")
+    assert_same_rows(price_bars(ticks, 30, 10).select(direct.columns), direct)
+
+
 def test_a_view_reads_only_its_columns_and_pushes_a_symbol_filter_into_the_scan(
     spark, table_sets, plan_of
 ):
