@@ -4,6 +4,8 @@ A frame of ticks has `symbol`, `price`, `event_time` and a `tick_id` that orders
 the same instant. Rows with the same `tick_id` are copies.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,6 +25,9 @@ def positive_ticks(ticks: DataFrame) -> DataFrame:
     return named_ticks(ticks).where(F.col("price") > 0)
 
 
-def each_tick_once(ticks: DataFrame) -> DataFrame:
-    """Id, symbol, time and price of every tick, without the copies that replayed writes leave."""
-    return ticks.select("tick_id", "symbol", "event_time", "price").distinct()
+def each_tick_once(ticks: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """Id, symbol, time and price of every tick, without the copies that replayed writes leave.
+
+    With `keys`, those columns are kept too, and a tick comes once for each of their values.
+    """
+    return ticks.select("tick_id", "symbol", "event_time", "price", *keys).distinct()
