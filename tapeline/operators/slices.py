Shuffle the ticks of trailing_tick_stats once

Symptom: trailing_tick_stats wrote 192 MB of shuffle and read 233 MB for 54 MB of ticks (2 million rows).
Evidence: One shuffle of 41 MB removed copies and was read twice. A second, of 150 MB, carried every tick and its echo, 3.9 million rows with eight derived columns each.
Fix: Bare ticks are shuffled by symbol and hour, to as many tasks as spark.tapeline.ticksPerTask asks for, and lose their copies and get their echoes there. Only an hour that is too busy to stay whole is still cut into slices, which costs a further scan.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 466 -> 364 s, shuffle 2.15 -> 0.50 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.62 GB, longest task 13 -> 4 s, peak JVM execution memory of a task 604 -> 252 MB; at 6 GB of input CPU 1762 -> 1413 s, shuffle 13.09 -> 3.30 GB, spill 0.00 -> 0.00 GB, read 2.35 -> 3.75 GB, longest task 13 -> 14 s, peak JVM execution memory of a task 604 -> 738 MB; with hot keys, at 1 GB of input CPU 396 -> 369 s, shuffle 2.13 -> 0.60 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.62 GB, longest task 10 -> 4 s, peak JVM execution memory of a task 604 -> 319 MB.

@@ -38,7 +38,7 @@ class Slices:
     which is divided further at `tie_cuts` into shares numbered from 1. Elsewhere the share is 0.
 
     With a `key` column, only keys whose hash is among the `busy` ones are cut. Any other key is
-    small enough to stay whole, in slice -1.
+    small enough to stay whole, in slice -1. `total` is the number of rows that were measured.
     """
 
     axis: str
@@ -48,6 +48,7 @@ class Slices:
     tie_cuts: Sequence[float] = ()
     key: str | None = None
     busy: Sequence[int] = ()
+    total: int = 0
 
     @classmethod
     def measure(
@@ -62,7 +63,7 @@ class Slices:
         wanted = rows.sparkSession.conf.get(SLICE_COUNT_SETTING, None)
         count = int(wanted) if wanted else min(math.ceil(math.sqrt(total) / 50), _MAX_SLICES)
         if count < 2 or total == 0:
-            return cls(axis, tie)
+            return cls(axis, tie, total=total)
         points = rows.select(
             _as_double(rows, axis), _as_double(rows, tie or axis), F.xxhash64(key or axis)
         )
@@ -78,20 +79,24 @@ class Slices:
         tie_cuts = {tie_value for value, tie_value, _ in marks if value in crowded}
         key_hashes, draws = np.unique(drawn["key"], return_counts=True)
         busy = key_hashes[draws >= len(drawn) / count / 2].tolist()
-        return cls(axis, tie, sorted(cuts), sorted(crowded), sorted(tie_cuts), key, busy)
+        return cls(axis, tie, sorted(cuts), sorted(crowded), sorted(tie_cuts), key, busy, total)
 
     @property
     def order(self) -> list[str]:
         return [self.axis, self.tie] if self.tie else [self.axis]
 
+    @property
+    def is_cut(self) -> Column:
+        """Whether a row's key is cut into slices rather than left whole."""
+        return F.xxhash64(self.key).isin(*self.busy) if self.key else F.lit(True)
+
     def assign(self, rows: DataFrame) -> DataFrame:
         """Add the columns `slice` and `share`."""
-        is_cut = F.xxhash64(self.key).isin(*self.busy) if self.key else F.lit(True)
-        is_crowded = is_cut & _as_double(rows, self.axis).isin(*self.crowded)
+        is_crowded = self.is_cut & _as_double(rows, self.axis).isin(*self.crowded)
         sliced = _with_bucket(rows, "slice", self.axis, self.cuts)
         return _with_bucket(sliced, "share", self.tie, self.tie_cuts).withColumns(
             {
-                "slice": F.when(is_cut, F.col("slice")).otherwise(WHOLE),
+                "slice": F.when(self.is_cut, F.col("slice")).otherwise(WHOLE),
                 "share": F.when(is_crowded, F.col("share") + 1).otherwise(0),
             }
         )

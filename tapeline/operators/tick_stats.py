@@ -3,7 +3,9 @@
 All of them look at the ticks that have a symbol and a positive price.
 """
 
-from pyspark.sql import DataFrame, Window
+import math
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tapeline.functions.clock import (
@@ -23,6 +25,14 @@ from tapeline.operators.slices import SLICE, Running, Slices, Span, with_running
 from tapeline.operators.ticks import each_tick_once, positive_ticks
 from tapeline.storage import materialize
 
+TICKS_PER_TASK_SETTING = "spark.tapeline.ticksPerTask"
+
+# A tick takes about a kilobyte while its copies are removed and it is sorted with its echo.
+_DEFAULT_TICKS_PER_TASK = 100_000
+
+# The ticks of one block in so many travel twice. Longer stretches would more often be too busy.
+_BLOCKS_PER_STRETCH = 12
+
 # Keeps the last digits of doubles from deciding a comparison that is exactly on its limit.
 _TOLERANCE = 1e-6
 
@@ -69,32 +79,17 @@ def trailing_stats(ticks: DataFrame, minutes: int = 5) -> DataFrame:
     as long as the span, a span is the start of its own block plus the rest of the block before. So
     every tick is echoed into the next block, at the last instant whose span holds it, and two
     running aggregates suffice: over the ticks up to an instant, and over the echoes from it on.
+
+    Ticks are shuffled once, by lane: a symbol's stretch of several blocks. Only then do they lose
+    their copies and get their echoes. A lane that is too busy to stay whole is cut into slices.
     """
     seconds = minutes * MINUTE
-    entries = _with_echoes(each_tick_once(positive_ticks(ticks)), seconds)
-    slices = Slices.measure(_with_echoes(ticks, seconds), "at", "tick_id", key="symbol")
-    echo, totals = F.col("echo"), {}
-    for part, span, counts in (("new", Span.UP_TO, ~echo), ("old", Span.FROM, echo)):
-        price = F.when(counts, F.col("price"))
-        totals[f"{part}_count"] = Running(F.sum, counts.cast("long"), span)
-        totals[f"{part}_sum"] = Running(F.sum, F.coalesce(price, F.lit(0.0)), span)
-        totals[f"{part}_high"] = Running(F.max, price, span)
-        totals[f"{part}_low"] = Running(F.min, price, span)
-    count = F.col("new_count") + F.col("old_count")
-    return (
-        with_running(entries, ["block", "symbol"], slices, **totals)
-        .where(~echo)
-        .select(
-            "tick_id",
-            "symbol",
-            F.timestamp_micros("at").alias("event_time"),
-            "price",
-            count.alias(f"count_{minutes}min"),
-            ((F.col("new_sum") + F.col("old_sum")) / count).alias(f"ma_{minutes}min"),
-            F.greatest("new_high", "old_high").alias(f"high_{minutes}min"),
-            F.least("new_low", "old_low").alias(f"low_{minutes}min"),
-        )
-    )
+    slices = Slices.measure(_with_echoes(ticks, seconds), "at", "tick_id", key="lane")
+    tasks = _tick_tasks(ticks.sparkSession, tick_count=slices.total // 2)
+    lanes = _in_lanes(positive_ticks(ticks), seconds)
+    quiet = lanes.where(~slices.is_cut).repartition(tasks, "symbol", "stretch")
+    whole = _trailing_stats_of_lanes(quiet, Slices("at", "tick_id", key="lane"), minutes)
+    return whole.union(_trailing_stats_of_lanes(lanes.where(slices.is_cut), slices, minutes))
 
 
 def time_weighted_prices(ticks: DataFrame, stands_seconds: int = 5 * MINUTE) -> DataFrame:
@@ -163,18 +158,68 @@ def price_quantiles(ticks: DataFrame) -> DataFrame:
     )
 
 
+def _tick_tasks(spark: SparkSession, tick_count: int) -> int:
+    """Enough tasks for `spark.tapeline.ticksPerTask`; Spark would go by the bytes that travel."""
+    limit = int(spark.conf.get(TICKS_PER_TASK_SETTING, str(_DEFAULT_TICKS_PER_TASK)))
+    return max(math.ceil(tick_count / limit), spark.sparkContext.defaultParallelism)
+
+
+def _trailing_stats_of_lanes(lanes: DataFrame, slices: Slices, minutes: int) -> DataFrame:
+    """The `trailing_stats` of ticks `_in_lanes`. A tick or echo counts only in its own stretch."""
+    entries = _with_echoes(each_tick_once(lanes, ["stretch"]), minutes * MINUTE)
+    own = entries.where(_stretch_of(F.col("block")) == F.col("stretch"))
+    echo, totals = F.col("echo"), {}
+    for part, span, counts in (("new", Span.UP_TO, ~echo), ("old", Span.FROM, echo)):
+        price = F.when(counts, F.col("price"))
+        totals[f"{part}_count"] = Running(F.sum, counts.cast("long"), span)
+        totals[f"{part}_sum"] = Running(F.sum, F.coalesce(price, F.lit(0.0)), span)
+        totals[f"{part}_high"] = Running(F.max, price, span)
+        totals[f"{part}_low"] = Running(F.min, price, span)
+    count = F.col("new_count") + F.col("old_count")
+    return (
+        with_running(own, ["block", "symbol", "stretch"], slices, **totals)
+        .where(~echo)
+        .select(
+            "tick_id",
+            "symbol",
+            F.timestamp_micros("at").alias("event_time"),
+            "price",
+            count.alias(f"count_{minutes}min"),
+            ((F.col("new_sum") + F.col("old_sum")) / count).alias(f"ma_{minutes}min"),
+            F.greatest("new_high", "old_high").alias(f"high_{minutes}min"),
+            F.least("new_low", "old_low").alias(f"low_{minutes}min"),
+        )
+    )
+
+
+def _in_lanes(ticks: DataFrame, seconds: int) -> DataFrame:
+    """Every tick with its `stretch` and `lane`, and once more if its echo falls into the next."""
+    block = period_number("event_time", seconds)
+    stretches = F.sequence(_stretch_of(block), _stretch_of(block + 1))
+    placed = ticks.withColumn("stretch", F.explode(stretches))
+    return placed.withColumn("lane", _lane_of(F.col("stretch")))
+
+
 def _with_echoes(ticks: DataFrame, seconds: int) -> DataFrame:
     echo = F.col("echo").cast("long")
-    return ticks.withColumn("echo", F.explode(F.lit([False, True]))).select(
-        "symbol",
-        "tick_id",
-        "price",
-        "echo",
-        (period_number("event_time", seconds) + echo).alias("block"),
-        (F.unix_micros("event_time") + echo * (seconds * MICROS_PER_SECOND - 1)).alias("at"),
+    block = period_number("event_time", seconds) + echo
+    return ticks.withColumn("echo", F.explode(F.lit([False, True]))).withColumns(
+        {
+            "block": block,
+            "lane": _lane_of(_stretch_of(block)),
+            "at": F.unix_micros("event_time") + echo * (seconds * MICROS_PER_SECOND - 1),
+        }
     )
 
 
+def _stretch_of(block: Column) -> Column:
+    return F.floor(block / _BLOCKS_PER_STRETCH)
+
+
+def _lane_of(stretch: Column) -> Column:
+    return F.xxhash64("symbol", stretch)
+
+
 def _troughs(sliced: DataFrame, slices: Slices) -> DataFrame:
     """Each symbol's first tick with the greatest drawdown. Only promising slices are sorted."""
     promising = materialize(_slices_that_may_hold_the_trough(sliced))
