Let the bars and the join of volatility_band_breaches share a shuffle

Symptom: volatility_band_breaches wrote 151 MB of shuffle and read 227 MB for 54 MB of ticks (2 million rows).
Evidence: Removing copies (41 MB, read twice) scattered each minute over all tasks. So 959,082 partial bars (35 MB) travelled to make 399,737 and were read again to place ranges, and the ticks were shuffled once more for the join.
Fix: One shuffle by symbol and minute now feeds both the minute bars and the join, and the bars go to their windows by hash, which needs no sampling. The pass that counted the bars also finds minutes that are too busy for one task; those stay spread, at the cost of a further scan.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 341 -> 349 s, shuffle 1.67 -> 1.16 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.42 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 302 -> 201 MB; at 6 GB of input CPU 1309 -> 1088 s, shuffle 10.47 -> 7.08 GB, spill 0.00 -> 0.00 GB, read 2.54 -> 2.54 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 570 -> 503 MB; with hot keys, at 1 GB of input CPU 357 -> 326 s, shuffle 1.56 -> 1.12 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.42 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 302 -> 201 MB.

@@ -17,7 +17,7 @@ import math
 from collections.abc import Sequence
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapeline.functions.clock import (
@@ -156,7 +156,11 @@ def tick_panes(ticks: DataFrame, seconds: int, tie_break: Sequence[str]) -> Data
 
 
 def sliding_bars(
-    panes: DataFrame, seconds: int, pane_seconds: int, tasks: int | None = None
+    panes: DataFrame,
+    seconds: int,
+    pane_seconds: int,
+    tasks: int | None = None,
+    in_ranges: bool = True,
 ) -> DataFrame:
     """Bars of `seconds` that start with every pane, merged from tumbling bars of `pane_seconds`.
 
@@ -166,6 +170,7 @@ def sliding_bars(
 
     A task takes a range of days and symbols. That shares out a symbol's long history, and a table
     divided by date gets about a file per task. A pane whose windows start on two days goes to both.
+    To place the ranges, Spark computes the panes twice. Without `in_ranges` they are dealt by hash.
     """
     overlap, stretch = seconds // pane_seconds, max(DAY, seconds)
     earliest = shift_time("bar_start", pane_seconds - seconds)
@@ -173,8 +178,9 @@ def sliding_bars(
     start = shift_time("bar_start", -F.col("step") * pane_seconds)
     copies = panes.withColumn("stretch", F.explode_outer(stretches))
     if not panes.isStreaming:
-        tasks = tasks or _window_tasks(panes, overlap)
-        copies = copies.repartitionByRange(tasks, "stretch", "symbol")
+        tasks = tasks or window_tasks(panes.sparkSession, panes.count(), overlap)
+        deal = copies.repartitionByRange if in_ranges else copies.repartition
+        copies = deal(tasks, "stretch", "symbol")
     copies = copies.withColumn("step", F.explode(F.sequence(F.lit(0), F.lit(overlap - 1))))
     own = copies.where(period_number(start, stretch).eqNullSafe(F.col("stretch")))
     return roll_up(own, start, keys=["stretch"]).drop("stretch")
@@ -213,11 +219,10 @@ def tick_position(time: str, tie_break: Sequence[str] = ARCHIVE_ORDER) -> Column
     return F.struct(time, *tie_break) if tie_break else F.col(time)
 
 
-def _window_tasks(panes: DataFrame, overlap: int) -> int:
+def window_tasks(spark: SparkSession, pane_count: int, overlap: int) -> int:
     """Enough tasks for `spark.tapeline.windowsPerTask`, even if no two panes share a window."""
-    spark = panes.sparkSession
     limit = int(spark.conf.get(WINDOWS_PER_TASK_SETTING, str(_DEFAULT_WINDOWS_PER_TASK)))
-    return max(math.ceil(panes.count() * overlap / limit), spark.sparkContext.defaultParallelism)
+    return max(math.ceil(pane_count * overlap / limit), spark.sparkContext.defaultParallelism)
 
 
 def _sliding_bars_of_parts(parts: DataFrame, seconds: int, pane_seconds: int) -> DataFrame:
@@ -227,7 +232,7 @@ def _sliding_bars_of_parts(parts: DataFrame, seconds: int, pane_seconds: int) ->
     every pane twice. So once the windows need more than a task per core, the parts are first dealt
     to that many tasks. This takes the place of Spark's own shuffle.
     """
-    tasks = _window_tasks(parts, seconds // pane_seconds)
+    tasks = window_tasks(parts.sparkSession, parts.count(), seconds // pane_seconds)
     if tasks > parts.sparkSession.sparkContext.defaultParallelism:
         parts = parts.repartition(tasks, "bar_start", "symbol")
     return sliding_bars(_tumbling_bars(parts, pane_seconds), seconds, pane_seconds, tasks)

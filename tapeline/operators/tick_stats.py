@@ -19,7 +19,7 @@ from tapeline.functions.clock import (
     utc_date,
 )
 from tapeline.functions.prices import pct_below
-from tapeline.operators.bars import price_bars
+from tapeline.operators.bars import price_bars, sliding_bars, window_tasks
 from tapeline.operators.joins import join_lookup
 from tapeline.operators.slices import SLICE, Running, Slices, Span, with_running
 from tapeline.operators.ticks import each_tick_once, positive_ticks
@@ -33,6 +33,9 @@ _DEFAULT_TICKS_PER_TASK = 100_000
 # The ticks of one block in so many travel twice. Longer stretches would more often be too busy.
 _BLOCKS_PER_STRETCH = 12
 
+# Symbols' minutes are hashed into so many buckets to find the busy ones.
+_MINUTE_BUCKETS = 256
+
 # Keeps the last digits of doubles from deciding a comparison that is exactly on its limit.
 _TOLERANCE = 1e-6
 
@@ -45,7 +48,8 @@ def band_breaches(
 ) -> DataFrame:
     """Ticks further than `deviations` from the mean price of the whole `minutes` before theirs.
 
-    Ticks meet their band by symbol and minute; adaptive execution splits a minute that is too busy.
+    One shuffle by symbol and minute serves both to sum the ticks up and to bring them to their
+    band. A minute that is too busy for one task is left out of it, for adaptive execution to split.
     """
     mean_name, spread_name = f"ma_{minutes}min", f"volatility_{minutes}min"
     minute = floor_time("event_time", MINUTE)
@@ -53,8 +57,13 @@ def band_breaches(
     # the sides share one scan and one removal of copies.
     timed = positive_ticks(ticks).where(F.col("event_time").isNotNull() & minute.isNotNull())
     unique = each_tick_once(timed)
+    pane_count, is_busy = _measure_minutes(timed, minute)
+    tasks = window_tasks(ticks.sparkSession, pane_count, minutes)
+    quiet, busy = _dealt_by_minute(unique.where(~is_busy), minute, tasks), unique.where(is_busy)
+    # Bars that break ties by id need the same columns as the join, so the two share their shuffle.
+    panes = price_bars(quiet, MINUTE).union(price_bars(busy, MINUTE))
     bands = (
-        price_bars(unique, minutes * MINUTE, MINUTE, tie_break=())
+        sliding_bars(panes, minutes * MINUTE, MINUTE, tasks, in_ranges=False)
         .where((F.col("tick_count") >= min_prices) & (F.col("high_price") > F.col("low_price")))
         .select(
             "symbol",
@@ -64,9 +73,13 @@ def band_breaches(
         )
     )
     z_score = F.try_divide(F.col("price") - F.col(mean_name), F.col(spread_name))
+
+    def with_band(part: DataFrame) -> DataFrame:
+        return part.withColumn("minute", minute).join(bands, ["symbol", "minute"])
+
     return (
-        unique.withColumn("minute", minute)
-        .join(bands, ["minute", "symbol"])
+        with_band(quiet)
+        .union(with_band(busy))
         .select(*unique.columns, mean_name, spread_name, z_score.alias("z_score"))
         .where(F.abs("z_score") > deviations + _TOLERANCE)
     )
@@ -158,6 +171,37 @@ def price_quantiles(ticks: DataFrame) -> DataFrame:
     )
 
 
+def _measure_minutes(ticks: DataFrame, minute: Column) -> tuple[int, Column]:
+    """About how many minute bars the ticks make, and a test for ticks of minutes that are busy.
+
+    A busy minute holds more than a task's share. The test also holds for the rest of its bucket.
+    """
+    spark = ticks.sparkSession
+    key = F.xxhash64("symbol", minute)
+    bucket = F.pmod(key, F.lit(_MINUTE_BUCKETS))
+    sizes = (
+        ticks.groupBy(bucket.alias("bucket"))
+        .agg(F.count("*").alias("ticks"), F.approx_count_distinct(key).alias("bars"))
+        .collect()
+    )
+    total = sum(size.ticks for size in sizes)
+    tasks = min(_tick_tasks(spark, total), _shuffle_partitions(spark))
+    busy = [size.bucket for size in sizes if size.ticks > total / _MINUTE_BUCKETS + total / tasks]
+    return sum(size.bars for size in sizes), bucket.isin(busy)
+
+
+def _dealt_by_minute(ticks: DataFrame, minute: Column, tasks: int) -> DataFrame:
+    """Ticks shuffled by symbol and minute. Spark sizes the tasks unless the bars need more."""
+    spark = ticks.sparkSession
+    if tasks <= spark.sparkContext.defaultParallelism:
+        return ticks.repartition("symbol", minute)
+    return ticks.repartition(max(tasks, _shuffle_partitions(spark)), "symbol", minute)
+
+
+def _shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _tick_tasks(spark: SparkSession, tick_count: int) -> int:
     """Enough tasks for `spark.tapeline.ticksPerTask`; Spark would go by the bytes that travel."""
     limit = int(spark.conf.get(TICKS_PER_TASK_SETTING, str(_DEFAULT_TICKS_PER_TASK)))

@@ -6,8 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tapeline.functions.clock import HOUR, MINUTE
+from tapeline.operators.bars import WINDOWS_PER_TASK_SETTING
 from tapeline.operators.slices import SLICE_COUNT_SETTING
-from tapeline.operators.tick_stats import TICKS_PER_TASK_SETTING, trailing_stats
+from tapeline.operators.tick_stats import TICKS_PER_TASK_SETTING, band_breaches, trailing_stats
 from tapeline.plans import all_jobs
 from tests.compare import assert_same_rows, by_definition
 from tests.rows import frame, tick, values, write_tables
@@ -55,7 +56,7 @@ def odd_ticks():
 
 def burst(count):
     """Ticks of one symbol at one instant, in the last minute of an hour."""
-    return [tick(HOUR - 1, 1.0 + n % 97, "A") for n in range(count)]
+    return [tick(HOUR - 1, 500.0 + n % 97, "A") for n in range(count)]
 
 
 def rows_per_task(rows):
@@ -100,3 +101,35 @@ def test_the_trailing_stats_of_a_burst_are_shared_among_tasks(spark):
     sizes = rows_per_task(stats.where("symbol = 'A'"))
     assert sum(sizes) == 3000
     assert max(sizes) < 1000
+
+
+def test_bands_are_summed_from_the_shuffle_that_brings_ticks_to_them(spark, tmp_path, shuffles_of):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    data = write_tables(tmp_path, ticks=quiet_ticks())
+    shuffles, plan = shuffles_of(all_jobs()["volatility_band_breaches"](spark, data))
+    of_ticks = [columns for columns in shuffles if "tick_id" in columns]
+    assert (len(shuffles), len(of_ticks), plan.count("ReusedExchange")) == (4, 2, 1)
+    assert not any("minute" in columns for columns in of_ticks)
+
+
+@pytest.mark.parametrize("busy, windows_per_task", [(0, 500_000), (0, 1000), (1500, 1000)])
+def test_band_breaches_of_odd_ticks_equal_their_definition(spark, tmp_path, busy, windows_per_task):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set(WINDOWS_PER_TASK_SETTING, str(windows_per_task))
+    data = write_tables(tmp_path, ticks=quiet_ticks() + odd_ticks() + 2 * burst(busy))
+    expected = by_definition("volatility_band_breaches", data)
+    assert expected.num_rows > busy
+    assert_same_rows(all_jobs()["volatility_band_breaches"](spark, data), expected)
+
+
+@pytest.mark.parametrize("minutes", [1, 5])
+def test_a_band_counts_neither_copies_nor_ticks_without_a_time(spark, minutes):
+    few, enough = ([tick(n, n + 1.0, f"S{count}") for n in range(count)] for count in (4, 5))
+    late = [tick(60, 99.0, "S4"), tick(60, 99.0, "S5"), tick(0, 9.0, "S4", event_time=None)]
+    breaches = band_breaches(frame(spark, "ticks", 2 * (few + enough + late)), minutes)
+    assert values(breaches, "symbol", f"ma_{minutes}min") == [("S5", 3.0)]
+
+
+def test_more_bands_make_more_tasks(spark):
+    spark.conf.set(WINDOWS_PER_TASK_SETTING, "1000")
+    assert len(rows_per_task(band_breaches(frame(spark, "ticks", quiet_ticks())))) >= 9
