@@ -61,15 +61,17 @@ def price_bars(
     seconds: int,
     slide: int | None = None,
     tie_break: Sequence[str] = ARCHIVE_ORDER,
+    paired: bool = False,
 ) -> DataFrame:
     """One bar per symbol and occupied epoch-aligned window, for a table or a stream of ticks.
 
     Windows last `seconds` and start every `slide` seconds; without a slide they tumble. A stream
-    may hold `tick_panes` instead of ticks, if their length divides both.
+    may hold `tick_panes` instead of ticks, if their length divides both. It goes to
+    `windowed_bars`, which says what `paired` does.
     """
     slide = slide or seconds
     if ticks.isStreaming or seconds % slide:
-        return windowed_bars(ticks, seconds, slide, tie_break)
+        return windowed_bars(ticks, seconds, slide, tie_break, paired=paired)
     if len(tie_break) == 1:
         parts = _era_parts(ticks, slide, tie_break[0])
         if slide != seconds:
@@ -99,13 +101,21 @@ def windowed_bars(
     slide: int,
     tie_break: Sequence[str] = ARCHIVE_ORDER,
     extra_totals: Sequence[Column] = (),
+    paired: bool = False,
 ) -> DataFrame:
-    """Bars in a single aggregation, as a stream needs. They keep Spark's `window` column."""
+    """Bars in a single aggregation, as a stream needs. They keep Spark's `window` column.
+
+    Sliding windows of single ticks without `extra_totals` may be `paired`: two then share a row
+    in the shuffle and in the state. Such bars have no `window`, never close and are emitted in
+    pairs, so they suit only a stream that is republished whole.
+    """
     if "first_tick" in ticks.columns:
         totals = _merged_totals(F.col("first_tick"), F.col("last_tick"))
     else:
         position = F.when(F.col("price").isNotNull(), tick_position("event_time", tie_break))
         ticks = ticks.withColumn("position", position)
+        if paired and not extra_totals:
+            return _paired_bars(ticks, seconds, slide)
         totals = _tick_totals(ticks, F.col("position"))
     windows = with_stream_time(ticks).groupBy("symbol", stream_window(seconds, slide))
     bars = windows.agg(*totals, *extra_totals)
@@ -238,6 +248,39 @@ def _sliding_bars_of_parts(parts: DataFrame, seconds: int, pane_seconds: int) ->
     return sliding_bars(_tumbling_bars(parts, pane_seconds), seconds, pane_seconds, tasks)
 
 
+def _paired_bars(ticks: DataFrame, seconds: int, slide: int) -> DataFrame:
+    """The sliding bars of ticks with a `position`, summed up two successive windows to a row."""
+
+    def totals(only: Column) -> list[Column]:
+        usual = _tick_totals(ticks, F.col("position"), only)
+        _, count, total, variance, first, high, low, *others = usual
+        unpriced = F.count(F.when(only & F.col("price").isNull(), 1)).alias("unpriced_count")
+        # Rows compress better with a count that is mostly zero, and with like values side by side.
+        return [unpriced, count, variance, total, high, low, first, *others]
+
+    time, start = F.col("stream_time"), F.col("window.start")
+    earlier = totals(time < shift_time(start, seconds))
+    later = totals(time >= shift_time(start, slide))
+    pairs = (
+        with_stream_time(ticks)
+        .withColumn("window", stream_window(seconds + slide, 2 * slide))
+        .groupBy("symbol", start)
+        .agg(*earlier, *later)
+    )
+    names, is_later = pairs.columns[-len(later) :], F.col("offset") > 0
+    own = {name: F.when(is_later, F.col(f"later_{name}")).otherwise(F.col(name)) for name in names}
+    bars = (
+        pairs.toDF("symbol", "pair_start", *names, *(f"later_{name}" for name in names))
+        .withColumn("offset", F.explode(F.lit([0, slide])))
+        .withColumns(own)
+        .withColumn("bar_start", shift_time(true_time("pair_start"), F.col("offset")))
+        .withColumn("row_count", F.col("tick_count") + F.col("unpriced_count"))
+        .where(F.col("row_count") > 0)
+        .select("symbol", "row_count", *names, "bar_start")
+    )
+    return _with_statistics(bars.drop("unpriced_count"))
+
+
 def _era_parts(ticks: DataFrame, seconds: int, tick_id: str, keys: Sequence[str] = ()) -> DataFrame:
     """Parts of the tumbling bars of a table, without sorting anything.
 
@@ -291,18 +334,23 @@ def _bar_end(time_and_era: Column, within_era: Column) -> Column:
     return F.when(time_and_era.isNotNull(), position)
 
 
-def _tick_totals(ticks: DataFrame, position: Column) -> list[Column]:
+def _tick_totals(ticks: DataFrame, position: Column, only: Column | None = None) -> list[Column]:
+    """The aggregates of a group's ticks, or of `only` those for which a condition holds."""
     has_feed_change = "percent_change" in ticks.columns
     feed_change = F.col("percent_change") if has_feed_change else F.lit(None).cast("double")
+    row, price, position, feed_change = (
+        value if only is None else F.when(only, value)
+        for value in (F.lit(1), F.col("price"), position, feed_change)
+    )
     return [
-        F.count("*").alias("row_count"),
-        F.count("price").alias("tick_count"),
-        F.sum("price").alias("price_sum"),
-        F.var_pop("price").alias("price_variance"),
-        F.min_by("price", position).alias("open_price"),
-        F.max("price").alias("high_price"),
-        F.min("price").alias("low_price"),
-        F.max_by("price", position).alias("close_price"),
+        F.count(row).alias("row_count"),
+        F.count(price).alias("tick_count"),
+        F.sum(price).alias("price_sum"),
+        F.var_pop(price).alias("price_variance"),
+        F.min_by(price, position).alias("open_price"),
+        F.max(price).alias("high_price"),
+        F.min(price).alias("low_price"),
+        F.max_by(price, position).alias("close_price"),
         F.sum(feed_change).alias("feed_change_sum"),
         F.count(feed_change).alias("feed_change_count"),
     ]

@@ -84,10 +84,16 @@ def symbol_metrics(
     *,
     lateness: int | None = MINUTE,
     tie_break: Sequence[str] = ARCHIVE_ORDER,
+    paired: bool = False,
 ) -> DataFrame:
-    """The dashboard's short sliding statistics per symbol."""
+    """The dashboard's short sliding statistics per symbol.
+
+    A stream that is republished whole shuffles less if its windows are kept `paired`, two to a row.
+    """
+    if paired and lateness is not None:
+        raise ValueError("paired windows never close, so lateness must be None")
     return _view(
-        price_bars(allow_lateness(ticks, lateness), seconds, slide, tie_break),
+        price_bars(allow_lateness(ticks, lateness), seconds, slide, tie_break, paired),
         period_start="bar_start",
         period_end=shift_time("bar_start", seconds),
         symbol="symbol",

@@ -60,7 +60,7 @@ def stream_metrics_sql_table(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Keep all metrics open to SQL as `stock_metrics`, and ask for each symbol's busiest window."""
-    metrics = symbol_metrics(stream_table(spark, data_dir, "ticks"), lateness=None)
+    metrics = symbol_metrics(stream_table(spark, data_dir, "ticks"), lateness=None, paired=True)
     run_to_board("stock_metrics", as_stored_metrics(metrics), job_folder(spark, output_dir))
     return with_utc_clocks(spark.sql(BUSIEST_WINDOWS_SQL))
 

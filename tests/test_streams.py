@@ -23,6 +23,7 @@ from tapeline.streaming.live import start_live_analytics, start_whole_board
 from tapeline.streaming.move_alerts import passed_over_ticks, start_move_alerts
 from tapeline.streaming.relay import Relay
 from tapeline.streaming.runners import read_files, run_to_files, run_to_table
+from tests.compare import assert_same_rows
 from tests.rows import at, frame, quote, reply, tick, tick_record, values, write_tables
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -118,6 +119,37 @@ def test_a_board_answers_sql_while_it_runs_and_takes_ticks_however_late(
     assert changes == [50.0] + [0.0] * 29
 
 
+def test_the_sql_table_of_metrics_keeps_two_windows_in_a_row_of_state(spark, folder, tmp_path):
+    data = write_tables(tmp_path / "data", ticks=[tick(10 * n, 1.0) for n in range(10)])
+    all_jobs()["stream_metrics_sql_table"](spark, data, folder.path)
+    state = spark.read.format("statestore").load((folder / "progress" / "stock_metrics").path)
+    assert (spark.table("stock_metrics").count(), state.count()) == (12, 6)
+    assert spark.table("stock_metrics").columns == STORED_METRICS.names
+
+
+@pytest.mark.parametrize("seconds, slide", [(30, 10), (25, 7)])
+def test_paired_metrics_equal_single_ones_on_odd_and_late_ticks(
+    folder, feed, streams, seconds, slide
+):
+    def board(name, paired):
+        rows = windows.symbol_metrics(feed.stream(), seconds, slide, lateness=None, paired=paired)
+        return streams.to_board(name, rows, folder / name)
+
+    single, paired = board("single", False), board("paired", True)
+    # Made up for the test: window edges, ties, missing values and a time before the epoch.
+    quotes = [(0, 1.0), (0, 2.0), (9.999999, None), (10, 0.0), (30, -3.0), (115, None), (-2e9, 4.0)]
+    ticks = [tick(*quoted, name, percent_change=1.5) for quoted in quotes for name in ("A", None)]
+    odd = [tick(0, 7.0, tick_id=-(2**63)), tick(5, 8.0, event_time=None)]
+    feed.play(streams, ticks[::3] + ticks[1::3], ticks[2::3] + ticks[:4] + odd)
+    assert 0 in values(single.read(), "tick_count")
+    assert_same_rows(paired.read(), single.read())
+
+
+def test_paired_metrics_refuse_a_watermark(feed):
+    with pytest.raises(ValueError, match="never close"):
+        windows.symbol_metrics(feed.stream(), paired=True)
+
+
 def test_the_board_of_moving_averages_updates_its_state_once_a_batch(folder, streams):
     topic = Feed(folder, "tick_records")
     board = start_whole_board(streams, "moving_averages", decode_prices(topic.stream()), folder)
